@@ -18,7 +18,10 @@ def escape_value(text: ColumnOrName) -> Column:
 
 def escape_path(text: ColumnOrName) -> Column:
     """Like ``escape_value``, but the delimiters of an address stay as they are."""
-    return replace_in_order(escape_value(text), [(f"%{ord(c):02X}", c) for c in _RESERVED])
+    # Escaping all other escapes a second time lets one decoding restore just the delimiters.
+    restored = "|".join(f"{ord(character):02X}" for character in f"{_RESERVED}~")
+    guarded = F.regexp_replace(F.url_encode(text), f"%(?!{restored})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2520")))
 
 
 def query_arguments(parameters: ColumnOrName) -> Column:

@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import ColumnOrName
+from tenantlens.functions.text import ColumnOrName, as_column
 from tenantlens.functions.times import day_name
 
+_LABEL_FORMS = {"year": "yyyy", "quarter": "yyyy-'Q'Q", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
+# The date hierarchy from the top down.
+LEVELS = ("all", *_LABEL_FORMS)
+
 
 def date_attributes(day: ColumnOrName) -> dict[str, Column]:
     """The year, quarter, month and day hierarchy of a date, with its names and labels."""
@@ -18,8 +23,8 @@ def date_attributes(day: ColumnOrName) -> dict[str, Column]:
         "day_of_week": F.weekday(day) + 1,
         "day_name": day_name(day),
         "is_weekend": is_weekend(day),
-        "year_month": F.date_format(day, "yyyy-MM"),
-        "year_quarter": F.date_format(day, "yyyy-'Q'Q"),
+        "year_month": F.date_format(day, _LABEL_FORMS["month"]),
+        "year_quarter": F.date_format(day, _LABEL_FORMS["quarter"]),
     }
 
 
@@ -28,6 +33,23 @@ def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= 5
 
 
+def enclosing_periods(day: ColumnOrName) -> Column:
+    """The periods that a date lies in, one per level: each its ``depth`` and its ``start``."""
+    starts = [F.lit(None), *(F.trunc(day, unit) for unit in LEVELS[1:-1]), as_column(day)]
+    periods = (F.struct(F.lit(depth), start) for depth, start in enumerate(starts))
+    return F.array(*(period.cast("struct<depth: int, start: date>") for period in periods))
+
+
+def period_labels(depth: str, start: str) -> list[Column]:
+    """The ``level``, ``period`` and ``parent_period`` that name one of ``enclosing_periods``."""
+    labels = F.array(F.lit("all"), *(F.date_format(start, form) for form in _LABEL_FORMS.values()))
+    return [
+        F.get(F.lit(list(LEVELS)), depth).alias("level"),
+        F.get(labels, depth).alias("period"),
+        F.get(labels, F.col(depth) - 1).alias("parent_period"),
+    ]
+
+
 def calendar_over(rows: DataFrame, moment: str, whole_years: bool = False) -> DataFrame:
     """One row per ``calendar_date`` from the first to the last ``moment`` in ``rows``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import ColumnOrName
@@ -26,7 +26,7 @@ def partitions_in(rows: DataFrame, partition: ColumnOrName) -> list[Any]:
 
 
 def successive_loads(rows: DataFrame, arrival: str, period: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into at most ``count`` loads of whole days or weeks of arrival, oldest first."""
+    """Cut a backlog into up to ``count`` loads of whole days or weeks of arrival, oldest first."""
     if count < 1:
         raise ValueError(f"A backlog needs at least one load, got {count}.")
     starts = partitions_in(rows, F.to_date(F.date_trunc(period, arrival)))
@@ -44,16 +44,19 @@ def append_new(
     rows: DataFrame,
     keys: Sequence[str],
     partitions: Partitions = None,
+    possible_copy: Column | None = None,
     **progress: Any,
 ) -> None:
     """Add the rows, unique in ``keys``, whose key the table lacks. Stored rows never change.
 
-    Name ``partitions`` when a copy of a row can only lie there; no others are then read.
+    If their copies can only lie in some ``partitions``, or must meet the condition
+    ``possible_copy``, then only those stored rows take part in the join.
     """
     if table.exists:
-        # Narrowing the stored keys first lets Spark stream them past a small load, unshuffled.
-        known = table.read(partitions).select(*keys).join(rows, list(keys), "left_semi")
-        rows = rows.join(known, list(keys), "left_anti")
+        stored = table.read(partitions)
+        if possible_copy is not None:
+            stored = stored.where(possible_copy)
+        rows = rows.join(stored, list(keys), "left_anti")
     table.append(rows, **progress)
 
 
@@ -85,6 +88,13 @@ def purge_expired(table: StoredTable, moment: str, as_of: datetime, retention_da
     return Purge(before - kept, kept)
 
 
+def without_purged(table: StoredTable, rows: DataFrame, moment: str) -> DataFrame:
+    """Leave out the rows of a period that was purged, so that a replay cannot bring it back."""
+    if cutoff := table.progress.get("purged_before"):
+        return rows.where(F.isnull(moment) | (F.col(moment) >= datetime.fromisoformat(cutoff)))
+    return rows
+
+
 def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> None:
     days = {
         name: date(*map(int, name.split("-")))
@@ -94,6 +104,7 @@ def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> None:
     expired = [name for name, day in days.items() if day < cutoff.date()]
     split = [name for name, day in days.items() if day == cutoff.date() and utc(day) < cutoff]
     if split and not table.read(split).where(F.col(moment) < cutoff).isEmpty():
-        table.replace(table.read(split).where(F.col(moment) >= cutoff), expired + split)
-    else:
-        table.drop(expired)
+        rest_of_day = table.read(split).where(F.col(moment) >= cutoff)
+        table.replace(rest_of_day, expired + split, purged_before=cutoff.isoformat())
+    elif expired:
+        table.drop(expired, purged_before=cutoff.isoformat())

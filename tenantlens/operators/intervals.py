@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import MICROS_PER_SECOND
+from tenantlens.functions.times import MICROS_PER_SECOND, hour_start
 from tenantlens.operators.ordered import with_running_total
 
 
@@ -27,7 +27,7 @@ def concurrency(
         .groupBy(*keys, "at")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    levels = with_running_total(steps, "open", F.col("net"), keys, ["at"], F.date_trunc("hour", "at"))
+    levels = with_running_total(steps, "open", F.col("net"), keys, ["at"], hour_start("at"))
 
     # The time over the limit is the sum of the instants at which the level falls back to it,
     # less the sum of those at which it rises above it.

@@ -19,7 +19,7 @@ def lookup(
 
 
 def attach(groups: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``figures`` to ``groups``. Both have one row per key, and null is a key."""
+    """Add the columns of ``figures`` to ``groups``. Both have one row per key; null is a key."""
     added = [name for name in figures.columns if name not in keys]
     if not keys:
         only_row = figures.select(F.struct(*added)).scalar()

@@ -7,6 +7,7 @@ classes here cover the ones that need a second step.
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,17 +41,16 @@ class MostFrequent:
 
 
 @dataclass(frozen=True)
-class SnapshotChange:
-    """A counter's total at the group's last snapshot, minus its total at the first."""
+class Nested:
+    """An aggregate of subtotals.
 
-    counter: str
-    snapshot: str
+    ``inner`` is taken for each value of the column ``per``. ``outer`` combines the results, and
+    refers to them as ``{0}``.
+    """
 
-    def evaluate(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        snapshots = rows.groupBy(*by, F.col(self.snapshot).alias("_at"))
-        totals = snapshots.agg(F.zeroifnull(F.sum(self.counter)).alias("_total"))
-        change = F.max_by("_total", "_at") - F.min_by("_total", "_at")
-        return totals.groupBy(*by).agg(change.alias(name))
+    per: str
+    outer: str
+    inner: str = "count(*)"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class OverTime:
         return series.select(*by, self.compare(timeline, "_figure").alias(name))
 
 
-Measure = str | Percentile | MostFrequent | SnapshotChange | OverTime
+Measure = str | Percentile | MostFrequent | Nested | OverTime
 
 
 class Measures(dict[str, Measure]):
@@ -86,23 +86,31 @@ class Measures(dict[str, Measure]):
 
 def summarize(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row per occurring value of ``by`` with the measures; without ``by``, exactly one row."""
-    aggregates = [F.count("*").alias("_rows")]
-    percentiles = defaultdict(dict)
-    others = []
+    aggregates, percentiles, nested, parts = [], defaultdict(dict), defaultdict(dict), []
     for name, measure in measures.items():
         if isinstance(measure, str):
             aggregates.append(F.expr(measure).alias(name))
         elif isinstance(measure, Percentile):
             percentiles[measure.column][name] = measure.fraction
+        elif isinstance(measure, Nested):
+            nested[measure.per][name] = measure
         else:
-            others.append(measure.evaluate(rows, by, name))
-    for column, fractions in percentiles.items():
-        others.append(exact_percentiles(rows, by, column, fractions))
-
-    summary = rows.groupBy(*by).agg(*aggregates)
-    for figures in others:
-        summary = attach(summary, figures, by)
-    return summary.select(*by, *measures)
+            parts.append(measure.evaluate(rows, by, name))
+    parts += [exact_percentiles(rows, by, column, wanted) for column, wanted in percentiles.items()]
+    parts += [_evaluate_nested(rows, by, per, wanted) for per, wanted in nested.items()]
+    if aggregates:
+        parts.insert(0, rows.groupBy(*by).agg(*aggregates))
+    if not parts:
+        raise ValueError("Name at least one measure.")
+    return reduce(partial(attach, keys=by), parts).select(*by, *measures)
+
+
+def _evaluate_nested(
+    rows: DataFrame, by: Sequence[str], per: str, measures: Mapping[str, Nested]
+) -> DataFrame:
+    inner = (F.expr(measure.inner).alias(f"_{name}") for name, measure in measures.items())
+    outer = (F.expr(m.outer.format(f"_{name}")).alias(name) for name, m in measures.items())
+    return rows.groupBy(*dict.fromkeys([*by, per])).agg(*inner).groupBy(*by).agg(*outer)
 
 
 def summarize_with_total(

@@ -1,6 +1,8 @@
 """Exact, linearly interpolated percentiles of whole numbers."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,45 +21,57 @@ def exact_percentiles(
     fractions: Mapping[str, float],
     max_counters: int = MAX_COUNTERS,
 ) -> DataFrame:
-    """One row per key that has non-null values, with a column for each named fraction.
+    """One row per key, with a column for each named fraction; null values are ignored.
 
     Values within a narrow range, as latencies in milliseconds are, go to Spark's own aggregate,
     whose state that range bounds. Wider ones are ranked band by band across the cluster.
     """
-    known = rows.where(F.col(value).isNotNull())
-    lowest, highest = known.agg(F.min(value), F.max(value)).first()
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
     if lowest is None or (isinstance(lowest, int) and highest - lowest < max_counters):
         wanted = F.percentile(value, list(fractions.values()))
-        return known.groupBy(*keys).agg(*(wanted[i].alias(n) for i, n in enumerate(fractions)))
-    return _banded_percentiles(known, keys, value, fractions)
+        return rows.groupBy(*keys).agg(*(wanted[i].alias(name) for i, name in enumerate(fractions)))
+    return _banded_percentiles(rows, keys, value, fractions)
 
 
 def _banded_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
+    """Count rows per band of magnitude, then look inside the bands where a wanted rank lies."""
     tallies = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count(value).alias("_rows"))
         .withColumn("_band", magnitude(F.col("_value")))
     )
     group = Window.partitionBy(*keys)
+    below, reached = F.col("_below"), F.col("_below") + F.col("_size")
+    holds_a_rank = (
+        (below <= F.ceil(position)) & (reached > F.floor(position))
+        for position in map(_position, fractions.values())
+    )
     bands = (
         tallies.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_size"))
         .withColumn("_below", F.sum("_size").over(group.orderBy("_band")) - F.col("_size"))
         .withColumn("_total", F.sum("_size").over(group))
+        .where(reduce(or_, holds_a_rank, F.col("_total") == 0))
     )
     within_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    ranked = attach(tallies, bands, [*keys, "_band"]).withColumn(
-        "_reached", F.col("_below") + F.sum("_rows").over(within_band)
-    )
-    return ranked.groupBy(*keys).agg(
-        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items())
+    return (
+        attach(tallies, bands, [*keys, "_band"])
+        .where(F.col("_total").isNotNull())
+        .withColumn("_reached", below + F.sum("_rows").over(within_band))
+        .groupBy(*keys)
+        .agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
     )
 
 
+def _position(fraction: float) -> Column:
+    """Where a fraction lies among a group's sorted values, counting from 0."""
+    return (F.col("_total") - 1) * fraction
+
+
 def _interpolated(fraction: float) -> Column:
-    position = (F.col("_total") - 1) * fraction
+    position = _position(fraction)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_reached") > index, F.col("_value"))).cast("double")

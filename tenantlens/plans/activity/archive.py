@@ -1,12 +1,13 @@
 """The cumulative archive of audit events, which outlives the 30 days that the service keeps."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import is_filled
+from tenantlens.functions.text import ColumnOrName, is_filled
 from tenantlens.functions.times import week_start
 from tenantlens.operators.incremental import Purge, append_new, purge_expired
 from tenantlens.plans.activity.events import first_arrivals, with_event_time
@@ -23,9 +24,16 @@ class ActivityArchive:
     def __init__(self, out: OutputFolder):
         self.table = out.stored_table("activities_archive", ARCHIVE_LAYOUT)
 
-    def merge(self, rows: DataFrame, **progress: Any) -> None:
+    def merge(
+        self, rows: DataFrame, order: Sequence[ColumnOrName] = ("row_id",), **progress: Any
+    ) -> None:
         """Add the first row of every event that the archive lacks."""
-        append_new(self.table, with_event_time(first_arrivals(rows)), ["event_id"], **progress)
+        # A copy may claim another day, so all archived ids are read. Testing them against those on
+        # offer lets Spark stream them past a small load without shuffling them.
+        offered = rows.select(F.lower("id")).distinct()
+        events = with_event_time(first_arrivals(rows, order))
+        is_offered = F.col("event_id").isin(offered)
+        append_new(self.table, events, ["event_id"], possible_copy=is_offered, **progress)
 
     def merge_weekly_loads(self, rows: DataFrame) -> DataFrame:
         """Merge the loads in ``rows``, one per week of ``fetched_at``, and account for each.
@@ -33,10 +41,8 @@ class ActivityArchive:
         They are merged in one pass, with the same outcome as merging them in turn, oldest first.
         """
         known = self._event_ids()
-        loads = rows.withColumn("load_week", week_start("fetched_at"))
-        firsts = first_arrivals(loads, order=["load_week", "row_id"]).drop("load_week")
-        append_new(self.table, with_event_time(firsts), ["event_id"])
-        return _account_for(loads, known)
+        self.merge(rows, order=[week_start("fetched_at"), "row_id"])
+        return _account_for(rows.withColumn("load_week", week_start("fetched_at")), known)
 
     def purge(self, as_of: datetime, retention_days: int) -> Purge:
         """Take out the events past retention; those without a readable time stay."""

@@ -1,4 +1,4 @@
-"""From collected rows to events. The collector's windows overlap, so an event may come many times."""
+"""From collected rows to events. The collector's windows overlap, so events come repeatedly."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.operations import operation_category
-from tenantlens.functions.text import is_filled
+from tenantlens.functions.text import ColumnOrName, is_filled
 from tenantlens.functions.times import day_name, readable_time
 from tenantlens.operators.ranking import first_per_key
 from tenantlens.sources.tables import read_table
@@ -26,7 +26,7 @@ MODEL_COLUMNS = (
 )
 
 
-def first_arrivals(rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+def first_arrivals(rows: DataFrame, order: Sequence[ColumnOrName] = ("row_id",)) -> DataFrame:
     """The first row of each event, with ``event_id``, its id in lower case. Rows without one go.
 
     Later copies may differ in any column, so no filter may be applied before this step.
@@ -58,7 +58,7 @@ def dated(events: DataFrame) -> DataFrame:
 
 
 def reporting_table(archived: DataFrame, language: str = "en") -> DataFrame:
-    """Events from the exchange file, typed for reports: blank text is empty, and dates are split."""
+    """Events from the exchange file, typed for reports: null text is empty and dates are split."""
     timed = with_event_time(archived.fillna("")).withColumnRenamed("event_date", "date_key")
     return timed.drop("creation_time").withColumns(
         {

@@ -75,7 +75,7 @@ def activity_events_export(
     as_of: datetime = AS_OF,
     days_back: int = 7,
 ) -> DataFrame:
-    """Export the collected rows of the last whole days as a semicolon-separated file, in time order.
+    """Export the rows of the last whole days as a semicolon-separated file, in time order.
 
     The run report names the busiest operations and users. The result is read back from the file.
     """
@@ -95,7 +95,7 @@ def activity_events_export(
     }
     out.report("activity_events_export", figures)
 
-    written = read_csv(spark, out.path_of("activity_events.csv"), schemas.ACTIVITY_FILE, ";")
+    written = read_csv(spark, out.location("activity_events.csv"), schemas.ACTIVITY_FILE, ";")
     return with_event_time(written.fillna("")).select(
         F.col("event_date").alias("slice_date"),
         "id",

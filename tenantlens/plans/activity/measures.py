@@ -64,7 +64,7 @@ EVENT_MEASURES = Measures(
 
 
 def event_measures_as_of(as_of: datetime) -> Measures:
-    """``EVENT_MEASURES`` plus ``events_7d``, ``users_7d`` and so on for the periods to ``as_of``."""
+    """``EVENT_MEASURES`` plus ``events_7d``, ``users_7d`` and so on, counted from ``as_of``."""
     measures = Measures(EVENT_MEASURES)
     for days in RECENT_PERIODS:
         is_recent = f"created_at >= {sql_time(days_before(as_of, days))}"

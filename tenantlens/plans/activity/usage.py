@@ -18,6 +18,7 @@ from tenantlens.plans.activity.measures import (
     event_measures_as_of,
     is_spike,
 )
+from tenantlens.sources.tables import literal_table
 
 
 def by_category(events: DataFrame) -> DataFrame:
@@ -131,20 +132,21 @@ def workspace_capacity_matrix(events: DataFrame) -> DataFrame:
         or_empty("capacity_id").alias("capacity_id"),
         folded("user_id").alias("user"),
     ).count()
+    # This row counts for nothing, but gives a total even when there are no events.
+    nothing = literal_table(events.sparkSession, [("", "", None, 0)], per_user.schema.toNullable())
     levels = F.lit(["cell", "workspace", "capacity", "total"])
-    matrix = per_user.cube("workspace_id", "capacity_id").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("level"),
-        F.sum("count").alias("events"),
-        F.count_distinct("user").alias("distinct_users"),
-    )
-    all_events = per_user.agg(F.sum("count")).scalar()
-    return matrix.fillna("").select(
-        "level",
-        "workspace_id",
-        "capacity_id",
-        "events",
-        "distinct_users",
-        (F.col("events") / all_events).alias("event_share"),
+    return (
+        per_user.unionByName(nothing)
+        .cube("workspace_id", "capacity_id")
+        .agg(
+            F.get(levels, F.grouping_id().cast("int")).alias("level"),
+            F.sum("count").alias("events"),
+            F.count_distinct("user").alias("distinct_users"),
+        )
+        .where("events > 0 OR level = 'total'")
+        .fillna("")
+        .select("level", "workspace_id", "capacity_id", "events", "distinct_users")
+        .withColumn("event_share", F.col("events") / per_user.agg(F.sum("count")).scalar())
     )
 
 

@@ -13,18 +13,18 @@ from tenantlens.sources.stored import StoredTable
 
 BRONZE_LAYOUT = Layout(partition_by=["year", "month", "day"])
 
-_FOLDER_PREFIX = "delivery="
+_PREFIX = "delivery="
 
 
 def deliveries_in(spark: SparkSession, inbox: str) -> list[str]:
     """The names of the deliveries, each a folder ``<inbox>/delivery=<name>`` of CSV files."""
     folders = FileSystem(spark, inbox).names_in(inbox)
-    return [name.removeprefix(_FOLDER_PREFIX) for name in folders if name.startswith(_FOLDER_PREFIX)]
+    return [name.removeprefix(_PREFIX) for name in folders if name.startswith(_PREFIX)]
 
 
 def read_deliveries(spark: SparkSession, inbox: str, names: Sequence[str]) -> DataFrame:
     """The rows of the named deliveries, each with its ``delivery``. A missing one has no rows."""
-    folders = [f"{inbox}/{_FOLDER_PREFIX}{name}" for name in names]
+    folders = [f"{inbox}/{_PREFIX}{name}" for name in names]
     schema = f"{schemas.API_CALLS}, delivery string"
     return read_csv(spark, folders, schema, missing_ok=True, basePath=inbox)
 

@@ -138,10 +138,8 @@ def calendar_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def api_measures_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, latency, errors and writes of every application."""
-    calls = read_calls(
-        spark, data_dir, "app_id", "user_id", "endpoint", "http_method", "status_code", "duration_ms"
-    )
-    return usage.by_application(calls, _names(spark, data_dir))
+    columns = ("app_id", "user_id", "endpoint", "http_method", "status_code", "duration_ms")
+    return usage.by_application(read_calls(spark, data_dir, *columns), _names(spark, data_dir))
 
 
 def api_headline_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

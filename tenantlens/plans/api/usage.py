@@ -10,7 +10,7 @@ from tenantlens.functions.display import percentage, whole_number
 from tenantlens.functions.endpoints import reporting_category
 from tenantlens.functions.text import or_empty
 from tenantlens.functions.times import month_start
-from tenantlens.operators.calendars import date_attributes, is_weekend
+from tenantlens.operators.calendars import enclosing_periods, is_weekend, period_labels
 from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import MostFrequent, summarize, with_share
 from tenantlens.operators.ranking import with_ranks
@@ -210,32 +210,15 @@ def star_summary(calls: DataFrame, applications: DataFrame, users: DataFrame) ->
 
 def date_drilldown(calls: DataFrame) -> DataFrame:
     """Calls, errors, users and applications for all time and each year, quarter, month and day."""
-    # A rollup copies its input once per level, so it is given per-day summaries, not calls.
+    # Every row is copied once per level, so those rows are per-day summaries and not calls.
     per_app = summarize(calls, ["call_date", "app_id"], CALL_MEASURES.pick("calls", "errors"))
     per_user = calls.select("call_date", "user_id").distinct()
-    attributes = date_attributes("call_date")
-    periods = {
-        "year": attributes["year"].cast("string"),
-        "quarter": attributes["year_quarter"],
-        "month": attributes["year_month"],
-        "day": F.col("call_date").cast("string"),
-    }
-    figures = {
-        "calls": F.sum("calls"),
-        "errors": F.sum("errors"),
-        "distinct_users": F.count_distinct("user_id"),
-        "distinct_apps": F.count_distinct("app_id"),
-    }
-    trail = F.array_compact(F.array(F.lit("all"), *periods))
+    totals = {"calls": "sum(calls)", "errors": "sum(errors)"}
+    members = {"distinct_users": "count(user_id)", "distinct_apps": "count(app_id)"}
     return (
         union_all([per_app, per_user])
-        .withColumns(periods)
-        .rollup(*periods)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select(
-            F.element_at(F.lit(["all", *periods]), F.size(trail)).alias("level"),
-            F.element_at(trail, -1).alias("period"),
-            F.try_element_at(trail, F.lit(-2)).alias("parent_period"),
-            *figures,
-        )
+        .select("*", F.inline(enclosing_periods("call_date")))
+        .transform(summarize, ["depth", "start", "app_id", "user_id"], totals)
+        .transform(summarize, ["depth", "start"], totals | members)
+        .select(*period_labels("depth", "start"), *totals, *members)
     )

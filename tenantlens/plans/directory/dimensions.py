@@ -1,4 +1,4 @@
-"""Users, applications and accounts, each with one row per key so that joins never multiply facts."""
+"""Users, applications and accounts, with one row per key so that joins never multiply facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

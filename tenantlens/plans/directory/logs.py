@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import decimal_number, or_empty
+from tenantlens.functions.text import or_empty
 from tenantlens.functions.times import readable_time
 from tenantlens.operators.measures import Measures, summarize
 from tenantlens.sources.pages import first_records
@@ -42,7 +42,7 @@ def flatten_signins(records: DataFrame) -> DataFrame:
         or_empty("ipAddress").alias("ip_address"),
         or_empty("clientAppUsed").alias("client_app_used"),
         F.col("isInteractive").alias("is_interactive"),
-        decimal_number("status.errorCode", "bigint").alias("error_code"),
+        F.col("status.errorCode").alias("error_code"),
     )
 
 

@@ -55,4 +55,5 @@ def breaches(
         )
         for rule, (rows, entity, measure) in watched.items()
     ]
-    return union_all(readings).where(is_filled("entity") & (F.col("value") > F.col("threshold")))
+    # As one condition this stays above the aggregations, so the API rules share their shuffle.
+    return union_all(readings).where(F.when(is_filled("entity"), F.expr("value > threshold")))

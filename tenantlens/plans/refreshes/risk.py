@@ -1,13 +1,14 @@
 """The probability that a refresh fails, from what is known when it starts.
 
 The model is a logistic regression on categories. It starts from the smoothed failure rate of the
-data source, and each further factor adds an effect fitted by one Newton step under a ridge penalty.
-A category seen rarely or never therefore adds next to nothing. Fitting works on counts per
-combination of categories, never on single refreshes, and the effects stay in tables, so any number
-of reports and sources can be learned.
+data source, and each further factor adds an effect per category, fitted by one Newton step. Effects
+are shrunk by how much the factor's categories differ beyond chance, so a factor that explains
+nothing adds nothing, and neither does a category that was rarely or never seen.
+
+Fitting works on counts per combination of categories, never on single refreshes, and the effects
+stay in tables, so any number of reports and sources can be learned.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +22,13 @@ from tenantlens.session import checkpointed
 
 # The refreshes at which a source's own failure rate weighs as much as the overall one.
 PRIOR_REFRESHES = 20
-# The ridge penalty: the inverse variance that an effect is assumed to have, in log odds.
-EFFECT_PENALTY = 4.0
+# The information from which a category has its full say in how much a factor's effects vary.
+FULL_SAY_INFORMATION = 10
 
-# In order of fitting: how and when it was started, what kind of report it is, and which one.
-FACTORS = (("request_type", "hour_band"), ("refresh_class", "size_band"), ("item_path",))
+# In order of fitting: the time of day, the size of the report, and the report itself.
+FACTORS = ("hour_band", "size_band", "item_path")
 
-_CELL = ["source_path", "item_path", "request_type", "hour_band"]
+_CELL = ["source_path", "item_path", "hour_band"]
 
 
 def failure_risk(executions: DataFrame, catalog: DataFrame, train_until: datetime) -> DataFrame:
@@ -42,7 +43,6 @@ def failure_risk(executions: DataFrame, catalog: DataFrame, train_until: datetim
             "log_entry_id",
             or_empty("source_path").alias("source_path"),
             or_empty("item_path").alias("item_path"),
-            "request_type",
             F.floor(F.hour("time_start") / 3).alias("hour_band"),
             F.expr(FAILED).alias("failed"),
             (F.col("time_start") < train_until).alias("trains"),
@@ -53,7 +53,7 @@ def failure_risk(executions: DataFrame, catalog: DataFrame, train_until: datetim
         F.count_if("trains").alias("tries"),
         F.count_if(F.col("trains") & F.col("failed")).alias("failures"),
     )
-    cells = _with_baseline(checkpointed(_with_report_kind(cells, catalog)))
+    cells = _with_baseline(checkpointed(_with_report_size(cells, catalog)))
     for factor in FACTORS:
         cells = _with_effect(checkpointed(cells), factor)
 
@@ -62,13 +62,11 @@ def failure_risk(executions: DataFrame, catalog: DataFrame, train_until: datetim
     return scored.select("log_entry_id", "failed", "baseline_risk", "risk")
 
 
-def _with_report_kind(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    kinds = catalog.select(
-        F.col("path").alias("item_path"),
-        "refresh_class",
-        F.floor(F.log10("size_bytes")).alias("size_band"),
+def _with_report_size(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    sizes = catalog.select(
+        F.col("path").alias("item_path"), F.floor(F.log10("size_bytes")).alias("size_band")
     )
-    return lookup(cells, kinds, "item_path").fillna({"refresh_class": "", "size_band": -1})
+    return lookup(cells, sizes, "item_path").fillna({"size_band": -1})
 
 
 def _with_baseline(cells: DataFrame) -> DataFrame:
@@ -83,12 +81,21 @@ def _with_baseline(cells: DataFrame) -> DataFrame:
     return lookup(cells, baselines, "source_path").withColumn("log_odds", log_odds)
 
 
-def _with_effect(cells: DataFrame, factor: Sequence[str]) -> DataFrame:
+def _with_effect(cells: DataFrame, factor: str) -> DataFrame:
     expected = F.col("tries") * _probability()
-    surprise = F.sum(F.col("failures") - expected)
-    information = F.sum(expected * (1 - _probability())) + EFFECT_PENALTY
-    effects = cells.groupBy(*factor).agg((surprise / information).alias("effect"))
-    moved = lookup(cells, effects, list(factor))
+    categories = cells.groupBy(factor).agg(
+        F.sum(F.col("failures") - expected).alias("surprise"),
+        F.sum(expected * (1 - _probability())).alias("information"),
+    )
+    # By chance alone a squared surprise equals the information on average. The excess over that
+    # estimates the variance of the true effects (the method of moments).
+    surprise, information = F.col("surprise"), F.col("information")
+    say = (information + FULL_SAY_INFORMATION) ** -2
+    excess = F.try_divide(F.sum(say * (surprise**2 - information)), F.sum(say * information**2))
+    variance = categories.agg(F.greatest(excess, F.lit(0.0))).scalar()
+
+    effect = surprise * variance / (1 + information * variance)
+    moved = lookup(cells, categories.select(factor, effect.alias("effect")), factor)
     return moved.withColumn("log_odds", F.col("log_odds") + F.col("effect")).drop("effect")
 
 

@@ -51,7 +51,7 @@ def report_permissions_migration(
     out = OutputFolder(spark, out_dir)
     out.export("permissions.json", items.select("path", "type_name", "inherit_parent", "policies"))
 
-    exported = read_json(spark, out.path_of("permissions.json"), migration.PERMISSIONS_EXPORT)
+    exported = read_json(spark, out.location("permissions.json"), migration.PERMISSIONS_EXPORT)
     outcomes = migration.permission_outcomes(exported, target_roles)
     missing = outcomes.where(F.col("outcome") == "role_missing").drop("target_role", "outcome")
     if warnings := out.export("missing_role_warnings.csv", missing):
@@ -109,7 +109,7 @@ def report_subscription_migration(
     out = OutputFolder(spark, out_dir)
     out.report("report_subscription_migration", out.export_all(files))
 
-    exported = read_json(spark, out.path_of("subscriptions.json"), migration.SUBSCRIPTIONS_EXPORT)
+    exported = read_json(spark, out.location("subscriptions.json"), migration.SUBSCRIPTIONS_EXPORT)
     if not dry_run:
         migrated = migration.target_subscriptions(exported, replacements)
         upsert(out.stored_table("target_subscriptions"), migrated, ["path"])

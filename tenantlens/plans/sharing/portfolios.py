@@ -118,7 +118,7 @@ def contracts_per_customer(tables: Tables, customers: DataFrame) -> DataFrame:
 
 
 def assets_under_management(tables: Tables, visible: DataFrame) -> DataFrame:
-    """For pairs of user and customer: the customer's portfolios, and the total of those in euros."""
+    """For pairs of user and customer: the portfolios, and the total of those in euros."""
     measures = {
         **HOLDING_MEASURES.pick(portfolios="holdings"),
         **HOLDING_MEASURES.pick("unconverted", "total_aum_eur"),

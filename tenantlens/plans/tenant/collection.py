@@ -79,13 +79,11 @@ class CollectionRun:
     def _replace_source(self, source: str, rows: DataFrame) -> int:
         count = self._replace(source, rows)
         if not count:
-            logger.warning("No usable pages of %s before %s; its table is empty.", source, self.as_of)
+            logger.warning("No usable %s pages before %s: the table is empty.", source, self.as_of)
         return count
 
     def _replace(self, name: str, rows: DataFrame) -> int:
-        table = self.out.stored_table(name)
-        table.replace(rows)
-        return table.read().count()
+        return self.out.write_table(name, rows).count()
 
     def _fetched(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("fetched_at") < utc(self.as_of))

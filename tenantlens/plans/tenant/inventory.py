@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled, or_empty
@@ -12,6 +12,7 @@ from tenantlens.operators.joins import lookup, union_all
 from tenantlens.operators.measures import Measures, summarize_with_total
 from tenantlens.session import run_together
 from tenantlens.sources.formats import read_csv
+from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import first_records, latest_records_of
 
 Inventory = Mapping[str, DataFrame]
@@ -58,10 +59,10 @@ def current_inventory(files: DataFrame) -> Inventory:
     return {source: flatten_listing(rows) for source, rows in latest_listings(files).items()}
 
 
-def load_inventory(spark: SparkSession, folder: str) -> Inventory:
-    """Read an exported inventory. A missing file is an error: it must not pass for an empty tenant."""
+def load_inventory(out: OutputFolder) -> Inventory:
+    """Read an exported inventory. A missing file is an error, lest it pass for an empty tenant."""
     return {
-        source: read_csv(spark, f"{folder}/{source}.csv", schema)
+        source: read_csv(out.spark, out.location(f"{source}.csv"), schema)
         for source, schema in INVENTORY_SCHEMAS.items()
     }
 

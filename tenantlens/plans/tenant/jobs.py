@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF, COLLECTION_RUNS
-from tenantlens.functions.text import or_empty
 from tenantlens.functions.times import days_before, utc
 from tenantlens.operators.incremental import purge_expired
 from tenantlens.plans.activity.events import read_events
@@ -15,7 +14,7 @@ from tenantlens.plans.tenant import inventory, refreshables
 from tenantlens.plans.tenant.collection import CollectionRun
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
-from tenantlens.sources.pages import untyped_records, unwrap_pages
+from tenantlens.sources.pages import api_pages, page_ledger, records_in, unwrap_pages
 from tenantlens.sources.tables import literal_table, read_table
 
 
@@ -45,23 +44,19 @@ def tenant_collection_run(
 def landed_pages_unwrap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Unwrap the landed API pages into records, quarantine the unusable ones, and list them all."""
-    pages = unwrap_pages(read_table(spark, data_dir, "landed_files"))
+    """Unwrap the landed API pages into records, quarantine the unusable ones, and list them all.
+
+    Records are kept as JSON text, so that their nesting and even unknown fields survive.
+    """
+    files = read_table(spark, data_dir, "landed_files")
+    pages = unwrap_pages(files)
     out = OutputFolder(spark, out_dir)
-    unusable = pages.where(F.col("outcome") != "ok").drop("envelope", "records")
-    out.write_table("quarantined_pages", unusable)
-    out.write_table("landed_records", untyped_records(pages), Layout(partition_by=["source"]))
-
-    without_id = F.filter("records", lambda r: or_empty(F.try_variant_get(r, "$.id", "string")) == "")
-    return pages.select(
-        "file_id",
-        "source",
-        "fetched_at",
-        "outcome",
-        "envelope",
-        F.zeroifnull(F.array_size("records")).cast("bigint").alias("record_count"),
-        F.zeroifnull(F.array_size(without_id)).cast("bigint").alias("records_without_id"),
-    )
+    records = records_in(pages).withColumn("record", F.to_json("record"))
+    out.write_table("landed_records", records, Layout(partition_by=["source"]))
+    ledger = out.write_table("landed_pages", page_ledger(pages))
+    unusable = ledger.where(F.col("outcome") != "ok").select("file_id", "source", "outcome")
+    out.write_table("quarantined_pages", api_pages(files).join(unusable, ["file_id", "source"]))
+    return ledger
 
 
 def tenant_inventory_export(
@@ -76,7 +71,7 @@ def tenant_inventory_export(
     files |= {f"{name}.json": listings[name] for name in ("workspaces", "capacities")}
     out = OutputFolder(spark, out_dir)
     out.report("tenant_inventory_export", out.export_all(files))
-    return inventory.all_objects(inventory.load_inventory(spark, out.path))
+    return inventory.all_objects(inventory.load_inventory(out))
 
 
 def tenant_inventory_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.text import decimal_number, is_true
 from tenantlens.functions.times import readable_time
-from tenantlens.operators.incremental import append_new
-from tenantlens.operators.measures import Measures, SnapshotChange, summarize
+from tenantlens.operators.incremental import append_new, without_purged
+from tenantlens.operators.measures import Measures, Nested, summarize
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import first_records, latest_records_of, records_of
@@ -26,12 +26,16 @@ REFRESHABLE_MEASURES = Measures(
     mean_duration_seconds="avg(average_duration)",
 )
 
+_LAST_MINUS_FIRST = (
+    "coalesce(max_by({0}, snapshot_time), 0) - coalesce(min_by({0}, snapshot_time), 0)"
+)
+
 HISTORY_MEASURES = Measures(
-    snapshot_rows="count(*)",
-    first_snapshot="min(snapshot_time)",
-    last_snapshot="max(snapshot_time)",
-    refresh_count_delta=SnapshotChange("refresh_count", "snapshot_time"),
-    failures_delta=SnapshotChange("refresh_failures", "snapshot_time"),
+    snapshot_rows=Nested("snapshot_time", "coalesce(sum({0}), 0)"),
+    first_snapshot=Nested("snapshot_time", "min(snapshot_time)"),
+    last_snapshot=Nested("snapshot_time", "max(snapshot_time)"),
+    refresh_count_delta=Nested("snapshot_time", _LAST_MINUS_FIRST, inner="sum(refresh_count)"),
+    failures_delta=Nested("snapshot_time", _LAST_MINUS_FIRST, inner="sum(refresh_failures)"),
 )
 
 
@@ -74,8 +78,9 @@ def history_table(out: OutputFolder) -> StoredTable:
 
 
 def append_snapshots(history: StoredTable, snapshots: DataFrame, **progress: Any) -> None:
-    """Add the snapshot rows that the history lacks."""
-    dated = snapshots.withColumn("snapshot_date", F.to_date("snapshot_time"))
+    """Add the snapshot rows that the history neither holds nor has purged."""
+    unexpired = without_purged(history, snapshots, "snapshot_time")
+    dated = unexpired.withColumn("snapshot_date", F.to_date("snapshot_time"))
     append_new(history, dated, ["snapshot_date", "snapshot_time", "id"], **progress)
 
 

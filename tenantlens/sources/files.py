@@ -1,6 +1,8 @@
 """Listings and small text files, on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +21,11 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return _visible_names(self._entries(folder))
+
+    def folders_in(self, folder: str) -> list[str]:
+        """Like ``names_in``, without the files."""
+        return _visible_names(entry for entry in self._entries(folder) if entry.isDirectory())
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -42,3 +45,11 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by another run.")
+
+    def _entries(self, folder: str) -> Iterable[Any]:
+        return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+
+
+def _visible_names(entries: Iterable[Any]) -> list[str]:
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -21,11 +21,15 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": _MICROSECOND_TIME,
 }
 
-# Naming a non-character as the null text keeps a quoted "" empty; a bare empty cell stays null.
+# Two options are turned off by naming a character that no text contains. A quoted "" then stays
+# empty while a bare empty cell is null, and a NUL before a quote is not taken for an escape.
+_NON_CHARACTER = chr(0xFFFF)
+
 CSV_READ_OPTIONS = {
     **_CSV,
     "multiLine": True,
-    "nullValue": "￿",
+    "nullValue": _NON_CHARACTER,
+    "charToEscapeQuoteEscaping": _NON_CHARACTER,
     "locale": "en-US",
     "enforceSchema": False,
     "mode": "FAILFAST",

@@ -1,13 +1,23 @@
-"""The folder in which a job publishes its tables, exports and run reports."""
+"""The folder in which a job publishes its tables, exports and run reports.
+
+Each time an output is written it gets a new *edition*, a plain folder of Parquet, CSV or JSON::
+
+    gold_endpoint_rankings/v000001/
+    gold_endpoint_rankings/v000002/_SUCCESS
+
+The newest complete edition is the output's content and replaces all before it. A run that fails
+therefore leaves the earlier content in force, and readers never lose files under their feet.
+"""
 
 import json
 import logging
+import re
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,45 +31,45 @@ logger = logging.getLogger(__name__)
 
 
 class OutputFolder:
-    """Named outputs below one folder; without a path, a new one in the shared work folder.
-
-    Writing an output again replaces that output's content and leaves the rest of the folder alone.
-    """
+    """Named outputs below one folder; without a path, a new one in the shared work folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = prepared(spark)
         self.path = path or new_work_folder(spark)
-
-    def path_of(self, name: str) -> str:
-        """Where the output of that name lies."""
-        if "/" in name or not name.strip("."):
-            raise ValueError(f"{name!r} is not the name of an output.")
-        return f"{self.path}/{name}"
+        self._files = FileSystem(spark, self.path)
 
     def subfolder(self, name: str) -> "OutputFolder":
         """A folder of outputs within this one."""
-        return OutputFolder(self.spark, self.path_of(name))
+        return OutputFolder(self.spark, f"{self.path}/{name}")
 
     def stored_table(self, name: str, layout: Layout = FLAT) -> StoredTable:
-        """Open a table that is kept between runs."""
-        return StoredTable(self.spark, self.path_of(name), layout)
+        """Open a table that is added to from run to run, rather than written anew."""
+        return StoredTable(self.spark, f"{self.path}/{name}", layout)
+
+    def location(self, name: str) -> str:
+        """The folder of the output's current edition."""
+        for edition in reversed(self._editions(name)):
+            if self._files.exists(f"{edition}/_SUCCESS"):
+                return edition
+        raise FileNotFoundError(f"{self.path} holds no {name}.")
 
     def write_table(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
-        """Write a plain Parquet table and return it as written."""
-        layout.writer(rows).parquet(self.path_of(name), mode="overwrite")
+        """Replace a Parquet table by ``rows``, and return it as written."""
+        self._publish(name, layout.writer(rows).format("parquet"))
         return self.read_table(name, rows.schema).select(rows.columns)
 
-    def read_table(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read a plain Parquet table of this folder."""
-        return self.spark.read.schema(schema).parquet(self.path_of(name))
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The current content of a Parquet table."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.location(name))
 
     def export(self, name: str, rows: DataFrame, separator: str = ",") -> int:
-        """Write ``<name>.csv`` or ``<name>.json`` as a folder of parts, and count its rows."""
+        """Replace the export ``<name>.csv`` or ``<name>.json``, and count the rows written."""
         file_format = name.rpartition(".")[2]
         options = {"csv": {**CSV_WRITE_OPTIONS, "sep": separator}, "json": JSON_WRITE_OPTIONS}
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.save(self.path_of(name), file_format, "overwrite", **options[file_format])
+        self._publish(name, writer.format(file_format).options(**options[file_format]))
         return written.get["rows"]
 
     def export_all(self, exports: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -71,12 +81,37 @@ class OutputFolder:
         """Log the figures of a run and keep them under ``_reports``, one JSON file per run."""
         text = json.dumps(figures, ensure_ascii=False, default=str)
         logger.info("%s: %s", job, text)
-        path = f"{self.path}/_reports/{job}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json"
-        FileSystem(self.spark, path).create_text(path, text)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        self._files.create_text(f"{self.path}/_reports/{job}/{stamp}.json", text)
 
     def latest_report(self, job: str) -> dict[str, Any] | None:
         """The figures of the job's latest run into this folder, if there was one."""
         folder = f"{self.path}/_reports/{job}"
-        files = FileSystem(self.spark, folder)
-        runs = files.names_in(folder)
-        return json.loads(files.read_text(f"{folder}/{runs[-1]}")) if runs else None
+        runs = self._files.names_in(folder)
+        return json.loads(self._files.read_text(f"{folder}/{runs[-1]}")) if runs else None
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, purged and abandoned rows, which no output needs any more.
+
+        The library deletes nothing. Whoever owns the folder may delete these while no job runs.
+        """
+        unused = []
+        for name in self._files.folders_in(self.path):
+            if editions := self._editions(name):
+                complete = [e for e in editions if self._files.exists(f"{e}/_SUCCESS")]
+                unused += [edition for edition in editions if edition not in complete[-1:]]
+            elif (table := self.stored_table(name)).exists:
+                unused += table.unused_folders()
+            else:
+                unused += self.subfolder(name).unused_folders()
+        return unused
+
+    def _editions(self, name: str) -> list[str]:
+        folder = f"{self.path}/{name}"
+        names = self._files.folders_in(folder)
+        return [f"{folder}/{edition}" for edition in names if re.fullmatch(r"v\d{6}", edition)]
+
+    def _publish(self, name: str, writer: DataFrameWriter) -> None:
+        number = max((int(edition[-6:]) for edition in self._editions(name)), default=0) + 1
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/{name}/v{number:06d}")

@@ -1,15 +1,15 @@
 """Pages of the admin APIs, as a collector landed them, and the records inside."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import is_filled, is_true
+from tenantlens.functions.text import is_filled, is_true, or_empty
 from tenantlens.operators.ranking import first_per_key
 
 # The fields under which the APIs put a page's records, in order of precedence.
 ENVELOPES = ("value", "workspaces", "itemEntities", "items", "capacities")
 
-# Numbers are declared as text and converted later, so that ``true`` is not read as 1.
+# The refresh figures are declared as text and converted later, so that ``true`` is not read as 1.
 RECORD_SCHEMAS = {
     "workspaces": "id: string, name: string, type: string, state: string, capacityId: string",
     "items": """
@@ -30,7 +30,7 @@ RECORD_SCHEMAS = {
     "signIns": """
         id: string, createdDateTime: string, userPrincipalName: string, userId: string,
         appDisplayName: string, appId: string, ipAddress: string, clientAppUsed: string,
-        isInteractive: boolean, status: struct<errorCode: string>
+        isInteractive: boolean, status: struct<errorCode: bigint>
     """,
     "directoryAudits": """
         id: string, activityDateTime: string, activityDisplayName: string, category: string,
@@ -42,56 +42,70 @@ RECORD_SCHEMAS = {
     """,
 }
 
+_PAGE_KEYS = ("file_id", "source", "fetched_at")
 _END_MARK = "end of the landed page"
 
 
+def api_pages(files: DataFrame) -> DataFrame:
+    """The landed files that are pages of an admin API."""
+    return files.where(F.col("source").isin(*RECORD_SCHEMAS))
+
+
 def unwrap_pages(files: DataFrame) -> DataFrame:
-    """The API pages among the landed files, with ``outcome``, ``envelope`` and ``records`` added.
+    """Each API page with its ``outcome``: ``http_error``, ``malformed`` or ``ok``.
 
-    The outcome is ``http_error``, ``malformed`` or ``ok``. Only an ok page has records, which are
-    the elements of its first non-empty envelope, still untyped.
+    An ok page also has ``envelope``, the first of those fields to hold a non-empty array, and
+    ``listing``, that array.
     """
     # Spark stops parsing after the first JSON value. Parsing the body as the first element of a
     # list shows whether anything follows it: only a complete body is followed by the mark.
     marked = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
-    answered = F.col("http_status") == 200
-    is_object = F.col("body").rlike(r"^\s*\{")
-    is_complete = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
-    outcome = (
-        F.when(~is_true(answered), "http_error")
-        .when(is_object & is_complete, "ok")
-        .otherwise("malformed")
+    answered = is_true(F.col("http_status") == 200)
+    document = F.when(answered & F.col("body").rlike(r"^\s*\{"), F.try_parse_json(marked))
+    is_complete = F.try_variant_get("document", "$[1]", "string") == _END_MARK
+
+    outcome = F.when(~answered, "http_error").when(is_complete, "ok").otherwise("malformed")
+    filled = (
+        F.when(F.try_variant_get("document", f"$[0].{name}[0]", "variant").isNotNull(), name)
+        for name in ENVELOPES
     )
-    content = F.when(F.col("outcome") == "ok", F.coalesce(*map(_content_of, ENVELOPES)))
+    envelope = F.when(is_complete, F.coalesce(*filled))
+    # A filter on plain columns would be pushed down with a copy of their expression, and parse the
+    # body once more. It cannot be pushed through a generator, so each body is parsed exactly once.
+    verdict = F.inline(F.array(F.struct(outcome.alias("outcome"), envelope.alias("envelope"))))
+    listing = F.try_variant_get("document", F.concat(F.lit("$[0]."), "envelope"), "variant")
     return (
-        files.where(F.col("source").isin(*RECORD_SCHEMAS))
-        .withColumn("_json", F.when(answered, F.try_parse_json(marked)))
-        .withColumn("outcome", outcome)
-        .withColumn("_content", content)
-        .select(*files.columns, "outcome", "_content.envelope", "_content.records")
+        api_pages(files)
+        .withColumn("document", document)
+        .select(*_PAGE_KEYS, "document", verdict)
+        .select(*_PAGE_KEYS, "outcome", "envelope", listing.alias("listing"))
     )
 
 
-def _content_of(envelope: str) -> Column:
-    path = f"$[0].{envelope}"
-    records = F.try_variant_get("_json", path, "array<variant>")
-    has_records = F.try_variant_get("_json", f"{path}[0]", "variant").isNotNull()
-    content = F.struct(F.lit(envelope).alias("envelope"), records.alias("records"))
-    return F.when(has_records, content)
+def page_ledger(pages: DataFrame) -> DataFrame:
+    """Unwrapped pages with the number of their records, and of those that have no id."""
+    ids = F.try_variant_get("listing", "$", "array<struct<id: string>>")["id"]
+    counts = {
+        "record_count": F.array_size("ids"),
+        "records_without_id": F.array_size(F.filter("ids", lambda value: or_empty(value) == "")),
+    }
+    return (
+        pages.withColumn("ids", ids)
+        .withColumns({name: F.zeroifnull(count).cast("bigint") for name, count in counts.items()})
+        .drop("listing", "ids")
+    )
 
 
-def untyped_records(pages: DataFrame) -> DataFrame:
-    """One row per record of unwrapped pages, with its file and its position there, from 0."""
-    return pages.select(
-        "source", "fetched_at", "file_id", F.posexplode("records").alias("position", "record")
-    )
+def records_in(pages: DataFrame, record_type: str = "variant") -> DataFrame:
+    """One row per ``record`` of unwrapped pages, with its file and ``position`` there, from 0."""
+    records = F.try_variant_get("listing", "$", f"array<{record_type}>")
+    return pages.select(*_PAGE_KEYS, F.posexplode(records).alias("position", "record"))
 
 
 def records_of(files: DataFrame, source: str) -> DataFrame:
     """All records of one source, each a nested ``record`` of the source's declared schema."""
     pages = unwrap_pages(_answered_pages(files, source))
-    typed = F.try_variant_get("record", "$", f"struct<{RECORD_SCHEMAS[source]}>")
-    return untyped_records(pages).withColumn("record", typed)
+    return records_in(pages, f"struct<{RECORD_SCHEMAS[source]}>")
 
 
 def latest_records_of(files: DataFrame, source: str, identified_only: bool = False) -> DataFrame:
@@ -101,16 +115,16 @@ def latest_records_of(files: DataFrame, source: str, identified_only: bool = Fal
     """
     pages = _answered_pages(files, source)
 
-    def records_in(some_pages: DataFrame) -> DataFrame:
+    def usable_records(some_pages: DataFrame) -> DataFrame:
         records = records_of(some_pages, source)
         return records.where(is_filled("record.id")) if identified_only else records
 
     def of_latest_run_in(candidates: DataFrame) -> DataFrame:
         latest = candidates.agg(F.max("fetched_at")).scalar()
-        return records_in(pages.where(F.col("fetched_at") == latest))
+        return usable_records(pages.where(F.col("fetched_at") == latest))
 
     newest = of_latest_run_in(pages)
-    return of_latest_run_in(records_in(pages)) if newest.isEmpty() else newest
+    return of_latest_run_in(usable_records(pages)) if newest.isEmpty() else newest
 
 
 def first_records(records: DataFrame, per_run: bool = False) -> DataFrame:

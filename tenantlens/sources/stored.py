@@ -12,7 +12,7 @@ No file is ever changed or deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -93,17 +93,25 @@ class StoredTable:
             rows = rows.to(StructType.fromJson(self._head.schema))
         write = f"write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         self.layout.writer(rows).parquet(f"{self.path}/_data/{write}")
-        added = dict.fromkeys(self._leaf_folders([write]), self.version + 1)
+        added = dict.fromkeys(self._partition_folders(write), self.version + 1)
         self._commit(rows.schema.toNullable().jsonValue(), added, partitions, progress)
 
-    def drop(self, partitions: Iterable[object]) -> None:
+    def drop(self, partitions: Iterable[object], **progress: Any) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
-        self._commit(self._head.schema, {}, partitions, {})
+        self._commit(self._head.schema, {}, partitions, progress)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or abandoned rows. Their owner may delete them between runs."""
-        present = self._leaf_folders(self._files.names_in(f"{self.path}/_data"))
-        return [f"{self.path}/_data/{name}" for name in present if name not in self._head.folders]
+        """The folders of rows that were replaced, dropped or never committed."""
+        live = {f"{self.path}/_data/{folder}" for folder in self._head.folders}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self._files.folders_in(parent)):
+                if any(path.startswith(f"{folder}/") for path in live):
+                    yield from unused_in(folder)
+                elif folder not in live:
+                    yield folder
+
+        return list(unused_in(f"{self.path}/_data"))
 
     def _folders(self, partitions: Partitions, after_version: int = 0) -> list[str]:
         wanted = None if partitions is None else {str(partition) for partition in partitions}
@@ -113,8 +121,8 @@ class StoredTable:
             if version > after_version and (wanted is None or _partition_of(folder) in wanted)
         ]
 
-    def _leaf_folders(self, writes: list[str]) -> list[str]:
-        folders = writes
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = [write]
         for _ in self.layout.partition_by:
             folders = [
                 f"{folder}/{name}"

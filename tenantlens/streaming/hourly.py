@@ -41,10 +41,10 @@ class HourlyFigures(ABC):
         facts = _with_day(self.facts_in(batch))
         hours = partitions_in(facts, F.col("hour_start").cast("string"))
         days = {hour.partition(" ")[0] for hour in hours}
-        append_new(self._facts, facts, [self._key], days)
-
         listed = ", ".join(f"TIMESTAMP '{hour}'" for hour in hours)
         is_touched = F.expr(f"hour_start IN ({listed})" if hours else "false")
+        append_new(self._facts, facts, [self._key], days, is_touched)
+
         figures = _with_day(self.measure(self._facts.read(days).where(is_touched)))
         if self.result.exists:
             figures = figures.unionByName(self.result.read(days).where(~is_touched))

@@ -71,9 +71,9 @@ def stream_api_live_traffic(
     """Append the API traffic of each closed window to a feed for dashboards; never revise it."""
     out = OutputFolder(spark, out_dir)
     windows = traffic_windows(read_inbox(spark, inbox, "api_calls", pace), window, lateness)
-    name = "api_live_traffic"
-    run(windows.writeStream.format("parquet").option("path", out.path_of(name)), out, name, pace)
-    return out.read_table(name, windows.schema)
+    feed = f"{out.path}/api_live_traffic"
+    run(windows.writeStream.format("parquet").option("path", feed), out, "api_live_traffic", pace)
+    return spark.read.schema(windows.schema).parquet(feed)
 
 
 def stream_refresh_rate_alerts(

@@ -45,7 +45,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataF
 def run(writer: DataStreamWriter, out: OutputFolder, name: str, pace: Pace) -> None:
     """Run a stream, going on from where the last run of that name into ``out`` stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    position = out.subfolder("_checkpoints").path_of(name)
+    position = f"{out.path}/_checkpoints/{name}"
     writer.option("checkpointLocation", position).trigger(**trigger).start().awaitTermination()
 
 
