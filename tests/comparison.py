@@ -1,12 +1,16 @@
 """Comparing Spark results with DuckDB's, as multisets of rows."""
 
+import csv
+import json
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tenantlens.sources import schemas
+from tenantlens.sources.outputs import OutputFolder
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,6 +33,20 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return _sorted_rows(connection.sql(sql).to_arrow_table())
 
 
+def exported_rows(out: OutputFolder, name: str) -> list[dict]:
+    """The rows of a CSV or JSON export in file order, read without Spark."""
+    rows = []
+    for part in sorted(Path(out.location(name)).glob("part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            if name.endswith(".json"):
+                rows += map(json.loads, file)
+            else:
+                separator = ";" if ";" in file.readline() else ","
+                file.seek(0)
+                rows += csv.DictReader(file, delimiter=separator)
+    return rows
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names and same rows; floating-point numbers may differ in their last digits."""
     with connect(data_dir) as connection:
