@@ -40,6 +40,14 @@ def enclosing_periods(day: ColumnOrName) -> Column:
     return F.array(*(period.cast("struct<depth: int, start: date>") for period in periods))
 
 
+def parting_depth(day: ColumnOrName, earlier_day: Column) -> Column:
+    """The first depth at which two different dates lie in different periods; 0 if one is null."""
+    cases = F.when(earlier_day.isNull(), 0)
+    for depth, unit in enumerate(LEVELS[1:-1], start=1):
+        cases = cases.when(F.trunc(day, unit) != F.trunc(earlier_day, unit), depth)
+    return cases.otherwise(len(LEVELS) - 1)
+
+
 def period_labels(depth: str, start: str) -> list[Column]:
     """The ``level``, ``period`` and ``parent_period`` that name one of ``enclosing_periods``."""
     labels = F.array(F.lit("all"), *(F.date_format(start, form) for form in _LABEL_FORMS.values()))

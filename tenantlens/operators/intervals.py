@@ -18,14 +18,15 @@ def concurrency(
     its end, so the running total of those steps is the number open.
     """
     edges = F.array(
-        F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col(end).alias("at"), F.lit(-1).alias("step")),
+        F.struct(F.col(start).alias("at"), F.lit(True).alias("opens")),
+        F.struct(F.col(end).alias("at"), F.lit(False).alias("opens")),
     )
     steps = (
         intervals.where(F.col(end) > F.col(start))
         .select(*keys, F.inline(edges))
         .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
+        .agg(F.count_if("opens").alias("starts"), F.count_if(~F.col("opens")).alias("ends"))
+        .withColumn("net", F.col("starts") - F.col("ends"))
     )
     levels = with_running_total(steps, "open", F.col("net"), keys, ["at"], hour_start("at"))
 

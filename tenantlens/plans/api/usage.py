@@ -3,14 +3,19 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.display import percentage, whole_number
 from tenantlens.functions.endpoints import reporting_category
 from tenantlens.functions.text import or_empty
 from tenantlens.functions.times import month_start
-from tenantlens.operators.calendars import enclosing_periods, is_weekend, period_labels
+from tenantlens.operators.calendars import (
+    enclosing_periods,
+    is_weekend,
+    parting_depth,
+    period_labels,
+)
 from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import MostFrequent, summarize, with_share
 from tenantlens.operators.ranking import with_ranks
@@ -209,16 +214,22 @@ def star_summary(calls: DataFrame, applications: DataFrame, users: DataFrame) ->
 
 
 def date_drilldown(calls: DataFrame) -> DataFrame:
-    """Calls, errors, users and applications for all time and each year, quarter, month and day."""
-    # Every row is copied once per level, so those rows are per-day summaries and not calls.
+    """Calls, errors, users and applications for all time and each year, quarter, month and day.
+
+    A user or an application counts in a period on their first day in it. That makes the distinct
+    counts sums over days, so only a few rows per day are copied to the five levels.
+    """
     per_app = summarize(calls, ["call_date", "app_id"], CALL_MEASURES.pick("calls", "errors"))
     per_user = calls.select("call_date", "user_id").distinct()
+    own_days = Window.partitionBy("app_id", "user_id").orderBy("call_date")
     totals = {"calls": "sum(calls)", "errors": "sum(errors)"}
     members = {"distinct_users": "count(user_id)", "distinct_apps": "count(app_id)"}
+    newcomers = {name: f"sum({name}) FILTER (WHERE depth >= new_from)" for name in members}
     return (
         union_all([per_app, per_user])
+        .withColumn("new_from", parting_depth("call_date", F.lag("call_date").over(own_days)))
+        .transform(summarize, ["call_date", "new_from"], totals | members)
         .select("*", F.inline(enclosing_periods("call_date")))
-        .transform(summarize, ["depth", "start", "app_id", "user_id"], totals)
-        .transform(summarize, ["depth", "start"], totals | members)
+        .transform(summarize, ["depth", "start"], totals | newcomers)
         .select(*period_labels("depth", "start"), *totals, *members)
     )

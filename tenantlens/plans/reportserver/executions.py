@@ -14,6 +14,7 @@ from tenantlens.operators.ordered import with_running_total
 from tenantlens.operators.percentiles import exact_percentiles
 from tenantlens.operators.ranking import top_per_group
 from tenantlens.session import checkpointed
+from tenantlens.sources.tables import spread
 
 SUCCESS = "rsSuccess"
 
@@ -116,7 +117,7 @@ def check_renders(executions: DataFrame, server_url: str) -> DataFrame:
         .when(F.col("status") != SUCCESS, F.col("status"))
         .when(~is_true(F.col("byte_count") > 0), "Empty response")
     )
-    return renders(executions).select(
+    return spread(renders(executions)).select(
         "log_entry_id",
         render_format.alias("render_format"),
         flat_file_name(path, render_format).alias("output_name"),

@@ -7,6 +7,7 @@ from tenantlens.functions.text import contains_any
 from tenantlens.functions.times import hour_start
 from tenantlens.operators.ordered import with_next
 from tenantlens.operators.ranking import top_per_group
+from tenantlens.sources.tables import spread
 
 # The words that mark a line as trouble.
 TROUBLE_WORDS = ("error", "warning", "fail")
@@ -18,7 +19,7 @@ _BACKUP_EVENT = rf"^({_DATE} \d\d:\d\d:\d\d) \S+ Backup class=32 subclass=([12])
 
 def log_lines(files: DataFrame) -> DataFrame:
     """One row per line of the landed log pieces, with its ``line_no`` in its piece."""
-    pieces = files.where(F.col("source") == "serverLog")
+    pieces = spread(files.where(F.col("source") == "serverLog"))
     lines = F.posexplode(F.split("body", "\n")).alias("line_no", "line")
     numbered = pieces.select("path", "fetched_at", "file_id", lines)
     return numbered.withColumn("line_no", F.col("line_no") + 1)

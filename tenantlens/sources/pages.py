@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled, is_true, or_empty
 from tenantlens.operators.ranking import first_per_key
+from tenantlens.sources.tables import spread
 
 # The fields under which the APIs put a page's records, in order of precedence.
 ENVELOPES = ("value", "workspaces", "itemEntities", "items", "capacities")
@@ -75,7 +76,7 @@ def unwrap_pages(files: DataFrame) -> DataFrame:
     verdict = F.inline(F.array(F.struct(outcome.alias("outcome"), envelope.alias("envelope"))))
     listing = F.try_variant_get("document", F.concat(F.lit("$[0]."), "envelope"), "variant")
     return (
-        api_pages(files)
+        spread(api_pages(files))
         .withColumn("document", document)
         .select(*_PAGE_KEYS, "document", verdict)
         .select(*_PAGE_KEYS, "outcome", "envelope", listing.alias("listing"))

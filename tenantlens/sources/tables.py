@@ -9,12 +9,25 @@ from pyspark.sql.types import ArrayType, StructType
 from tenantlens.session import prepared
 from tenantlens.sources import schemas
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return prepared(spark).read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input over all cores, ahead of work that is costly per row.
+
+    Parquet is only split between row groups, so an input of less than one per core would leave
+    most of them idle. A larger input is returned as it is, and so is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
