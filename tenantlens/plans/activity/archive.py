@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import ColumnOrName, is_filled
@@ -28,12 +28,9 @@ class ActivityArchive:
         self, rows: DataFrame, order: Sequence[ColumnOrName] = ("row_id",), **progress: Any
     ) -> None:
         """Add the first row of every event that the archive lacks."""
-        # A copy may claim another day, so all archived ids are read. Testing them against those on
-        # offer lets Spark stream them past a small load without shuffling them.
-        offered = rows.select(F.lower("id")).distinct()
         events = with_event_time(first_arrivals(rows, order))
-        is_offered = F.col("event_id").isin(offered)
-        append_new(self.table, events, ["event_id"], possible_copy=is_offered, **progress)
+        append_new(self.table, events, ["event_id"], possible_copy=has_id_among(rows), **progress)
+        self.table.compact()
 
     def merge_weekly_loads(self, rows: DataFrame) -> DataFrame:
         """Merge the loads in ``rows``, one per week of ``fetched_at``, and account for each.
@@ -54,6 +51,15 @@ class ActivityArchive:
         return empty_table(self.table.spark, "event_id string")
 
 
+def has_id_among(rows: DataFrame) -> Column:
+    """The condition that a stored event is one of those in a load.
+
+    A copy may claim another day, so a load is checked against all stored ids. With this condition
+    Spark streams them past a small load, where a plain anti join would shuffle them all.
+    """
+    return F.col("event_id").isin(rows.select(F.lower("id")).distinct())
+
+
 def _account_for(loads: DataFrame, known: DataFrame) -> DataFrame:
     """What became of the rows of each load, given the ids archived before the first of them."""
     event_id = F.when(is_filled("id"), F.lower("id")).alias("event_id")

@@ -47,4 +47,5 @@ class IncrementalGold:
         if stale or not self.gold.exists:
             figures = summarize(self.silver.read(stale), ["call_date", "app_id"], _GOLD_MEASURES)
             self.gold.replace(figures, stale, silver_version=self.silver.version)
+        self.silver.compact()
         return stale

@@ -198,7 +198,7 @@ def api_star_summary(
         spark, data_dir, "call_date", "app_id", "user_id", "endpoint", "is_error", "duration_ms"
     )
     applications = dimensions.application_dimension(directory, tenant_id)
-    return usage.star_summary(calls, applications, dimensions.user_dimension(directory))
+    return usage.star_summary(calls, applications, dimensions.departments(directory))
 
 
 def api_date_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +216,8 @@ def api_denied_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_source_ips_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses from which each department calls."""
     calls = read_calls(spark, data_dir, "user_id", "ip_address", "call_time", "status_code")
-    users = dimensions.user_dimension(read_table(spark, data_dir, "directory_objects"))
-    return security.addresses_by_department(calls, users)
+    departments = dimensions.departments(read_table(spark, data_dir, "directory_objects"))
+    return security.addresses_by_department(calls, departments)
 
 
 def api_sensitive_endpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tenantlens.operators.measures import Measures, MostFrequent, OverTime, Perc
 from tenantlens.operators.timeline import Timeline
 
 _CALLS = "count(*)"
+_CALLS_PER_DAY = f"try_divide({_CALLS}, count(DISTINCT call_date))"
 _ERRORS = "count_if(status_code >= 400)"
 _THROTTLED = "count_if(status_code = 429)"
 _DENIED = "count_if(status_code IN (401, 403))"
@@ -23,9 +24,11 @@ CALL_MEASURES = Measures(
     delegated_calls="count_if(user_id <> '')",
     distinct_apps=_APPS,
     distinct_users="count(DISTINCT user_id)",
+    approx_distinct_users="approx_count_distinct(user_id)",
     named_users="count(DISTINCT nullif(user_id, ''))",
     distinct_endpoints="count(DISTINCT coalesce(endpoint, ''))",
-    calls_per_day=f"try_divide({_CALLS}, count(DISTINCT call_date))",
+    calls_per_day=_CALLS_PER_DAY,
+    excess_over_one_day=f"try_divide({_CALLS} - {_CALLS_PER_DAY}, {_CALLS_PER_DAY})",
     first_call="min(call_time)",
     last_call="max(call_time)",
     top_app=MostFrequent("app_name"),

@@ -34,7 +34,7 @@ def denied_calls(calls: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def addresses_by_department(calls: DataFrame, users: DataFrame) -> DataFrame:
+def addresses_by_department(calls: DataFrame, departments: DataFrame) -> DataFrame:
     """Calls per department and source address; the department is empty where none is known."""
     per_user = summarize(
         calls.withColumn("ip_address", or_empty("ip_address")),
@@ -42,7 +42,7 @@ def addresses_by_department(calls: DataFrame, users: DataFrame) -> DataFrame:
         CALL_MEASURES.pick("calls", "denied_calls", "first_call", "last_call"),
     )
     return (
-        lookup(per_user, users.select("user_id", "department"), "user_id")
+        lookup(per_user, departments, "user_id")
         .groupBy(or_empty("department").alias("department"), "ip_address")
         .agg(
             F.sum("calls").alias("calls"),

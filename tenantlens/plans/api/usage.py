@@ -187,7 +187,7 @@ def throttling_by_day(calls: DataFrame) -> DataFrame:
     return summarize(calls, ["app_id", "call_date"], measures).where(F.col("throttled_calls") > 0)
 
 
-def star_summary(calls: DataFrame, applications: DataFrame, users: DataFrame) -> DataFrame:
+def star_summary(calls: DataFrame, applications: DataFrame, departments: DataFrame) -> DataFrame:
     """Calls by application origin, department, category and weekend; unmatched calls are kept."""
     category = F.when(F.col("endpoint").isNull(), "").otherwise(reporting_category("endpoint"))
     subtotals = calls.groupBy(
@@ -201,7 +201,7 @@ def star_summary(calls: DataFrame, applications: DataFrame, users: DataFrame) ->
     origin = F.when(F.col("is_external"), "external").otherwise("internal").alias("app_origin")
     return (
         subtotals.transform(lookup, applications.select("app_id", origin), "app_id")
-        .transform(lookup, users.select("user_id", "department"), "user_id")
+        .transform(lookup, departments, "user_id")
         .fillna({"app_origin": "unknown", "department": ""})
         .groupBy("app_origin", "department", "category", "is_weekend")
         .agg(

@@ -38,6 +38,11 @@ def user_dimension(directory: DataFrame) -> DataFrame:
     return users(directory).withColumnRenamed("id", "user_id").drop("mail")
 
 
+def departments(directory: DataFrame) -> DataFrame:
+    """``user_id`` and ``department``. The empty id stands for no user, and is left out."""
+    return user_dimension(directory).where(is_filled("user_id")).select("user_id", "department")
+
+
 def application_dimension(directory: DataFrame, tenant_id: str = OWN_TENANT_ID) -> DataFrame:
     """One row per ``app_id``, from its service principal with the smallest id.
 

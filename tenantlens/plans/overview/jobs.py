@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF
+from tenantlens.operators.joins import lookup
 from tenantlens.plans.activity.events import read_events
 from tenantlens.plans.api.calls import read_calls
+from tenantlens.plans.directory.dimensions import accounts
 from tenantlens.plans.overview.alerts import Thresholds, breaches
 from tenantlens.plans.overview.models import Models
 from tenantlens.plans.overview.requests import OVERVIEW_PAGE, Request, answer_all
-from tenantlens.plans.servers.portals import each_probe_once, landed_probes
+from tenantlens.plans.overview.scorecard import scorecard
+from tenantlens.plans.servers.portals import each_probe_once, landed_probes, listed_entries
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
 
@@ -26,6 +30,22 @@ def measure_query_on_demand(
     return answer_all(Models(spark, data_dir, as_of), requests)
 
 
+def report_server_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report server at a glance: availability, render times, failure rates and ownership.
+
+    Availability covers the portals in the register, and not every address that was ever tried.
+    """
+    files = read_table(spark, data_dir, "landed_files")
+    register = listed_entries(files, "portalRegister", "address")
+    probes = each_probe_once(landed_probes(files)).withColumn("address", F.lower("url"))
+    return scorecard(
+        read_table(spark, data_dir, "report_catalog"),
+        read_table(spark, data_dir, "report_executions"),
+        lookup(probes, register, "address", "left_semi"),
+        accounts(read_table(spark, data_dir, "directory_objects")),
+    )
+
+
 def threshold_alerts(
     spark: SparkSession,
     data_dir: str,

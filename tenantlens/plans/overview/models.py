@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF
 from tenantlens.functions.endpoints import api_version, reporting_category, sub_category
-from tenantlens.functions.times import month_start
+from tenantlens.functions.times import month_start, week_start
 from tenantlens.operators.calendars import date_attributes
 from tenantlens.operators.star import StarModel
 from tenantlens.plans.activity.events import read_events
@@ -80,8 +80,8 @@ class Models:
 
     def inventory(self) -> StarModel:
         """The current workspaces, items and capacities, told apart by ``source``."""
-        objects = inventory.typed_objects(inventory.current_inventory(self._table("landed_files")))
-        return StarModel(objects, inventory.INVENTORY_MEASURES)
+        objects = inventory.current_inventory(self._table("landed_files"))
+        return StarModel(inventory.with_object_type(objects), inventory.INVENTORY_MEASURES)
 
     def refreshables(self) -> StarModel:
         """The latest refresh counters."""
@@ -98,5 +98,10 @@ class Models:
 
 
 def _with_calendar(facts: DataFrame, moment: str) -> DataFrame:
-    periods = {"month_start": month_start(moment), "hour": F.hour(moment)}
+    periods = {
+        "quarter_name": F.date_format(moment, "'Qtr' Q"),
+        "month_start": month_start(moment),
+        "week_start": week_start(moment),
+        "hour": F.hour(moment),
+    }
     return facts.withColumns(date_attributes(moment) | periods)

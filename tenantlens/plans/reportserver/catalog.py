@@ -1,8 +1,10 @@
 """The nested catalog as flat inventories, and the checks that need nothing else."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import entry_count, folded
@@ -60,12 +62,16 @@ def inventories(catalog: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def delivery_failed() -> Column:
+    """Whether a subscription's last status tells of anything but a delivery; null without one."""
+    status = F.lower("last_status")
+    return ~reduce(or_, (status.startswith(start.lower()) for start in DELIVERED_STATUSES))
+
+
 def failed_subscriptions(catalog: DataFrame, after: datetime) -> DataFrame:
-    """The subscriptions that last ran after that instant and report anything but a delivery."""
-    failed = flat_subscriptions(catalog).where(F.col("last_run_time") > after)
-    for delivered in DELIVERED_STATUSES:
-        failed = failed.where(~F.lower("last_status").startswith(delivered.lower()))
-    return failed.select(
+    """The subscriptions that last ran after that instant, and failed."""
+    recent = flat_subscriptions(catalog).where(F.col("last_run_time") > after)
+    return recent.where(delivery_failed()).select(
         "path", "subscription_no", "subscription_id", "description", "last_status", "last_run_time"
     )
 
@@ -83,6 +89,12 @@ def subscription_load(catalog: DataFrame, cap: int) -> DataFrame:
     return with_ranks(flagged, load_rank="subscription_count")
 
 
+def reports_larger_than(catalog: DataFrame, max_bytes: int) -> DataFrame:
+    """The reports above that size, with their owner and their refresh class."""
+    large = items_of_type(catalog, "Report").where(F.col("size_bytes") > max_bytes)
+    return large.select("path", "created_by", "refresh_class", "size_bytes")
+
+
 def ownerless_reports(catalog: DataFrame, accounts: DataFrame) -> DataFrame:
     """The reports whose owner is ``blank``, ``unknown`` to the directory or ``disabled`` there."""
     reports = items_of_type(catalog, "Report").select(

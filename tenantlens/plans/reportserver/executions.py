@@ -68,6 +68,19 @@ def failures_since(executions: DataFrame, since: datetime) -> DataFrame:
     )
 
 
+def recurring_errors(executions: DataFrame, min_days: int) -> DataFrame:
+    """The errors that an item met on at least ``min_days`` different days, and whom they hit."""
+    measures = {
+        "failures": "count(*)",
+        "days": "count(DISTINCT date(time_start))",
+        "users": "count(DISTINCT nullif(lower(user_name), ''))",
+        "first_failure": "min(time_start)",
+        "last_failure": "max(time_start)",
+    }
+    failed = executions.where(FAILED).fillna("", ["item_path"])
+    return summarize(failed, ["item_path", "status"], measures).where(F.col("days") >= min_days)
+
+
 def slowest(executions: DataFrame, count: int) -> DataFrame:
     """The items with the highest mean execution time, in whole milliseconds."""
     per_item = summarize(

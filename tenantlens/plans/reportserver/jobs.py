@@ -142,6 +142,12 @@ def reports_without_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions.with_usage(reports, read_table(spark, data_dir, "report_executions"), "path")
 
 
+def oversized_reports(spark: SparkSession, data_dir: str, max_bytes: int = 10**9) -> DataFrame:
+    """Reports too large to keep importing their data, and how much they are used."""
+    reports = catalog.reports_larger_than(read_table(spark, data_dir, "report_catalog"), max_bytes)
+    return executions.with_usage(reports, read_table(spark, data_dir, "report_executions"), "path")
+
+
 def subscription_failures(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Subscriptions whose last delivery, within the past 24 hours, did not succeed."""
     items = read_table(spark, data_dir, "report_catalog")
@@ -176,6 +182,11 @@ def report_recent_failures(
     return executions.failures_since(log, days_before(as_of, 1))
 
 
+def recurring_execution_errors(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Errors and timeouts that a report meets again and again, as opposed to one bad day."""
+    return executions.recurring_errors(read_table(spark, data_dir, "report_executions"), min_days)
+
+
 def slowest_reports(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = 30, top: int = 20
 ) -> DataFrame:

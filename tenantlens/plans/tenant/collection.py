@@ -38,7 +38,11 @@ class CollectionRun:
 
     def run(self) -> dict[str, int]:
         """Bring all seven tables up to date; return the rows that each then holds."""
-        steps = {source: partial(self._listing, source) for source in inventory.INVENTORY_SCHEMAS}
+        objects = inventory.current_inventory(self._fetched(self.files))
+        steps = {
+            source: partial(self._replace_source, source, inventory.of_source(objects, source))
+            for source in inventory.SOURCES
+        }
         steps["refreshables"] = self._refreshables
         steps["refreshables_history"] = self._history
         steps["activities"] = self._recent_activity
@@ -47,10 +51,6 @@ class CollectionRun:
         self.out.report("tenant_collection_run", {"as_of": utc(self.as_of), **counts})
         return counts
 
-    def _listing(self, source: str) -> int:
-        listing = inventory.latest_listing(self._fetched(self.files), source)
-        return self._replace_source(source, inventory.flatten_listing(listing))
-
     def _refreshables(self) -> int:
         records = latest_records_of(self._fetched(self.files), "refreshables")
         return self._replace_source("refreshables", refreshables.flatten_snapshots(records))

@@ -1,8 +1,6 @@
 """Workspaces, items and capacities, from the latest landed listing of each."""
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +8,17 @@ from pyspark.sql import functions as F
 from tenantlens.functions.text import is_filled, or_empty
 from tenantlens.operators.joins import lookup, union_all
 from tenantlens.operators.measures import Measures, summarize_with_total
-from tenantlens.session import run_together
 from tenantlens.sources.formats import read_csv
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import first_records, latest_records_of
 
-Inventory = Mapping[str, DataFrame]
+SOURCES = ("workspaces", "items", "capacities")
 
-# The flat table of each listing.
-INVENTORY_SCHEMAS = {
-    "workspaces": "id string, name string, type string, state string, capacity_id string",
-    "items": """
-        id string, type string, name string, workspace_id string, state string, description string
-    """,
-    "capacities": "id string, name string, sku string, state string, region string, admins string",
-}
-
-_FLAT_NAMES = {"displayName": "name", "capacityId": "capacity_id", "workspaceId": "workspace_id"}
+# The flat table of each source. A column that its records lack is null.
+FLAT_SCHEMA = """
+    id string, name string, type string, state string, capacity_id string, workspace_id string,
+    description string, sku string, region string, admins string
+"""
 
 INVENTORY_MEASURES = Measures(
     objects="count(*)",
@@ -35,66 +27,70 @@ INVENTORY_MEASURES = Measures(
 )
 
 
-def latest_listing(files: DataFrame, source: str) -> DataFrame:
-    """Each object of the source's latest usable listing once, its fields still nested."""
-    listed = first_records(latest_records_of(files, source))
+def latest_listings(files: DataFrame) -> DataFrame:
+    """Each object of the latest usable listings once, with its ``source`` and its own fields."""
+    listed = first_records(latest_records_of(files, *SOURCES))
     return listed.drop("fetched_at", "file_id", "position")
 
 
-def latest_listings(files: DataFrame) -> dict[str, DataFrame]:
-    """``latest_listing`` of all three sources."""
-    lookups = {source: partial(latest_listing, files, source) for source in INVENTORY_SCHEMAS}
-    return run_together(files.sparkSession, lookups)
+def flatten(listings: DataFrame) -> DataFrame:
+    """The inventory: ``source`` and the columns of ``FLAT_SCHEMA``."""
+    return listings.select(
+        "source",
+        "id",
+        F.expr("if(source = 'capacities', displayName, name)").alias("name"),
+        "type",
+        "state",
+        F.col("capacityId").alias("capacity_id"),
+        F.col("workspaceId").alias("workspace_id"),
+        "description",
+        "sku",
+        "region",
+        F.array_join("admins", ";").alias("admins"),
+    )
 
 
-def flatten_listing(listing: DataFrame) -> DataFrame:
-    """A listing as its flat table."""
-    if "admins" in listing.columns:
-        listing = listing.withColumn("admins", F.array_join("admins", ";"))
-    return listing.withColumnsRenamed(_FLAT_NAMES)
+def current_inventory(files: DataFrame) -> DataFrame:
+    """The inventory as the latest listings give it."""
+    return flatten(latest_listings(files))
 
 
-def current_inventory(files: DataFrame) -> Inventory:
-    """The three flat tables, by source."""
-    return {source: flatten_listing(rows) for source, rows in latest_listings(files).items()}
+def of_source(objects: DataFrame, source: str) -> DataFrame:
+    """The table of one source."""
+    return objects.where(F.col("source") == source).drop("source")
 
 
-def load_inventory(out: OutputFolder) -> Inventory:
+def load_inventory(out: OutputFolder) -> DataFrame:
     """Read an exported inventory. A missing file is an error, lest it pass for an empty tenant."""
-    return {
-        source: read_csv(out.spark, out.location(f"{source}.csv"), schema)
-        for source, schema in INVENTORY_SCHEMAS.items()
-    }
-
-
-def all_objects(inventory: Inventory) -> DataFrame:
-    """The three tables stacked, each row with its ``source``."""
-    return union_all(
-        [rows.select(F.lit(source).alias("source"), "*") for source, rows in inventory.items()]
-    )
+    tables = []
+    for source in SOURCES:
+        rows = read_csv(out.spark, out.location(f"{source}.csv"), FLAT_SCHEMA)
+        tables.append(rows.select(F.lit(source).alias("source"), "*"))
+    return union_all(tables)
 
 
-def typed_objects(inventory: Inventory) -> DataFrame:
-    """``all_objects`` with ``object_type``: the type, or the SKU for a capacity."""
-    return all_objects(inventory).withColumn("object_type", or_empty(F.coalesce("type", "sku")))
+def with_object_type(inventory: DataFrame) -> DataFrame:
+    """Add ``object_type``: the type, or the SKU for a capacity."""
+    kind = F.expr("if(source = 'capacities', sku, type)")
+    return inventory.withColumn("object_type", or_empty(kind))
 
 
-def objects_by_type(inventory: Inventory) -> DataFrame:
+def objects_by_type(inventory: DataFrame) -> DataFrame:
     """All and active objects per source and type, with a total for each source."""
-    objects = typed_objects(inventory)
+    objects = with_object_type(inventory)
     return summarize_with_total(objects, ["object_type"], INVENTORY_MEASURES, within=["source"])
 
 
-def capacity_usage(inventory: Inventory, events: DataFrame, since: datetime) -> DataFrame:
+def capacity_usage(inventory: DataFrame, events: DataFrame, since: datetime) -> DataFrame:
     """What each capacity hosts, how much that was used since then, and what was not used at all."""
-    workspaces = inventory["workspaces"].select(
+    workspaces = of_source(inventory, "workspaces").select(
         F.col("id").alias("workspace_id"), F.lower("capacity_id").alias("capacity_key")
     )
     user = F.when(is_filled("user_id"), F.lower("user_id")).alias("user")
     use = events.where(F.col("created_at") >= since).groupBy("workspace_id", user)
     contents = [
         workspaces.select("workspace_id", F.lit(1).alias("workspaces")),
-        inventory["items"].groupBy("workspace_id").agg(F.count("*").alias("items")),
+        of_source(inventory, "items").groupBy("workspace_id").agg(F.count("*").alias("items")),
         use.agg(F.count("*").alias("events")),
     ]
     used_workspaces = F.count_distinct(F.when(F.col("events") > 0, F.col("workspace_id")))
@@ -111,7 +107,7 @@ def capacity_usage(inventory: Inventory, events: DataFrame, since: datetime) ->
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     return (
-        inventory["capacities"]
+        of_source(inventory, "capacities")
         .withColumn("capacity_key", F.lower("id"))
         .join(hosted, "capacity_key", "left")
         .select(F.col("id").alias("capacity_id"), "name", "sku", *figures)

@@ -67,11 +67,13 @@ def tenant_inventory_export(
     Workspaces and capacities are also kept as JSON, with their nesting.
     """
     listings = inventory.latest_listings(read_table(spark, data_dir, "landed_files"))
-    files = {f"{name}.csv": inventory.flatten_listing(rows) for name, rows in listings.items()}
-    files |= {f"{name}.json": listings[name] for name in ("workspaces", "capacities")}
+    flat = inventory.flatten(listings)
+    files = {f"{source}.csv": inventory.of_source(flat, source) for source in inventory.SOURCES}
+    for source in ("workspaces", "capacities"):
+        files[f"{source}.json"] = inventory.of_source(listings, source)
     out = OutputFolder(spark, out_dir)
     out.report("tenant_inventory_export", out.export_all(files))
-    return inventory.all_objects(inventory.load_inventory(out))
+    return inventory.load_inventory(out)
 
 
 def tenant_inventory_measures(spark: SparkSession, data_dir: str) -> DataFrame:

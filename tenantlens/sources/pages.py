@@ -1,26 +1,31 @@
 """Pages of the admin APIs, as a collector landed them, and the records inside."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled, is_true, or_empty
 from tenantlens.operators.ranking import first_per_key
+from tenantlens.session import checkpointed
 from tenantlens.sources.tables import spread
 
 # The fields under which the APIs put a page's records, in order of precedence.
 ENVELOPES = ("value", "workspaces", "itemEntities", "items", "capacities")
 
+# Workspaces, items and capacities each have some of these fields.
+_INVENTORY_RECORD = """
+    id: string, name: string, displayName: string, type: string, state: string, capacityId: string,
+    workspaceId: string, description: string, sku: string, region: string, admins: array<string>
+"""
+
 # The refresh figures are declared as text and converted later, so that ``true`` is not read as 1.
 RECORD_SCHEMAS = {
-    "workspaces": "id: string, name: string, type: string, state: string, capacityId: string",
-    "items": """
-        id: string, type: string, name: string, workspaceId: string, state: string,
-        description: string
-    """,
-    "capacities": """
-        id: string, displayName: string, sku: string, state: string, region: string,
-        admins: array<string>
-    """,
+    "workspaces": _INVENTORY_RECORD,
+    "items": _INVENTORY_RECORD,
+    "capacities": _INVENTORY_RECORD,
     "refreshables": """
         id: string, name: string, kind: string, startTime: string, endTime: string,
         refreshCount: string, refreshFailures: string, averageDuration: string,
@@ -103,37 +108,47 @@ def records_in(pages: DataFrame, record_type: str = "variant") -> DataFrame:
     return pages.select(*_PAGE_KEYS, F.posexplode(records).alias("position", "record"))
 
 
-def records_of(files: DataFrame, source: str) -> DataFrame:
-    """All records of one source, each a nested ``record`` of the source's declared schema."""
-    pages = unwrap_pages(_answered_pages(files, source))
-    return records_in(pages, f"struct<{RECORD_SCHEMAS[source]}>")
+def records_of(files: DataFrame, *sources: str) -> DataFrame:
+    """All records of sources with one declared schema, each a nested ``record`` of that schema."""
+    (schema,) = {RECORD_SCHEMAS[source] for source in sources}
+    return records_in(unwrap_pages(_answered_pages(files, sources)), f"struct<{schema}>")
 
 
-def latest_records_of(files: DataFrame, source: str, identified_only: bool = False) -> DataFrame:
-    """The records of the source's latest run that has any, or any with an id.
+def latest_records_of(files: DataFrame, *sources: str, identified_only: bool = False) -> DataFrame:
+    """The records of each source's latest run that has any, or any with an id.
 
     That is nearly always the very latest run, and then no older page is parsed.
     """
-    pages = _answered_pages(files, source)
+    pages = _answered_pages(files, sources)
 
     def usable_records(some_pages: DataFrame) -> DataFrame:
-        records = records_of(some_pages, source)
+        records = records_of(some_pages, *sources)
         return records.where(is_filled("record.id")) if identified_only else records
 
-    def of_latest_run_in(candidates: DataFrame) -> DataFrame:
-        latest = candidates.agg(F.max("fetched_at")).scalar()
-        return usable_records(pages.where(F.col("fetched_at") == latest))
-
-    newest = of_latest_run_in(pages)
-    return of_latest_run_in(usable_records(pages)) if newest.isEmpty() else newest
+    newest = checkpointed(usable_records(pages.where(_in_latest_run_of(pages))))
+    found = newest.agg(F.collect_set("source")).first()[0]
+    if set(found) == set(sources):
+        return newest
+    older = usable_records(pages.where(~F.col("source").isin(found)))
+    return newest.unionByName(usable_records(pages.where(_in_latest_run_of(older))))
 
 
 def first_records(records: DataFrame, per_run: bool = False) -> DataFrame:
     """The fields of the first record landed for each non-empty id, overall or within each run."""
-    fields = records.select("fetched_at", "file_id", "position", "record.*").where(is_filled("id"))
-    keys = ["id", "fetched_at"] if per_run else ["id"]
+    fields = records.select(*_PAGE_KEYS, "position", "record.*").where(is_filled("id"))
+    keys = ["id", "source", "fetched_at"] if per_run else ["id", "source"]
     return first_per_key(fields, keys, ["fetched_at", "file_id", "position"])
 
 
-def _answered_pages(files: DataFrame, source: str) -> DataFrame:
-    return files.where((F.col("source") == source) & (F.col("http_status") == 200))
+def _answered_pages(files: DataFrame, sources: Sequence[str]) -> DataFrame:
+    return files.where(F.col("source").isin(*sources) & (F.col("http_status") == 200))
+
+
+def _in_latest_run_of(rows: DataFrame) -> Column:
+    """A condition of one term per source, so that the scan can skip all other runs."""
+    latest = rows.groupBy("source").agg(F.unix_micros(F.max("fetched_at"))).collect()
+    terms = (
+        (F.col("source") == source) & (F.col("fetched_at") == F.timestamp_micros(F.lit(micros)))
+        for source, micros in latest
+    )
+    return reduce(or_, terms, F.lit(False))

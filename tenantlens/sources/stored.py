@@ -12,6 +12,7 @@ No file is ever changed or deleted. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -31,6 +32,7 @@ Partitions = Iterable[object] | None
 class _Commit:
     version: int = 0
     schema: dict[str, Any] | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -91,11 +93,21 @@ class StoredTable:
         """Take the given partitions out of the table and add ``rows``, in one step."""
         if self.exists:
             rows = rows.to(StructType.fromJson(self._head.schema))
-        write = f"write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self.layout.writer(rows).parquet(f"{self.path}/_data/{write}")
-        added = dict.fromkeys(self._partition_folders(write), self.version + 1)
+        added = dict.fromkeys(self._write(rows), self.version + 1)
         self._commit(rows.schema.toNullable().jsonValue(), added, partitions, progress)
 
+    def compact(self, max_writes: int = 50) -> None:
+        """Rewrite the partitions that more than ``max_writes`` appends have left in small files.
+
+        Their rows then count as written with the newest of them, so compact only when all that
+        reads by version has caught up.
+        """
+        writes = Counter(map(_partition_of, self._head.folders))
+        if crowded := [partition for partition, count in writes.items() if count > max_writes]:
+            newest = max(self._head.folders[folder] for folder in self._folders(crowded))
+            merged = dict.fromkeys(self._write(self.read(crowded)), newest)
+            self._commit(self._head.schema, merged, crowded, {})
+
     def drop(self, partitions: Iterable[object], **progress: Any) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
         self._commit(self._head.schema, {}, partitions, progress)
@@ -121,7 +133,12 @@ class StoredTable:
             if version > after_version and (wanted is None or _partition_of(folder) in wanted)
         ]
 
-    def _partition_folders(self, write: str) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new place, and name the folder of each partition written."""
+        if self.exists and self._head.partition_by != list(self.layout.partition_by):
+            raise ValueError(f"{self.path} is partitioned by {self._head.partition_by}.")
+        write = f"write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        self.layout.writer(rows).parquet(f"{self.path}/_data/{write}")
         folders = [write]
         for _ in self.layout.partition_by:
             folders = [
@@ -137,7 +154,8 @@ class StoredTable:
         if not added and not gone and (schema, progress) == (self._head.schema, self.progress):
             return
         kept = {name: version for name, version in self._head.folders.items() if name not in gone}
-        commit = _Commit(self.version + 1, schema, kept | added, progress)
+        partition_by = self._head.partition_by if self.exists else list(self.layout.partition_by)
+        commit = _Commit(self.version + 1, schema, partition_by, kept | added, progress)
         path = f"{self.path}/_commits/{commit.version:010d}.json"
         self._files.create_text(path, json.dumps(asdict(commit)))
         self._head = commit

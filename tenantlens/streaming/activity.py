@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import or_empty
+from tenantlens.functions.times import week_start
 from tenantlens.operators.incremental import append_new
 from tenantlens.operators.timeline import Timeline
-from tenantlens.plans.activity.archive import ActivityArchive
+from tenantlens.plans.activity.archive import ActivityArchive, has_id_among
 from tenantlens.plans.activity.events import first_arrivals, with_event_time
 from tenantlens.plans.activity.measures import MOVING_AVERAGE_DAYS, SPIKE_FACTOR, is_spike
+from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 
 
@@ -33,17 +35,22 @@ class SpikeAlerts:
 
     def __init__(self, out: OutputFolder, factor: float = SPIKE_FACTOR):
         self._factor = factor
-        self._seen = out.stored_table("spike_events_seen")
+        self._seen = out.stored_table("spike_events_seen", Layout(partition_by=["week"]))
         self._counts = out.stored_table("capacity_daily_events")
         self.result = out.stored_table("spike_alerts")
 
     def add(self, batch: DataFrame) -> None:
         """Count the events that are new, and judge all days again."""
-        events = with_event_time(first_arrivals(batch))
-        capacity = or_empty("capacity_id").alias("capacity_id")
-        append_new(self._seen, events.select("event_id", capacity, "event_date"), ["event_id"])
+        events = with_event_time(first_arrivals(batch)).select(
+            "event_id",
+            or_empty("capacity_id").alias("capacity_id"),
+            "event_date",
+            week_start("fetched_at").alias("week"),
+        )
+        append_new(self._seen, events, ["event_id"], possible_copy=has_id_among(batch))
         self._count_new_events()
         self._judge()
+        self._seen.compact()
 
     def _count_new_events(self) -> None:
         counted = self._counts.progress.get("seen_version", 0)

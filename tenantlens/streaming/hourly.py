@@ -49,6 +49,7 @@ class HourlyFigures(ABC):
         if self.result.exists:
             figures = figures.unionByName(self.result.read(days).where(~is_touched))
         self.result.replace(figures, days)
+        self._facts.compact()
 
     def read(self) -> DataFrame:
         """The figures of all hours."""

@@ -31,6 +31,7 @@ class OutageTracker:
         if earliest is None and self.result.exists:
             return
         self._probes.append(arrived.withColumn("probe_date", F.to_date("probed_at")))
+        self._probes.compact()
 
         settled_until = self.result.progress.get("settled_until")
         if settled_until and earliest >= settled_until:

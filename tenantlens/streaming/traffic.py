@@ -13,10 +13,12 @@ def traffic_windows(log: DataFrame, window: str, lateness: str) -> DataFrame:
     A window is emitted once, when the stream is ``lateness`` past its end. Copies are recognised
     for as long, and later calls are left to the hourly gold table, which takes them all.
     """
-    measures = {
-        **CALL_MEASURES.pick("calls", "errors", p95_duration_ms="approx_p95_duration_ms"),
-        "distinct_users": "approx_count_distinct(user_id)",
-    }
+    measures = CALL_MEASURES.pick(
+        "calls",
+        "errors",
+        p95_duration_ms="approx_p95_duration_ms",
+        distinct_users="approx_distinct_users",
+    )
     needed = ("call_id", "call_time", "endpoint_category", "user_id", "status_code", "duration_ms")
     return (
         normalized_calls(log)

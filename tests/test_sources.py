@@ -142,6 +142,24 @@ def test_a_stored_table_changes_entirely_or_not_at_all(out, moments):
     ]
 
 
+def test_compaction_merges_crowded_partitions_without_making_rows_look_new(out, moments):
+    table = out.stored_table("log", BY_DAY)
+    table.append(moments("2026-03-01 01:00", "2026-03-02"))
+    table.append(moments("2026-03-01 02:00"))
+    rows, version, quiet = rows_of(table.read()), table.version, table.read(["2026-03-02"])
+
+    table.compact(max_writes=1)
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (rows, 2)
+    assert table.read(["2026-03-02"]).inputFiles() == quiet.inputFiles()
+    assert table.partitions(after_version=version) == []
+
+
+def test_a_stored_table_keeps_its_partitioning(out, moments):
+    out.stored_table("log", BY_DAY).append(moments("2026-03-01"))
+    with pytest.raises(ValueError, match="partitioned by"):
+        out.stored_table("log").append(moments("2026-03-02"))
+
+
 def test_of_two_writers_the_second_is_refused(out, moments):
     first, second = out.stored_table("log"), out.stored_table("log")
     first.append(moments("2026-03-01"))
