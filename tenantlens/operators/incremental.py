@@ -21,7 +21,7 @@ class Purge(NamedTuple):
 
 
 def partitions_in(rows: DataFrame, partition: ColumnOrName) -> list[Any]:
-    """The days, or other partitions, that ``rows`` fall in: at most one value per folder."""
+    """The days, hours or buckets that ``rows`` fall in. These are few, however many rows."""
     return sorted(value for (value,) in rows.select(partition).distinct().collect())
 
 

@@ -34,6 +34,7 @@ class MostFrequent:
     weight: str = "count(*)"
 
     def evaluate(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """One row per group, with its winner in the column ``name``."""
         members = rows.groupBy(*by, or_empty(self.column).alias("_member"))
         weighed = members.agg(F.expr(self.weight).alias("_weight"))
         winner = F.max(F.struct("_weight", "_member"))
@@ -63,6 +64,7 @@ class OverTime:
     monthly: bool = False
 
     def evaluate(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """One row per group; the columns of ``by`` other than the period tell the series apart."""
         if self.period not in by:
             raise ValueError(f"The measure {name} needs a grouping by {self.period}.")
         timeline = Timeline(self.period, [key for key in by if key != self.period], self.monthly)

@@ -14,19 +14,21 @@ from tenantlens.plans.refreshes.load import interactive_refreshes
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 
-_BY_DAY_AND_HOUR = Layout(partition_by=["day"], sort_by=["hour_start"])
+_LAYOUT = Layout(partition_by=["period"], sort_by=["hour_start"])
 
 
 class HourlyFigures(ABC):
     """Stores each fact once, and measures again just the hours in which a batch has facts.
 
     An hour is thus published with its first facts, and repaired whenever more of them arrive.
+    Both tables are partitioned by ``period``: a day for many facts, a week for few.
     """
 
-    def __init__(self, out: OutputFolder, name: str, key: str):
+    def __init__(self, out: OutputFolder, name: str, key: str, period: str):
         self._key = key
-        self._facts = out.stored_table(f"{name}_facts", _BY_DAY_AND_HOUR)
-        self.result = out.stored_table(name, _BY_DAY_AND_HOUR)
+        self._period = period
+        self._facts = out.stored_table(f"{name}_facts", _LAYOUT)
+        self.result = out.stored_table(name, _LAYOUT)
 
     @abstractmethod
     def facts_in(self, batch: DataFrame) -> DataFrame:
@@ -38,29 +40,32 @@ class HourlyFigures(ABC):
 
     def add(self, batch: DataFrame) -> None:
         """Store the facts that are new, and replace the figures of their hours."""
-        facts = _with_day(self.facts_in(batch))
-        hours = partitions_in(facts, F.col("hour_start").cast("string"))
-        days = {hour.partition(" ")[0] for hour in hours}
-        listed = ", ".join(f"TIMESTAMP '{hour}'" for hour in hours)
-        is_touched = F.expr(f"hour_start IN ({listed})" if hours else "false")
-        append_new(self._facts, facts, [self._key], days, is_touched)
-
-        figures = _with_day(self.measure(self._facts.read(days).where(is_touched)))
+        facts = self._with_period(self.facts_in(batch))
+        touched = partitions_in(facts, F.struct("period", F.col("hour_start").cast("string")))
+        periods = {period for period, _ in touched}
+        hours = ", ".join(f"TIMESTAMP '{hour}'" for _, hour in touched)
+        is_touched = F.expr(f"hour_start IN ({hours})" if touched else "false")
+        append_new(self._facts, facts, [self._key], periods, is_touched)
+
+        figures = self._with_period(self.measure(self._facts.read(periods).where(is_touched)))
         if self.result.exists:
-            figures = figures.unionByName(self.result.read(days).where(~is_touched))
-        self.result.replace(figures, days)
+            figures = figures.unionByName(self.result.read(periods).where(~is_touched))
+        self.result.replace(figures, periods)
         self._facts.compact()
 
     def read(self) -> DataFrame:
         """The figures of all hours."""
-        return self.result.read().drop("day")
+        return self.result.read().drop("period")
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", F.to_date(F.date_trunc(self._period, "hour_start")))
 
 
 class HourlyCalls(HourlyFigures):
     """Calls, errors, latency and users per hour and application."""
 
     def __init__(self, out: OutputFolder):
-        super().__init__(out, "gold_api_calls_hourly", key="call_id")
+        super().__init__(out, "gold_api_calls_hourly", key="call_id", period="day")
 
     def facts_in(self, batch: DataFrame) -> DataFrame:
         calls = clean_calls(batch, "call_time", "app_id", "user_id", "status_code", "duration_ms")
@@ -81,7 +86,7 @@ class RefreshRateAlerts(HourlyFigures):
     """The hours in which a user asked for more than ``limit`` refreshes."""
 
     def __init__(self, out: OutputFolder, limit: int):
-        super().__init__(out, "refresh_rate_alerts", key="log_entry_id")
+        super().__init__(out, "refresh_rate_alerts", key="log_entry_id", period="week")
         self._limit = limit
 
     def facts_in(self, batch: DataFrame) -> DataFrame:
@@ -95,7 +100,3 @@ class RefreshRateAlerts(HourlyFigures):
             F.max("time_start").alias("last_start"),
         )
         return hours.where(F.col("refreshes") > self._limit)
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.to_date("hour_start"))

@@ -1,4 +1,6 @@
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,11 @@ def test_every_job_explains_itself(capsys):
         assert "--save-as" in capsys.readouterr().out
 
 
+def test_the_catalogue_lists_exactly_the_jobs():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_options_take_the_types_of_the_parameters():
     instants = ["2026-01-01", "2026-02-01T06:00"]
     runs = parse("tenant_collection_run", "--data-dir=d", "--as-of", *instants)
