@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import MICROS_PER_SECOND, hour_start
+from tenantlens.functions.times import MICROS_PER_SECOND
 from tenantlens.operators.ordered import with_running_total
 
 
@@ -28,7 +28,7 @@ def concurrency(
         .agg(F.count_if("opens").alias("starts"), F.count_if(~F.col("opens")).alias("ends"))
         .withColumn("net", F.col("starts") - F.col("ends"))
     )
-    levels = with_running_total(steps, "open", F.col("net"), keys, ["at"], hour_start("at"))
+    levels = with_running_total(steps, "open", F.col("net"), keys, ["at"])
 
     # The time over the limit is the sum of the instants at which the level falls back to it,
     # less the sum of those at which it rises above it.

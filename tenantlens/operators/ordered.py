@@ -1,10 +1,11 @@
 """Running totals and neighbouring rows over sequences too long for one task.
 
-A window over a key sends all of its rows to one task. Here each sequence is cut into *bands*, for
-instance by hour, which are processed independently. What a band needs to know of the earlier ones
-is worked out from one summary row per band and put in front of it as an extra row.
+A window over a key sends all of its rows to one task. Here the sorted rows are cut into *bands* of
+about equal size, however they are distributed, and each band is processed by itself. What it needs
+to know of the others is worked out from one summary row per key and band, and added to it as an
+extra row.
 
-``band`` must not fall as ``order`` rises, and ``order`` must be unique within a key.
+``order`` must be unique within a key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,18 +15,14 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.text import ColumnOrName
 from tenantlens.operators.joins import union_all
+from tenantlens.session import checkpointed
 
 
 def with_running_total(
-    rows: DataFrame,
-    name: str,
-    amount: Column,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    band: Column,
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``amount`` up to and including each row of its key."""
-    banded = rows.withColumns({"_band": band, "_amount": amount, "_is_row": F.lit(True)})
+    banded = _in_bands(rows, keys, order).withColumn("_amount", amount)
     earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         banded.groupBy(*keys, "_band")
@@ -46,25 +43,17 @@ def with_running_total(
 
 
 def with_previous(
-    rows: DataFrame,
-    columns: Mapping[str, str],
-    keys: Sequence[str],
-    order: Sequence[str],
-    band: Column,
+    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add values of the key's preceding row; ``columns`` maps new names to existing ones."""
-    return _with_neighbour(rows, columns, keys, order, band, offset=1)
+    return _with_neighbour(rows, columns, keys, order, offset=1)
 
 
 def with_next(
-    rows: DataFrame,
-    columns: Mapping[str, str],
-    keys: Sequence[str],
-    order: Sequence[str],
-    band: Column,
+    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add values of the key's following row; ``columns`` maps new names to existing ones."""
-    return _with_neighbour(rows, columns, keys, order, band, offset=-1)
+    return _with_neighbour(rows, columns, keys, order, offset=-1)
 
 
 def _with_neighbour(
@@ -72,11 +61,10 @@ def _with_neighbour(
     columns: Mapping[str, str],
     keys: Sequence[str],
     order: Sequence[str],
-    band: Column,
     offset: int,
 ) -> DataFrame:
     values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-    banded = rows.withColumns({"_band": band, "_values": values, "_is_row": F.lit(True)})
+    banded = _in_bands(rows, keys, order).withColumn("_values", values)
     at_edge = F.max_by if offset > 0 else F.min_by
     across_bands = Window.partitionBy(*keys).orderBy("_band")
     handed_over = (
@@ -93,3 +81,9 @@ def _with_neighbour(
         .where("_is_row")
         .select(*rows.columns, "_neighbour.*")
     )
+
+
+def _in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    # The ranges come from a sample. The checkpoint fixes them for both readers of the result.
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_band", F.spark_partition_id())
+    return checkpointed(ranged).withColumn("_is_row", F.lit(True))

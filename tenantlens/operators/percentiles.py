@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import attach
-from tenantlens.operators.ranking import magnitude
 
 # Spark's percentile holds a counter per distinct value of a group in memory; this bounds them.
 MAX_COUNTERS = 500_000
@@ -40,7 +39,7 @@ def _banded_percentiles(
     tallies = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count(value).alias("_rows"))
-        .withColumn("_band", magnitude(F.col("_value")))
+        .withColumn("_band", _magnitude(F.col("_value")))
     )
     group = Window.partitionBy(*keys)
     below, reached = F.col("_below"), F.col("_below") + F.col("_size")
@@ -65,6 +64,11 @@ def _banded_percentiles(
     )
 
 
+def _magnitude(value: Column) -> Column:
+    """A band that rises with the value, in 256 steps for each doubling."""
+    return F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * 256)
+
+
 def _position(fraction: float) -> Column:
     """Where a fraction lies among a group's sorted values, counting from 0."""
     return (F.col("_total") - 1) * fraction

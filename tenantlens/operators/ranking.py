@@ -43,11 +43,9 @@ def most_common(rows: DataFrame, value: Column, count: int) -> dict[str, int]:
 
 
 def ranks_of(rows: DataFrame, score: str, name: str) -> DataFrame:
-    """For each value of the non-negative ``score``: 1 plus the number of rows that score higher."""
+    """For each value of ``score``: 1 plus the number of rows that score higher."""
     tallies = rows.groupBy(score).agg(F.count("*").alias("_rows"))
-    down_to_here = with_running_total(
-        tallies, "_reached", F.col("_rows"), [], [F.desc(score)], -magnitude(F.col(score))
-    )
+    down_to_here = with_running_total(tallies, "_reached", F.col("_rows"), [], [F.desc(score)])
     return down_to_here.select(score, (F.col("_reached") - F.col("_rows") + 1).alias(name))
 
 
@@ -57,8 +55,3 @@ def with_ranks(rows: DataFrame, **scores: str) -> DataFrame:
     for name, score in scores.items():
         ranked = lookup(ranked, ranks_of(rows, score, name), score)
     return ranked.select(*rows.columns, *scores)
-
-
-def magnitude(value: Column) -> Column:
-    """A band for numbers of unknown range: 256 bands for each doubling of the value."""
-    return F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * 256)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled, is_true, value_for
-from tenantlens.functions.times import MICROS_PER_MINUTE, hour_start, micros_between
+from tenantlens.functions.times import MICROS_PER_MINUTE, micros_between
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordered import with_previous
 from tenantlens.plans.refreshes.load import data_refreshes
@@ -37,11 +37,7 @@ def violations(executions: DataFrame, catalog: DataFrame, policy: RefreshPolicy)
         .select("item_path", "time_start", "time_end", "log_entry_id")
     )
     spaced = with_previous(
-        scheduled,
-        {"previous_start": "time_start"},
-        keys=["item_path"],
-        order=["time_start", "log_entry_id"],
-        band=hour_start("time_start"),
+        scheduled, {"previous_start": "time_start"}, ["item_path"], ["time_start", "log_entry_id"]
     )
     classes = catalog.select(F.col("path").alias("item_path"), "refresh_class")
 

@@ -45,17 +45,7 @@ def with_usage(items: DataFrame, executions: DataFrame, path: str) -> DataFrame:
 def failures_since(executions: DataFrame, since: datetime) -> DataFrame:
     """The failed executions that started at or after that instant, numbered from the newest."""
     failed = executions.where((F.col("time_start") >= since) & F.expr(FAILED))
-    numbered = with_running_total(
-        failed,
-        "recency",
-        F.lit(1),
-        keys=[],
-        order=[F.desc("time_start"), F.desc("log_entry_id")],
-        band=-F.floor(F.unix_seconds("time_start") / 60),
-    )
-    return numbered.select(
-        "log_entry_id",
-        "recency",
+    details = [
         "item_path",
         "user_name",
         "time_start",
@@ -65,6 +55,12 @@ def failures_since(executions: DataFrame, since: datetime) -> DataFrame:
         "status",
         "byte_count",
         "row_count",
+    ]
+    newest_first = [F.desc("time_start"), F.desc("log_entry_id")]
+    return (
+        failed.select("log_entry_id", *details)
+        .transform(with_running_total, "recency", F.lit(1), keys=[], order=newest_first)
+        .select("log_entry_id", "recency", *details)
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.times import hour_start
 from tenantlens.operators.ordered import with_previous
 from tenantlens.session import checkpointed, prepared
 
@@ -14,11 +13,7 @@ def landing_manifest(files: DataFrame) -> DataFrame:
     # The comparison reads its input twice; the checkpoint sees that bodies are hashed only once.
     hashed = checkpointed(bodies.select("file_id", "path", "fetched_at", *_fingerprint("body")))
     compared = with_previous(
-        hashed,
-        {"previous_sha256": "sha256"},
-        keys=["path"],
-        order=["fetched_at", "file_id"],
-        band=hour_start("fetched_at"),
+        hashed, {"previous_sha256": "sha256"}, keys=["path"], order=["fetched_at", "file_id"]
     )
     return compared.withColumn("status", _status())
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import contains_any
-from tenantlens.functions.times import hour_start
 from tenantlens.operators.ordered import with_next
 from tenantlens.operators.ranking import top_per_group
 from tenantlens.sources.tables import spread
@@ -66,7 +65,6 @@ def unfinished_backups(lines: DataFrame) -> DataFrame:
         {"next_start": "logged_at", "ended": "is_end"},
         keys=["path", "database_name"],
         order=["logged_at", "is_end"],
-        band=hour_start("logged_at"),
     )
     return followed.where("NOT is_end AND ended IS NOT TRUE").select(
         "path", "database_name", F.col("logged_at").alias("started_at"), "next_start"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import contains_any, is_filled, is_true
-from tenantlens.functions.times import MICROS_PER_SECOND, hour_start, micros_between
+from tenantlens.functions.times import MICROS_PER_SECOND, micros_between
 from tenantlens.operators.measures import Measures, Percentile, summarize
 from tenantlens.operators.ordered import with_running_total
 from tenantlens.operators.ranking import first_per_key
@@ -118,7 +118,7 @@ def down_runs(probes: DataFrame, continuing: DataFrame | None = None) -> DataFra
     # A run and the probe that ends it have the same number of up probes before them.
     is_up = F.col("recovered_at").isNotNull().cast("int")
     return (
-        with_running_total(steps, "ups", is_up, ["url"], ["started_at"], hour_start("started_at"))
+        with_running_total(steps, "ups", is_up, ["url"], ["started_at"])
         .groupBy("url", (F.col("ups") - is_up).alias("ups_before"))
         .agg(
             F.min("started_at").alias("started_at"),

@@ -20,6 +20,9 @@ from tenantlens.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
+# A collector may still be landing rows when a run starts, so the next run looks back this far.
+OVERLAP_DAYS = 1
+
 
 @dataclass(frozen=True)
 class CollectionRun:
@@ -67,8 +70,8 @@ class CollectionRun:
 
     def _history(self) -> int:
         history = refreshables.history_table(self.out)
-        snapshots = refreshables.all_snapshots(self._new_for(history, self.files))
-        refreshables.append_snapshots(history, snapshots, **self._progress())
+        new_files = self._new_for(history, self.files)
+        refreshables.append_snapshots(history, new_files, **self._progress())
         return purge_expired(history, "snapshot_time", self.as_of, self.retention_days).kept
 
     def _archive(self) -> int:
@@ -89,9 +92,10 @@ class CollectionRun:
         return rows.where(F.col("fetched_at") < utc(self.as_of))
 
     def _new_for(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The rows fetched since the run that last added to ``table``."""
-        if since := table.progress.get("collected_until"):
-            rows = rows.where(F.col("fetched_at") >= datetime.fromisoformat(since))
+        """The rows fetched since shortly before the run that last added to ``table``."""
+        if last_run := table.progress.get("collected_until"):
+            since = days_before(datetime.fromisoformat(last_run), OVERLAP_DAYS)
+            rows = rows.where(F.col("fetched_at") >= since)
         return self._fetched(rows)
 
     def _progress(self) -> dict[str, str]:

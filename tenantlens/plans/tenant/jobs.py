@@ -107,7 +107,7 @@ def refreshable_snapshot_history(
 
     history = refreshables.history_table(out)
     before = history.read().count() if history.exists else 0
-    refreshables.append_snapshots(history, refreshables.all_snapshots(files))
+    refreshables.append_snapshots(history, files)
     purge = purge_expired(history, "snapshot_time", as_of, retention_days)
     added = purge.purged + purge.kept - before
     out.report("refreshable_snapshot_history", {"added": added, **purge._asdict()})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.text import decimal_number, is_true
 from tenantlens.functions.times import readable_time
-from tenantlens.operators.incremental import append_new, without_purged
+from tenantlens.operators.incremental import append_new, partitions_in, without_purged
 from tenantlens.operators.measures import Measures, Nested, summarize
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
@@ -77,11 +77,12 @@ def history_table(out: OutputFolder) -> StoredTable:
     return out.stored_table("refreshables_history", layout)
 
 
-def append_snapshots(history: StoredTable, snapshots: DataFrame, **progress: Any) -> None:
-    """Add the snapshot rows that the history neither holds nor has purged."""
-    unexpired = without_purged(history, snapshots, "snapshot_time")
-    dated = unexpired.withColumn("snapshot_date", F.to_date("snapshot_time"))
-    append_new(history, dated, ["snapshot_date", "snapshot_time", "id"], **progress)
+def append_snapshots(history: StoredTable, files: DataFrame, **progress: Any) -> None:
+    """Add the landed snapshot rows that the history neither holds nor has purged."""
+    pages = without_purged(history, files.where(F.col("source") == "refreshables"), "fetched_at")
+    days = partitions_in(pages, F.to_date("fetched_at"))
+    snapshots = all_snapshots(pages).withColumn("snapshot_date", F.to_date("snapshot_time"))
+    append_new(history, snapshots, ["snapshot_time", "id"], days, **progress)
 
 
 def reliability(snapshot: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect and over the input tables. They
 are a second, independent definition that the tests hold the Spark jobs to; no job runs them.
+A statement is named after its job, or starts with ``exact_`` if it gives what a job estimates.
 """
 
 import re

@@ -11,9 +11,7 @@ from tenantlens.plans.api import jobs as api
 from tenantlens.plans.refreshes.jobs import refresh_failure_risk
 from tenantlens.sqltext import statement
 from tests.builders import call, refresh, write_tables
-from tests.comparison import rows_of, sql_rows
-
-CALLS = f"({statement('clean_calls')})"
+from tests.comparison import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +40,7 @@ def between_ranks(value, durations, low, high):
 
 
 def test_daily_gold_is_exact_but_for_a_close_percentile(spark, data_dir):
-    exact = f"""
-        SELECT call_date, app_id, coalesce(endpoint, ''), endpoint_category,
-               coalesce(http_method, ''), count(*), count(*) FILTER (is_error), avg(duration_ms),
-               list(duration_ms ORDER BY duration_ms) FILTER (duration_ms IS NOT NULL),
-               count(DISTINCT user_id)
-        FROM {CALLS} GROUP BY ALL"""
+    exact = statement("exact_daily_gold")
     gold = rows_of(api.api_calls_gold_daily(spark, data_dir))
     for got, wanted in zip(gold, sql_rows(data_dir, exact), strict=True):
         assert (got[:7], got[7], got[9]) == (wanted[:7], pytest.approx(wanted[7]), wanted[9])
@@ -55,11 +48,7 @@ def test_daily_gold_is_exact_but_for_a_close_percentile(spark, data_dir):
 
 
 def test_merged_latency_sketches_stay_close_in_rank(spark, data_dir):
-    exact = f"""
-        SELECT app_id, period, count(*), max(duration_ms), list(duration_ms ORDER BY duration_ms)
-        FROM (SELECT *, unnest([call_date::TEXT, strftime(call_date, '%Y-%m'), 'all']) AS period
-              FROM {CALLS} WHERE duration_ms IS NOT NULL)
-        GROUP BY ALL"""
+    exact = statement("exact_latency_rollup")
     estimates = rows_of(api.api_latency_rollup(spark, data_dir))
     for got, wanted in zip(estimates, sql_rows(data_dir, exact), strict=True):
         assert got[:4] == wanted[:4]
@@ -68,14 +57,7 @@ def test_merged_latency_sketches_stay_close_in_rank(spark, data_dir):
 
 
 def test_merged_user_sketches_stay_within_five_percent(spark, data_dir):
-    users = ", ".join(
-        f"""(SELECT count(DISTINCT user_id) FROM named n WHERE n.app_id = d.app_id
-             AND d.call_date - n.call_date BETWEEN 0 AND {days - 1})"""
-        for days in (1, 7, 30)
-    )
-    exact = f"""
-        WITH named AS (FROM {CALLS} WHERE user_id <> '')
-        SELECT *, {users} FROM (SELECT app_id, call_date, count(*) FROM named GROUP BY ALL) d"""
+    exact = statement("exact_active_users")
     estimates = rows_of(api.api_rolling_active_users(spark, data_dir))
     for got, wanted in zip(estimates, sql_rows(data_dir, exact), strict=True):
         assert got[:3] == wanted[:3]
@@ -90,14 +72,7 @@ def test_the_forecast_beats_the_weekday_mean_on_unseen_days(spark, sample_dir):
 
 
 def test_the_forecast_reports_exact_counts_and_baselines(spark, awkward_dir):
-    exact = f"""
-        WITH calls AS {CALLS},
-        days AS (SELECT DISTINCT app_id, DATE '2026-03-04' + unnest(range(28))::INT AS d
-                 FROM calls WHERE call_date < DATE '2026-03-04')
-        SELECT app_id, d, count(*) FILTER (call_date = d),
-               count(*) FILTER (isodow(call_date) = isodow(d)
-                                AND call_date BETWEEN DATE '2026-02-04' AND DATE '2026-03-03') / 4
-        FROM days JOIN calls USING (app_id) GROUP BY ALL"""
+    exact = statement("exact_forecast_days")
     forecast = api.api_volume_forecast(spark, awkward_dir)
     assert rows_of(forecast.drop("expected_calls", "is_anomaly")) == sql_rows(awkward_dir, exact)
     assert all(row.expected_calls >= 0 for row in forecast.collect())
@@ -128,6 +103,12 @@ def test_failure_risk_against_the_source_rate_on_unseen_refreshes(spark, scale,
     assert error < allowed * sum((row.baseline_risk - row.failed) ** 2 for row in rows)
 
 
+def test_failure_risk_reports_exact_outcomes_and_baselines(spark, awkward_dir):
+    scored = refresh_failure_risk(spark, awkward_dir)
+    assert_matches_sql(scored.drop("risk"), awkward_dir, statement("exact_baseline_risk"))
+    assert all(0 <= row.risk <= 1 for row in scored.collect())
+
+
 def test_failure_risk_uses_only_the_past_and_scores_unknown_reports(spark, tables):
     past = [refresh("2026-02-01", source_path="/s", item_path="/sound") for _ in range(30)]
     past += [refresh("2026-02-01", source_path="/s", status="rsError") for _ in range(10)]

@@ -15,6 +15,7 @@ from tenantlens.operators.ordered import with_next, with_previous, with_running_
 from tenantlens.operators.percentiles import exact_percentiles
 from tenantlens.operators.ranking import top_per_group, with_ranks
 from tenantlens.operators.timeline import Timeline, fill_missing_days
+from tests import builders
 from tests.builders import at
 from tests.comparison import rows_of
 
@@ -37,8 +38,8 @@ def sequences():
     return rows, by_key
 
 
-@pytest.mark.parametrize("width", [1, 37, 10_000])
-def test_banding_does_not_change_totals_or_neighbours(frame, sequences, width):
+@pytest.mark.parametrize("bands", [1, 7, 60])
+def test_banding_does_not_change_totals_or_neighbours(cramped, sequences, bands):
     rows, by_key = sequences
     expected = {}
     for sequence in by_key.values():
@@ -47,9 +48,11 @@ def test_banding_does_not_change_totals_or_neighbours(frame, sequences, width):
         figures = zip(totals, [None, *amounts], [*amounts[1:], None])
         expected |= dict(zip((place for _, place, _ in sequence), figures))
 
-    along = {"keys": ["key"], "order": ["place"], "band": F.floor(F.col("place") / width)}
+    cramped.conf.set("spark.sql.shuffle.partitions", bands)
+    along = {"keys": ["key"], "order": ["place"]}
     result = (
-        with_running_total(frame(SCHEMA, rows), "total", F.zeroifnull("amount"), **along)
+        builders.frame(cramped, SCHEMA, rows)
+        .transform(with_running_total, "total", F.zeroifnull("amount"), **along)
         .transform(with_previous, {"before": "amount"}, **along)
         .transform(with_next, {"after": "amount"}, **along)
     )

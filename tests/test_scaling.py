@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
@@ -19,19 +18,6 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def cramped(spark):
-    """A session to which small tables look large: no broadcasts, and tiny skew thresholds."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(cramped):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = cramped.range(0, 90_000, numPartitions=8).select(key, F.sha1(F.bin("id")).alias("text"))
@@ -40,9 +26,10 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(cramped):
     assert "skew=true" in final_plan(joined)
 
 
-def test_a_running_total_spreads_a_single_key_over_all_tasks(cramped):
-    rows = cramped.range(8000).withColumn("key", F.lit("hot"))
-    totals = with_running_total(rows, "total", F.lit(1), ["key"], ["id"], F.floor(F.col("id") / 50))
+def test_a_running_total_spreads_one_key_at_one_instant_over_many_tasks(cramped):
+    cramped.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = cramped.range(8000).withColumns({"key": F.lit("hot"), "instant": F.lit(0)})
+    totals = with_running_total(rows, "total", F.lit(1), ["key"], ["instant", "id"])
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
     assert per_task.agg(F.max("rows")).first()[0] < 8000 / 4
 

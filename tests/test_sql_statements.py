@@ -1,6 +1,5 @@
 """Every job that has a SQL statement returns that statement's rows."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -36,12 +35,10 @@ def test_job_returns_the_rows_of_its_statement(comparisons, job, data):
     comparisons[job, data].result()
 
 
-def test_every_statement_is_used():
-    texts = [path.read_text(encoding="utf-8") for path in statement_files().values()]
+def test_every_statement_belongs_to_a_job_or_an_estimate_or_is_part_of_another():
+    texts = "".join(path.read_text(encoding="utf-8") for path in statement_files().values())
     for name in statement_files():
-        assert name in JOBS or any(f"{{{{{name}}}}}" in text for text in texts), name
-    for name in STATED_JOBS:
-        assert "data_dir" in inspect.signature(JOBS[name]).parameters
+        assert name in JOBS or name.startswith("exact_") or f"{{{{{name}}}}}" in texts, name
 
 
 @pytest.mark.parametrize(

@@ -52,6 +52,16 @@ def test_a_collection_can_be_stopped_and_repeated(spark, two_months, out, monkey
     assert purged == expected | {"refreshables_history": 2, "activities_archive": 1}
 
 
+def test_rows_that_land_after_their_run_are_taken_by_the_next(spark, tables, out):
+    collect(spark, tables(), out, FEBRUARY)
+    stragglers = tables(
+        landed_files=[page("refreshables", "2026-01-31 23:59", {"id": "r"})],
+        activity_events=[event(None, "2026-01-31 23:59")],
+    )
+    counts = collect(spark, stragglers, out, MARCH)
+    assert (counts["refreshables_history"], counts["activities_archive"]) == (1, 1)
+
+
 def test_snapshots_are_appended_once_and_purged(spark, two_months, out):
     def run(**options):
         jobs.refreshable_snapshot_history(spark, two_months, out.path, **options)
@@ -92,7 +102,8 @@ def test_the_inventory_is_replaced_and_must_be_there_to_load(spark, tables, out)
 
     (flat,), (nested,) = (exported_rows(out, f"capacities.{kind}") for kind in ("csv", "json"))
     assert (flat["id"], flat["admins"], nested["admins"]) == ("later", "a;b", ["a", None, "b"])
-    assert inventory.load_inventory(out)["items"].isEmpty()
+    loaded = inventory.load_inventory(out).select("source", "id")
+    assert rows_of(loaded) == [("capacities", "later")]
 
 
 def test_signins_are_nested_in_bronze_and_once_in_silver(spark, tables, out):
