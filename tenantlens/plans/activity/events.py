@@ -41,10 +41,14 @@ def with_event_time(rows: DataFrame) -> DataFrame:
     return timed.withColumn("event_date", F.to_date("created_at"))
 
 
+def with_category(events: DataFrame) -> DataFrame:
+    """Add ``operation_category``. The archive does not store it, so that its rule may change."""
+    return events.withColumn("operation_category", operation_category("operation"))
+
+
 def clean_events(rows: DataFrame) -> DataFrame:
     """Each event once, with its time and its ``operation_category``."""
-    events = with_event_time(first_arrivals(rows))
-    return events.withColumn("operation_category", operation_category("operation"))
+    return with_category(with_event_time(first_arrivals(rows)))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,13 @@ def measure_query_on_demand(
     data_dir: str,
     requests: Sequence[Request] = OVERVIEW_PAGE,
     as_of: datetime = AS_OF,
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    """Answer report requests: named measures by chosen columns, under filters and row rules."""
-    return answer_all(Models(spark, data_dir, as_of), requests)
+    """Answer report requests: named measures by chosen columns, under filters and row rules.
+
+    ``lake_dir`` names a folder with published silver calls and archived events to answer from.
+    """
+    return answer_all(Models(spark, data_dir, as_of, lake_dir), requests)
 
 
 def report_server_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,25 +10,38 @@ from tenantlens.functions.endpoints import api_version, reporting_category, sub_
 from tenantlens.functions.times import month_start, week_start
 from tenantlens.operators.calendars import date_attributes
 from tenantlens.operators.star import StarModel
-from tenantlens.plans.activity.events import read_events
+from tenantlens.plans.activity.archive import ActivityArchive
+from tenantlens.plans.activity.events import read_events, with_category
 from tenantlens.plans.activity.measures import event_measures_as_of
 from tenantlens.plans.api.calls import read_calls
 from tenantlens.plans.api.measures import call_measures_as_of
 from tenantlens.plans.directory import dimensions, logs
 from tenantlens.plans.tenant import inventory, refreshables
+from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import records_of
 from tenantlens.sources.tables import read_table
 
 
 class Models:
-    """The models over one folder of input tables. Each is only built when it is asked for."""
+    """The models over one folder of input tables. Each is only built when it is asked for.
+
+    Given ``lake_dir``, calls and events come from the silver table and the archive published there.
+    A request then skips the cleaning, and one that filters by date reads only those days.
+    """
 
     NAMES = ("calls", "directory", "signins", "activity", "inventory", "refreshables", "snapshots")
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: datetime = AS_OF,
+        lake_dir: str | None = None,
+    ):
         self._spark = spark
         self._data_dir = data_dir
         self._as_of = as_of
+        self._lake = OutputFolder(spark, lake_dir) if lake_dir else None
 
     def named(self, name: str) -> StarModel:
         """The model of that name."""
@@ -42,7 +55,7 @@ class Models:
         The attributes of an endpoint or a date follow from its value, so they need no join.
         """
         has_endpoint = F.col("endpoint").isNotNull()
-        calls = read_calls(self._spark, self._data_dir).withColumns(
+        calls = self._clean_calls().withColumns(
             {
                 "category": F.when(has_endpoint, reporting_category("endpoint")),
                 "sub_category": sub_category("endpoint"),
@@ -75,7 +88,7 @@ class Models:
 
     def activity(self) -> StarModel:
         """Audit events of the analytics service by their own columns and by date."""
-        events = _with_calendar(read_events(self._spark, self._data_dir), "created_at")
+        events = _with_calendar(self._clean_events(), "created_at")
         return StarModel(events, event_measures_as_of(self._as_of))
 
     def inventory(self) -> StarModel:
@@ -93,6 +106,16 @@ class Models:
         snapshots = refreshables.all_snapshots(self._table("landed_files"))
         return StarModel(_with_calendar(snapshots, "snapshot_time"), refreshables.HISTORY_MEASURES)
 
+    def _clean_calls(self) -> DataFrame:
+        if self._lake:
+            return self._lake.read_table("silver_api_calls")
+        return read_calls(self._spark, self._data_dir)
+
+    def _clean_events(self) -> DataFrame:
+        if self._lake:
+            return with_category(ActivityArchive(self._lake).table.read())
+        return read_events(self._spark, self._data_dir)
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 

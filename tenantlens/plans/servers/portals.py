@@ -8,6 +8,7 @@ from tenantlens.functions.times import MICROS_PER_SECOND, micros_between
 from tenantlens.operators.measures import Measures, Percentile, summarize
 from tenantlens.operators.ordered import with_running_total
 from tenantlens.operators.ranking import first_per_key
+from tenantlens.session import checkpointed
 
 # Where a report server answers by default, and the words by which its pages are recognised.
 PORTAL_SCHEMES = ("https://", "http://")
@@ -96,7 +97,8 @@ def each_probe_once(probes: DataFrame) -> DataFrame:
 
 def availability(probes: DataFrame, slow_ms: float = SLOW_PORTAL_MS) -> DataFrame:
     """The probe measures of every address, and whether it answers too slowly."""
-    figures = summarize(probes, ["url"], PROBE_MEASURES)
+    # Shares and percentiles take three passes, which should not each remove the copies again.
+    figures = summarize(checkpointed(probes.drop("probed_at", "file_id")), ["url"], PROBE_MEASURES)
     return figures.withColumn("too_slow", is_true(F.col("p95_ms") > slow_ms))
 
 

@@ -5,12 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.operators.measures import OverTime
+from tenantlens.plans.activity.archive import ActivityArchive
+from tenantlens.plans.api.jobs import api_calls_silver
 from tenantlens.plans.overview import jobs
 from tenantlens.plans.overview.alerts import Thresholds
 from tenantlens.plans.overview.models import Models
 from tenantlens.plans.overview.requests import Request
+from tenantlens.sources.tables import read_table
+from tenantlens.sqltext import statement
 from tests.builders import call, user, write_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +102,14 @@ def test_answers_hold_numbers_and_text(spark, data_dir):
     ]
 
 
+def test_published_tables_give_the_same_answers_as_the_raw_input(spark, awkward_dir, out):
+    api_calls_silver(spark, awkward_dir, out.path)
+    ActivityArchive(out).merge(read_table(spark, awkward_dir, "activity_events"))
+    answers = jobs.measure_query_on_demand(spark, awkward_dir, lake_dir=out.path)
+    assert_matches_sql(answers, awkward_dir, statement("measure_query_on_demand"))
+    assert not any(file.endswith("api_calls.parquet") for file in answers.inputFiles())
+
+
 def test_thresholds_are_parameters(spark, data_dir, out):
     jobs.threshold_alerts(spark, data_dir, out.path, Thresholds(api_latency=99, api_errors=1 / 3))
     assert rows_of(out.read_table("alerts")) == [
