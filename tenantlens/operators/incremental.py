@@ -81,11 +81,9 @@ def purge_expired(table: StoredTable, moment: str, as_of: datetime, retention_da
     """
     if retention_days < 0:
         raise ValueError(f"retention_days must not be negative, got {retention_days}.")
-    version, before = table.version, table.read().count()
-    if retention_days:
-        _drop_before(table, moment, days_before(as_of, retention_days))
-    kept = before if table.version == version else table.read().count()
-    return Purge(before - kept, kept)
+    cutoff = days_before(as_of, retention_days)
+    purged = _drop_before(table, moment, cutoff) if retention_days else 0
+    return Purge(purged, kept=table.read().count())
 
 
 def without_purged(table: StoredTable, rows: DataFrame, moment: str) -> DataFrame:
@@ -95,7 +93,7 @@ def without_purged(table: StoredTable, rows: DataFrame, moment: str) -> DataFram
     return rows
 
 
-def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> None:
+def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> int:
     days = {
         name: date(*map(int, name.split("-")))
         for name in table.partitions()
@@ -103,8 +101,11 @@ def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> None:
     }
     expired = [name for name, day in days.items() if day < cutoff.date()]
     split = [name for name, day in days.items() if day == cutoff.date() and utc(day) < cutoff]
-    if split and not table.read(split).where(F.col(moment) < cutoff).isEmpty():
+    early = table.read(split).where(F.col(moment) < cutoff).count() if split else 0
+    whole_days = table.read(expired).count() if expired else 0
+    if early:
         rest_of_day = table.read(split).where(F.col(moment) >= cutoff)
         table.replace(rest_of_day, expired + split, purged_before=cutoff.isoformat())
     elif expired:
         table.drop(expired, purged_before=cutoff.isoformat())
+    return whole_days + early
