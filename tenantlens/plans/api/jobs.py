@@ -38,7 +38,8 @@ def api_call_log_export(
     """
     log = logged_calls(read_table(spark, data_dir, "api_calls"))
     recent = log.where(F.col("call_time") >= days_before(as_of, days_back)).select(*EXPORT_COLUMNS)
-    newest_first = recent.orderBy(F.desc("call_time"), "call_id")
+    # Copies are equal in every column; their place in the file lets the sort split them over tasks.
+    newest_first = recent.orderBy(F.desc("call_time"), F.desc("_metadata.row_index"))
     files = [] if recent.isEmpty() else ["api_call_log.csv", "api_call_log.json"]
     out = OutputFolder(spark, out_dir)
     out.report("api_call_log_export", out.export_all(dict.fromkeys(files, newest_first)))

@@ -19,13 +19,14 @@ def traffic_windows(log: DataFrame, window: str, lateness: str) -> DataFrame:
         p95_duration_ms="approx_p95_duration_ms",
         distinct_users="approx_distinct_users",
     )
-    needed = ("call_id", "call_time", "endpoint_category", "user_id", "status_code", "duration_ms")
+    call = ("call_id", "endpoint_category", "user_id", "status_code", "duration_ms")
+    # Grouping by the call merges its copies before the shuffle, which dropping duplicates does not.
     return (
         normalized_calls(log)
-        .select(*needed)
         .withWatermark("call_time", lateness)
-        .dropDuplicatesWithinWatermark(["call_id"])
-        .groupBy(F.window("call_time", window), "endpoint_category")
+        .groupBy(F.window("call_time", window), *call)
+        .count()
+        .groupBy("window", "endpoint_category")
         .agg(*(F.expr(aggregate).alias(name) for name, aggregate in measures.items()))
         .select(F.col("window.start").alias("window_start"), "endpoint_category", *measures)
     )

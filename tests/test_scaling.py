@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from tenantlens.plans.api import jobs as api
 from tenantlens.plans.reportserver import jobs as reportserver
 from tenantlens.plans.sharing import jobs as sharing
 from tenantlens.plans.tenant import jobs as tenant
+from tenantlens.sources.tables import spread
+from tests.builders import call
 
 
 def final_plan(frame) -> str:
@@ -45,6 +48,18 @@ def test_all_measures_of_a_job_share_one_narrow_scan(cramped, sample_dir):
     assert "user_agent" not in scan
 
 
+def test_only_a_small_input_is_shuffled_to_spread_it(spark):
+    large = spark.range(10**13)
+    assert spread(large) is large
+    small = spread(spark.range(0, 1000, numPartitions=1))
+    assert small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_copies_of_one_call_are_exported_by_several_tasks(cramped, tables, out):
+    api.api_call_log_export(cramped, tables(api_calls=[call("2026-03-30")] * 1000), out.path)
+    assert len(list(Path(out.location("api_call_log.csv")).glob("part-*"))) > 4
+
+
 def test_each_page_is_parsed_once(cramped, sample_dir):
     plan = final_plan(tenant.refreshable_counter_deltas(cramped, sample_dir))
     assert plan.count("parseJson") == 1
