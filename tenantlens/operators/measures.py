@@ -56,12 +56,16 @@ class Nested:
 
 @dataclass(frozen=True)
 class OverTime:
-    """An aggregate set against its own values in other periods, by a method of ``Timeline``."""
+    """An aggregate set against its own values in other periods, by a method of ``Timeline``.
+
+    Unless ``looks_back`` is turned off, it needs the periods before those that a request selects.
+    """
 
     aggregate: str
     period: str
     compare: Callable[[Timeline, str], Column]
     monthly: bool = False
+    looks_back: bool = True
 
     def evaluate(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
         """One row per group; the columns of ``by`` other than the period tell the series apart."""

@@ -1,7 +1,7 @@
 """First rows, top rows and ranks.
 
-Spark applies a bound on a row number or rank in every map task before the shuffle. A hot key
-therefore arrives as a few rows per task, however many it has.
+Spark applies a bound of up to 1,000 on a row number or rank in every map task, before the shuffle.
+A hot key therefore arrives as a few rows per task, however many it has.
 """
 
 from collections.abc import Sequence

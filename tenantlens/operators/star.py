@@ -8,8 +8,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.operators.joins import lookup
-from tenantlens.operators.measures import Measures, MostFrequent, summarize
+from tenantlens.operators.joins import attach, lookup
+from tenantlens.operators.measures import Measures, MostFrequent, OverTime, summarize
 
 # Per column: the values it may have, a one-column table of them, or a condition on that column.
 Filters = Mapping[str, Collection[object] | DataFrame | Column]
@@ -20,11 +20,13 @@ class StarModel:
     """Facts, their measures, and dimensions by the key column they share with the facts.
 
     A dimension has one row per key. Facts that match none of its rows stay, with null attributes.
+    ``date_columns`` are those columns of the facts that tell on which day they fall.
     """
 
     facts: DataFrame
     measures: Measures
     dimensions: Mapping[str, DataFrame] = field(default_factory=dict)
+    date_columns: Collection[str] = ()
 
     def query(
         self,
@@ -38,15 +40,28 @@ class StarModel:
         Facts must pass all of ``where``. If ``row_rules`` is given, one for each role of the
         caller, they must also pass one of those; an empty list therefore shows nothing. Only the
         dimensions that the request mentions are joined.
+
+        A measure that looks back in time sees past the date filters in ``where``, so that the
+        first days selected have a week before them too. It never sees past a row rule.
         """
         chosen = self.measures.pick(*measures)
         where = where or {}
         ranked = [m.column for m in chosen.values() if isinstance(m, MostFrequent)]
         mentioned = {*by, *where, *ranked}.union(*row_rules or ())
-        rows = self._with_columns(mentioned).where(_passes(where))
+        rows = self._with_columns(mentioned)
         if row_rules is not None:
             rows = rows.where(reduce(or_, map(_passes, row_rules), F.lit(False)))
-        return summarize(rows, by, chosen)
+
+        trends = {n: m for n, m in chosen.items() if isinstance(m, OverTime) and m.looks_back}
+        # Trends get a stand-in here, so that the groups are found even if nothing else is asked.
+        plain = {name: "count(*)" if name in trends else chosen[name] for name in chosen}
+        answer = summarize(rows.where(_passes(where)), by, plain).drop(*trends)
+        undated = {name: where[name] for name in where if name not in self.date_columns}
+        for name, trend in trends.items():
+            series = [key for key in by if key == trend.period or key not in self.date_columns]
+            figures = trend.evaluate(rows.where(_passes(undated)), series, name)
+            answer = attach(answer, figures, series)
+        return answer.select(*by, *chosen)
 
     def _with_columns(self, wanted: set[str]) -> DataFrame:
         rows = self.facts

@@ -62,7 +62,7 @@ CALL_MEASURES = Measures(
     mom_change=OverTime(_CALLS, "month_start", partial(Timeline.change, periods=1), monthly=True),
     calls_last_7_days=OverTime(_CALLS, "call_date", partial(Timeline.trailing_total, periods=7)),
     calls_last_30_days=OverTime(_CALLS, "call_date", partial(Timeline.trailing_total, periods=30)),
-    anomaly_score=OverTime(_CALLS, "call_date", Timeline.excess_over_average),
+    anomaly_score=OverTime(_CALLS, "call_date", Timeline.excess_over_average, looks_back=False),
 )
 
 

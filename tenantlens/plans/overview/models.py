@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF
@@ -73,6 +73,7 @@ class Models:
             _with_calendar(calls, "call_time"),
             call_measures_as_of(self._as_of),
             {"app_id": applications, "user_id": users},
+            date_columns=["call_time", "call_date", *_calendar("call_time")],
         )
 
     def directory(self) -> StarModel:
@@ -89,7 +90,8 @@ class Models:
     def activity(self) -> StarModel:
         """Audit events of the analytics service by their own columns and by date."""
         events = _with_calendar(self._clean_events(), "created_at")
-        return StarModel(events, event_measures_as_of(self._as_of))
+        dates = ["created_at", "event_date", *_calendar("created_at")]
+        return StarModel(events, event_measures_as_of(self._as_of), date_columns=dates)
 
     def inventory(self) -> StarModel:
         """The current workspaces, items and capacities, told apart by ``source``."""
@@ -120,11 +122,13 @@ class Models:
         return read_table(self._spark, self._data_dir, name)
 
 
-def _with_calendar(facts: DataFrame, moment: str) -> DataFrame:
-    periods = {
+def _calendar(moment: str) -> dict[str, Column]:
+    return date_attributes(moment) | {
         "quarter_name": F.date_format(moment, "'Qtr' Q"),
         "month_start": month_start(moment),
         "week_start": week_start(moment),
-        "hour": F.hour(moment),
     }
-    return facts.withColumns(date_attributes(moment) | periods)
+
+
+def _with_calendar(facts: DataFrame, moment: str) -> DataFrame:
+    return facts.withColumns(_calendar(moment) | {"hour": F.hour(moment)})

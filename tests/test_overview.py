@@ -68,6 +68,16 @@ def test_measures_over_time_compare_within_their_group(calls):
     ]
 
 
+def test_a_trend_looks_past_date_filters_but_not_past_other_filters_or_row_rules(calls):
+    def last_30_days(**request):
+        return rows_of(calls.query(["calls_last_30_days"], ["day", "call_date"], **request))
+
+    eighth = {"call_date": [date(2026, 3, 8)]}
+    assert last_30_days(where=eighth) == [(8, date(2026, 3, 8), 4)]
+    assert last_30_days(where=eighth | {"department": "IT"}) == [(8, date(2026, 3, 8), 2)]
+    assert last_30_days(row_rules=[eighth]) == [(8, date(2026, 3, 8), 3)]
+
+
 @pytest.mark.parametrize(
     "request_, message",
     [
