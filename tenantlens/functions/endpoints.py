@@ -22,12 +22,14 @@ CALL_CATEGORIES = {
     "Security": ("/auditLogs", "/security"),
 }
 
-# The narrower fragments of the endpoint dimension, which reports are sliced by.
+# The narrower fragments of the endpoint dimension, in the same order of precedence.
 REPORTING_CATEGORIES = {
-    **CALL_CATEGORIES,
+    "Identity": ("/users", "/groups", "/applications", "/servicePrincipals", "/directoryRoles"),
     "Mail": ("/messages", "/sendMail"),
     "Calendar": ("/calendars", "/contacts"),
     "Files": ("/drive",),
+    "Teams": ("/teams", "/chats", "/channels"),
+    "Reports": ("/reports",),
     "Security": ("/auditLogs",),
 }
 

@@ -10,8 +10,11 @@ from tenantlens.functions.times import days_before, sql_time
 from tenantlens.operators.measures import Measures, OverTime
 from tenantlens.operators.timeline import Timeline
 
+# A spike is a day above this many times the average of so many days.
 SPIKE_FACTOR = 1.5
 MOVING_AVERAGE_DAYS = 7
+
+# The periods that reports look back on, in days.
 RECENT_PERIODS = (7, 30, 90)
 
 _EVENTS = "count(*)"

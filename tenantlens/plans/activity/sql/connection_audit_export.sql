@@ -1,3 +1,4 @@
+-- The events of the last 30 days whose activity concerns a gateway, data source or connection.
 SELECT event_id, created_at, user_id, activity, dataset_name, dataset_id, workspace_name,
        workspace_id, gateway_id, datasource_type, connection_name, client_ip, user_agent
 FROM {{clean_events}}

@@ -14,6 +14,7 @@ from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
 
+# The service targets: for the 95th percentile of latency, and for the share of failed calls.
 LATENCY_TARGET_MS = 2000.0
 MAX_ERROR_RATE = 0.05
 

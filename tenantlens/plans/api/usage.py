@@ -23,6 +23,7 @@ from tenantlens.operators.timeline import Timeline, fill_missing_days
 from tenantlens.plans.api.measures import CALL_MEASURES, call_measures_as_of
 from tenantlens.session import checkpointed
 
+# A day is an anomaly when it lies more than 200% above the mean.
 MAX_ANOMALY_SCORE = 2.0
 
 APPLICATION_MEASURES = CALL_MEASURES.pick(

@@ -15,6 +15,7 @@ PORTAL_SCHEMES = ("https://", "http://")
 PORTAL_PATHS = ("/reports", "/reportserver")
 PORTAL_MARKERS = ("report server", "pbirs")
 
+# The alert limits: for the 95th percentile of response time, and for the length of an outage.
 SLOW_PORTAL_MS = 3000.0
 OUTAGE_SECONDS = 120
 

@@ -11,6 +11,7 @@ from tenantlens.plans.sharing.domains import DOMAINS, TABLE_NAMES
 
 PERMITS_SCHEMA = "role_name string, table_name string, action string"
 
+# Advisors may read the tables of both domains, and insurance users those of their own.
 DEFAULT_PERMITS = (
     *(("BankingAdvisor", table, "Read") for table in TABLE_NAMES),
     *(("InsuranceUser", table, "Read") for table in DOMAINS["insurance"]),
