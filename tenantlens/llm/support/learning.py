@@ -34,13 +34,15 @@ def logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def platt_scaling(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    scores: np.ndarray, labels: np.ndarray, prior_intercept: float = 0.0
+) -> tuple[float, float]:
     """Slope and intercept that turn held-out scores into log-odds of label 1 (Platt, 1999).
 
-    A weak pull towards slope 1 and intercept 0 keeps the fit finite for few or separable examples.
+    A weak pull towards slope 1 and the prior keeps the fit finite for few or separable examples.
     """
     inputs = np.column_stack([scores, np.ones(len(scores))])
-    start, pull = np.array([1.0, 0.0]), 0.1
+    start, pull = np.array([1.0, prior_intercept]), 0.1
 
     def loss(line: np.ndarray) -> float:
         log_odds = inputs @ line

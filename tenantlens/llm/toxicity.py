@@ -1,10 +1,13 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A few words make a text toxic, and among all its others they would hardly move a cosine. The vector
-space therefore has only the terms, words and their stems, whose use depends on the label. A
-``BlockMaxIndex`` finds a text's nearest examples in it; they vote by their nearness, and are
-returned as evidence. Votes become probabilities by cross-validation, in which a held-out example
-has helped to choose neither the terms nor its neighbours.
+A few words make a text toxic, and matched on all its others, its neighbours would only share its
+topic. So the dimensions of the vector space are the terms, words and their stems, whose use depends
+on the label. Every text also has a dimension of its own, which weighs the square root of its number
+of words: one stray term in a long text is then near to nothing.
+
+A ``BlockMaxIndex`` finds a text's nearest examples; they vote by their nearness, and are returned
+as evidence. Votes become probabilities by cross-validation, in which a held-out example is matched
+only on terms that the other folds would have chosen without it.
 """
 
 from dataclasses import dataclass
@@ -26,7 +29,9 @@ _FOLDS = 5
 _STEM_BYTES = 5
 _SKETCH_SIZE = 8
 # Both labels start with this much of a vote, so that one distant neighbour says little.
-_PRIOR_VOTE = 0.25
+_PRIOR_VOTE = 1.0
+# Until examples say otherwise, a text is taken to be clean.
+_PRIOR_LOG_ODDS = -2.0
 _SCORES = "id long, score double, evidence array<struct<id: long, label: int, cosine: double>>"
 
 
@@ -45,25 +50,26 @@ class Neighbourhood:
 
     max_examples: int = 20_000
     max_terms: int = 5_000
-    min_g_statistic: float = 15.0
+    min_g_statistic: float = 12.0
     min_lift: float = 3.0
     voters: int = 15
     witnesses: int = 3
 
 
 class _Counts(NamedTuple):
-    """How often which dimension occurs in which text, ordered by text."""
+    """How often which term occurs in which text of how many words, ordered by text."""
 
     owners: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    n_words: np.ndarray
 
     def take(self, which: np.ndarray) -> "_Counts":
         return _Counts(*(column[which] for column in self))
 
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.sqrt(np.bincount(self.owners, weights**2))[self.owners]
+        return weights / np.sqrt(np.bincount(self.owners, weights**2)[self.owners] + self.n_words)
 
 
 class ToxicityModel(NamedTuple):
@@ -89,7 +95,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index a ``labelled_sample``, with document frequencies from all of ``docs``.
 
-    Without examples the model gives every text one half.
+    Without examples the model gives every text the same low score.
     """
     sample = labelled_sample(docs, labels, label_col, settings.max_examples, id_col, text_col)
     examples = _without_near_copies(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
@@ -98,9 +104,8 @@ def train_toxicity_model(
 
     known = _example_vectors(examples, vocabulary).toArrow().sort_by("id")
     ids, marks, folds = (known[name].to_numpy() for name in ("id", "label", "fold"))
-    terms, offsets = arrays.unpacked(known["terms"], np.int32)
-    owners = np.repeat(np.arange(len(ids)), np.diff(offsets))
-    counts = _Counts(owners, terms, arrays.unpacked(known["counts"], np.int32)[0])
+    entries = (pc.list_flatten(known[name]).to_numpy() for name in _Counts._fields[1:])
+    counts = _Counts(pc.list_parent_indices(known["terms"]).to_numpy(), *entries)
 
     votes = np.zeros(len(ids))
     for fold in range(_FOLDS):
@@ -109,7 +114,7 @@ def train_toxicity_model(
         index = _indexed(usable.take(~held_out), idf)
         found = _neighbours(index, usable.take(held_out), idf, settings.voters)
         votes += _votes(*found, marks, len(ids))
-    slope, intercept = platt_scaling(votes, marks)
+    slope, intercept = platt_scaling(votes, marks, _PRIOR_LOG_ODDS)
     index = _indexed(counts, idf)
     return ToxicityModel(vocabulary, idf, index, ids, marks, slope, intercept, settings)
 
@@ -198,19 +203,21 @@ def _words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
     return texts, *texts.runs(inside)
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of every word, and of the stem of every longer word."""
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hash of every word and of every longer word's stem, and the words per text."""
     texts, starts, lengths = _words(column)
     owners, long = texts.owners(starts), lengths > _STEM_BYTES
     words = arrays.span_hashes(texts.data, starts, lengths)
     stems = ~arrays.span_hashes(texts.data, starts[long], np.full(long.sum(), _STEM_BYTES))
-    return np.concatenate([owners, owners[long]]), np.concatenate([words, stems]).view(np.int64)
+    hashes = np.concatenate([words, stems]).view(np.int64)
+    return np.concatenate([owners, owners[long]]), hashes, np.bincount(owners)
 
 
 def _counted(column: pa.Array, vocabulary: np.ndarray) -> _Counts:
-    owners, hashes = _terms(column)
+    owners, hashes, n_words = _terms(column)
     terms = pc.index_in(hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _Counts(*arrays.tally(owners[terms >= 0], terms[terms >= 0]))
+    owners, terms, counts = arrays.tally(owners[terms >= 0], terms[terms >= 0])
+    return _Counts(owners, terms, counts, n_words[owners])
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -241,7 +248,7 @@ def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.nda
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            owners, hashes = _terms(batch["text"])
+            owners, hashes, _ = _terms(batch["text"])
             distinct, which = np.unique(hashes, return_inverse=True)
             owners, which, _ = arrays.tally(owners, which)
             cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
@@ -305,13 +312,12 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def vectorise(batches: Batches) -> Batches:
         for batch in batches:
-            owners, terms, counts = _counted(batch["text"], vocabulary)
+            owners, *entries = _counted(batch["text"], vocabulary)
             offsets = owners.searchsorted(np.arange(len(batch) + 1))
-            yield (
-                batch.select(["id", "label", "fold"])
-                .append_column("terms", arrays.packed(terms.astype(np.int32), offsets))
-                .append_column("counts", arrays.packed(counts.astype(np.int32), offsets))
-            )
-
-    schema = "id long, label int, fold int, terms binary, counts binary"
-    return map_batches(examples, vectorise, schema)
+            vectors = batch.select(["id", "label", "fold"])
+            for name, values in zip(_Counts._fields[1:], entries):
+                vectors = vectors.append_column(name, arrays.lists(values.astype(np.int32), offsets))
+            yield vectors
+
+    lists = ", ".join(f"{name} array<int>" for name in _Counts._fields[1:])
+    return map_batches(examples, vectorise, f"id long, label int, fold int, {lists}")
