@@ -1,11 +1,11 @@
 """Changes to stored tables that can safely be repeated: add what is new, upsert, purge."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import ColumnOrName
@@ -39,24 +39,38 @@ def successive_loads(rows: DataFrame, arrival: str, period: str, count: int) ->
     return [*loads, rows]
 
 
+def changed_days(
+    rows: DataFrame, moment: str, key: str, consumed: Mapping[str, list[int]]
+) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The rows of the days that differ from when they were ``consumed``, and the tallies to note.
+
+    A day is known by its number of rows and a checksum of their unique ``key``. So a row is noticed
+    however late it lands, at the price of reading two narrow columns.
+    """
+    day = F.to_date(moment)
+    found = rows.groupBy(day).agg(F.count("*"), F.bit_xor(F.xxhash64(key))).collect()
+    tallies = {str(own): tally for own, *tally in found}
+    changed = sorted(own for own, *tally in found if consumed.get(str(own)) != tally)
+    if not changed:
+        return rows.limit(0), tallies
+    return rows.where((F.col(moment) >= utc(changed[0])) & day.isin(changed)), tallies
+
+
 def append_new(
     table: StoredTable,
     rows: DataFrame,
     keys: Sequence[str],
     partitions: Partitions = None,
-    possible_copy: Column | None = None,
+    possible_copies: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     **progress: Any,
 ) -> None:
     """Add the rows, unique in ``keys``, whose key the table lacks. Stored rows never change.
 
-    If their copies can only lie in some ``partitions``, or must meet the condition
-    ``possible_copy``, then only those stored rows take part in the join.
+    If their copies can only lie in some ``partitions``, or among the stored rows that
+    ``possible_copies`` picks, then only those take part in the join.
     """
     if table.exists:
-        stored = table.read(partitions)
-        if possible_copy is not None:
-            stored = stored.where(possible_copy)
-        rows = rows.join(stored, list(keys), "left_anti")
+        rows = rows.join(possible_copies(table.read(partitions)), list(keys), "left_anti")
     table.append(rows, **progress)
 
 
@@ -83,7 +97,7 @@ def purge_expired(table: StoredTable, moment: str, as_of: datetime, retention_da
         raise ValueError(f"retention_days must not be negative, got {retention_days}.")
     cutoff = days_before(as_of, retention_days)
     purged = _drop_before(table, moment, cutoff) if retention_days else 0
-    return Purge(purged, kept=table.read().count())
+    return Purge(purged, kept=table.count())
 
 
 def without_purged(table: StoredTable, rows: DataFrame, moment: str) -> DataFrame:
@@ -103,9 +117,9 @@ def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> int:
     split = [name for name, day in days.items() if day == cutoff.date() and utc(day) < cutoff]
     early = table.read(split).where(F.col(moment) < cutoff).count() if split else 0
     whole_days = table.read(expired).count() if expired else 0
+    notes = {"purged_before": cutoff.isoformat(), "row_count": table.count() - whole_days - early}
     if early:
-        rest_of_day = table.read(split).where(F.col(moment) >= cutoff)
-        table.replace(rest_of_day, expired + split, purged_before=cutoff.isoformat())
+        table.replace(table.read(split).where(F.col(moment) >= cutoff), expired + split, **notes)
     elif expired:
-        table.drop(expired, purged_before=cutoff.isoformat())
+        table.drop(expired, **notes)
     return whole_days + early

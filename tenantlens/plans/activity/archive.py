@@ -1,81 +1,100 @@
 """The cumulative archive of audit events, which outlives the 30 days that the service keeps."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import ColumnOrName, is_filled
-from tenantlens.functions.times import week_start
-from tenantlens.operators.incremental import Purge, append_new, purge_expired
-from tenantlens.plans.activity.events import first_arrivals, with_event_time
+from tenantlens.functions.text import is_filled
+from tenantlens.functions.times import days_before, week_start
+from tenantlens.operators.incremental import Purge, purge_expired
+from tenantlens.operators.joins import union_all
+from tenantlens.operators.sieve import possibly_in
+from tenantlens.plans.activity.events import with_event_time
+from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import empty_table
 
-ARCHIVE_LAYOUT = Layout(partition_by=["event_date"], sort_by=["created_at"])
+ARCHIVE_LAYOUT = Layout(partition_by=["event_date"], sort_by=["created_at"], across_files=True)
 
 
 class ActivityArchive:
-    """Each event once, in order of creation. An archived event is never changed by a later copy."""
+    """Each event once, in order of creation. An archived event is never changed by a later copy.
+
+    Of a purged event only the id is kept, so that no copy of it is ever archived again.
+    """
 
     def __init__(self, out: OutputFolder):
         self.table = out.stored_table("activities_archive", ARCHIVE_LAYOUT)
+        self._purged = out.stored_table("activities_purged_ids")
 
-    def merge(
-        self, rows: DataFrame, order: Sequence[ColumnOrName] = ("row_id",), **progress: Any
-    ) -> None:
-        """Add the first row of every event that the archive lacks."""
-        events = with_event_time(first_arrivals(rows, order))
-        append_new(self.table, events, ["event_id"], possible_copy=has_id_among(rows), **progress)
-        self.table.compact()
+    def merge(self, rows: DataFrame, **progress: Any) -> None:
+        """Add the first row of every event that the archive has not seen."""
+        self._add(self._classified(rows, F.lit(None).cast("date")), **progress)
 
     def merge_weekly_loads(self, rows: DataFrame) -> DataFrame:
         """Merge the loads in ``rows``, one per week of ``fetched_at``, and account for each.
 
         They are merged in one pass, with the same outcome as merging them in turn, oldest first.
         """
-        known = self._event_ids()
-        self.merge(rows, order=[week_start("fetched_at"), "row_id"])
-        return _account_for(rows.withColumn("load_week", week_start("fetched_at")), known)
+        rows_before = self.table.count()
+        events = self._classified(rows, week_start("fetched_at"))
+        self._add(events)
+        return _account_for(events, rows_before)
 
     def purge(self, as_of: datetime, retention_days: int) -> Purge:
         """Take out the events past retention; those without a readable time stay."""
+        if retention_days > 0:
+            cutoff = days_before(as_of, retention_days)
+            is_expired = (F.col("event_date") <= cutoff.date()) & (F.col("created_at") < cutoff)
+            if not (expired := self.table.read().where(is_expired).select("event_id")).isEmpty():
+                self._purged.append(expired)
+                self._purged.compact()
         return purge_expired(self.table, "created_at", as_of, retention_days)
 
-    def _event_ids(self) -> DataFrame:
-        if self.table.exists:
-            return self.table.read().select("event_id")
-        return empty_table(self.table.spark, "event_id string")
-
+    def _classified(self, rows: DataFrame, load_week: Column) -> DataFrame:
+        """Per load and event: its ``first`` row, its number of ``copies``, and its ``fate``.
 
-def has_id_among(rows: DataFrame) -> Column:
-    """The condition that a stored event is one of those in a load.
+        A copy may claim another day, so a load is checked against all ids seen. These pass through
+        a filter made of the load's ids, and only the few that get through are shuffled.
+        """
+        event_id = F.when(is_filled("id"), F.lower("id")).alias("event_id")
+        events = rows.groupBy(load_week.alias("load_week"), event_id).agg(
+            F.count("*").alias("copies"), F.min_by(F.struct(*rows.columns), "row_id").alias("first")
+        )
+        seen = possibly_in(self._ids_seen(), rows.select(event_id), "event_id").distinct()
+        first_week = F.min("load_week").over(Window.partitionBy("event_id"))
+        fate = (
+            F.when(F.col("event_id").isNull(), "without id")
+            .when(F.col("was_seen") | (F.col("load_week") > first_week), "archived")
+            .otherwise("new")
+        )
+        compared = events.join(seen.withColumn("was_seen", F.lit(True)), "event_id", "left")
+        return checkpointed(compared.withColumn("fate", fate))
+
+    def _add(self, events: DataFrame, **progress: Any) -> None:
+        """Write the days that gain events anew, so that each stays in order."""
+        new = with_event_time(events.where(F.col("fate") == "new").select("first.*", "event_id"))
+        gains = dict(new.groupBy("event_date").count().collect())
+        days = [day for day in gains if day is not None]
+        if self.table.exists:
+            new = new.unionByName(self.table.read(days))
+        row_count = self.table.count() + sum(gains.values())
+        self.table.replace(new, days, row_count=row_count, **progress)
+        self.table.compact()
 
-    A copy may claim another day, so a load is checked against all stored ids. With this condition
-    Spark streams them past a small load, where a plain anti join would shuffle them all.
-    """
-    return F.col("event_id").isin(rows.select(F.lower("id")).distinct())
+    def _ids_seen(self) -> DataFrame:
+        stored = [own.read().select("event_id") for own in (self.table, self._purged) if own.exists]
+        return union_all([empty_table(self.table.spark, "event_id string"), *stored])
 
 
-def _account_for(loads: DataFrame, known: DataFrame) -> DataFrame:
-    """What became of the rows of each load, given the ids archived before the first of them."""
-    event_id = F.when(is_filled("id"), F.lower("id")).alias("event_id")
-    first_week = F.min("load_week").over(Window.partitionBy("event_id"))
-    fate = (
-        F.when(F.col("event_id").isNull(), "without id")
-        .when(F.col("was_known") | (F.col("load_week") > first_week), "archived")
-        .otherwise("new")
-    )
+def _account_for(events: DataFrame, rows_before: int) -> DataFrame:
+    """What became of the rows of each load, given the archive's size before the first of them."""
     added_so_far = F.sum("added").over(Window.orderBy("load_week"))
     return (
-        loads.groupBy("load_week", event_id)
-        .agg(F.count("*").alias("copies"))
-        .join(known.withColumn("was_known", F.lit(True)), "event_id", "left")
-        .withColumn("fate", fate)
-        .groupBy("load_week")
+        events.groupBy("load_week")
         .agg(
             F.expr("sum(copies) AS rows_read"),
             F.expr("sum(if(fate = 'without id', copies, 0)) AS without_id"),
@@ -83,6 +102,6 @@ def _account_for(loads: DataFrame, known: DataFrame) -> DataFrame:
             F.expr("sum(if(fate = 'new', copies - 1, 0)) AS repeated_in_load"),
             F.expr("count_if(fate = 'new') AS added"),
         )
-        .withColumn("rows_before", known.count() + added_so_far - F.col("added"))
+        .withColumn("rows_before", rows_before + added_so_far - F.col("added"))
         .withColumn("rows_after", F.col("rows_before") + F.col("added"))
     )

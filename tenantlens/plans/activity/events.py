@@ -1,12 +1,10 @@
 """From collected rows to events. The collector's windows overlap, so events come repeatedly."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.operations import operation_category
-from tenantlens.functions.text import ColumnOrName, is_filled
+from tenantlens.functions.text import is_filled
 from tenantlens.functions.times import day_name, readable_time
 from tenantlens.operators.ranking import first_per_key
 from tenantlens.sources.tables import read_table
@@ -26,13 +24,13 @@ MODEL_COLUMNS = (
 )
 
 
-def first_arrivals(rows: DataFrame, order: Sequence[ColumnOrName] = ("row_id",)) -> DataFrame:
+def first_arrivals(rows: DataFrame) -> DataFrame:
     """The first row of each event, with ``event_id``, its id in lower case. Rows without one go.
 
     Later copies may differ in any column, so no filter may be applied before this step.
     """
     identified = rows.where(is_filled("id")).withColumn("event_id", F.lower("id"))
-    return first_per_key(identified, ["event_id"], order)
+    return first_per_key(identified, ["event_id"], ["row_id"])
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:

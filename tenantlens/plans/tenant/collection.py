@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import days_before, utc, written_between
-from tenantlens.operators.incremental import purge_expired
+from tenantlens.operators.incremental import changed_days, purge_expired
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import with_event_time
 from tenantlens.plans.tenant import inventory, refreshables
@@ -20,16 +20,13 @@ from tenantlens.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-# A collector may still be landing rows when a run starts, so the next run looks back this far.
-OVERLAP_DAYS = 1
-
 
 @dataclass(frozen=True)
 class CollectionRun:
     """One run over what had been fetched before ``as_of``.
 
     Each table is committed by itself and each step can be repeated, so a run that stopped half way
-    is simply started again.
+    is simply started again. History and archive take in every row once, however late it lands.
     """
 
     files: DataFrame
@@ -70,13 +67,15 @@ class CollectionRun:
 
     def _history(self) -> int:
         history = refreshables.history_table(self.out)
-        new_files = self._new_for(history, self.files)
-        refreshables.append_snapshots(history, new_files, **self._progress())
+        pages = self.files.where(F.col("source") == "refreshables")
+        new_pages, tallies = self._new_for(history, pages, "file_id")
+        refreshables.append_snapshots(history, new_pages, consumed=tallies)
         return purge_expired(history, "snapshot_time", self.as_of, self.retention_days).kept
 
     def _archive(self) -> int:
         archive = ActivityArchive(self.out)
-        archive.merge(self._new_for(archive.table, self.activity), **self._progress())
+        new_rows, tallies = self._new_for(archive.table, self.activity, "row_id")
+        archive.merge(new_rows, consumed=tallies)
         return archive.purge(self.as_of, self.retention_days).kept
 
     def _replace_source(self, source: str, rows: DataFrame) -> int:
@@ -91,12 +90,6 @@ class CollectionRun:
     def _fetched(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("fetched_at") < utc(self.as_of))
 
-    def _new_for(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The rows fetched since shortly before the run that last added to ``table``."""
-        if last_run := table.progress.get("collected_until"):
-            since = days_before(datetime.fromisoformat(last_run), OVERLAP_DAYS)
-            rows = rows.where(F.col("fetched_at") >= since)
-        return self._fetched(rows)
-
-    def _progress(self) -> dict[str, str]:
-        return {"collected_until": utc(self.as_of).isoformat()}
+    def _new_for(self, table: StoredTable, rows: DataFrame, key: str) -> tuple[DataFrame, dict]:
+        consumed = table.progress.get("consumed", {})
+        return changed_days(self._fetched(rows), "fetched_at", key, consumed)

@@ -4,18 +4,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Partition folders to prune by, and an order within files for Parquet's statistics."""
+    """Partition folders to prune by, and an order within files for Parquet's statistics.
+
+    With ``across_files``, the order also holds from each file of a folder to the next by name.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    across_files: bool = False
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives a quiet partition one file and spreads a busy one over many."""
-        if self.partition_by:
+        if self.across_files:
+            # The hash lets a range end among rows that tie, such as all those without a time.
+            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by, F.hash(*rows.columns))
+        elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -12,6 +12,7 @@ No file is ever changed or deleted. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
@@ -35,6 +36,7 @@ class _Commit:
     partition_by: list[str] = field(default_factory=list)
     folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    row_count: int | None = None
 
 
 class StoredTable:
@@ -42,7 +44,8 @@ class StoredTable:
 
     A partition is named by its value, or its values joined by hyphens; ``None`` means all of them.
     Keyword arguments to a write are kept as ``progress`` in the same commit as the rows, which is
-    how a restarted job knows exactly what it has already done.
+    how a restarted job knows exactly what it has already done. A writer that knows how many rows
+    the table will hold may note that as ``row_count``, which saves counting them.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = FLAT):
@@ -51,9 +54,8 @@ class StoredTable:
         self.layout = layout
         self._files = FileSystem(spark, path)
         self._head = _Commit()
-        if commits := self._files.names_in(f"{path}/_commits"):
-            latest = self._files.read_text(f"{path}/_commits/{commits[-1]}")
-            self._head = _Commit(**json.loads(latest))
+        if latest := self._latest_version():
+            self._head = _Commit(**json.loads(self._files.read_text(self._commit_path(latest))))
 
     @property
     def version(self) -> int:
@@ -70,6 +72,12 @@ class StoredTable:
         """What the writers noted with their changes."""
         return self._head.progress
 
+    def count(self) -> int:
+        """The number of rows; 0 before the first write."""
+        if self._head.row_count is not None:
+            return self._head.row_count
+        return self.read().count() if self.exists else 0
+
     def partitions(self, after_version: int = 0) -> list[str]:
         """The partitions that hold rows written after ``after_version``."""
         return sorted({_partition_of(folder) for folder in self._folders(None, after_version)})
@@ -106,7 +114,7 @@ class StoredTable:
         if crowded := [partition for partition, count in writes.items() if count > max_writes]:
             newest = max(self._head.folders[folder] for folder in self._folders(crowded))
             merged = dict.fromkeys(self._write(self.read(crowded)), newest)
-            self._commit(self._head.schema, merged, crowded, {})
+            self._commit(self._head.schema, merged, crowded, {"row_count": self._head.row_count})
 
     def drop(self, partitions: Iterable[object], **progress: Any) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
@@ -125,6 +133,20 @@ class StoredTable:
 
         return list(unused_in(f"{self.path}/_data"))
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _folders(self, partitions: Partitions, after_version: int = 0) -> list[str]:
         wanted = None if partitions is None else {str(partition) for partition in partitions}
         return [
@@ -151,13 +173,13 @@ class StoredTable:
     def _commit(self, schema: dict, added: dict, dropped: Partitions, progress: dict) -> None:
         gone = set(self._folders(dropped))
         progress = self.progress | progress
+        row_count = progress.pop("row_count", None)
         if not added and not gone and (schema, progress) == (self._head.schema, self.progress):
             return
         kept = {name: version for name, version in self._head.folders.items() if name not in gone}
         partition_by = self._head.partition_by if self.exists else list(self.layout.partition_by)
-        commit = _Commit(self.version + 1, schema, partition_by, kept | added, progress)
-        path = f"{self.path}/_commits/{commit.version:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
+        commit = _Commit(self.version + 1, schema, partition_by, kept | added, progress, row_count)
+        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         self._head = commit
 
 

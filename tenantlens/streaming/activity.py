@@ -1,13 +1,16 @@
 """Consumers of the stream of audit events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import or_empty
 from tenantlens.functions.times import week_start
 from tenantlens.operators.incremental import append_new
+from tenantlens.operators.sieve import possibly_in
 from tenantlens.operators.timeline import Timeline
-from tenantlens.plans.activity.archive import ActivityArchive, has_id_among
+from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import first_arrivals, with_event_time
 from tenantlens.plans.activity.measures import MOVING_AVERAGE_DAYS, SPIKE_FACTOR, is_spike
 from tenantlens.sources.layout import Layout
@@ -47,7 +50,9 @@ class SpikeAlerts:
             "event_date",
             week_start("fetched_at").alias("week"),
         )
-        append_new(self._seen, events, ["event_id"], possible_copy=has_id_among(batch))
+        ids = batch.select(F.lower("id").alias("event_id"))
+        in_batch = partial(possibly_in, wanted=ids, key="event_id")
+        append_new(self._seen, events, ["event_id"], possible_copies=in_batch)
         self._count_new_events()
         self._judge()
         self._seen.compact()

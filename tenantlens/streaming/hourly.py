@@ -11,6 +11,7 @@ from tenantlens.operators.measures import summarize
 from tenantlens.plans.api.calls import clean_calls
 from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.plans.refreshes.load import interactive_refreshes
+from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 
@@ -41,15 +42,18 @@ class HourlyFigures(ABC):
     def add(self, batch: DataFrame) -> None:
         """Store the facts that are new, and replace the figures of their hours."""
         facts = self._with_period(self.facts_in(batch))
-        touched = partitions_in(facts, F.struct("period", F.col("hour_start").cast("string")))
-        periods = {period for period, _ in touched}
-        hours = ", ".join(f"TIMESTAMP '{hour}'" for _, hour in touched)
-        is_touched = F.expr(f"hour_start IN ({hours})" if touched else "false")
-        append_new(self._facts, facts, [self._key], periods, is_touched)
+        # One row per clock hour: less than 9,000 for a year of facts, however many those are.
+        hours = F.broadcast(checkpointed(facts.select("period", "hour_start").distinct()))
+        periods = partitions_in(hours, "period")
 
-        figures = self._with_period(self.measure(self._facts.read(periods).where(is_touched)))
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.join(hours, "hour_start", "left_semi")
+
+        append_new(self._facts, facts, [self._key], periods, touched)
+        figures = self._with_period(self.measure(touched(self._facts.read(periods))))
         if self.result.exists:
-            figures = figures.unionByName(self.result.read(periods).where(~is_touched))
+            others = self.result.read(periods).join(hours, "hour_start", "left_anti")
+            figures = figures.unionByName(others)
         self.result.replace(figures, periods)
         self._facts.compact()
 

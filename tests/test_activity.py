@@ -1,11 +1,14 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tenantlens.plans.activity import jobs
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.sources.files import FileSystem
+from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.schemas import ACTIVITY_EVENTS
+from tests import builders
 from tests.builders import event
 from tests.comparison import exported_rows, rows_of
 
@@ -41,6 +44,31 @@ def test_a_stop_during_a_merge_loses_and_repeats_nothing(frame, out, monkeypatch
     assert ActivityArchive(out).table.read().count() == 2
 
 
+def test_a_purged_event_never_comes_back(spark, tables, out):
+    rows = [event("2025-12-01T10:00:00", "2025-12-01", id="a"), event(None, id="A")]
+    data_dir = tables(activity_events=[*rows, event("2026-03-31T10:00:00")])
+    jobs.activity_archive_merge(spark, data_dir, out.path)
+    jobs.activity_archive_retention(spark, data_dir, out.path)
+    assert rows_of(jobs.activity_archive_merge(spark, data_dir, out.path)) == [
+        (date(2025, 12, 1), 1, 0, 1, 0, 0, 1, 1),
+        (date(2026, 3, 30), 2, 0, 2, 0, 0, 1, 1),
+    ]
+    assert ActivityArchive(out).table.read().count() == 1
+
+
+def test_a_day_stays_in_order_over_all_its_files_after_late_events(cramped, tmp_path):
+    archive = ActivityArchive(OutputFolder(cramped, str(tmp_path)))
+    times = [f"2026-03-01T10:{minute:02}:00" for minute in range(60)]
+    for load in ([*times[::2], "2026-03-02T00:00:00"], times[1::2]):
+        version = archive.table.version
+        archive.merge(builders.frame(cramped, ACTIVITY_EVENTS, [event(time) for time in load]))
+
+    files = sorted(archive.table.read(["2026-03-01"]).inputFiles())
+    written = [time for file in files for time in pq.read_table(file)["creation_time"].to_pylist()]
+    assert len(files) > 1 and written == times
+    assert archive.table.partitions(after_version=version) == ["2026-03-01"]
+
+
 def test_retention_reports_its_work_and_leaves_a_clean_archive_alone(spark, tables, out):
     times = ["2025-12-31T23:59:59", "2026-01-01T00:00:00Z", "2025-13-01T00:00:00", None]
     data_dir = tables(activity_events=[event(time) for time in times])

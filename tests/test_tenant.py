@@ -62,6 +62,20 @@ def test_rows_that_land_after_their_run_are_taken_by_the_next(spark, tables, out
     assert (counts["refreshables_history"], counts["activities_archive"]) == (1, 1)
 
 
+def test_rows_that_land_weeks_late_reach_history_and_archive(spark, tables, out):
+    def collect(as_of, files, events):
+        data_dir = tables(landed_files=files, activity_events=events)
+        counts = jobs.tenant_collection_run(spark, data_dir, out.path, [as_of])
+        counts = dict(rows_of(counts.drop("as_of")))
+        return counts["refreshables_history"], counts["activities_archive"]
+
+    files, events = [page("refreshables", "2026-01-10", {"id": "r"})], [event(None, "2026-01-10")]
+    assert collect(FEBRUARY, files, events) == (1, 1)
+    files += [page("refreshables", day, {"id": "s"}) for day in ("2026-01-03", "2026-01-10")]
+    events += [event(None, "2026-01-03"), event(None, "2026-01-10", row_id=-1)]
+    assert collect(MARCH, files, events) == (3, 3)
+
+
 def test_snapshots_are_appended_once_and_purged(spark, two_months, out):
     def run(**options):
         jobs.refreshable_snapshot_history(spark, two_months, out.path, **options)
