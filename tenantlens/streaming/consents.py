@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_true
-from tenantlens.operators.incremental import partitions_in
 from tenantlens.plans.sharing.consent import current_decisions
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
@@ -13,31 +12,31 @@ from tenantlens.sources.outputs import OutputFolder
 class ConsentBridge:
     """The latest decision per customer and business line, in whatever order decisions arrive.
 
-    Customers are spread over ``buckets`` partitions, and a batch rewrites only those it touches.
-    The number is fixed when the table is created.
+    A batch adds its own winners to the ``recent`` part of the table, and a reader takes the latest
+    of both parts. When the recent part has outgrown the ``settled`` one, the two are merged. Over
+    time, a decision is therefore written at most three times for that, however large the bridge is.
     """
 
-    def __init__(self, out: OutputFolder, buckets: int):
-        self.result = out.stored_table("consent_bridge", Layout(["bucket"], ["customer_id"]))
-        self._buckets = self.result.progress.get("buckets", buckets)
+    def __init__(self, out: OutputFolder):
+        self.result = out.stored_table("consent_bridge", Layout(["part"], ["customer_id"]))
 
     def add(self, batch: DataFrame) -> None:
         """Let the decisions of a batch compete with the stored ones."""
-        decisions = batch.withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(self._buckets)))
-        touched = partitions_in(decisions, "bucket")
-        if self.result.exists:
-            decisions = decisions.unionByName(self.result.read(touched).drop("shared"))
-        current = current_decisions(decisions).withColumn("shared", is_true("consent"))
-        self.result.replace(current, touched, buckets=self._buckets)
+        part = "recent" if self.result.partitions() else "settled"
+        self.result.append(current_decisions(batch).withColumn("part", F.lit(part)))
+        if self.result.read(["recent"]).count() > self.result.read(["settled"]).count():
+            merged = current_decisions(self.result.read())
+            self.result.replace(merged.withColumn("part", F.lit("settled")))
+        self.result.compact()
 
     def read(self) -> DataFrame:
         """The bridge. A customer who withdrew keeps a row, with ``shared`` false."""
-        return self.result.read().select(
+        return current_decisions(self.result.read()).select(
             "customer_id",
             "business_line",
             "bridge_id",
             "consent",
             "consent_at",
             "sharing_scope",
-            "shared",
+            is_true("consent").alias("shared"),
         )

@@ -13,8 +13,8 @@ from tenantlens.streaming.activity import ArchiveFeed, SpikeAlerts
 from tenantlens.streaming.consents import ConsentBridge
 from tenantlens.streaming.hourly import HourlyCalls, RefreshRateAlerts
 from tenantlens.streaming.outages import OutageTracker
-from tenantlens.streaming.runner import CATCH_UP, Pace, consume, read_inbox, run
-from tenantlens.streaming.traffic import traffic_windows
+from tenantlens.streaming.runner import CATCH_UP, Pace, consume, read_inbox, start
+from tenantlens.streaming.traffic import running_totals, traffic_windows
 
 
 def stream_activity_archive(
@@ -68,11 +68,16 @@ def stream_api_live_traffic(
     lateness: str = "1 hour",
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append the API traffic of each closed window to a feed for dashboards; never revise it."""
+    """Append the API traffic of each closed window to a feed for dashboards; never revise it.
+
+    The run report counts the calls that came too late for their window.
+    """
     out = OutputFolder(spark, out_dir)
     windows = traffic_windows(read_inbox(spark, inbox, "api_calls", pace), window, lateness)
     feed = f"{out.path}/api_live_traffic"
-    run(windows.writeStream.format("parquet").option("path", feed), out, "api_live_traffic", pace)
+    writer = windows.writeStream.format("parquet").option("path", feed)
+    for totals in running_totals(start(writer, out, "api_live_traffic", pace)):
+        out.report("stream_api_live_traffic", totals)
     return spark.read.schema(windows.schema).parquet(feed)
 
 
@@ -105,14 +110,10 @@ def stream_portal_outages(
 
 
 def stream_consent_upsert(
-    spark: SparkSession,
-    inbox: str,
-    out_dir: str | None = None,
-    buckets: int = 16,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, inbox: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the sharing bridge current from arriving decisions, so withdrawals apply at once."""
     out = OutputFolder(spark, out_dir)
-    bridge = ConsentBridge(out, buckets)
+    bridge = ConsentBridge(out)
     consume(bridge, inbox, "customer_consents", out, pace)
     return bridge.read()

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.operators.joins import union_all
+from tenantlens.operators.incremental import partitions_in
+from tenantlens.operators.joins import lookup, union_all
+from tenantlens.operators.sieve import possibly_in
 from tenantlens.plans.servers.portals import down_runs, each_probe_once, landed_probes, outages
 from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
@@ -14,10 +16,11 @@ class OutageTracker:
     """Keeps the runs of down probes, each in one of three states.
 
     Probes before the newest instant seen are *settled*; at that instant itself an earlier landing
-    of the same probe may still come. Runs that recovered among the settled probes are ``closed``,
-    and the others are ``carried`` to the next batch as one row each. ``current`` shows the carried
-    runs with the newest probes applied. A batch therefore costs its own size, however long an
-    outage lasts. Only if it brings probes from the settled past are all runs worked out again.
+    of the same probe may still come. Runs that recovered among the settled probes are ``closed`` on
+    that day, and the others are ``carried`` to the next batch as one row each. ``current`` shows
+    the carried runs with the newest probes applied. A batch therefore costs its own size, however
+    long an outage lasts. A probe from the settled past rewinds only its own address, and only as
+    far as the start of the run that it may change.
     """
 
     def __init__(self, out: OutputFolder):
@@ -27,33 +30,58 @@ class OutageTracker:
     def add(self, batch: DataFrame) -> None:
         """Extend, close and open runs by the probes of a batch."""
         arrived = landed_probes(batch).select("url", "probed_at", "file_id", "is_up")
-        earliest, newest = _time_span(arrived)
+        earliest, newest = _time_span(arrived, "probed_at")
         if earliest is None and self.result.exists:
             return
         self._probes.append(arrived.withColumn("probe_date", F.to_date("probed_at")))
         self._probes.compact()
 
         settled_until = self.result.progress.get("settled_until")
-        if settled_until and earliest >= settled_until:
-            first_day = settled_until.partition(" ")[0]
-            days = [day for day in self._probes.partitions() if day >= first_day]
-            probes = self._probes.read(days).where(F.col("probed_at") >= settled_until)
-            runs = _runs_by_state(probes, newest, self.result.read(["carried"]))
+        if not settled_until:
+            self.result.replace(_runs_by_state(self._probes.read(), newest), settled_until=newest)
+        elif earliest >= settled_until:
+            probes, carried = self._probes_since(settled_until), self.result.read(["carried"])
+            runs = _runs_by_state(probes, newest, carried)
             self.result.replace(runs, ["carried", "current"], settled_until=newest)
         else:
-            newest = max(newest, settled_until) if settled_until else newest
-            self.result.replace(_runs_by_state(self._probes.read(), newest), settled_until=newest)
+            late = arrived.where(F.col("probed_at") < settled_until)
+            self._rewind(late, settled_until, max(newest, settled_until))
 
     def read(self, min_seconds: int) -> DataFrame:
         """The outages so far, over or still going on."""
-        return outages(self.result.read(["closed", "current"]), min_seconds)
+        return outages(self.result.read().where(F.col("state") != "carried"), min_seconds)
+
+    def _probes_since(self, instant: str) -> DataFrame:
+        days = [day for day in self._probes.partitions() if day >= instant.partition(" ")[0]]
+        return self._probes.read(days).where(F.col("probed_at") >= instant)
+
+    def _rewind(self, late: DataFrame, settled_until: str, newest: str) -> None:
+        """Go on as usual, but work out again the runs that end at or after a late probe."""
+        first_late = late.groupBy("url").agg(F.min("probed_at").alias("since"))
+        is_stale = F.col("since").isNotNull() & (
+            F.isnull("recovered_at") | (F.col("recovered_at") >= F.col("since"))
+        )
+        stale = lookup(self.result.read(), first_late, "url").where(is_stale)
+        restarts = first_late.union(stale.select("url", "started_at")).groupBy("url")
+        restarts = checkpointed(restarts.agg(F.min("since").alias("since")))
+
+        past = self._probes_since(_time_span(restarts, "since")[0])
+        past = possibly_in(past.where(F.col("probed_at") < settled_until), restarts, "url")
+        past = lookup(past, restarts, "url").where(F.col("probed_at") >= F.col("since"))
+        probes = self._probes_since(settled_until).unionByName(past.drop("since"))
+
+        states = {"carried", "current", *partitions_in(stale, "state")}
+        valid = lookup(self.result.read(states), restarts, "url").where(~is_stale).drop("since")
+        runs = _runs_by_state(probes, newest, valid.where(F.col("state") == "carried"))
+        still_closed = valid.where(F.col("state").startswith("closed"))
+        self.result.replace(runs.unionByName(still_closed), states, settled_until=newest)
 
 
-def _time_span(probes: DataFrame) -> tuple[str | None, str | None]:
-    """The first and the last time of the probes, as text that sorts like the times."""
+def _time_span(rows: DataFrame, moment: str) -> tuple[str | None, str | None]:
+    """The first and the last time of the rows, as text that sorts like the times."""
     pattern = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ends = (F.date_format(end("probed_at"), pattern) for end in (F.min, F.max))
-    return tuple(probes.agg(*ends).first())
+    ends = (F.date_format(end(moment), pattern) for end in (F.min, F.max))
+    return tuple(rows.agg(*ends).first())
 
 
 def _runs_by_state(
@@ -62,10 +90,12 @@ def _runs_by_state(
     probes = each_probe_once(probes)
     is_settled = F.col("probed_at") < F.lit(newest).cast("timestamp")
     settled = checkpointed(down_runs(probes.where(is_settled), continuing))
-    carried = settled.where(F.col("recovered_at").isNull())
-    states = {
-        "closed": settled.where(F.col("recovered_at").isNotNull()),
-        "carried": carried,
-        "current": down_runs(probes.where(~is_settled), carried),
-    }
-    return union_all([runs.withColumn("state", F.lit(state)) for state, runs in states.items()])
+    is_open = F.col("recovered_at").isNull()
+    closed_on = F.date_format("recovered_at", "'closed_'yyyy-MM-dd")
+    current = down_runs(probes.where(~is_settled), settled.where(is_open))
+    return union_all(
+        [
+            settled.withColumn("state", F.when(is_open, "carried").otherwise(closed_on)),
+            current.withColumn("state", F.lit("current")),
+        ]
+    )

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tenantlens.session import prepared
 from tenantlens.sources import schemas
@@ -18,9 +18,12 @@ class Pace:
     """How a stream runs. By default it works off the files that are there, and stops.
 
     With ``every``, such as ``"1 minute"``, it keeps looking for new files until it is stopped.
+
+    A batch takes all files that have arrived, because those of one delivery are in no order among
+    themselves. Set ``files_per_batch`` only if every file is a delivery of its own.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     every: str | None = None
 
 
@@ -39,20 +42,22 @@ class Consumer(Protocol):
 def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
     """The files arriving in ``inbox``, oldest first, with the declared schema of an input table."""
     reader = prepared(spark).readStream.schema(schemas.TABLES[table])
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(inbox)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(inbox)
 
 
-def run(writer: DataStreamWriter, out: OutputFolder, name: str, pace: Pace) -> None:
-    """Run a stream, going on from where the last run of that name into ``out`` stopped."""
+def start(writer: DataStreamWriter, out: OutputFolder, name: str, pace: Pace) -> StreamingQuery:
+    """Start a stream, going on from where the last run of that name into ``out`` stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     position = f"{out.path}/_checkpoints/{name}"
-    writer.option("checkpointLocation", position).trigger(**trigger).start().awaitTermination()
+    return writer.option("checkpointLocation", position).trigger(**trigger).start()
 
 
 def consume(consumer: Consumer, inbox: str, table: str, out: OutputFolder, pace: Pace) -> None:
     """Hand each batch of the inbox to the consumer. Its table exists afterwards, even if empty."""
     arrivals = read_inbox(out.spark, inbox, table, pace)
     writer = arrivals.writeStream.foreachBatch(lambda batch, _: consumer.add(batch))
-    run(writer, out, consumer.result.path.rpartition("/")[2], pace)
+    start(writer, out, consumer.result.path.rpartition("/")[2], pace).awaitTermination()
     if not consumer.result.exists:
         consumer.add(empty_table(out.spark, schemas.TABLES[table]))

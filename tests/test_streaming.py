@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import date
 from itertools import count
@@ -8,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tenantlens.plans.servers.jobs import portal_outages
 from tenantlens.sources import schemas
+from tenantlens.sources.layout import Layout
 from tenantlens.streaming import jobs
 from tenantlens.streaming.activity import SpikeAlerts
+from tenantlens.streaming.consents import ConsentBridge
 from tenantlens.streaming.hourly import HourlyCalls
 from tenantlens.streaming.outages import OutageTracker
 from tenantlens.streaming.runner import Pace
@@ -97,7 +100,7 @@ def test_an_older_decision_never_undoes_a_withdrawal(stream):
     yes = [("2", "c", "insurance", True, at("2026-01-01"))]
     no = [("1", "c", "insurance", False, at("2026-02-01"))]
     undated = [("3", "c", "insurance", True, None)]
-    assert bridge(yes, buckets=7) == [("2", True)]
+    assert bridge(yes) == [("2", True)]
     assert bridge(no, undated, yes, pace=Pace(files_per_batch=1)) == [("1", False)]
 
 
@@ -129,7 +132,7 @@ def test_outages_equal_the_batch_result_wherever_batches_are_cut(
     assert rows_of(OutageTracker(out).read(120)) == rows_of(portal_outages(spark, awkward_dir))
 
 
-def test_live_traffic_emits_closed_windows_once_without_copies(stream):
+def test_live_traffic_emits_closed_windows_once_and_counts_what_came_too_late(stream, out):
     def feed(*files):
         columns = ["window_start", "calls", "distinct_users"]
         return stream(jobs.stream_api_live_traffic, "api_calls", *files, columns=columns)
@@ -139,4 +142,67 @@ def test_live_traffic_emits_closed_windows_once_without_copies(stream):
     within_the_hour = call("2026-03-01 10:40", user_id="b")
     closed = [(at("2026-03-01 10:00"), 2, 2)]
     assert feed([early, within_the_hour, call("2026-03-01 12:30")]) == closed
-    assert feed([call("2026-03-01 10:05")]) == closed
+    assert out.latest_report("stream_api_live_traffic")["dropped_as_late"] == 0
+    assert feed(
+        [call("2026-03-01 10:05"), call("2026-03-01 10:06"), call("2026-03-01 12:00")]
+    ) == closed
+    report = out.latest_report("stream_api_live_traffic")
+    assert (report["rows_read"], report["dropped_as_late"]) == (3, 2)
+
+
+def test_a_delivery_of_many_files_keeps_the_lowest_row_id(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for row_id in range(1, 1003):
+        path = inbox / f"{row_id}.parquet"
+        rows = [event("2026-03-01T10:00:00", id="a", row_id=row_id)]
+        pq.write_table(arrow_table(schemas.ACTIVITY_EVENTS, rows).select(["row_id", "id"]), path)
+        os.utime(path, (10**9 - row_id,) * 2)
+    assert rows_of(
+        jobs.stream_activity_archive(spark, str(inbox), out.path).select("row_id")
+    ) == [(1,)]
+
+
+def test_a_small_batch_of_decisions_writes_only_its_own_rows(spark, frame, out):
+    def add(customers, consent, day):
+        rows = [(f"{day}-{n}", str(n), "insurance", consent, at(day)) for n in customers]
+        ConsentBridge(out).add(frame(schemas.CUSTOMER_CONSENTS, rows))
+        return spark.read.parquet(f"{out.path}/consent_bridge/_data").count()
+
+    assert add(range(400), True, "2026-01-01") == 400
+    assert add(range(6), False, "2026-02-01") == 406
+    assert ConsentBridge(out).read().where("shared").count() == 394
+
+    add(range(3, 403), False, "2025-01-01")
+    bridge = ConsentBridge(out)
+    assert (bridge.result.count(), bridge.read().where("shared").count()) == (403, 394)
+
+
+def test_a_late_probe_rewinds_only_its_own_address_and_only_to_the_run_it_touches(frame, out):
+    def add(*probes):
+        landed = [
+            probe(url, f"2026-03-0{day} 10:{minute:02}", status)
+            for url, day, minute, status in probes
+        ]
+        OutageTracker(out).add(frame(schemas.LANDED_FILES, landed))
+        return OutageTracker(out)
+
+    outage = [(0, 503), (10, 503), (20, 200)]
+    add(
+        *[(url, day, *step) for url in "uv" for day in (1, 2, 3) for step in outage],
+        ("v", 4, 0, 503),
+    )
+    before = add(("v", 4, 30, 503))
+    # With all other probes gone, any run that was worked out again would go missing.
+    probes = out.stored_table("portal_probes", Layout(["probe_date"]))
+    probes.replace(
+        probes.read().where("url = 'u' AND day(probed_at) > 1 OR minute(probed_at) = 30")
+    )
+
+    after = add(("u", 2, 5, 200))
+    assert set(rows_of(after.read(0))) ^ set(rows_of(before.read(0))) == {
+        ("u", at("2026-03-02 10:00"), at("2026-03-02 10:20"), 2, 1200.0),
+        ("u", at("2026-03-02 10:00"), at("2026-03-02 10:05"), 1, 300.0),
+        ("u", at("2026-03-02 10:10"), at("2026-03-02 10:20"), 1, 600.0),
+    }
+    assert "closed_2026-03-01" not in after.result.partitions(before.result.version)
