@@ -1,6 +1,6 @@
 """Blank handling, substring rules and ordered replacements."""
 
-import re
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -64,14 +64,18 @@ def value_for(key: ColumnOrName, values: Mapping[str, object], value_type: str)
 
 
 def replace_in_order(text: Column, replacements: Replacements, ignore_case: bool = False) -> Column:
-    """Apply literal replacements one after the other, each to the result of the one before."""
-    for old, new in replacements:
-        if ignore_case:
-            literal_new = re.sub(r"[\\$]", r"\\\g<0>", new)
-            text = F.regexp_replace(text, f"(?iu){re.escape(old)}", literal_new)
-        else:
-            text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    """Apply literal replacements one after the other, each to the result of the one before.
+
+    They enter the plan as one array value, so there can be any number of them.
+    """
+    pairs = F.from_json(F.lit(json.dumps(list(replacements))), "array<array<string>>")
+
+    def replaced(current: Column, pair: Column) -> Column:
+        if not ignore_case:
+            return F.replace(current, pair[0], pair[1])
+        return F.replace(F.collate(current, "UTF8_LCASE"), pair[0], pair[1]).cast("string")
+
+    return F.aggregate(pairs, text, replaced)
 
 
 def sorted_list(member: ColumnOrName, separator: str = ", ") -> Column:

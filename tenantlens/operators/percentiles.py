@@ -9,33 +9,15 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import attach
 
-# Spark's percentile holds a counter per distinct value of a group in memory; this bounds them.
-MAX_COUNTERS = 500_000
-
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    max_counters: int = MAX_COUNTERS,
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """One row per key, with a column for each named fraction; null values are ignored.
 
-    Values within a narrow range, as latencies in milliseconds are, go to Spark's own aggregate,
-    whose state that range bounds. Wider ones are ranked band by band across the cluster.
+    Spark's own aggregate holds all distinct values of a group in memory. This counts rows per band
+    of magnitude instead, and then looks only inside the bands where a wanted rank lies.
     """
-    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
-    if lowest is None or (isinstance(lowest, int) and highest - lowest < max_counters):
-        wanted = F.percentile(value, list(fractions.values()))
-        return rows.groupBy(*keys).agg(*(wanted[i].alias(name) for i, name in enumerate(fractions)))
-    return _banded_percentiles(rows, keys, value, fractions)
-
-
-def _banded_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    """Count rows per band of magnitude, then look inside the bands where a wanted rank lies."""
     tallies = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count(value).alias("_rows"))

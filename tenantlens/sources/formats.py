@@ -37,9 +37,6 @@ CSV_READ_OPTIONS = {
 
 JSON_WRITE_OPTIONS = {"timestampFormat": _MICROSECOND_TIME, "ignoreNullFields": False}
 
-# Each replacement becomes one more nested expression, which bounds how many make sense.
-MAX_REPLACEMENTS = 200
-
 
 def read_csv(
     spark: SparkSession,
@@ -70,7 +67,5 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_replacements(spark: SparkSession, path: str) -> Replacements:
     """Read a ``From,To`` CSV file of text replacements, in the order of its lines."""
-    lines = read_csv(spark, path, "`From` string, `To` string").take(MAX_REPLACEMENTS + 1)
-    if len(lines) > MAX_REPLACEMENTS:
-        raise ValueError(f"{path} holds more than {MAX_REPLACEMENTS} replacements.")
+    lines = read_csv(spark, path, "`From` string, `To` string").collect()
     return [(old, new or "") for old, new in lines if old]

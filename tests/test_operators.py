@@ -14,6 +14,7 @@ from tenantlens.operators.intervals import concurrency
 from tenantlens.operators.ordered import with_next, with_previous, with_running_total
 from tenantlens.operators.percentiles import exact_percentiles
 from tenantlens.operators.ranking import top_per_group, with_ranks
+from tenantlens.operators.sieve import possibly_in
 from tenantlens.operators.timeline import Timeline, fill_missing_days
 from tests import builders
 from tests.builders import at
@@ -61,12 +62,11 @@ def test_banding_does_not_change_totals_or_neighbours(cramped, sequences, bands)
     ]
 
 
-@pytest.mark.parametrize("max_counters", [0, 10**13])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_both_ways_to_a_percentile_are_exact(frame, sequences, keys, max_counters):
+def test_percentiles_are_exact(frame, sequences, keys):
     rows, by_key = sequences
     fractions = {"low": 0.0, "median": 0.5, "odd": 0.731, "p95": 0.95, "high": 1.0}
-    result = exact_percentiles(frame(SCHEMA, rows), keys, "amount", fractions, max_counters)
+    result = exact_percentiles(frame(SCHEMA, rows), keys, "amount", fractions)
     found = {row[: len(keys)]: row[len(keys) :] for row in rows_of(result)}
 
     groups = {(key,): group for key, group in by_key.items()} if keys else {(): rows}
@@ -165,3 +165,15 @@ def test_months_are_compared_across_the_turn_of_the_year(frame):
         (15, 0.5),
         (30, None),
     ]
+
+
+def test_a_percentile_reads_nothing_until_it_is_asked_for(spark):
+    unreadable = spark.range(3).select(F.raise_error(F.lit("read")).cast("long").alias("amount"))
+    assert exact_percentiles(unreadable, [], "amount", {"median": 0.5}).columns == ["median"]
+
+
+def test_a_sieve_lets_all_wanted_keys_through_and_hardly_any_others(spark):
+    keys = spark.range(100_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"))
+    wanted = keys.where("key IS NULL OR key LIKE '%7'")
+    passed = possibly_in(keys, wanted, "key")
+    assert wanted.subtract(passed).isEmpty() and passed.count() < wanted.count() + 10

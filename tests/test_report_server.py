@@ -111,3 +111,12 @@ def test_the_refresh_policy_is_a_parameter_and_owners_are_listed(spark, tables,
     assert (violation.refresh_date.day, violation.too_soon) == (2, 1)
     (flagged,) = exported_rows(out, "flagged_reports.csv")
     assert (flagged["item_path"], flagged["owner"]) == ("/report", "ann@x")
+
+
+def test_a_mapping_can_have_a_line_for_every_person(spark, tables, mapping):
+    lines = [f"old{n}@x,new{n}@x" for n in range(2000)] + ["NEW1999@x,last$1\\@x", "É@x,e@x"]
+    settings = [{"name": "TO", "value": "OLD7@X;old1999@x;é@x;other@x"}]
+    data_dir = tables(report_catalog=[item("/r", subscriptions=[{"parameter_values": settings}])])
+    changes = jobs.report_subscription_migration(spark, data_dir, mapping_csv=mapping(*lines))
+    assert changes.schema["value"].dataType.simpleString() == "string"
+    assert rows_of(changes.select("value")) == [("new7@x;last$1\\@x;e@x;other@x",)]
