@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled
-from tenantlens.operators.joins import union_all
+from tenantlens.operators.joins import lookup, union_all
 from tenantlens.session import run_together
 from tenantlens.sources import schemas
 from tenantlens.sources.formats import read_csv
@@ -49,6 +49,15 @@ def read_customer_tables(spark: SparkSession, data_dir: str) -> Tables:
     return {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
 
 
+def with_customer(tables: Tables, name: str) -> DataFrame:
+    """The rows of a table with the ``customer_id`` that they or their parents name."""
+    if "customer_id" in tables[name].columns:
+        return tables[name]
+    parent, key = PARENTS[name]
+    owners = with_customer(tables, parent).select(key, "customer_id")
+    return lookup(tables[name], owners, key, "inner")
+
+
 def load_domains(inbox: str, out: OutputFolder) -> Tables:
     """Replace each table, in the folder of its domain, by ``<inbox>/<table>.csv``."""
     loads = {

@@ -1,11 +1,21 @@
 """Entry points for the customer domains and their security."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import union_all
 from tenantlens.plans.directory import dimensions
-from tenantlens.plans.sharing import domains, identities, isolation, permits, portfolios, rules
+from tenantlens.plans.sharing import (
+    domains,
+    identities,
+    isolation,
+    permits,
+    portfolios,
+    rules,
+    secured,
+)
 from tenantlens.plans.sharing.domains import read_customer_tables
 from tenantlens.plans.sharing.roles import (
     BANKING_ADVISOR,
@@ -14,7 +24,13 @@ from tenantlens.plans.sharing.roles import (
     grants,
     viewers_by_role,
 )
-from tenantlens.plans.sharing.views import SecuredView, insurer_view, wealth_view
+from tenantlens.plans.sharing.views import (
+    VIEWER_RULES,
+    SecuredView,
+    insurer_view,
+    viewer_role_view,
+    wealth_view,
+)
 from tenantlens.sources.formats import read_csv
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import literal_table, read_table
@@ -50,16 +66,57 @@ def identity_remap(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def view_as_user(spark: SparkSession, data_dir: str, user_email: str, table: str) -> DataFrame:
+def view_as_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, holdings, contracts and claims exactly as every user sees them."""
+    return secured.rows_by_user(read_customer_tables(spark, data_dir), _members(spark, data_dir))
+
+
+def table_as_user(
+    spark: SparkSession, data_dir: str, user_email: str, table: str, columns: Sequence[str] = ()
+) -> DataFrame:
     """One table exactly as one user sees it, to check a role or answer an access request."""
     tables = read_customer_tables(spark, data_dir)
-    return SecuredView.for_user(tables, _members(spark, data_dir), user_email).table(table)
+    view = SecuredView.for_user(tables, _members(spark, data_dir), user_email)
+    return view.table(table, *columns)
+
+
+def view_as_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that the insurer's viewer role sees under each rule, and their insurance."""
+    tables = read_customer_tables(spark, data_dir)
+    seen = {name: viewer_role_view(tables, name).table("bank_customers") for name in VIEWER_RULES}
+    labelled = [rows.select(F.lit(name).alias("rule_name"), "*") for name, rows in seen.items()]
+    return portfolios.with_insurance(tables, union_all(labelled))
+
+
+def table_as_role(
+    spark: SparkSession, data_dir: str, rule_name: str, table: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """One table as the insurer's viewer role sees it under one of its row rules."""
+    return viewer_role_view(read_customer_tables(spark, data_dir), rule_name).table(table, *columns)
+
+
+def secured_measure_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard insurance page as it shows for every user, under their directory roles."""
+    tables = read_customer_tables(spark, data_dir)
+    return secured.measures_by_user(tables, _members(spark, data_dir))
+
+
+def measures_as_user(
+    spark: SparkSession,
+    data_dir: str,
+    user_email: str,
+    measures: Sequence[str],
+    customers: secured.CustomerSlice = secured.CustomerSlice(),
+) -> DataFrame:
+    """Insurance measures by any customer columns, from only what one user's roles let them see."""
+    tables, members = read_customer_tables(spark, data_dir), _members(spark, data_dir)
+    return secured.measures_for_user(tables, members, user_email, measures, customers)
 
 
 def advisor_secured_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each banking advisor's customers, with their accounts, contracts and claims in figures.
 
-    For the rows behind the figures, as one advisor sees them, use ``view_as_user``.
+    For the rows behind the figures, as one advisor sees them, use ``table_as_user``.
     """
     tables = read_customer_tables(spark, data_dir)
     visible = grants(BANKING_ADVISOR, tables, _members(spark, data_dir))

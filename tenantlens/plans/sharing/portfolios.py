@@ -70,6 +70,13 @@ def insurance_by_viewer(tables: Tables, visible: DataFrame) -> DataFrame:
     return summarize(seen, ["user_email"], {"customers": "count(*)", **INSURANCE_MEASURES})
 
 
+def with_insurance(tables: Tables, customers: DataFrame) -> DataFrame:
+    """Those of ``customers`` who have a contract, with all their contracts and claims counted."""
+    total_premium = F.zeroifnull("premium").cast("decimal(28,2)").alias("total_premium")
+    insured = customers.join(insurance_per_customer(tables), "customer_id")
+    return insured.select(*customers.columns, "contracts", "claims", total_premium)
+
+
 def customer_overview(tables: Tables, visible: DataFrame) -> DataFrame:
     """For pairs of user and customer: the customer's accounts, contracts and claims in figures."""
     accounts = summarize(

@@ -12,7 +12,16 @@ from tenantlens.functions.display import income_bracket
 from tenantlens.plans.sharing import rules
 from tenantlens.plans.sharing.consent import decisions_on
 from tenantlens.plans.sharing.domains import PARENTS, Tables
-from tenantlens.plans.sharing.roles import INSURANCE_USER, ROLES, WEALTH_ADVISOR, Role
+from tenantlens.plans.sharing.roles import INSURANCE_USER, PRIVATE_COLUMNS, ROLES, Role
+
+# The rules under which the insurer's viewer role can be set up. None of them depends on the user.
+VIEWER_RULES = {
+    "any_contract": rules.contract_holders(),
+    "active_contract": rules.contract_holders(active_only=True),
+    "bridge_contract": rules.both(
+        rules.contract_holders(), rules.bridged_customers("insurance", require_consent=False)
+    ),
+}
 
 
 class AccessDenied(PermissionError):
@@ -39,25 +48,44 @@ class SecuredView:
         held = own.agg(F.collect_set("role_name")).first()[0]
         return cls(tables, [role for role in roles if role.name in held], user_email)
 
+    def require(self, name: str, *columns: str) -> None:
+        """Refuse a table, or columns of it, that are unknown or that none of the roles may read."""
+        if name not in self.tables or not self._may_read(name):
+            raise AccessDenied(f"Access to {name} is denied.")
+        offered = self.tables[name].columns
+        if refused := [c for c in columns if c not in offered or not self._may_read(name, c)]:
+            raise AccessDenied(f"Access to {name}({', '.join(refused)}) is denied.")
+
     def table(self, name: str, *columns: str) -> DataFrame:
-        """The visible rows of a table, with the named columns or all that every role may read.
+        """The visible rows of a table, with the named columns or all that some role may read.
 
-        Rows only come from roles that may read all those columns, so holding two roles never shows
-        a column of one on the rows of the other.
+        A value is null if every role that shows its row hides its column, so holding two roles
+        never shows a column of one on the rows of the other.
         """
-        readers = [role for role in self.roles if role.may_read(name, columns)]
-        offered = self.tables[name].columns if name in self.tables else []
-        if not offered or not set(columns) <= set(offered) or (self.roles and not readers):
-            raise AccessDenied(f"Access to {name}({', '.join(columns) or '*'}) is denied.")
-        shown = columns or [c for c in offered if all(r.may_read(name, [c]) for r in readers)]
-        visible = reduce(or_, (self._row_condition(role, name) for role in readers), F.lit(False))
+        self.require(name, *columns)
+        readers = [role for role in self.roles if role.may_read(name)]
+        flags = {f"_{n}": self._row_condition(role, name) for n, role in enumerate(readers)}
+
+        def is_shown(*column: str) -> Column:
+            shown_by = (F.col(f) for f, role in zip(flags, readers) if role.may_read(name, column))
+            return reduce(or_, shown_by, F.lit(False))
+
+        def masked(column: str) -> Column:
+            if all(role.may_read(name, [column]) for role in readers):
+                return F.col(column)
+            return F.when(is_shown(column), F.col(column)).alias(column)
+
+        shown = columns or [c for c in self.tables[name].columns if self._may_read(name, c)]
+        rows = self.tables[name].withColumns(flags).where(is_shown())
         # Without the alias, Spark would let a later filter or sort reach the hidden columns.
-        return self.tables[name].where(visible).select(*shown).alias(name)
+        return rows.select(*map(masked, shown)).alias(name)
+
+    def _may_read(self, name: str, *columns: str) -> bool:
+        """A viewer without roles is refused nothing, since they get no rows."""
+        return not self.roles or any(role.may_read(name, columns) for role in self.roles)
 
     def _row_condition(self, role: Role, name: str) -> Column:
         own_filter = F.expr(role.row_filters.get(name, "true"))
-        if role.rule is rules.all_customers:
-            return own_filter
         if name in PARENTS:
             parent, key = PARENTS[name]
             keys = self.tables[parent].where(self._row_condition(role, parent))
@@ -68,9 +96,16 @@ class SecuredView:
         return own_filter & F.col(key).isin(keys.select(key))
 
 
+def viewer_role_view(tables: Tables, rule_name: str) -> SecuredView:
+    """What the insurer's viewer role sees under one of the ``VIEWER_RULES``."""
+    if rule_name not in VIEWER_RULES:
+        raise ValueError(f"Unknown rule {rule_name!r}; choose from {list(VIEWER_RULES)}.")
+    return SecuredView(tables, [replace(INSURANCE_USER, rule=VIEWER_RULES[rule_name])])
+
+
 def insurer_view(tables: Tables) -> SecuredView:
     """What the bank publishes to the insurer: consenting customers, without private columns."""
-    return _partner_view(INSURANCE_USER, _consenting_customers(tables, "insurance"))
+    return _partner_view(_consenting_customers(tables, "insurance"))
 
 
 def wealth_view(tables: Tables) -> SecuredView:
@@ -81,7 +116,7 @@ def wealth_view(tables: Tables) -> SecuredView:
         .withColumnRenamed("sharing_scope", "tier")
         .withColumn("income_bracket", income_bracket("monthly_income"))
     )
-    return _partner_view(WEALTH_ADVISOR, customers)
+    return _partner_view(customers)
 
 
 def _consenting_customers(tables: Tables, business_line: str) -> DataFrame:
@@ -90,6 +125,7 @@ def _consenting_customers(tables: Tables, business_line: str) -> DataFrame:
     return tables["bank_customers"].join(terms, "customer_id")
 
 
-def _partner_view(role: Role, customers: DataFrame) -> SecuredView:
-    """The partner as a whole sees all the published customers, under its role's column limits."""
-    return SecuredView({"bank_customers": customers}, [replace(role, rule=rules.all_customers)])
+def _partner_view(customers: DataFrame) -> SecuredView:
+    """A partner as a whole sees all the published customers, but nothing private of them."""
+    role = Role("Partner", rules.all_customers, hidden_columns={"bank_customers": PRIVATE_COLUMNS})
+    return SecuredView({"bank_customers": customers}, [role])

@@ -3,15 +3,18 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordered import with_running_total
 from tenantlens.plans.activity import jobs as activity
+from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.api import jobs as api
 from tenantlens.plans.reportserver import jobs as reportserver
 from tenantlens.plans.sharing import jobs as sharing
 from tenantlens.plans.tenant import jobs as tenant
+from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import spread
 from tests.builders import call
 
@@ -74,3 +77,50 @@ def test_a_period_is_pushed_into_the_scan(cramped, sample_dir):
 def test_a_role_that_sees_everyone_needs_no_nested_loop(cramped, sample_dir):
     plan = final_plan(sharing.effective_access_matrix(cramped, sample_dir))
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan)
+
+
+def test_the_product_of_administrators_and_customers_is_never_shuffled(cramped, sample_dir):
+    lines = final_plan(sharing.effective_access_matrix(cramped, sample_dir)).splitlines()
+    (product,) = [n for n, line in enumerate(lines) if re.search(r"Join.* \[shard#", line)]
+    depth, above = re.search(r"[\w*]", lines[product]).start(), []
+    for line in reversed(lines[:product]):
+        if (indent := re.search(r"[\w*]", line).start()) < depth:
+            depth, above = indent, [*above, line]
+    assert any("Union" in line for line in above) and not any("Exchange" in line for line in above)
+
+
+def test_a_load_shuffles_no_more_against_an_archive_ten_times_as_large(cramped, tmp_path):
+    def events(start, end):
+        columns = {"id": F.md5(F.bin("row_id")), "creation_time": F.lit("2026-03-01T10:00:00")}
+        return cramped.range(start, end).toDF("row_id").withColumns(columns)
+
+    def shuffled_bytes():
+        context = cramped.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    load = events(-500, 500).withColumn("creation_time", F.lit("2026-03-02T10:00:00"))
+    costs = []
+    for size in (20_000, 200_000):
+        archive = ActivityArchive(OutputFolder(cramped, str(tmp_path / str(size))))
+        archive.merge(events(0, size))
+        before = shuffled_bytes()
+        archive.merge(load)
+        costs.append(shuffled_bytes() - before)
+        assert archive.table.read().count() == size + 500
+    assert 0 < costs[1] < 1.1 * costs[0], costs
+
+
+def test_silver_is_partitioned_by_day_and_sorted_by_application_and_time(spark, tables, out):
+    log = [
+        call(f"2026-03-0{day} 1{hour}:00", app_id=app)
+        for hour in "21"
+        for app in "ba"
+        for day in "12"
+    ]
+    api.api_calls_silver(spark, tables(api_calls=log), out.path)
+    files = sorted(Path(out.location("silver_api_calls")).glob("*/*.parquet"))
+    assert [file.parent.name for file in files] == ["call_date=2026-03-01", "call_date=2026-03-02"]
+    for file in files:
+        order = [(row["app_id"], row["call_time"].hour) for row in pq.read_table(file).to_pylist()]
+        assert order == [("a", 11), ("a", 12), ("b", 11), ("b", 12)]
