@@ -26,6 +26,16 @@ def utc(moment: date) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def quarter_bounds(quarter: str) -> tuple[datetime, datetime]:
+    """The first instant of a quarter written like ``2026-Q1``, and that of the next."""
+    year, _, number = quarter.partition("-Q")
+    if not year.isdigit() or number not in ("1", "2", "3", "4"):
+        raise ValueError(f"A quarter is written like 2026-Q1, got {quarter!r}.")
+    months = 12 * int(year) + 3 * int(number)
+    start, end = (datetime(own // 12, own % 12 + 1, 1, tzinfo=UTC) for own in (months - 3, months))
+    return start, end
+
+
 def days_before(moment: date, days: int) -> datetime:
     """The instant that many whole days earlier."""
     return utc(moment) - timedelta(days=days)

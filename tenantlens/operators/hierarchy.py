@@ -61,8 +61,18 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     Returns ``origin``, ``node`` and the ``hops`` of the shortest way, found level by level.
     """
+    starts = origins.select("origin", F.col("origin").alias("node"))
+    return _by_levels(starts, edges).where(F.col("hops") > 0)
+
+
+def reached_from(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct ``nodes``, in one column, and every ``node`` that any of them reaches."""
+    return _by_levels(nodes.toDF("node").withColumn("origin", F.lit(0)), edges).select("node")
+
+
+def _by_levels(starts: DataFrame, edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges)
-    found = level = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
+    found = level = starts.withColumn("hops", F.lit(0))
     hops = 0
     while True:
         hops += 1
@@ -74,7 +84,7 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("hops", F.lit(hops))
         )
         if level.isEmpty():
-            return found.where(F.col("hops") > 0)
+            return found
         found = found.unionByName(level)
         if hops % _LEVELS_PER_MERGE == 0:
             found = checkpointed(found)

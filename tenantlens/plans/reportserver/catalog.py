@@ -62,6 +62,20 @@ def inventories(catalog: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def inventory_counts() -> dict[str, Column]:
+    """How many rows an item of the catalog has in each of the ``inventories``."""
+    type_name, nothing = F.col("type_name"), F.lit(0).cast("bigint")
+    grants = F.aggregate("policies", nothing, lambda total, own: total + entry_count(own["roles"]))
+    counts = {
+        "folders": F.when(type_name == "Folder", 1),
+        "reports": F.when(type_name == "Report", 1),
+        "data_sources": F.when(type_name == "DataSource", 1),
+        "subscriptions": F.when(type_name == "Report", entry_count("subscriptions")),
+        "permissions": grants,
+    }
+    return {name: F.coalesce(count, nothing) for name, count in counts.items()}
+
+
 def delivery_failed() -> Column:
     """Whether a subscription's last status tells of anything but a delivery; null without one."""
     status = F.lower("last_status")

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.defaults import AS_OF, REPORT_SERVER_URL
-from tenantlens.functions.times import days_before
+from tenantlens.defaults import AS_OF, QUARTER, REPORT_SERVER_URL
+from tenantlens.functions.times import days_before, quarter_bounds
 from tenantlens.operators.incremental import upsert
 from tenantlens.plans.directory import dimensions
-from tenantlens.plans.reportserver import catalog, executions, lineage, migration
+from tenantlens.plans.reportserver import catalog, executions, lineage, migration, reviews
 from tenantlens.sources.formats import read_json, read_replacements
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
@@ -116,6 +116,57 @@ def report_subscription_migration(
     return migration.setting_changes(exported, replacements)
 
 
+def migration_validation(
+    spark: SparkSession, data_dir: str, target_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Audit the old server's catalog and the one in ``target_dir`` alike, and show what differs.
+
+    Each server's totals are written as JSON, and the run report says whether they all match.
+    """
+    catalogs = (read_table(spark, folder, "report_catalog") for folder in (data_dir, target_dir))
+    differences = migration.inventory_differences(*catalogs)
+    totals = differences.where("is_total")
+    inventories = totals.groupBy().pivot("inventory", list(catalog.inventory_counts()))
+    out = OutputFolder(spark, out_dir)
+    out.export_all(
+        {f"{side}_summary.json": inventories.sum(f"{side}_count") for side in ("source", "target")}
+    )
+    out.report("migration_validation", {"all_totals_match": totals.where("NOT matches").isEmpty()})
+    return differences
+
+
+def report_access_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarter: str = QUARTER
+) -> DataFrame:
+    """Publish the review list of all grants: their reach, their account, their use in a quarter."""
+    start, end = quarter_bounds(quarter)
+    log = read_table(spark, data_dir, "report_executions")
+    review = reviews.access_review(
+        read_table(spark, data_dir, "report_catalog"),
+        dimensions.accounts(read_table(spark, data_dir, "directory_objects")),
+        log.where((F.col("time_start") >= start) & (F.col("time_start") < end)),
+    )
+    return OutputFolder(spark, out_dir).write_table("access_review", review)
+
+
+def unused_content_review(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    idle_days: int = 90,
+) -> DataFrame:
+    """Tell live and needed items from unused ones, and export those with their owners."""
+    states = reviews.content_states(
+        read_table(spark, data_dir, "report_catalog"),
+        read_table(spark, data_dir, "report_executions"),
+        days_before(as_of, idle_days),
+    )
+    unused = states.where(F.col("state") == "unused").drop("state")
+    OutputFolder(spark, out_dir).export("unused_content.csv", unused)
+    return states.drop("created_by")
+
+
 def report_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reports must be bound again to shared data sources, and which use missing items."""
     return lineage.check_references(read_table(spark, data_dir, "report_catalog"))

@@ -14,22 +14,33 @@ def effective_permissions(catalog: DataFrame) -> DataFrame:
 
     An item that nothing governs, or whose governor grants nothing, gets one row of empty names.
     """
-    governs_itself = ~is_true("inherit_parent")
-    nodes = catalog.select("path", "parent_path", governs_itself)
-    governed = nearest_anchor(nodes.toDF("node", "parent", "is_anchor"))
-    granted = (
-        permission_rows(catalog.where(governs_itself), "path")
-        .where(is_filled("group_user_name") & is_filled("role_name"))
-        .withColumnRenamed("path", "governing_path")
-        .distinct()
-    )
+    granted = own_grants(catalog).withColumnRenamed("path", "governing_path").distinct()
     return (
-        lookup(governed.toDF("path", "governing_path", "levels_up"), granted, "governing_path")
+        lookup(governors(catalog), granted, "governing_path")
         .fillna("", ["group_user_name", "role_name"])
         .select("path", "group_user_name", "role_name", "governing_path", "levels_up")
     )
 
 
+def governors(catalog: DataFrame) -> DataFrame:
+    """Each item's ``governing_path``, whose policies apply to it, and the ``levels_up`` to that."""
+    nodes = catalog.select("path", "parent_path", ~is_true("inherit_parent"))
+    governed = nearest_anchor(nodes.toDF("node", "parent", "is_anchor"))
+    return governed.toDF("path", "governing_path", "levels_up")
+
+
+def own_grants(catalog: DataFrame) -> DataFrame:
+    """The principals and roles in the policies of the items that do not inherit; repeats remain."""
+    grants = permission_rows(catalog.where(~is_true("inherit_parent")), "path")
+    return grants.where(is_filled("group_user_name") & is_filled("role_name"))
+
+
+def resolved_uses(catalog: DataFrame) -> DataFrame:
+    """Each item's ``path`` with the ``used_path`` of every item that it is directly built on."""
+    spellings = catalog.select(F.lower("path").alias("used"), F.col("path").alias("used_path"))
+    return lookup(_used_paths(catalog), spellings, "used", "inner").select("path", "used_path")
+
+
 def check_references(catalog: DataFrame) -> DataFrame:
     """Per report, how many of the paths it uses are shared data sources, and which lead nowhere."""
     targets = catalog.groupBy(F.lower("path").alias("used")).agg(
@@ -51,10 +62,8 @@ def check_references(catalog: DataFrame) -> DataFrame:
 
 def dependents_of_data_sources(catalog: DataFrame) -> DataFrame:
     """Each data source with every item built on it, and the ``hops`` of the shortest chain."""
-    spellings = catalog.select(F.lower("path").alias("used"), F.col("path").alias("tail"))
-    edges = lookup(_used_paths(catalog), spellings, "used", "inner")
     sources = items_of_type(catalog, "DataSource").select(F.col("path").alias("origin"))
-    reached = reachable(sources, edges.select("tail", F.col("path").alias("head")))
+    reached = reachable(sources, resolved_uses(catalog).toDF("head", "tail"))
     details = catalog.select(
         F.col("path").alias("item_path"),
         "type_name",

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import Replacements, is_true, or_empty, replace_in_order, value_for
-from tenantlens.plans.reportserver.catalog import permission_rows
+from tenantlens.plans.reportserver.catalog import inventory_counts, permission_rows
+from tenantlens.session import checkpointed
 from tenantlens.sources import schemas
 
 # The item-level roles that a newly installed report server has.
@@ -113,3 +114,33 @@ def setting_changes(exported: DataFrame, replacements: Replacements) -> DataFram
         "pair.new.value",
         (~F.col("pair.new.value").eqNullSafe(F.col("pair.old.value"))).alias("changed"),
     )
+
+
+def inventory_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per inventory, the items that count differently in two catalogs, and one row of totals."""
+    counts = inventory_counts()
+
+    def counted(catalog: DataFrame, side: str) -> DataFrame:
+        return catalog.select("path", *(n.alias(f"{side}_{name}") for name, n in counts.items()))
+
+    items = counted(source, "source").join(counted(target, "target"), "path", "full").fillna(0)
+    items = checkpointed(items)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in items.columns[1:])
+    totals = items.agg(*sums).withColumns({"path": F.lit(""), "is_total": F.lit(True)})
+    pairs = (
+        F.struct(
+            F.lit(name).alias("inventory"),
+            F.col(f"source_{name}").alias("source_count"),
+            F.col(f"target_{name}").alias("target_count"),
+        )
+        for name in counts
+    )
+    matches = F.col("source_count") == F.col("target_count")
+    return (
+        items.withColumn("is_total", F.lit(False))
+        .unionByName(totals)
+        .select("is_total", "path", F.inline(F.array(*pairs)))
+        .select("inventory", "is_total", "path", "source_count", "target_count")
+        .withColumn("matches", matches)
+        .where(F.col("is_total") | ~matches)
+    )

@@ -1,36 +1,25 @@
 """Sizes and SHA-256 hashes, by which a changed or damaged file is noticed later."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.ordered import with_previous
-from tenantlens.session import checkpointed, prepared
+from tenantlens.session import checkpointed
 
 
 def landing_manifest(files: DataFrame) -> DataFrame:
     """Each landed body's fingerprint, and whether it differs from the path's previous landing."""
     bodies = files.where(F.col("body").isNotNull())
     # The comparison reads its input twice; the checkpoint sees that bodies are hashed only once.
-    hashed = checkpointed(bodies.select("file_id", "path", "fetched_at", *_fingerprint("body")))
+    hashed = checkpointed(bodies.select("file_id", "path", "fetched_at", *fingerprint("body")))
     compared = with_previous(
         hashed, {"previous_sha256": "sha256"}, keys=["path"], order=["fetched_at", "file_id"]
     )
     return compared.withColumn("status", _status())
 
 
-def folder_manifest(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The fingerprint of each file below a folder. Spark reads files of up to 2 GB this way."""
-    reader = prepared(spark).read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.format("binaryFile").load(folder).select("path", *_fingerprint("content"))
-
-
-def compare_manifests(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Each path of either manifest as ``new``, ``unchanged``, ``changed`` or ``missing``."""
-    before = previous.select("path", F.col("sha256").alias("previous_sha256"))
-    return current.join(before, "path", "full").withColumn("status", _status())
-
-
-def _fingerprint(content: str) -> list[Column]:
+def fingerprint(content: str) -> list[Column]:
+    """``size_bytes`` and ``sha256``, in upper case, of a text or binary column."""
     return [
         F.octet_length(content).cast("bigint").alias("size_bytes"),
         F.upper(F.sha2(content, 256)).alias("sha256"),
@@ -40,7 +29,6 @@ def _fingerprint(content: str) -> list[Column]:
 def _status() -> Column:
     return (
         F.when(F.col("previous_sha256").isNull(), "new")
-        .when(F.col("sha256").isNull(), "missing")
         .when(F.col("sha256") == F.col("previous_sha256"), "unchanged")
         .otherwise("changed")
     )

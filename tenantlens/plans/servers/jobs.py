@@ -1,10 +1,12 @@
 """Entry points for portals, server logs and file integrity."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.incremental import append_new
-from tenantlens.plans.servers import fingerprints, logs, portals
+from tenantlens.defaults import AS_OF
+from tenantlens.plans.servers import backups, fingerprints, logs, portals
 from tenantlens.session import checkpointed
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
@@ -64,15 +66,25 @@ def file_fingerprint_manifest(
 
 
 def backup_folder_check(
-    spark: SparkSession, folder: str, out_dir: str | None = None, pattern: str = "*"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compare the backup files in a folder with their fingerprints when they were first seen.
+    """Hold the landed backup files to their first noted size and hash, and write a JSON report.
 
-    A backup must never change, so a changed or missing one is reported by every later run.
+    The manifest in ``out_dir`` keeps every baseline and gains the new files.
     """
-    out = OutputFolder(spark, out_dir)
-    current = checkpointed(fingerprints.folder_manifest(spark, folder, pattern))
-    manifest = out.stored_table("backup_manifest")
-    first_seen = manifest.read() if manifest.exists else current.limit(0)
-    append_new(manifest, current, ["path"])
-    return fingerprints.compare_manifests(current, first_seen)
+    manifest = backups.BackupManifest(OutputFolder(spark, out_dir))
+    manifest.adopt(read_table(spark, data_dir, "backup_manifest"))
+    files = read_table(spark, data_dir, "backup_files")
+    return manifest.check(files.select("path", *fingerprints.fingerprint("body")), as_of)
+
+
+def backup_files_check(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    pattern: str = "*",
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Like ``backup_folder_check``, for the files that lie in a folder and the stored manifest."""
+    manifest = backups.BackupManifest(OutputFolder(spark, out_dir))
+    return manifest.check(backups.folder_fingerprints(spark, folder, pattern), as_of)

@@ -88,6 +88,12 @@ REPORT_EXECUTIONS = """
     row_count bigint
 """
 
+BACKUP_FILES = "path string, modified_at timestamp, body binary"
+
+BACKUP_MANIFEST = """
+    entry_id bigint, path string, recorded_at timestamp, size_bytes bigint, sha256 string
+"""
+
 TABLES = {
     "api_calls": API_CALLS,
     "directory_objects": DIRECTORY_OBJECTS,
@@ -101,4 +107,6 @@ TABLES = {
     "insurance_claims": INSURANCE_CLAIMS,
     "report_catalog": REPORT_CATALOG,
     "report_executions": REPORT_EXECUTIONS,
+    "backup_files": BACKUP_FILES,
+    "backup_manifest": BACKUP_MANIFEST,
 }

@@ -3,6 +3,7 @@
 Everything is made up for the tests, including the deliberately broken JSON, times and log lines.
 """
 
+import hashlib
 import json
 import random
 from datetime import date, timedelta
@@ -81,7 +82,7 @@ class Draw(random.Random):
 
 
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all tables."""
     draw = Draw(seed)
     return {
         "api_calls": _calls(draw),
@@ -91,6 +92,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         **_customer_tables(draw),
         "report_catalog": _catalog(draw),
         "report_executions": _executions(draw),
+        **_backups(draw),
     }
 
 
@@ -376,3 +378,19 @@ def _executions(draw: Draw) -> list[dict]:
         end = None if minutes is None else start + timedelta(minutes=minutes)
         rows.append(row | {"time_start": start, "time_end": end})
     return _numbered("log_entry_id", rows, draw)
+
+
+def _backups(draw: Draw) -> dict[str, list[dict]]:
+    bodies = [b"", b"\x00\xff", b"\x00\xfe"]
+    digests = [hashlib.sha256(body).hexdigest() for body in bodies]
+    entries = [
+        draw.row(
+            path=PATHS[3:],
+            recorded_at=MOMENTS[:2],
+            size_bytes=[None, 0, 2, 2],
+            sha256=[None, "", *digests, *map(str.upper, digests)],
+        )
+        for _ in range(50)
+    ]
+    files = [{"path": path, "body": draw.choice([None, *bodies])} for path in PATHS[:-3]]
+    return {"backup_files": files, "backup_manifest": _numbered("entry_id", entries, draw)}

@@ -37,20 +37,22 @@ def test_the_log_report_counts_all_matches_and_shows_the_last_in_order(spark, ta
 
 
 def test_a_backup_is_held_to_its_first_fingerprint(spark, tmp_path, out):
-    folder = tmp_path / "backups"
-    folder.mkdir()
+    folder = tmp_path / "my backups"
+    (folder / "é 1%").mkdir(parents=True)
 
     def check(pattern="*"):
-        result = jobs.backup_folder_check(spark, str(folder), out.path, pattern)
-        return {row.path.rpartition("/")[2]: row for row in result.collect()}
+        result = jobs.backup_files_check(spark, str(folder), out.path, pattern)
+        return {row.path: row for row in result.collect()}
 
-    for name in ("kept.bak", "damaged.bak", "moved.old"):
+    for name in ("é 1%/kept+.bak", "damaged.bak", "emptied.bak", "moved.old"):
         (folder / name).write_bytes(b"\x00\xff")
     first = check()
     assert {row.status for row in first.values()} == {"new"}
-    assert first["kept.bak"].sha256 == hashlib.sha256(b"\x00\xff").hexdigest().upper()
+    assert first["é 1%/kept+.bak"].sha256 == hashlib.sha256(b"\x00\xff").hexdigest().upper()
 
     (folder / "damaged.bak").write_bytes(b"\x00\xfe")
-    expected = {"kept.bak": "unchanged", "damaged.bak": "changed", "moved.old": "missing"}
+    (folder / "emptied.bak").write_bytes(b"")
+    expected = {"é 1%/kept+.bak": "unchanged", "moved.old": "missing"}
+    expected |= {"damaged.bak": "changed", "emptied.bak": "changed"}
     for _ in range(2):
         assert {name: row.status for name, row in check("*.bak").items()} == expected
