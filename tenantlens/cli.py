@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any
@@ -22,13 +22,18 @@ from tenantlens.plans.reportserver import jobs as reportserver
 from tenantlens.plans.servers import jobs as servers
 from tenantlens.plans.sharing import jobs as sharing
 from tenantlens.plans.tenant import jobs as tenant
-from tenantlens.session import build_session
+from tenantlens.session import API_HOST_SETTING, build_session
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.streaming import jobs as streaming
 
 _SUBJECTS = (api, directory, activity, tenant, reportserver, refreshes, servers, sharing, overview)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+# A scheduled command must say which time it is about, or it would report on the same one for ever.
+_PERIODS = ("as_of", "end_date", "quarter")
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: job
     for module in (*_SUBJECTS, streaming)
     for name, job in vars(module).items()
@@ -36,12 +41,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenantlens").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
+    if host := options.pop("api_host"):
+        spark.conf.set(API_HOST_SETTING, host)
     command = options.pop("command")
     if command == "unused":
         for folder in OutputFolder(spark, options["out_dir"]).unused_folders():
@@ -49,19 +56,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     save_as, preview = options.pop("save_as"), options.pop("preview")
-    result = JOBS[command](spark, **options)
+    result = jobs[command](spark, **options)
     if save_as:
         result.write.parquet(save_as)
     elif preview:
         result.show(preview, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, and ``unused`` for housekeeping."""
     parser = argparse.ArgumentParser(prog="tenantlens", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
+    parser.add_argument("--api-host", help="scheme and host of the API whose calls are logged")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -79,8 +87,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = (member for member in typing.get_args(kind) if member is not NoneType)
-    option = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
-    if isinstance(parameter.default, str | int | float | date):
+    required = parameter.default is parameter.empty or parameter.name in _PERIODS
+    option = {"required": required, "default": argparse.SUPPRESS}
+    if isinstance(parameter.default, str | int | float) and not required:
         option["help"] = f"default: {parameter.default}"
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}

@@ -68,12 +68,17 @@ class OverTime:
     looks_back: bool = True
 
     def evaluate(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        """One row per group; the columns of ``by`` other than the period tell the series apart."""
+        """One row per group; the columns of ``by`` other than the period tell the series apart.
+
+        Rows without a period lie nowhere in time, so their group gets null.
+        """
         if self.period not in by:
             raise ValueError(f"The measure {name} needs a grouping by {self.period}.")
         timeline = Timeline(self.period, [key for key in by if key != self.period], self.monthly)
         series = rows.groupBy(*by).agg(F.expr(self.aggregate).alias("_figure"))
-        return series.select(*by, self.compare(timeline, "_figure").alias(name))
+        is_dated = F.col(self.period).isNotNull()
+        series = series.withColumn("_figure", F.when(is_dated, F.col("_figure")))
+        return series.select(*by, F.when(is_dated, self.compare(timeline, "_figure")).alias(name))
 
 
 Measure = str | Percentile | MostFrequent | Nested | OverTime

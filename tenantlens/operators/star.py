@@ -15,18 +15,35 @@ from tenantlens.operators.measures import Measures, MostFrequent, OverTime, summ
 Filters = Mapping[str, Collection[object] | DataFrame | Column]
 
 
+@dataclass(frozen=True)
+class OwnCondition:
+    """A measure whose ``aggregate`` tests one ``column``, as a share of a ``total`` or not."""
+
+    column: str
+    aggregate: str
+    total: str | None = None
+
+    @property
+    def sql(self) -> str:
+        """The measure as a plain aggregate, whose condition applies on top of all filters."""
+        return f"try_divide({self.aggregate}, {self.total})" if self.total else self.aggregate
+
+
 @dataclass(frozen=True)
 class StarModel:
     """Facts, their measures, and dimensions by the key column they share with the facts.
 
     A dimension has one row per key. Facts that match none of its rows stay, with null attributes.
-    ``date_columns`` are those columns of the facts that tell on which day they fall.
+    ``date_ranges`` are the columns of the facts that name a stretch of time, such as a date or a
+    month, and ``day_kinds`` those that name a recurring kind of day, such as the weekend.
     """
 
     facts: DataFrame
     measures: Measures
     dimensions: Mapping[str, DataFrame] = field(default_factory=dict)
-    date_columns: Collection[str] = ()
+    date_ranges: Collection[str] = ()
+    day_kinds: Collection[str] = ()
+    own_conditions: Mapping[str, OwnCondition] = field(default_factory=dict)
 
     def query(
         self,
@@ -34,6 +51,7 @@ class StarModel:
         by: Sequence[str] = (),
         where: Filters | None = None,
         row_rules: Sequence[Filters] | None = None,
+        as_slicers: bool = False,
     ) -> DataFrame:
         """The named measures for each occurring combination of the columns in ``by``.
 
@@ -41,8 +59,10 @@ class StarModel:
         caller, they must also pass one of those; an empty list therefore shows nothing. Only the
         dimensions that the request mentions are joined.
 
-        A measure that looks back in time sees past the date filters in ``where``, so that the
-        first days selected have a week before them too. It never sees past a row rule.
+        A measure that looks back in time sees past the date range in ``where``, so that the first
+        days selected have a week before them too; filters on the kind of day stay in force. With
+        ``as_slicers``, a measure's own condition replaces the filter and the grouping on its
+        column. No measure ever sees past a row rule.
         """
         chosen = self.measures.pick(*measures)
         where = where or {}
@@ -53,16 +73,30 @@ class StarModel:
             rows = rows.where(reduce(or_, map(_passes, row_rules), F.lit(False)))
 
         trends = {n: m for n, m in chosen.items() if isinstance(m, OverTime) and m.looks_back}
-        # Trends get a stand-in here, so that the groups are found even if nothing else is asked.
-        plain = {name: "count(*)" if name in trends else chosen[name] for name in chosen}
-        answer = summarize(rows.where(_passes(where)), by, plain).drop(*trends)
-        undated = {name: where[name] for name in where if name not in self.date_columns}
+        replacing = {
+            name: own
+            for name, own in self.own_conditions.items()
+            if as_slicers and name in chosen and own.column in {*by, *where}
+        }
+        # These get a stand-in here, so that the groups are found even if nothing else is asked.
+        stand_ins = dict.fromkeys(trends, "count(*)")
+        stand_ins |= {name: own.total or "count(*)" for name, own in replacing.items()}
+        answer = summarize(rows.where(_passes(where)), by, chosen | stand_ins).drop(*trends)
         for name, trend in trends.items():
-            series = [key for key in by if key == trend.period or key not in self.date_columns]
-            figures = trend.evaluate(rows.where(_passes(undated)), series, name)
+            series = self._series(trend, by)
+            figures = trend.evaluate(rows.where(_passes(where, self.date_ranges)), series, name)
             answer = attach(answer, figures, series)
+        for column in sorted({own.column for own in replacing.values()}):
+            same_column = {name: own for name, own in replacing.items() if own.column == column}
+            wider = rows.where(_passes(where, [column]))
+            answer = _replaced(answer, wider, [key for key in by if key != column], same_column)
         return answer.select(*by, *chosen)
 
+    def _series(self, trend: OverTime, by: Sequence[str]) -> list[str]:
+        """A trend's period and keys. Beside a single date, the kind of day is only a label."""
+        labels = {*self.date_ranges, *(() if trend.monthly else self.day_kinds)} - {trend.period}
+        return [key for key in by if key not in labels]
+
     def _with_columns(self, wanted: set[str]) -> DataFrame:
         rows = self.facts
         for key, dimension in self.dimensions.items():
@@ -74,7 +108,19 @@ class StarModel:
         return rows
 
 
-def _passes(filters: Filters) -> Column:
+def _replaced(
+    answer: DataFrame, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, OwnCondition]
+) -> DataFrame:
+    """Take the measures from the wider ``rows``; the totals of shares are already in ``answer``."""
+    figures = summarize(rows, keys, {f"_{name}": own.aggregate for name, own in measures.items()})
+    finished = {
+        name: F.try_divide(f"_{name}", name) if own.total else F.col(f"_{name}")
+        for name, own in measures.items()
+    }
+    return attach(answer, figures, keys).withColumns(finished)
+
+
+def _passes(filters: Filters, ignored: Collection[str] = ()) -> Column:
     def condition(name: str, allowed: Collection[object] | DataFrame | Column) -> Column:
         if isinstance(allowed, Column):
             return allowed
@@ -82,4 +128,5 @@ def _passes(filters: Filters) -> Column:
             return F.col(name).isin(allowed)
         return F.col(name).isin(list(allowed))
 
-    return reduce(and_, (condition(*item) for item in filters.items()), F.lit(True))
+    conditions = (condition(name, filters[name]) for name in filters if name not in ignored)
+    return reduce(and_, conditions, F.lit(True))

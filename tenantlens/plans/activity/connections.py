@@ -56,11 +56,20 @@ def connection_events(events: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
 
+def activities_by_user(audited: DataFrame) -> DataFrame:
+    """One row per activity and user: how often, and when first and last."""
+    return audited.groupBy("activity", folded("user_id").alias("user_id")).agg(
+        F.count("*").alias("events"),
+        F.min("created_at").alias("first_event"),
+        F.max("created_at").alias("last_event"),
+    )
+
+
 def who_did_what(audited: DataFrame) -> DataFrame:
     """Each user with their activities, and each activity with its users.
 
     The lists are built from distinct pairs, so a row is as long as its list however many events
-    lie behind it.
+    lie behind it. With millions of users, ``activities_by_user`` is the form to use.
     """
     pairs = audited.groupBy(folded("user_id").alias("user"), "activity").count()
     both_ways = F.stack(

@@ -153,6 +153,16 @@ def connection_audit_summary(
     return connections.who_did_what(_connection_events(spark, data_dir, end_date, days_back))
 
 
+def connection_audit_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = AS_OF.date(),
+    days_back: int = MAX_DAYS_BACK,
+) -> DataFrame:
+    """The connection audit with one row per activity and user, so that no row grows with users."""
+    return connections.activities_by_user(_connection_events(spark, data_dir, end_date, days_back))
+
+
 def activity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the service is used for: events, users and success rate per kind of operation."""
     return usage.by_category(read_events(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.endpoints import call_category, endpoint
 from tenantlens.functions.text import is_filled, is_true, or_empty
+from tenantlens.session import api_host
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.tables import read_table
 
@@ -51,7 +52,8 @@ SILVER_LAYOUT = Layout(partition_by=["call_date"], sort_by=["app_id", "call_time
 
 def logged_calls(log: DataFrame) -> DataFrame:
     """The log as it is, under the model's column names and with the ``endpoint`` of each row."""
-    return log.withColumnsRenamed(MODEL_NAMES).withColumn("endpoint", endpoint("request_uri"))
+    renamed = log.withColumnsRenamed(MODEL_NAMES)
+    return renamed.withColumn("endpoint", endpoint("request_uri", api_host(log.sparkSession)))
 
 
 def normalized_calls(log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tenantlens.functions.times import days_before
 from tenantlens.operators.measures import summarize
 from tenantlens.operators.ranking import with_ranks
 from tenantlens.plans.api.measures import CALL_MEASURES
-from tenantlens.session import checkpointed
+from tenantlens.session import api_host, checkpointed
 from tenantlens.sources.layout import Layout
 
 # The service targets: for the 95th percentile of latency, and for the share of failed calls.
@@ -82,6 +82,6 @@ def endpoint_dimension(calls: DataFrame) -> DataFrame:
         "endpoint",
         reporting_category("endpoint").alias("category"),
         sub_category("endpoint").alias("sub_category"),
-        api_version("endpoint").alias("api_version"),
+        api_version("endpoint", api_host(calls.sparkSession)).alias("api_version"),
         (F.col("write_calls") > 0).alias("is_write_operation"),
     )

@@ -143,6 +143,12 @@ def api_measures_by_application(spark: SparkSession, data_dir: str) -> DataFrame
     return usage.by_application(read_calls(spark, data_dir, *columns), _names(spark, data_dir))
 
 
+def api_measures_under_slicers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call measures per month, method and status, where a measure's condition replaces a slicer."""
+    calls = read_calls(spark, data_dir, "call_date", "http_method", "status_code")
+    return usage.under_slicers(calls)
+
+
 def api_headline_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The key figures of the whole API, each with its label for display."""
     calls = read_calls(

@@ -5,6 +5,7 @@ from functools import partial
 
 from tenantlens.functions.times import days_before, sql_time
 from tenantlens.operators.measures import Measures, MostFrequent, OverTime, Percentile
+from tenantlens.operators.star import OwnCondition
 from tenantlens.operators.timeline import Timeline
 
 _CALLS = "count(*)"
@@ -17,6 +18,26 @@ _APPS = "count(DISTINCT app_id)"
 _APPS_WITH_ERRORS = "count(DISTINCT if(status_code >= 400, app_id, NULL))"
 _APPS_WITH_OTHER_CALLS = "count(DISTINCT if(status_code >= 400, NULL, app_id))"
 
+# The measures of outcome and of writes. A call without a status is neither granted nor an error.
+_on_status, _on_method = partial(OwnCondition, "status_code"), partial(OwnCondition, "http_method")
+CALL_CONDITIONS = {
+    "granted_calls": _on_status("count_if(status_code < 400)"),
+    "errors": _on_status(_ERRORS),
+    "error_rate": _on_status(_ERRORS, _CALLS),
+    "errors_4xx": _on_status("count_if(status_code BETWEEN 400 AND 499)"),
+    "errors_5xx": _on_status("count_if(status_code >= 500)"),
+    "unauthorized": _on_status("count_if(status_code = 401)"),
+    "forbidden": _on_status("count_if(status_code = 403)"),
+    "denied_calls": _on_status(_DENIED),
+    "denied_share": _on_status(_DENIED, _CALLS),
+    "throttled_calls": _on_status(_THROTTLED),
+    "throttled_share": _on_status(_THROTTLED, _CALLS),
+    "apps_with_errors": _on_status(_APPS_WITH_ERRORS),
+    "error_app_share": _on_status(_APPS_WITH_ERRORS, _APPS),
+    "write_calls": _on_method(_WRITES),
+    "write_rate": _on_method(_WRITES, _CALLS),
+}
+
 CALL_MEASURES = Measures(
     # Volume. In distinct counts the blank is one value; ``named_users`` leaves it out.
     calls=_CALLS,
@@ -39,24 +60,9 @@ CALL_MEASURES = Measures(
     total_duration_ms="sum(duration_ms)",
     p95_duration_ms=Percentile("duration_ms", 0.95),
     approx_p95_duration_ms="double(approx_percentile(duration_ms, 0.95, 1000))",
-    # Outcome. A call without a status is neither granted nor an error.
-    granted_calls="count_if(status_code < 400)",
-    errors=_ERRORS,
-    error_rate=f"try_divide({_ERRORS}, {_CALLS})",
-    errors_4xx="count_if(status_code BETWEEN 400 AND 499)",
-    errors_5xx="count_if(status_code >= 500)",
-    unauthorized="count_if(status_code = 401)",
-    forbidden="count_if(status_code = 403)",
-    denied_calls=_DENIED,
-    denied_share=f"try_divide({_DENIED}, {_CALLS})",
-    throttled_calls=_THROTTLED,
-    throttled_share=f"try_divide({_THROTTLED}, {_CALLS})",
-    apps_with_errors=_APPS_WITH_ERRORS,
-    error_app_share=f"try_divide({_APPS_WITH_ERRORS}, {_APPS})",
+    # Outcome and writes
+    **{name: own.sql for name, own in CALL_CONDITIONS.items()},
     only_error_app_share=f"try_divide({_APPS} - {_APPS_WITH_OTHER_CALLS}, {_APPS})",
-    # Writes
-    write_calls=_WRITES,
-    write_rate=f"try_divide({_WRITES}, {_CALLS})",
     # Over time
     wow_change=OverTime(_CALLS, "call_date", partial(Timeline.change, periods=7)),
     mom_change=OverTime(_CALLS, "month_start", partial(Timeline.change, periods=1), monthly=True),

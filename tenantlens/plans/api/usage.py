@@ -19,8 +19,9 @@ from tenantlens.operators.calendars import (
 from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import MostFrequent, summarize, with_share
 from tenantlens.operators.ranking import with_ranks
+from tenantlens.operators.star import StarModel
 from tenantlens.operators.timeline import Timeline, fill_missing_days
-from tenantlens.plans.api.measures import CALL_MEASURES, call_measures_as_of
+from tenantlens.plans.api.measures import CALL_CONDITIONS, CALL_MEASURES, call_measures_as_of
 from tenantlens.session import checkpointed
 
 # A day is an anomaly when it lies more than 200% above the mean.
@@ -234,3 +235,22 @@ def date_drilldown(calls: DataFrame) -> DataFrame:
         .transform(summarize, ["depth", "start"], totals | newcomers)
         .select(*period_labels("depth", "start"), *totals, *members)
     )
+
+
+def under_slicers(calls: DataFrame) -> DataFrame:
+    """The measures for every selection of a month, a method and a status, as slicers give them.
+
+    The errors are those of any status and the writes those of any method, so a rate may exceed 1.
+    The anomaly score sets all calls of a selection against those of its average day.
+    """
+    selections = {
+        "month_start": month_start("call_date"),
+        "http_method": F.upper(or_empty("http_method")),
+        "status_code": F.zeroifnull("status_code"),
+    }
+    model = StarModel(calls.withColumns(selections), CALL_MEASURES, own_conditions=CALL_CONDITIONS)
+    errors = ["errors", "errors_4xx", "errors_5xx", "unauthorized", "forbidden"]
+    ratios = ["error_rate", "write_rate", "calls_per_day", "excess_over_one_day"]
+    measures = ["calls", *errors, "write_calls", *ratios]
+    answer = model.query(measures, list(selections), as_slicers=True)
+    return answer.withColumnRenamed("excess_over_one_day", "anomaly_score")

@@ -15,6 +15,7 @@ from tenantlens.plans.activity.measures import EVENT_MEASURES, MOVING_AVERAGE_DA
 from tenantlens.plans.api.gold import LATENCY_TARGET_MS, MAX_ERROR_RATE
 from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.plans.api.usage import MAX_ANOMALY_SCORE
+from tenantlens.plans.reportserver.executions import TOTAL_MS, renders
 from tenantlens.plans.servers.portals import PROBE_MEASURES, SLOW_PORTAL_MS
 
 _SPIKE_RATIO = OverTime(
@@ -57,3 +58,24 @@ def breaches(
     ]
     # As one condition this stays above the aggregations, so the API rules share their shuffle.
     return union_all(readings).where(F.when(is_filled("entity"), F.expr("value > threshold")))
+
+
+def report_server_breaches(executions: DataFrame, probes: DataFrame, render_ms: int) -> DataFrame:
+    """Per day, the reports with renders above ``render_ms`` and the portals that answered 401."""
+    timed = renders(executions).where(is_filled("item_path") & F.expr(TOTAL_MS).isNotNull())
+    slow = timed.select(
+        F.lit("slow_render"), "item_path", "time_start", F.expr(TOTAL_MS) > render_ms
+    )
+    refused = probes.select(
+        F.lit("portal_authentication"), "url", "probed_at", F.col("http_status").eqNullSafe(401)
+    )
+    observed = slow.union(refused).toDF("rule", "entity", "observed_at", "is_breach")
+    measures = {
+        "observations": "count(*)",
+        "breaches": "count_if(is_breach)",
+        "breach_share": "count_if(is_breach) / count(*)",
+        "first_breach": "min(if(is_breach, observed_at, NULL))",
+        "last_breach": "max(if(is_breach, observed_at, NULL))",
+    }
+    dated = observed.withColumn("alert_date", F.to_date("observed_at"))
+    return summarize(dated, ["rule", "entity", "alert_date"], measures).where("breaches > 0")

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.defaults import AS_OF
+from tenantlens.defaults import AS_OF, OWN_TENANT_ID
 from tenantlens.operators.joins import lookup
 from tenantlens.plans.activity.events import read_events
 from tenantlens.plans.api.calls import read_calls
 from tenantlens.plans.directory.dimensions import accounts
-from tenantlens.plans.overview.alerts import Thresholds, breaches
+from tenantlens.plans.overview.alerts import Thresholds, breaches, report_server_breaches
 from tenantlens.plans.overview.models import Models
 from tenantlens.plans.overview.requests import OVERVIEW_PAGE, Request, answer_all
 from tenantlens.plans.overview.scorecard import scorecard
@@ -26,12 +26,13 @@ def measure_query_on_demand(
     requests: Sequence[Request] = OVERVIEW_PAGE,
     as_of: datetime = AS_OF,
     lake_dir: str | None = None,
+    tenant_id: str = OWN_TENANT_ID,
 ) -> DataFrame:
     """Answer report requests: named measures by chosen columns, under filters and row rules.
 
     ``lake_dir`` names a folder with published silver calls and archived events to answer from.
     """
-    return answer_all(Models(spark, data_dir, as_of, lake_dir), requests)
+    return answer_all(Models(spark, data_dir, as_of, lake_dir, tenant_id), requests)
 
 
 def report_server_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,13 @@ def threshold_alerts(
     probes = each_probe_once(landed_probes(read_table(spark, data_dir, "landed_files")))
     alerts = breaches(calls, read_events(spark, data_dir), probes, thresholds or Thresholds())
     return OutputFolder(spark, out_dir).write_table("alerts", alerts)
+
+
+def report_server_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_render_ms: int = 10_000
+) -> DataFrame:
+    """Publish the daily alerts on slow renders and on authentication errors at the portals."""
+    probes = each_probe_once(landed_probes(read_table(spark, data_dir, "landed_files")))
+    executions = read_table(spark, data_dir, "report_executions")
+    alerts = report_server_breaches(executions, probes, max_render_ms)
+    return OutputFolder(spark, out_dir).write_table("report_server_alerts", alerts)

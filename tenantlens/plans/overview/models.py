@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.defaults import AS_OF
+from tenantlens.defaults import AS_OF, OWN_TENANT_ID
 from tenantlens.functions.endpoints import api_version, reporting_category, sub_category
 from tenantlens.functions.times import month_start, week_start
 from tenantlens.operators.calendars import date_attributes
@@ -14,13 +14,17 @@ from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import read_events, with_category
 from tenantlens.plans.activity.measures import event_measures_as_of
 from tenantlens.plans.api.calls import read_calls
-from tenantlens.plans.api.measures import call_measures_as_of
+from tenantlens.plans.api.measures import CALL_CONDITIONS, call_measures_as_of
 from tenantlens.plans.directory import dimensions, logs
 from tenantlens.plans.tenant import inventory, refreshables
+from tenantlens.session import api_host
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import records_of
 from tenantlens.sources.tables import read_table
 
+# The calendar columns that name a recurring kind of day; the others name a stretch of time.
+_DAY_KINDS = ("day", "day_of_week", "day_name", "is_weekend")
+
 
 class Models:
     """The models over one folder of input tables. Each is only built when it is asked for.
@@ -37,10 +41,12 @@ class Models:
         data_dir: str,
         as_of: datetime = AS_OF,
         lake_dir: str | None = None,
+        tenant_id: str = OWN_TENANT_ID,
     ):
         self._spark = spark
         self._data_dir = data_dir
         self._as_of = as_of
+        self._tenant_id = tenant_id
         self._lake = OutputFolder(spark, lake_dir) if lake_dir else None
 
     def named(self, name: str) -> StarModel:
@@ -59,11 +65,12 @@ class Models:
             {
                 "category": F.when(has_endpoint, reporting_category("endpoint")),
                 "sub_category": sub_category("endpoint"),
-                "api_version": F.when(has_endpoint, api_version("endpoint")),
+                "api_version": F.when(has_endpoint, api_version("endpoint", api_host(self._spark))),
             }
         )
         directory = self._table("directory_objects")
-        applications = dimensions.application_dimension(directory).withColumnsRenamed(
+        applications = dimensions.application_dimension(directory, self._tenant_id)
+        applications = applications.withColumnsRenamed(
             {"display_name": "app_name", "account_enabled": "app_enabled"}
         )
         users = dimensions.user_dimension(directory).withColumnsRenamed(
@@ -73,7 +80,9 @@ class Models:
             _with_calendar(calls, "call_time"),
             call_measures_as_of(self._as_of),
             {"app_id": applications, "user_id": users},
-            date_columns=["call_time", "call_date", *_calendar("call_time")],
+            date_ranges=_date_ranges("call_time", "call_date"),
+            day_kinds=_DAY_KINDS,
+            own_conditions=CALL_CONDITIONS,
         )
 
     def directory(self) -> StarModel:
@@ -90,8 +99,12 @@ class Models:
     def activity(self) -> StarModel:
         """Audit events of the analytics service by their own columns and by date."""
         events = _with_calendar(self._clean_events(), "created_at")
-        dates = ["created_at", "event_date", *_calendar("created_at")]
-        return StarModel(events, event_measures_as_of(self._as_of), date_columns=dates)
+        return StarModel(
+            events,
+            event_measures_as_of(self._as_of),
+            date_ranges=_date_ranges("created_at", "event_date"),
+            day_kinds=_DAY_KINDS,
+        )
 
     def inventory(self) -> StarModel:
         """The current workspaces, items and capacities, told apart by ``source``."""
@@ -130,5 +143,9 @@ def _calendar(moment: str) -> dict[str, Column]:
     }
 
 
+def _date_ranges(moment: str, day: str) -> list[str]:
+    return [moment, day, *(name for name in _calendar(moment) if name not in _DAY_KINDS)]
+
+
 def _with_calendar(facts: DataFrame, moment: str) -> DataFrame:
     return facts.withColumns(_calendar(moment) | {"hour": F.hour(moment)})

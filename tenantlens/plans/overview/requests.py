@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tenantlens.operators.joins import union_all
-from tenantlens.operators.star import Filters
+from tenantlens.operators.star import Filters, StarModel
 from tenantlens.plans.overview.models import Models
 
 
@@ -23,6 +23,11 @@ class Request:
     by: Sequence[str] = ()
     where: Filters = field(default_factory=dict)
     row_rules: Sequence[Filters] | None = None
+    as_slicers: bool = False
+
+    def answer_from(self, model: StarModel) -> DataFrame:
+        """One row per group, with a column per measure."""
+        return model.query(self.measures, self.by, self.where, self.row_rules, self.as_slicers)
 
 
 # The visuals of the standard overview page.
@@ -53,11 +58,7 @@ def answer_all(models: Models, requests: Sequence[Request]) -> DataFrame:
     result, such as the name of the top endpoint, goes in ``text``.
     """
     model = cache(models.named)
-    answers = [
-        _one_row_per_measure(r, model(r.model).query(r.measures, r.by, r.where, r.row_rules))
-        for r in requests
-    ]
-    return union_all(answers)
+    return union_all([_one_row_per_measure(r, r.answer_from(model(r.model))) for r in requests])
 
 
 def _one_row_per_measure(request: Request, answer: DataFrame) -> DataFrame:

@@ -9,8 +9,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.defaults import API_HOST
+
 T = TypeVar("T")
 
+API_HOST_SETTING = "spark.tenantlens.apiHost"
+
 # Every reader applies these, because results or the handling of hot keys depend on them.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,6 +45,11 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def api_host(spark: SparkSession) -> str:
+    """The scheme and host of the organisation's API, which every job on its call log goes by."""
+    return spark.conf.get(API_HOST_SETTING, API_HOST)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

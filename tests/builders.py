@@ -117,6 +117,21 @@ def refresh(start: str, end: str | None = None, **columns) -> dict:
     }
 
 
+def render(start: str, milliseconds: int | None = None, **columns) -> dict:
+    times = {"time_data_retrieval": 0, "time_processing": milliseconds, "time_rendering": 0}
+    return refresh(start, item_action="Render", **times, **columns)
+
+
+def application(app_id: str, name: str | None, **columns) -> dict:
+    return {
+        "id": f"principal-{next(_serial)}",
+        "object_type": "servicePrincipal",
+        "app_id": app_id,
+        "display_name": name,
+        **columns,
+    }
+
+
 def user(address: str, *roles: str, **columns) -> dict:
     return {
         "id": f"user-{next(_serial)}",

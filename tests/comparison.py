@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(frame), _sorted_rows(table))
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The frame has exactly these rows, in any order."""
+    assert all(len(row) == len(frame.columns) for row in expected), frame.columns
+    assert_same_rows(rows_of(frame), sorted(expected, key=_order))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare two sorted lists of rows, naming the first that differs."""
     for got, wanted in zip(actual, expected):
@@ -75,7 +82,8 @@ def _sorted_rows(table) -> list[tuple]:
 
 def _order(row: tuple) -> list[tuple]:
     """Sort by the exact values first, so that the last digits of a float never decide."""
-    exact = [(value is not None, value) for value in row if not isinstance(value, float | list)]
+    plain = [value.normalize() if isinstance(value, Decimal) else value for value in row]
+    exact = [(value is not None, value) for value in plain if not isinstance(value, float | list)]
     return [repr(exact), [float(f"{value:.6g}") for value in row if isinstance(value, float)]]
 
 

@@ -43,6 +43,15 @@ def test_bad_options_are_refused_before_spark_starts(options):
         parse("refresh_policy_violations", *options)
 
 
+@pytest.mark.parametrize(
+    "job", ["slowest_reports", "connection_audit_export", "report_access_review"]
+)
+def test_a_command_must_say_which_time_it_is_about(job, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        parse(job, "--data-dir=d")
+    assert "required" in capsys.readouterr().err
+
+
 def test_a_job_runs_from_the_command_line(spark, tables, out, tmp_path, capsys):
     data_dir = tables(api_calls=[call("2026-05-03", request_id="recent"), call("2026-05-01")])
     export = ["api_call_log_export", "--data-dir", data_dir, "--out-dir", out.path]
@@ -50,7 +59,7 @@ def test_a_job_runs_from_the_command_line(spark, tables, out, tmp_path, capsys):
     assert "recent" in capsys.readouterr().out
     earlier = out.location("api_call_log.csv")
 
-    main([*export, "--save-as", str(tmp_path / "saved")])
+    main([*export, "--as-of", "2026-05-04", "--save-as", str(tmp_path / "saved")])
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 2
     main(["unused", "--out-dir", out.path])
     assert earlier in capsys.readouterr().out.splitlines()

@@ -11,10 +11,11 @@ from tenantlens.plans.overview import jobs
 from tenantlens.plans.overview.alerts import Thresholds
 from tenantlens.plans.overview.models import Models
 from tenantlens.plans.overview.requests import Request
+from tenantlens.session import API_HOST_SETTING
 from tenantlens.sources.tables import read_table
 from tenantlens.sqltext import statement
-from tests.builders import call, user, write_tables
-from tests.comparison import assert_matches_sql, rows_of
+from tests.builders import application, call, event, user, write_tables
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,58 @@ def test_a_trend_looks_past_date_filters_but_not_past_other_filters_or_row_rules
     assert last_30_days(row_rules=[eighth]) == [(8, date(2026, 3, 8), 3)]
 
 
+def test_a_trend_keeps_filters_and_groups_on_the_kind_of_day(spark, tables):
+    # 1 February and 1 March are Sundays, and 7 March is a Saturday.
+    days = {"02-01": 2, "02-02": 4, "03-01": 3, "03-07": 2, "03-02": 1}
+    log = [call(f"2026-{day}") for day, count in days.items() for _ in range(count)]
+    model = Models(spark, tables(api_calls=log)).calls()
+
+    def in_march(by=(), **where):
+        trend = model.query(["mom_change"], ["month_start", *by], {"year_month": "2026-03"} | where)
+        return trend.drop("month_start")
+
+    assert_rows(in_march(), (0.0,))
+    assert_rows(in_march(is_weekend=[True]), (1.5,))
+    assert_rows(
+        in_march(["is_weekend", "month_name"]), (True, "March", 1.5), (False, "March", -0.75)
+    )
+    assert_rows(in_march(day=[1]), (0.5,))
+    weekends = {"is_weekend": [True], "call_date": [date(2026, 3, 7)]}
+    assert_rows(model.query(["calls_last_7_days"], ["call_date"], weekends), (date(2026, 3, 7), 5))
+
+
+def test_undated_events_have_no_measures_over_time(spark, tables):
+    events = [event(None), event("n/a"), event("2026-03-01T10:00:00"), event("2026-03-02T10:00:00")]
+    model = Models(spark, tables(activity_events=events)).activity()
+    measures = ["events", "previous_day_events", "day_change", "moving_average"]
+    answer = {row[0]: row[1:] for row in rows_of(model.query(measures, ["event_date"]))}
+    assert answer[None] == (2, None, None, None) and answer[date(2026, 3, 2)] == (1, 1, 0.0, 1.0)
+
+
+def test_as_slicers_a_measures_condition_replaces_a_filter_but_never_a_row_rule(calls):
+    def errors(**request):
+        return calls.query(["calls", "errors", "error_rate"], **request)
+
+    ok = {"status_code": [200]}
+    assert_rows(errors(where=ok), (3, 0, 0.0))
+    assert_rows(errors(where=ok, as_slicers=True), (3, 1, 1 / 3))
+    assert_rows(errors(where=ok | {"department": "HR"}, as_slicers=True), (1, 0, 0.0))
+    assert_rows(errors(where=ok, row_rules=[ok], as_slicers=True), (3, 0, 0.0))
+
+
+def test_an_organisation_can_name_its_own_host_and_tenant(spark, tables):
+    session = spark.newSession()
+    session.conf.set(API_HOST_SETTING, "https://api.test")
+    log = [call("2026-03-01", request_uri=f"https://api.test/{v}/users") for v in ("v1.0", "beta")]
+    directory = [application("app", "A", app_owner_organization_id="OURS")]
+    model = Models(session, tables(api_calls=log, directory_objects=directory), tenant_id="ours")
+    assert_rows(
+        model.calls().query(["calls"], ["endpoint", "api_version", "is_external"]),
+        ("/users", "v1.0", False, 1),
+        ("https://api.test/beta/users", "beta", False, 1),
+    )
+
+
 @pytest.mark.parametrize(
     "request_, message",
     [
