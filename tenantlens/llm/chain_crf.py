@@ -40,10 +40,10 @@ def train_chain_crf(
     chains: pa.Table,
     n_kinds: int,
     prior: Mapping[str, float],
-    l2: float = 0.002,
+    l2: float = 0.0005,
     iterations: int = 80,
 ) -> ChainCrf:
-    """Maximise the likelihood of ``chains``, whose rows list ``features``, ``kinds`` and ``labels``.
+    """Maximise the likelihood of ``chains``: lists of ``features``, ``kinds`` and ``labels``.
 
     Weights start at ``prior``, or at zero, and are pulled back there with strength ``l2`` per item.
     The steps are AdaGrad's. Without chains, the prior is the model.

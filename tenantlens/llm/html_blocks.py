@@ -1,4 +1,4 @@
-"""The leaf blocks of a page: its runs of visible text between block-level tags, with their place."""
+"""The leaf blocks of a page: its runs of visible text between block-level tags."""
 
 import re
 from collections import Counter
@@ -18,6 +18,9 @@ _BLOCKS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that structure running text, as opposed to those that lay out a page.
+_IN_THE_FLOW = frozenset("blockquote dd dl figure hgroup li ol ul".split())
+_CONTAINERS_NOTED = 4
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -35,9 +38,9 @@ _MAIN_WORDS = frozenset("article content entry main post story".split())
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright dialog footer header login masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related search share sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+    " contentinfo cookie cookies copyright dialog footer header login masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup promo related search share sidebar"
+    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe an element; they do not say what it is.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:and|category|has|no|tag|with|without)[-_]")
@@ -47,16 +50,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Place(NamedTuple):
     """Where in the tree a text lies.
 
-    ``block`` is the innermost block element, ``container`` numbers the one around that, and
-    ``zone`` is what the markup says about it.
+    ``block`` is the innermost block element, ``containers`` numbers the nearest layout elements
+    around that from the inside out, and ``zone`` is what the markup says about it, by ``zone_tag``.
     """
 
     tag: str = ""
     block: str = "body"
     number: int = 0
-    container: int = 0
+    containers: tuple[int, ...] = (0,)
     ancestors: frozenset[str] = frozenset()
     zone: str = UNMARKED
+    zone_tag: str = ""
     article_header: bool = False
     linked: bool = False
     hidden: bool = False
@@ -134,16 +138,19 @@ class _BlockReader(HTMLParser):
         self._n_blocks += 1
         words = _name_words(attributes)
         is_header = tag == "header" or "header" in words
+        parent = () if outer.block in _IN_THE_FLOW or not outer.number else (outer.number,)
+        zone = _zone(tag, words, outer)
         return Place(
-            tag,
-            tag,
-            self._n_blocks,
-            outer.number,
-            outer.ancestors | {outer.block},
-            _zone(tag, words, outer),
-            outer.article_header or (is_header and outer.zone == MAIN),
-            linked,
-            hidden,
+            tag=tag,
+            block=tag,
+            number=self._n_blocks,
+            containers=(*parent, *outer.containers)[:_CONTAINERS_NOTED],
+            ancestors=outer.ancestors | {outer.block},
+            zone=zone or outer.zone,
+            zone_tag=tag if zone else outer.zone_tag,
+            article_header=outer.article_header or (is_header and outer.zone == MAIN),
+            linked=linked,
+            hidden=hidden,
         )
 
 
@@ -153,14 +160,18 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
     return {word.lower() for name in plain for word in _NAME_WORD.findall(name)}
 
 
-def _zone(tag: str, words: set[str], outer: Place) -> str:
-    """Furniture stays furniture inside, since comments and teasers are often articles too."""
+def _zone(tag: str, words: set[str], outer: Place) -> str | None:
+    """The zone that an element opens, if any.
+
+    Furniture stays furniture inside, since comments and teasers are often articles too. The
+    exception is a form, in which some frameworks wrap the whole page.
+    """
     if tag in ("html", "body"):
         return UNMARKED
     if tag == "main" or (tag == "h1" and outer.article_header):
         return MAIN
     if tag in FURNITURE_TAGS or words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS):
         return FURNITURE
-    if outer.zone == UNMARKED and (tag == "article" or words & _MAIN_WORDS):
+    if tag == "article" and (outer.zone != FURNITURE or outer.zone_tag == "form"):
         return MAIN
-    return outer.zone
+    return MAIN if outer.zone == UNMARKED and words & _MAIN_WORDS else None

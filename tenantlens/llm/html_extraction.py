@@ -1,14 +1,16 @@
 """Main text extraction by a linear-chain conditional random field over a page's leaf blocks.
 
-Each block is described by the tags around it and by its text, and Viterbi decoding labels all blocks
-of a page together, so that a short line between two paragraphs stays with them.
+Each block is described by the tags around it and by its text, and Viterbi decoding labels all
+blocks of a page together, so that a short line between two paragraphs stays with them.
 
-Pages are labelled by a known main text or, failing that, by their own markup, if it tells an article
-from the furniture around it. Each is also learnt from with that markup blanked out, which teaches
-the model what an article looks like on pages that have none.
+Pages are labelled by a known main text or, failing that, by their own markup, if it tells an
+article from the furniture around it. Each is also learnt from with that markup blanked out, which
+teaches the model what an article looks like on pages that have none.
 """
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,24 +24,28 @@ from tenantlens.llm.html_blocks import (
     MAIN_TAGS,
     UNMARKED,
     LeafBlock,
+    Place,
     leaf_blocks,
 )
 from tenantlens.llm.support.frames import Batches, map_batches, text_or_empty
 
-# What the model believes before it has seen a page.
-_PRIOR = {
-    f"zone={MAIN}": 10.0,
-    f"zone={FURNITURE}": -10.0,
-    "beside the main zone": -6.0,
-    "block=p": 1.0,
-    "block=h1": 1.0,
-    "ends a sentence": 0.5,
-    "links=2": -1.0,
-    "links=3": -2.0,
-    **{f"words={size}": 1.0 for size in (5, 6, 7)},
+# What the model believes before it has seen a page: it trusts markup, distrusts links and stock
+# phrases, and favours the largest body of prose. All else is left to training.
+CONVENTIONS = {
+    f"zone={MAIN}": 20.0,
+    f"zone={FURNITURE}": -20.0,
+    "beside the main zone": -12.0,
+    "links=3": -9.0,
+    "stock phrase": -10.0,
+    "in the leading container": 0.5,
+    "outside the leading container": -4.0,
 }
+# What notices, adverts and footers tend to say.
+_STOCK_PHRASE = re.compile("©|all rights reserved|advertisement|cookies|sponsored|subscribe")
+_NOTICE_CHARS = 300
 # The zones and tags that are blanked out in each view of a labelled page.
-_VIEWS = (frozenset(), MAIN_TAGS | {MAIN}, MAIN_TAGS | FURNITURE_TAGS | {MAIN, FURNITURE})
+_ALL_ZONES = MAIN_TAGS | FURNITURE_TAGS | {MAIN, FURNITURE}
+_VIEWS = (frozenset(), MAIN_TAGS | {MAIN}, _ALL_ZONES, _ALL_ZONES | {"p", "li", "ul"})
 _NEW_CONTAINER, _SAME_CONTAINER = range(2)
 _CHAIN_BLOCKS = 32
 _CHAINS = "features array<array<string>>, kinds array<long>, labels array<long>"
@@ -51,12 +57,13 @@ def train_extractor(
     main_text_col: str | None = None,
     max_pages: int = 1_000,
     max_chains: int = 4_000,
+    prior: Mapping[str, float] = CONVENTIONS,
 ) -> ChainCrf:
     """Fit the model to at most ``max_pages`` distinct pages, those with the smallest hashes.
 
     ``main_text_col`` may hold a page's main text, one block to a line. Long pages are learnt from
     in runs of 32 blocks, and ``max_chains`` bounds the runs of all pages together. If no page is
-    labelled either way, the model goes by common conventions alone.
+    labelled either way, the ``prior`` is the model.
     """
     known = F.col(main_text_col) if main_text_col else F.lit(None).cast("string")
     rows = pages.select(text_or_empty(html_col).alias("html"), known.alias("known"))
@@ -73,7 +80,7 @@ def train_extractor(
 
     chains = map_batches(sample, label, _CHAINS)
     chains = chains.orderBy(F.xxhash64("features", "kinds", "labels")).limit(max_chains)
-    return train_chain_crf(chains.toArrow(), n_kinds=2, prior=_PRIOR)
+    return train_chain_crf(chains.toArrow(), n_kinds=2, prior=prior)
 
 
 def extract_main_text(
@@ -106,7 +113,7 @@ def _labelled_chains(html: str, known: str | None) -> Iterator[dict]:
         lines = set(known.split("\n"))
         labels = [int(block.text in lines) for block in blocks]
     else:
-        labels = [int(block.place.zone == MAIN) for block in blocks]
+        labels = [int(zone == MAIN) for zone in _zones(blocks)]
         if not any(labels):
             return
     kinds = _step_kinds(blocks)
@@ -118,33 +125,55 @@ def _labelled_chains(html: str, known: str | None) -> Iterator[dict]:
 
 
 def _step_kinds(blocks: list[LeafBlock]) -> list[int]:
-    containers = [block.place.container for block in blocks]
+    containers = [block.place.containers[0] for block in blocks]
     pairs = zip([None, *containers], containers)
     return [_SAME_CONTAINER if before == own else _NEW_CONTAINER for before, own in pairs]
 
 
-def _features(blocks: list[LeafBlock], blanked: frozenset[str] = frozenset()) -> list[list[str]]:
-    has_main = MAIN not in blanked and any(block.place.zone == MAIN for block in blocks)
-    prose: dict[int, float] = {}
-    for text, link_share, place in blocks:
-        prose[place.container] = prose.get(place.container, 0) + len(text) * (1 - link_share)
-    all_prose = sum(prose.values()) or 1
+def _zones(blocks: list[LeafBlock]) -> list[str]:
+    """Each block's zone. If article elements hold most of the main zone, they are all of it."""
+    lengths: Counter[bool] = Counter()
+    for text, _, place in blocks:
+        lengths["article" in (place.block, *place.ancestors)] += len(text) * (place.zone == MAIN)
+
+    def zone(place: Place) -> str:
+        beside = place.block not in ("article", "h1") and "article" not in place.ancestors
+        narrowed = place.zone == MAIN and beside and lengths[True] > lengths[False]
+        return UNMARKED if narrowed else place.zone
+
+    return [zone(block.place) for block in blocks]
+
 
+def _leading_container(blocks: list[LeafBlock], zones: list[str]) -> int:
+    """The element with the most prose, which counts less the deeper it lies and more by a title."""
+    prose: Counter[int] = Counter()
+    titled = set()
+    for (text, link_share, place), zone in zip(blocks, zones):
+        if zone != FURNITURE:
+            titled.update(place.containers[:1] if place.block == "h1" else ())
+            for depth, container in enumerate(place.containers):
+                prose[container] += len(text) * (1 - link_share) / 2.5**depth
+    return max(prose, key=lambda own: prose[own] * (2 if own in titled else 1), default=0)
+
+
+def _features(blocks: list[LeafBlock], blanked: frozenset[str] = frozenset()) -> list[list[str]]:
+    zones = [UNMARKED if zone in blanked else zone for zone in _zones(blocks)]
+    has_main, leading = MAIN in zones, _leading_container(blocks, zones)
     described = []
-    for number, (text, link_share, place) in enumerate(blocks):
-        zone = UNMARKED if place.zone in blanked else place.zone
+    for (text, link_share, place), zone in zip(blocks, zones):
+        # A list of links and a list in the text have nothing in common but their tags.
+        kind = "linked " if link_share > 0.5 else ""
         features = [
             "beside the main zone" if has_main and zone == UNMARKED else f"zone={zone}",
-            f"block={'div' if place.block in blanked else place.block}",
-            *(f"inside={tag}" for tag in sorted(place.ancestors - blanked)),
+            f"{'in' if leading in place.containers else 'outside'} the leading container",
+            f"{kind}block={'div' if place.block in blanked else place.block}",
+            *(f"{kind}inside={tag}" for tag in sorted(place.ancestors - blanked)),
             f"words={min((text.count(' ') + 1).bit_length(), 7)}",
             f"links={round(3 * link_share)}",
-            f"container's share={round(4 * prose[place.container] / all_prose)}",
-            "last block" if number == len(blocks) - 1 else f"quarter={4 * number // len(blocks)}",
         ]
         if text.endswith((".", "!", "?", "。")):
             features.append("ends a sentence")
-        if "©" in text:
-            features.append("copyright sign")
+        if len(text) < _NOTICE_CHARS and _STOCK_PHRASE.search(text.lower()):
+            features.append("stock phrase")
         described.append(features)
     return described

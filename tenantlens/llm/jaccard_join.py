@@ -9,6 +9,7 @@ tokens, which joins most of a group in linear work, and only nodes that are stil
 components are paired after that. No candidate is skipped unless its nodes are already connected.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -56,8 +57,8 @@ class JaccardJoin(NamedTuple):
     Attributes:
         members: One row per input row: its id, ``n_shingles``, ``component_id`` (the smallest id
             that links lead to), ``component_size`` and ``class_id`` (the smallest with its set).
-        links: Verified pairs that connect the classes of every component: ``class_id``,
-            ``other_class_id`` and ``jaccard``.
+        links: Verified pairs of classes, each once: ``class_id``, ``other_class_id`` and
+            ``jaccard``. They connect every component, and on request they are all there are.
     """
 
     members: DataFrame
@@ -69,6 +70,7 @@ def jaccard_join(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Group the documents that are linked by similar shingle sets, directly or through others.
 
@@ -76,8 +78,11 @@ def jaccard_join(
     few words has them all as its one shingle; one that is null or has none links with nothing.
     Every row is a document, so repeated rows link. A null id comes after all others. Other columns
     are ignored, and an empty table gives empty results.
+
+    ``every_link`` also lists the links between classes that are connected anyway. The members stay
+    the same, and n near copies then cost n² pairs.
     """
-    members, links = _joined(docs, similarity, id_col, text_col)
+    members, links = _joined(Blocks(docs, id_col, text_col), similarity, every_link)
     return JaccardJoin(members.drop("row_key", "component").withColumnRenamed("id", id_col), links)
 
 
@@ -87,8 +92,8 @@ def drop_near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each component of ``jaccard_join``, with all its columns: that of the smallest id."""
-    members, _ = _joined(docs, similarity, id_col, text_col)
+    """Of each component of ``jaccard_join``, one row with the smallest id and all its columns."""
+    members, _ = _joined(Blocks(docs, id_col, text_col), similarity, every_link=False)
     grouped = members.filter(F.col("component_size") > 1).select("row_key", "component")
     grouped = stored(grouped.distinct())
     doc_id = F.col(id_col).cast("long")
@@ -108,8 +113,7 @@ def drop_near_copies(
     return union_all([part.select("doc") for part in kept]).select("doc.*")
 
 
-def _joined(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> JaccardJoin:
-    blocks = Blocks(docs, id_col, text_col)
+def _joined(blocks: Blocks, similarity: Similarity, every_link: bool) -> JaccardJoin:
     rows = shingle_sets(blocks, similarity.n_words, similarity.percent, similarity.max_matches)
     rows = stored(rows)
     linkable = rows.filter(F.col("fingerprint").isNotNull())
@@ -120,7 +124,7 @@ def _joined(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     )
     numbering = {"node": F.monotonically_increasing_id(), "n_shared": F.size("shared")}
     classes = stored(classes.withColumns(numbering))
-    roots, links = _connect(classes, similarity)
+    roots, links = _connect(classes, similarity, every_link)
 
     placed = _with_components(classes.select("node", "fingerprint", "class_id", "copies"), roots)
     components = placed.groupBy("component").agg(
@@ -142,23 +146,28 @@ def _joined(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     return JaccardJoin(members, links.drop("a", "b"))
 
 
-def _connect(classes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _connect(
+    classes: DataFrame, similarity: Similarity, every_link: bool
+) -> tuple[DataFrame, DataFrame]:
     """The ``component_roots`` of all linked nodes, and the links that were verified on the way."""
-    roots = empty_table(classes.sparkSession, "node long, root long")
+    roots, found = empty_table(classes.sparkSession, "node long, root long"), []
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        found.append(_verified(pairs, classes, similarity))
+        return component_roots(found[-1].select("a", "b").union(roots))
+
     postings = stored(_postings(classes, similarity))
-    affordable, meetings = _MEETINGS_PER_POSTING * postings.count(), float("inf")
-    found = []
+    affordable, meetings = _MEETINGS_PER_POSTING * postings.count(), math.inf
     for attempt in count():
-        found.append(_verified(_pivot_pairs(postings, attempt), classes, similarity))
-        roots = component_roots(found[-1].select("a", "b").union(roots))
+        if not every_link:
+            roots = merged(roots, _pivot_pairs(postings, attempt))
         postings, tokens = _unsettled(_with_components(postings, roots))
         ahead = F.col("nodes").cast("double") * F.col("outsiders")
         before, meetings = meetings, tokens.agg(F.sum(ahead)).first()[0] or 0
-        if meetings <= affordable or 2 * meetings > before:
+        if every_link or meetings <= affordable or 2 * meetings > before:
             break
-    if meetings:
-        found.append(_verified(_remaining_pairs(postings, tokens, similarity), classes, similarity))
-        roots = component_roots(found[-1].select("a", "b").union(roots))
+    if meetings or every_link:
+        roots = merged(roots, _remaining_pairs(postings, tokens, similarity))
     return roots, union_all(found)
 
 

@@ -77,7 +77,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without menus, adverts, comments and the like."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

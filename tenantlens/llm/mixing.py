@@ -62,12 +62,12 @@ def schedule_sources(
 ) -> DataFrame:
     """One row per input row: its id and source, its place in the stream, and if it is ``selected``.
 
-    The stream is ordered by ``slot`` and ``offset``. ``block`` counts within the source, ``release``
-    and ``deadline`` bound its slot, and ``weight`` is the source's share of all slots. Rows of a
-    source without weight have no place and are not selected; weights of absent sources are ignored.
-    Null is a source of its own, and a size that is null or below one counts as one. Rows with a
-    null or repeated id each get a place. Other columns are ignored, and an empty table gives an
-    empty result.
+    The stream is ordered by ``slot`` and ``offset``. ``block`` counts within the source,
+    ``release`` and ``deadline`` bound its slot, and ``weight`` is the source's share of all slots.
+    Rows of a source without weight have no place and are not selected; weights of absent sources
+    are ignored. Null is a source of its own, and a size that is null or below one counts as one.
+    Rows with a null or repeated id each get a place. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     placed = _placed(docs, mixture, id_col, source_col).drop("doc")
     return placed.withColumnsRenamed({"id": id_col, "source": source_col})
@@ -178,7 +178,7 @@ def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]
 
 
 def _horizon(slots: Sequence[int], blocks: Sequence[int], max_shortfall: float) -> int:
-    """The length of the longest stream in which at most ``max_shortfall`` of the slots are empty."""
+    """The most slots that a stream can have if at most ``max_shortfall`` of them are empty."""
     period = sum(slots)
 
     def too_long(length: int) -> bool:

@@ -60,7 +60,7 @@ def pack_sequences(
     text_col: str = "text",
     prompt_col: str | None = None,
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``token_ids``, ``n_tokens``, ``loss_tokens``, ``pieces``.
+    """Per sequence: ``sequence_id``, ``token_ids``, ``n_tokens``, ``loss_tokens`` and ``pieces``.
 
     An example is its prompt, if there is one, then its text, then ``end_id``; all but the prompt
     bears loss. It is cut only if no sequence could hold it whole. ``token_ids`` are little-endian
@@ -95,7 +95,7 @@ def pack_sequences(
 
 
 def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """Deal items to bins. Row ``i`` of ``demands`` is what item ``i`` takes of each ``capacity``."""
+    """Deal items to bins; a row of ``demands`` is what one item takes of each ``capacity``."""
     if (demands > capacity).any():
         raise ValueError("An item is larger than a bin.")
     needs = np.array(demands.T, float, order="C")

@@ -50,7 +50,7 @@ class Training:
 
 
 class QualityModel(NamedTuple):
-    """The ``features`` whose ``weights`` are not zero. Feature ``2**hash_bits`` is the intercept."""
+    """The ``features`` whose ``weights`` are not zero; number ``2**hash_bits`` is the bias."""
 
     features: np.ndarray
     weights: np.ndarray

@@ -44,11 +44,11 @@ def apply_quality_rules(
     """One row per input row: its id, its ``text_statistics``, the verdicts and the cleaned text.
 
     ``base_failed`` says that the text is too short or too repetitive, ``depleted`` that too little
-    is left without its ``n_removed_lines`` and ``n_removed_words``, and ``kept`` that neither holds.
-    Lines are compared without regard to case, spacing and the values of numbers. Identical texts of
-    a host, repeated rows among them, count as one document: copies are left to deduplication.
-    A null text is empty and fails, null is a host of its own, and a null id is passed on. Other
-    columns are ignored, and an empty table gives an empty result.
+    is left without its ``n_removed_lines`` and ``n_removed_words``, and ``kept`` that neither
+    holds. Lines are compared without regard to case, spacing and the values of numbers. Identical
+    texts of a host, repeated rows among them, count as one document: copies are left to
+    deduplication. A null text is empty and fails, null is a host of its own, and a null id is
+    passed on. Other columns are ignored, and an empty table gives an empty result.
     """
     text = text_or_empty(text_col)
     rows = docs.select(
@@ -118,7 +118,7 @@ def _words(text: Column) -> Column:
 
 
 def _indexes(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def _windows(words: Column) -> Column:
@@ -180,7 +180,9 @@ def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
         removed.select("document", "number", "n_words")
         .distinct()
         .groupBy("document")
-        .agg(F.collect_list("number").alias("removed_lines"), F.sum("n_words").alias("removed_words"))
+        .agg(
+            F.collect_list("number").alias("removed_lines"), F.sum("n_words").alias("removed_words")
+        )
     )
 
 

@@ -105,7 +105,10 @@ def remove_repeated_passages(
     return blocks.answered(answers, cut, schema).withColumnRenamed("id", id_col)
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[
+    np.ndarray,
+    np.ndarray,
+]:
     """Order suffixes by their first ``depth`` bytes; tell which of them begin a group of equals.
 
     Each pass reads the next digit of the suffixes that still have company, and sorts only the

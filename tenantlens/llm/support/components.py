@@ -8,7 +8,7 @@ from tenantlens.operators.joins import lookup
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges from ``a`` to ``b`` with its ``root``, the smallest one it reaches.
+    """Each ``node`` of the edges from ``a`` to ``b`` with its ``root``, the least it reaches.
 
     Roots themselves have no row. The steps never add edges, and their number grows with the
     logarithm of a component's size. A node's neighbours are only aggregated, never gathered.

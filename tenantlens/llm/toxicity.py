@@ -124,8 +124,8 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per input row: its id, the ``score`` of its whole text, and the ``evidence``.
 
-    The score is the chance of label 1, and the evidence lists ``id``, ``label`` and ``cosine`` of the
-    nearest examples; of equally near ones the smaller id comes first. Nothing but the text goes
+    The score is the chance of label 1, and the evidence lists ``id``, ``label`` and ``cosine`` of
+    the nearest examples; of equally near ones the smaller id comes first. Nothing but the text goes
     into either. A text that is null, empty or shares no term with an example has no evidence, and
     the score of such examples. Null and repeated ids are passed on, other columns are ignored, and
     an empty table gives an empty result. Nothing is shuffled.
@@ -244,7 +244,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted vocabulary, and per term and fold whether the other folds alone would choose it."""
+    """The sorted vocabulary, and per term and fold whether the other folds would choose it."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -262,8 +262,9 @@ def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.nda
 
     def strength(clean: Column, toxic: Column) -> Column:
         """The G statistic of a term that so many clean and toxic texts have, if it is telling."""
+        texts = F.greatest(clean + toxic, F.lit(1))
         statistic = sum(
-            2 * seen * F.log(F.greatest(seen, F.lit(1)) / F.greatest(clean + toxic, F.lit(1)) / share)
+            2 * seen * F.log(F.greatest(seen, F.lit(1)) / (share * texts))
             for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
         )
         lift = (toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1)
@@ -316,7 +317,8 @@ def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             offsets = owners.searchsorted(np.arange(len(batch) + 1))
             vectors = batch.select(["id", "label", "fold"])
             for name, values in zip(_Counts._fields[1:], entries):
-                vectors = vectors.append_column(name, arrays.lists(values.astype(np.int32), offsets))
+                column = arrays.lists(values.astype(np.int32), offsets)
+                vectors = vectors.append_column(name, column)
             yield vectors
 
     lists = ", ".join(f"{name} array<int>" for name in _Counts._fields[1:])

@@ -77,8 +77,8 @@ def score_urls(urls: DataFrame, max_order: int = 5, min_context_count: int = 3)
     """Per distinct ``url`` its ``log_ratio`` per character and its ``block_probability``.
 
     ``rejected`` is true or false for the examples and null for the others. A character is predicted
-    from up to ``max_order`` before it; contexts seen fewer than ``min_context_count`` times are left
-    to shorter ones. Without held-out examples of both kinds, every probability is one half.
+    from up to ``max_order`` before it; contexts seen fewer than ``min_context_count`` times are
+    left to shorter ones. Without held-out examples of both kinds, every probability is one half.
     """
     urls = stored(urls.groupBy("url").agg(F.max("rejected").alias("rejected")))
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_EVERY)) == 0
