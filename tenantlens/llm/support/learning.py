@@ -34,6 +34,11 @@ def logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
+    """The negative log-likelihood of the labels."""
+    return float((np.logaddexp(0, log_odds) - labels * log_odds).sum())
+
+
 def platt_scaling(
     scores: np.ndarray, labels: np.ndarray, prior_intercept: float = 0.0
 ) -> tuple[float, float]:
@@ -45,9 +50,7 @@ def platt_scaling(
     start, pull = np.array([1.0, prior_intercept]), 0.1
 
     def loss(line: np.ndarray) -> float:
-        log_odds = inputs @ line
-        misfit = np.logaddexp(0, log_odds) - labels * log_odds
-        return misfit.sum() + pull / 2 * ((line - start) ** 2).sum()
+        return log_loss(inputs @ line, labels) + pull / 2 * ((line - start) ** 2).sum()
 
     line = start
     for _ in range(50):

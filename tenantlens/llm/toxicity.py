@@ -2,12 +2,13 @@
 
 A few words make a text toxic, and matched on all its others, its neighbours would only share its
 topic. So the dimensions of the vector space are the terms, words and their stems, whose use depends
-on the label. Every text also has a dimension of its own, which weighs the square root of its number
-of words: one stray term in a long text is then near to nothing.
+on the label. Every text also has a dimension of its own, which grows with the square root of its
+number of words, so that one stray term in a long text is diluted.
 
 A ``BlockMaxIndex`` finds a text's nearest examples; they vote by their nearness, and are returned
-as evidence. Votes become probabilities by cross-validation, in which a held-out example is matched
-only on terms that the other folds would have chosen without it.
+as evidence. Cross-validation decides how much length dilutes, and turns votes into probabilities.
+In it, a held-out example is matched only on terms that the other folds would have chosen without
+it.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from tenantlens.llm.block_max import BlockMaxIndex
 from tenantlens.llm.support import arrays
 from tenantlens.llm.support.arrays import Texts
 from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches, stored
-from tenantlens.llm.support.learning import labelled_sample, logistic, platt_scaling
+from tenantlens.llm.support.learning import labelled_sample, log_loss, logistic, platt_scaling
 
 _FOLDS = 5
 _STEM_BYTES = 5
@@ -44,6 +45,7 @@ class Neighbourhood:
         max_terms: The most dimensions of the vector space.
         min_g_statistic, min_lift: A term is a dimension if a G-test finds that it depends on the
             label, and if it multiplies or divides the odds of toxicity by at least the lift.
+        dilutions: The squared weights per word to try for a text's own dimension.
         voters: How many of the nearest examples vote.
         witnesses: How many of them are returned as evidence.
     """
@@ -52,6 +54,7 @@ class Neighbourhood:
     max_terms: int = 5_000
     min_g_statistic: float = 12.0
     min_lift: float = 3.0
+    dilutions: tuple[float, ...] = (1.0, 0.3, 0.1)
     voters: int = 15
     witnesses: int = 3
 
@@ -67,16 +70,27 @@ class _Counts(NamedTuple):
     def take(self, which: np.ndarray) -> "_Counts":
         return _Counts(*(column[which] for column in self))
 
-    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.sqrt(np.bincount(self.owners, weights**2)[self.owners] + self.n_words)
+
+class _Space(NamedTuple):
+    """How counts become vectors."""
+
+    idf: np.ndarray
+    dilution: float
+
+    def unit_weights(self, counts: _Counts) -> np.ndarray:
+        weights = (1 + np.log(counts.counts)) * self.idf[counts.terms]
+        squares = np.bincount(counts.owners, weights**2)[counts.owners]
+        return weights / np.sqrt(squares + self.dilution * counts.n_words)
+
+    def index(self, counts: _Counts) -> BlockMaxIndex:
+        return BlockMaxIndex(counts.owners, counts.terms, self.unit_weights(counts))
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the terms with their ``idf``, the examples, and the calibration."""
+    """The sorted hashes of the terms, their vector space, the examples, and the calibration."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    space: _Space
     examples: BlockMaxIndex
     ids: np.ndarray
     labels: np.ndarray
@@ -107,16 +121,21 @@ def train_toxicity_model(
     entries = (pc.list_flatten(known[name]).to_numpy() for name in _Counts._fields[1:])
     counts = _Counts(pc.list_parent_indices(known["terms"]).to_numpy(), *entries)
 
-    votes = np.zeros(len(ids))
-    for fold in range(_FOLDS):
-        usable = counts.take(chosen_without[counts.terms, fold])
-        held_out = folds[usable.owners] == fold
-        index = _indexed(usable.take(~held_out), idf)
-        found = _neighbours(index, usable.take(held_out), idf, settings.voters)
-        votes += _votes(*found, marks, len(ids))
-    slope, intercept = platt_scaling(votes, marks, _PRIOR_LOG_ODDS)
-    index = _indexed(counts, idf)
-    return ToxicityModel(vocabulary, idf, index, ids, marks, slope, intercept, settings)
+    def cross_validated(space: _Space) -> tuple[float, ToxicityModel]:
+        votes = np.zeros(len(ids))
+        for fold in range(_FOLDS):
+            usable = counts.take(chosen_without[counts.terms, fold])
+            held_out = folds[usable.owners] == fold
+            index = space.index(usable.take(~held_out))
+            found = _neighbours(index, usable.take(held_out), space, settings.voters)
+            votes += _votes(*found, marks, len(ids))
+        slope, intercept = platt_scaling(votes, marks, _PRIOR_LOG_ODDS)
+        index = space.index(counts)
+        model = ToxicityModel(vocabulary, space, index, ids, marks, slope, intercept, settings)
+        return log_loss(slope * votes + intercept, marks), model
+
+    tried = (cross_validated(_Space(idf, dilution)) for dilution in settings.dilutions)
+    return min(tried, key=lambda outcome: outcome[0])[1]
 
 
 def score_toxicity(
@@ -154,7 +173,7 @@ def drop_toxic(
 
 def _judged(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
     counts = _counted(column, model.vocabulary)
-    owners, rows, cosines = _neighbours(model.examples, counts, model.idf, model.settings.voters)
+    owners, rows, cosines = _neighbours(model.examples, counts, model.space, model.settings.voters)
     votes = _votes(owners, rows, cosines, model.labels, len(column))
     shown = np.arange(len(owners)) - owners.searchsorted(owners) < model.settings.witnesses
     witnesses = pa.StructArray.from_arrays(
@@ -165,15 +184,11 @@ def _judged(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Arra
     return logistic(model.slope * votes + model.intercept), evidence
 
 
-def _indexed(counts: _Counts, idf: np.ndarray) -> BlockMaxIndex:
-    return BlockMaxIndex(counts.owners, counts.terms, counts.unit_weights(idf))
-
-
 def _neighbours(
-    index: BlockMaxIndex, counts: _Counts, idf: np.ndarray, k: int
+    index: BlockMaxIndex, counts: _Counts, space: _Space, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, example and cosine for the ``k`` nearest examples of each text, nearest first."""
-    weights = counts.unit_weights(idf)
+    weights = space.unit_weights(counts)
     cuts = [*np.flatnonzero(arrays.heads(counts.owners)), len(weights)]
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start, end in zip(cuts, cuts[1:]):

@@ -58,7 +58,7 @@ def test_evidence_is_the_nearest_examples_by_cosine_over_corpus_wide_frequencies
     def vector(text):
         own = text.split()
         weights = np.array([w in own and (1 + math.log(own.count(w))) * idf[w] for w in INSULTS])
-        return weights / math.sqrt(weights @ weights + len(own))
+        return weights / math.sqrt(weights @ weights + model.space.dilution * len(own))
 
     query = insulting("query")
     indexed = {n: text for n, text in EXAMPLES + COPIES if n in model.ids}
@@ -83,6 +83,14 @@ def test_insults_are_found_anywhere_and_in_any_dress_and_clean_texts_are_left_al
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(toxic), len(scores)))
 
 
+def test_length_dilutes_more_where_clean_texts_use_the_words_in_passing(docs, frame, model):
+    passing = [(n, f"{prose(300, n, 40)} {INSULTS[n % 4]}") for n in range(2001, 2100, 5)]
+    labels = frame(LABELS, [(n, int(n % 5 == 0)) for n, _ in EXAMPLES + passing])
+    wary = train_toxicity_model(docs(EXAMPLES + passing), labels)
+    assert wary.space.dilution > model.space.dilution
+    assert drop_toxic(docs([(1, f"{prose(300, 1, 40)} yax"), (2, insulting(2))]), wary).count() == 1
+
+
 def test_null_ids_repeated_rows_and_empty_tables(docs, frame, model):
     scored = score_toxicity(docs([(None, "zorg"), (1, "zorg"), (1, "zorg")]), model).collect()
     assert len(scored) == 3 and len({row.score for row in scored}) == 1
