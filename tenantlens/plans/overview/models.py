@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF, OWN_TENANT_ID
 from tenantlens.functions.endpoints import api_version, reporting_category, sub_category
+from tenantlens.functions.operations import user_type_from_name
 from tenantlens.functions.times import month_start, week_start
 from tenantlens.operators.calendars import date_attributes
 from tenantlens.operators.star import StarModel
@@ -97,10 +98,13 @@ class Models:
         return StarModel(facts, logs.SIGNIN_MEASURES, {"user_id": users})
 
     def activity(self) -> StarModel:
-        """Audit events of the analytics service by their own columns and by date."""
-        events = _with_calendar(self._clean_events(), "created_at")
+        """Audit events of the analytics service by their own columns and by date.
+
+        ``user_kind`` is an event's user type or, if it has none, the one that the name implies.
+        """
+        user_kind = F.coalesce("user_type", user_type_from_name("user_id"))
         return StarModel(
-            events,
+            _with_calendar(self._clean_events(), "created_at").withColumn("user_kind", user_kind),
             event_measures_as_of(self._as_of),
             date_ranges=_date_ranges("created_at", "event_date"),
             day_kinds=_DAY_KINDS,

@@ -107,6 +107,12 @@ def test_undated_events_have_no_measures_over_time(spark, tables):
     assert answer[None] == (2, None, None, None) and answer[date(2026, 3, 2)] == (1, 1, 0.0, 1.0)
 
 
+def test_a_missing_user_type_follows_from_the_name(spark, tables):
+    events = [event(None, user_id="SP-sync"), event(None, user_id="sp-x", user_type="Admin")]
+    model = Models(spark, tables(activity_events=events)).activity()
+    assert_rows(model.query(["events"], ["user_kind"]), ("ServicePrincipal", 1), ("Admin", 1))
+
+
 def test_as_slicers_a_measures_condition_replaces_a_filter_but_never_a_row_rule(calls):
     def errors(**request):
         return calls.query(["calls", "errors", "error_rate"], **request)
