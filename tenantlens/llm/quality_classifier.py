@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.support import arrays
 from tenantlens.llm.support.arrays import Texts
-from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches
+from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches, map_groups
 from tenantlens.llm.support.learning import labelled_sample, logistic
 
 _SLICE_BYTES = 2**18
@@ -84,7 +84,7 @@ def train_quality_model(
         return pa.table({"feature": used, "weight": weights[used] * len(shard) / n_examples})
 
     dealt = examples.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
-    fitted = dealt.groupBy("shard").applyInArrow(fit, "feature long, weight double")
+    fitted = map_groups(dealt, "shard", fit, "feature long, weight double")
     model = fitted.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight")).toArrow()
     features, weights = model["feature"].to_numpy(), model["weight"].to_numpy()
     return QualityModel(features, weights, training.max_ngram, training.hash_bits)

@@ -45,6 +45,18 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def map_groups(
+    rows: DataFrame, number: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` over groups of bounded size, which the column ``number`` counts from zero.
+
+    They are dealt to the tasks in turn; hashing would give some tasks several and others none.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(partitions, number).groupBy(number).applyInArrow(work, schema)
+
+
 def text_or_empty(name: str) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
