@@ -26,7 +26,7 @@ from tenantlens.llm.support.blocks import (
     bucket_runs,
     totals_in,
 )
-from tenantlens.llm.support.frames import Batches, stored
+from tenantlens.llm.support.frames import Batches, map_groups, stored
 
 _LAST_ID = np.iinfo(np.int64).max
 # Work on this many positions at a time stays within the processor's cache.
@@ -98,8 +98,9 @@ def remove_repeated_passages(
         yield _without_windows(block, repeated, window)
 
     schema = "block long, bucket long, first_piece long, data binary, suffixes binary, ids binary"
-    sent = blocks.answered(totals, send, schema).groupBy("bucket")
-    verdicts = stored(sent.applyInArrow(judge, "block long, first_piece long, repeated binary"))
+    sent = blocks.answered(totals, send, schema)
+    schema = "block long, first_piece long, repeated binary"
+    verdicts = stored(map_groups(sent, "bucket", judge, schema))
     answers = totals.unionByName(verdicts, allowMissingColumns=True)
     schema = "id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
     return blocks.answered(answers, cut, schema).withColumnRenamed("id", id_col)

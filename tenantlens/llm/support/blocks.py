@@ -3,6 +3,9 @@
 A corpus has nearly as many shingles as words, and one row for each would cost many times its size.
 Instead a block sends each bucket of the key space one row, with four bytes per key, and is answered
 in the same order. It derives its keys again when it reads the answer, so they are never stored.
+
+There is a bucket for every two million keys. Beyond a few terabytes a block has only one key for
+most buckets, and the cost approaches that of one row per key; it never exceeds that.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +19,14 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.support import arrays
 from tenantlens.llm.support.arrays import Texts
-from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches, pair_digest, stored
+from tenantlens.llm.support.frames import (
+    Batches,
+    ids_and_texts,
+    map_batches,
+    map_groups,
+    pair_digest,
+    stored,
+)
 from tenantlens.session import checkpointed
 
 # Counts stop growing here.
@@ -71,8 +81,8 @@ class Blocks:
                 )
 
         asked = map_batches(self._frame, ask, "block long, bucket long, keys binary, counts binary")
-        schema = "block long, bucket long, totals binary, repeats long"
-        return stored(asked.groupBy("bucket").applyInArrow(_add_up, schema))
+        schema = "block long, bucket int, totals binary, repeats long"
+        return stored(map_groups(asked, "bucket", _add_up, schema))
 
     def answered(
         self, answers: DataFrame, work: Callable[[Block, pa.Table], Batches], schema: str
