@@ -27,6 +27,7 @@ from tenantlens.sources.tables import empty_table
 
 # Pivots are tried again while a posting has more meetings ahead than this, and they keep halving.
 _MEETINGS_PER_POSTING = 8
+_PAIRS_PER_CHUNK = 20_000
 
 
 @dataclass(frozen=True)
@@ -250,17 +251,23 @@ def _remaining_pairs(postings: DataFrame, tokens: DataFrame, similarity: Similar
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link. Whole sets are fetched only for those with enough prefix matches."""
+    """The pairs that link. Whole sets are fetched only for those with enough prefix matches.
+
+    Every chunk of pairs fetches its own copy of a set, so that no task gets all pairs of a pivot.
+    """
 
     def with_both(ends: DataFrame, *columns: str) -> DataFrame:
-        wanted = ends.select(F.explode(F.array("a", "b")).alias("node"))
+        wanted = ends.select("chunk", F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = possibly_in(classes.select("node", F.struct(*columns)), wanted, "node")
-        return lookup(lookup(ends, sets.toDF("a", "x"), "a"), sets.toDF("b", "y"), "b")
+        sets = wanted.join(sets, "node")
+        with_first = ends.join(sets.toDF("a", "chunk", "x"), ["a", "chunk"])
+        return with_first.join(sets.toDF("b", "chunk", "y"), ["b", "chunk"])
 
     ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    pairs = with_both(stored(pairs.select(*ends).distinct()), "matches", "prefix")
-    matches = F.size(F.array_intersect("x.prefix", "y.prefix"))
-    candidates = pairs.filter(matches >= F.least("x.matches", "y.matches")).select("a", "b")
+    chunk = F.expr(f"monotonically_increasing_id() div {_PAIRS_PER_CHUNK}")
+    pairs = stored(pairs.select(*ends).distinct().withColumn("chunk", chunk))
+    enough = F.size(F.array_intersect("x.prefix", "y.prefix")) >= F.least("x.matches", "y.matches")
+    candidates = with_both(pairs, "matches", "prefix").filter(enough).select(pairs.columns)
 
     compared = with_both(stored(candidates), "class_id", "size", "shared").select(
         "a",
