@@ -2,11 +2,28 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 MAIN, FURNITURE, UNMARKED = "main", "furniture", "unmarked"
 
+# A comment, a tag or a declaration. One that is not closed runs to the end of the page, as in a
+# browser. No attempt ever fails half way, so even a hostile page is read in linear time.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*)
+         (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+)>?
+      | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_OUT_OF_RANGE = re.compile(r"&#[0-9]{100,};?")
+# Where the elements end whose content is not markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
@@ -76,35 +93,46 @@ class LeafBlock(NamedTuple):
 
 def leaf_blocks(html: str) -> list[LeafBlock]:
     """The blocks of a whole page in order. Tags may be unclosed, stray or nested to any depth."""
-    reader = _BlockReader()
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    reader, at = _BlockReader(), 0
+    while markup := _MARKUP.search(html, at):
+        reader.add_text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            reader.leave(tag)
+        elif tag:
+            reader.enter(tag, _attributes(markup["attributes"]))
+            if markup["attributes"][-2:] in ("/", " /", '"/', "'/"):
+                reader.leave(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    reader.add_text(html[at:])
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements, and gathers text until a block begins or ends."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[LeafBlock] = []
         self._open = [Place()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked_chars = self._n_blocks = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def enter(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag in _BLOCKS and self._open[-1].tag not in _INVISIBLE:
             while self._open[-1].block == "p" or self._open[-1].block in _ENDS.get(tag, ()):
-                self.handle_endtag(self._open[-1].block)
+                self.leave(self._open[-1].block)
             if not self._open[-1].hidden:
                 self.end_block()
         if tag not in _VOID:
-            self._open.append(self._entered(tag, dict(attrs)))
+            self._open.append(self._entered(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def leave(self, tag: str) -> None:
         while self._open_tags[tag]:
             place = self._open[-1]
             if place.tag in _BLOCKS and not place.hidden:
@@ -113,11 +141,11 @@ class _BlockReader(HTMLParser):
             if place.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, written: str) -> None:
         place = self._open[-1]
-        if not place.hidden:
-            self._parts.append(data)
-            self._linked_chars += len(data.strip()) * place.linked
+        if written and not place.hidden:
+            self._parts.append(text := unescape(_OUT_OF_RANGE.sub("\ufffd", written)))
+            self._linked_chars += len(text.strip()) * place.linked
 
     def end_block(self) -> None:
         if self._parts:
@@ -126,9 +154,9 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(LeafBlock(text, share, self._open[-1]))
             self._parts, self._linked_chars = [], 0
 
-    def _entered(self, tag: str, attributes: dict[str, str | None]) -> Place:
+    def _entered(self, tag: str, attributes: dict[str, str]) -> Place:
         outer = self._open[-1]
-        style = (attributes.get("style") or "").replace(" ", "").lower()
+        style = attributes.get("style", "").replace(" ", "").lower()
         hidden = outer.hidden or tag in _INVISIBLE or "hidden" in attributes
         hidden = hidden or "display:none" in style
         linked = outer.linked or tag == "a"
@@ -154,8 +182,12 @@ class _BlockReader(HTMLParser):
         )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
     plain = (name for name in names.split() if not _DESCRIPTION.search(name))
     return {word.lower() for name in plain for word in _NAME_WORD.findall(name)}
 

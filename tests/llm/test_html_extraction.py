@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -37,9 +37,12 @@ def model(spark, sample_dir):
         ("<p>a<noscript><p>b</p></noscript>c<hr>d", ["ac", "d"]),
         ("<![if x]><p>a<![bogus[ ]]>b", ["ab"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<P CLASS=x/>a<svg/>b<SCRIPT>'<p>'</SCRIPT >c<!-->d</p/>e", ["abcd", "e"]),
+        (f"a&#{'9' * 5000};", ["a\ufffd"]),
+        *[("a" + unclosed * 200_000, ["a"]) for unclosed in ("<a ", "<!--", '<a b="', "</")],
         ("", []),
     ],
-    ids=range(10),
+    ids=count(),
 )
 def test_a_page_falls_into_its_visible_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
