@@ -16,13 +16,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.llm.support.frames import stored
 
-_SOURCES = pa.schema({"name": pa.string(), "number": pa.int64(), "cells": pa.int64()})
-_TURNS = pa.schema({"number": pa.int64(), "turn": pa.int64(), "slot_in_period": pa.int64()})
+_SOURCES = pa.schema(
+    {"name": pa.string()} | dict.fromkeys(["number", "cells", "total", "slots"], pa.int64())
+)
+_TURNS = pa.schema(dict.fromkeys(["number", "turn", "slot_in_period"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class Mixture:
             each source weighs its size to the power ``size_exponent``, which tames large sources.
         size_col: The column that measures a row, such as its tokens. By default each counts as one.
         block_size: The size of a block in that measure. A row belongs to the block it starts in.
-        max_shortfall: No row is used twice, so the slots of a source that ran out stay empty. The
-            stream ends when this share of its slots is empty; with 0, when the first source ends.
+        max_epochs: How often a source may be gone through before it has run out.
+        max_shortfall: The slots of a source that ran out stay empty. The stream ends when this
+            share of its slots is empty; with 0, when the first source runs out.
         period: Slots per repetition: the resolution of the weights, and the most sources to mix.
     """
 
@@ -43,13 +46,16 @@ class Mixture:
     size_exponent: float = 0.5
     size_col: str | None = None
     block_size: int = 4
+    max_epochs: int = 1
     max_shortfall: float = 0.01
     period: int = 10_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.block_size < 1 or self.period < 1 or not 0 <= self.max_shortfall < 1:
-            raise ValueError("Blocks and periods must be positive, and the shortfall below 1.")
+        if min(self.block_size, self.max_epochs, self.period) < 1:
+            raise ValueError("The block size, the epochs and the period must be positive.")
+        if not 0 <= self.max_shortfall < 1:
+            raise ValueError("The shortfall must be at least 0 and below 1.")
         if any(not 0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError("Weights must be finite and not negative.")
 
@@ -64,12 +70,15 @@ def schedule_sources(
 
     The stream is ordered by ``slot`` and ``offset``. ``block`` counts within the source,
     ``release`` and ``deadline`` bound its slot, and ``weight`` is the source's share of all slots.
-    Rows of a source without weight have no place and are not selected; weights of absent sources
-    are ignored. Null is a source of its own, and a size that is null or below one counts as one.
-    Rows with a null or repeated id each get a place. Other columns are ignored, and an empty table
-    gives an empty result.
+    A row comes again for each later ``epoch`` in which it is selected. Rows of a source without
+    weight have no place and are not selected; weights of absent sources are ignored.
+
+    Null is a source of its own, and a size that is null or below one counts as one. Rows are
+    shuffled by id, so those with a null or repeated id get neighbouring places. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     placed = _placed(docs, mixture, id_col, source_col).drop("doc")
+    placed = placed.filter(F.col("selected") | (F.col("epoch") == 0))
     return placed.withColumnsRenamed({"id": id_col, "source": source_col})
 
 
@@ -125,6 +134,8 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
 
     period, block_size = mixture.period, mixture.block_size
     blocks = _with_starts(rows.filter(F.col("number").isNotNull()), mixture.seed)
+    blocks = blocks.withColumn("epoch", F.explode(F.lit(list(range(mixture.max_epochs)))))
+    blocks = blocks.withColumn("start", F.col("start") + F.col("epoch") * F.col("total"))
     blocks = blocks.withColumn("block", F.expr(f"start div {block_size}"))
     blocks = blocks.withColumn("turn", F.col("block") % F.col("slots"))
     slot = F.expr("block div slots") * period + F.col("slot_in_period")
@@ -133,6 +144,7 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
         "id",
         "source",
         (F.col("slots") / period).alias("weight"),
+        "epoch",
         "block",
         F.expr(f"block * {period} div slots").alias("release"),
         F.expr(f"((block + 1) * {period} + slots - 1) div slots").alias("deadline"),
@@ -140,10 +152,9 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
         (F.col("start") % block_size).alias("offset"),
         (slot < horizon).alias("selected"),
     )
-    left_out = rows.filter(F.col("number").isNull()).select(
-        "doc", "id", "source", F.lit(0.0).alias("weight"), F.lit(False).alias("selected")
-    )
-    return placed.unionByName(left_out, allowMissingColumns=True)
+    left_out = rows.filter(F.col("number").isNull()).select("doc", "id", "source")
+    unplaced = {"weight": F.lit(0.0), "epoch": F.lit(0), "selected": F.lit(False)}
+    return placed.unionByName(left_out.withColumns(unplaced), allowMissingColumns=True)
 
 
 def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
@@ -162,19 +173,20 @@ def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]
         for row in found
     ]
     slots = apportion(weights, mixture.period)
-    sources = pa.table(
-        [[row.source for row in found], range(len(found)), [math.isqrt(row.rows) for row in found]],
-        schema=_SOURCES,
-    ).append_column("slots", pa.array(slots, pa.int64()))
-    order = earliest_deadline_first(slots)
-    turns = pa.table(
-        [[source for source, _ in order], [turn for _, turn in order], range(len(order))],
-        schema=_TURNS,
-    )
-    blocks = [-(-row.size // mixture.block_size) for row in found]
-    spark = rows.sparkSession
+    sources = [
+        (row.source, number, math.isqrt(row.rows), row.size, slots[number])
+        for number, row in enumerate(found)
+    ]
+    turns = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(slots))]
+    blocks = [-(-row.size * mixture.max_epochs // mixture.block_size) for row in found]
     horizon = _horizon(slots, blocks, mixture.max_shortfall)
-    return spark.createDataFrame(sources), spark.createDataFrame(turns), horizon
+    spark = rows.sparkSession
+    return _table(spark, sources, _SOURCES), _table(spark, turns, _TURNS), horizon
+
+
+def _table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def _horizon(slots: Sequence[int], blocks: Sequence[int], max_shortfall: float) -> int:

@@ -64,6 +64,18 @@ def test_a_large_source_is_tamed_and_a_tiny_one_does_not_end_the_stream(docs):
     assert counts == {"hot": pytest.approx(20_000, rel=0.03), "other": 10_000, "tiny": 1}
 
 
+def test_a_small_source_can_be_repeated_to_reach_its_weight(docs):
+    rows = docs(rows_for({"web": 100, "books": 10}), SOURCED)
+    mixture = Mixture({"web": 2, "books": 1}, block_size=3, max_epochs=3, max_shortfall=0, period=3)
+    placed = schedule_sources(rows, mixture)
+    assert rows_of(placed.groupBy("source", "selected", "epoch").count()) == [
+        *[("books", True, epoch, 10) for epoch in range(3)],
+        ("web", False, 0, 40),
+        ("web", True, 0, 60),
+    ]
+    assert placed.select("slot", "offset").distinct().count() == 130
+
+
 def test_blocks_can_be_measured_by_a_column(docs):
     rows = [(n, "long", 10) for n in range(50)] + [(n, "short", None) for n in range(50, 150)]
     mixture = Mixture({"long": 1, "short": 1}, size_col="tokens", block_size=10, max_shortfall=0)

@@ -15,7 +15,12 @@ from tenantlens.llm.packing import SequenceLimits, dot_product_packing, pack_seq
 from tenantlens.llm.tokenizing import BatchTokenizer
 from tests.llm.texts import prose
 
-FRAGMENTS = [*"ab1.'é日😀  \n\t\r\x0b\x1c\0\x85\xa0\u2003\u2028\u3000“", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *"ab1.,'é日😀  \n\t\r\x0b\x1c\0\x85\xa0\u2003\u2028\u3000“",
+    "'s",
+    "the",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")

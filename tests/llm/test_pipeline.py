@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tenantlens.cli import main
+from tenantlens.llm.__main__ import COMMANDS
 from tenantlens.llm.support.frames import stored
 from tests.builders import arrow_table
 from tests.llm.texts import edited, prose
@@ -42,3 +44,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, doc
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir, saved = write_corpus(tmp_path, [(1, "a b"), (2, "ab")], []), str(tmp_path / "saved")
+    commands = {job.__name__: job for job in COMMANDS}
+    main(["exact_copy_groups", "--data-dir", data_dir, "--save-as", saved], commands)
+    assert {row.keep_id for row in spark.read.parquet(saved).collect()} == {1}
