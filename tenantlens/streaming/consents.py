@@ -8,13 +8,16 @@ from tenantlens.plans.sharing.consent import current_decisions
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 
+_COMMITS_PER_PART = 50
+
 
 class ConsentBridge:
     """The latest decision per customer and business line, in whatever order decisions arrive.
 
-    A batch adds its own winners to the ``recent`` part of the table, and a reader takes the latest
-    of both parts. When the recent part has outgrown the ``settled`` one, the two are merged. Over
-    time, a decision is therefore written at most three times for that, however large the bridge is.
+    A batch adds its own winners to a recent part of the table, and a reader takes the latest of all
+    parts. A full part is compacted once. When the recent parts have outgrown the ``settled`` one,
+    all are merged into that. Over time, the rows written are therefore a small multiple of those
+    that arrived, however large the bridge is.
     """
 
     def __init__(self, out: OutputFolder):
@@ -22,12 +25,14 @@ class ConsentBridge:
 
     def add(self, batch: DataFrame) -> None:
         """Let the decisions of a batch compete with the stored ones."""
-        part = "recent" if self.result.partitions() else "settled"
-        self.result.append(current_decisions(batch).withColumn("part", F.lit(part)))
-        if self.result.read(["recent"]).count() > self.result.read(["settled"]).count():
-            merged = current_decisions(self.result.read())
-            self.result.replace(merged.withColumn("part", F.lit("settled")))
-        self.result.compact()
+        table = self.result
+        number, commits = divmod(table.version, _COMMITS_PER_PART)
+        if not commits:
+            table.compact(max_writes=1)
+        part = f"recent_{number}" if table.partitions() else "settled"
+        table.append(current_decisions(batch).withColumn("part", F.lit(part)))
+        if part != "settled" and table.count() > 2 * table.read(["settled"]).count():
+            table.replace(current_decisions(table.read()).withColumn("part", F.lit("settled")))
 
     def read(self) -> DataFrame:
         """The bridge. A customer who withdrew keeps a row, with ``shared`` false."""

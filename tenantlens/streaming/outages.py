@@ -45,7 +45,7 @@ class OutageTracker:
             self.result.replace(runs, ["carried", "current"], settled_until=newest)
         else:
             late = arrived.where(F.col("probed_at") < settled_until)
-            self._rewind(late, settled_until, max(newest, settled_until))
+            self._rewind(late, earliest, settled_until, max(newest, settled_until))
 
     def read(self, min_seconds: int) -> DataFrame:
         """The outages so far, over or still going on."""
@@ -55,13 +55,15 @@ class OutageTracker:
         days = [day for day in self._probes.partitions() if day >= instant.partition(" ")[0]]
         return self._probes.read(days).where(F.col("probed_at") >= instant)
 
-    def _rewind(self, late: DataFrame, settled_until: str, newest: str) -> None:
+    def _rewind(self, late: DataFrame, earliest: str, settled_until: str, newest: str) -> None:
         """Go on as usual, but work out again the runs that end at or after a late probe."""
         first_late = late.groupBy("url").agg(F.min("probed_at").alias("since"))
         is_stale = F.col("since").isNotNull() & (
             F.isnull("recovered_at") | (F.col("recovered_at") >= F.col("since"))
         )
-        stale = lookup(self.result.read(), first_late, "url").where(is_stale)
+        state = F.col("state")
+        recent = ~state.startswith("closed") | (state >= f"closed_{earliest.partition(' ')[0]}")
+        stale = lookup(self.result.read().where(recent), first_late, "url").where(is_stale)
         restarts = first_late.union(stale.select("url", "started_at")).groupBy("url")
         restarts = checkpointed(restarts.agg(F.min("since").alias("since")))
 
@@ -72,8 +74,8 @@ class OutageTracker:
 
         states = {"carried", "current", *partitions_in(stale, "state")}
         valid = lookup(self.result.read(states), restarts, "url").where(~is_stale).drop("since")
-        runs = _runs_by_state(probes, newest, valid.where(F.col("state") == "carried"))
-        still_closed = valid.where(F.col("state").startswith("closed"))
+        runs = _runs_by_state(probes, newest, valid.where(state == "carried"))
+        still_closed = valid.where(state.startswith("closed"))
         self.result.replace(runs.unionByName(still_closed), states, settled_until=newest)
 
 
