@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,28 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, folder: Path, action) -> int:
+    """What an action writes to shuffles, according to an event log of its own."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    written = re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / "events").read_text())
+    return sum(map(int, written))
+
+
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(cramped):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = cramped.range(0, 90_000, numPartitions=8).select(key, F.sha1(F.bin("id")).alias("text"))
@@ -94,19 +117,12 @@ def test_a_load_shuffles_no_more_against_an_archive_ten_times_as_large(cramped,
         columns = {"id": F.md5(F.bin("row_id")), "creation_time": F.lit("2026-03-01T10:00:00")}
         return cramped.range(start, end).toDF("row_id").withColumns(columns)
 
-    def shuffled_bytes():
-        context = cramped.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
     load = events(-500, 500).withColumn("creation_time", F.lit("2026-03-02T10:00:00"))
     costs = []
     for size in (20_000, 200_000):
         archive = ActivityArchive(OutputFolder(cramped, str(tmp_path / str(size))))
         archive.merge(events(0, size))
-        before = shuffled_bytes()
-        archive.merge(load)
-        costs.append(shuffled_bytes() - before)
+        costs.append(shuffled_bytes(cramped, tmp_path / f"log{size}", partial(archive.merge, load)))
         assert archive.table.read().count() == size + 500
     assert 0 < costs[1] < 1.1 * costs[0], costs
 
