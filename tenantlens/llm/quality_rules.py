@@ -29,9 +29,8 @@ class QualityLimits:
     # A line goes if it is in more documents of its host than both of these limits allow.
     max_line_documents: int = 5
     max_line_share: float = 0.002
-    # What must be left of a document that lost lines.
-    min_words_left: int = 20
-    min_percent_left: int = 30
+    # Without those lines, a document must still have min_words, and this much of what it had.
+    min_percent_left: int = 50
 
 
 def apply_quality_rules(
@@ -66,7 +65,7 @@ def apply_quality_rules(
     )
     left = words - removed
     depleted = (removed > 0) & (
-        (left < limits.min_words_left) | (100 * left < limits.min_percent_left * words)
+        (left < limits.min_words) | (100 * left < limits.min_percent_left * words)
     )
     return judged.select(
         F.col("id").alias(id_col),

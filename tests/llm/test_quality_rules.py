@@ -47,7 +47,8 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(docs):
     rows += [(3, f"PAGE 77 of 9\r\n{menu}\n{prose(25, 3)}", "a")]
     rows += [(n, f"{prose(60, n)}\n{menu}", None) for n in range(4, 7)]
     rows += [(n, prose(60, "copied"), "a") for n in range(7, 20)]
-    found = by_id(apply_quality_rules(docs(rows, HOSTED), QualityLimits(max_line_documents=3)))
+    limits = QualityLimits(max_line_documents=3, min_percent_left=30)
+    found = by_id(apply_quality_rules(docs(rows, HOSTED), limits))
 
     assert found[0].cleaned_text == prose(60, 0) + "\n" and found[0].kept
     assert (found[0].n_removed_lines, found[0].n_removed_words) == (2, 64)
@@ -55,6 +56,20 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(docs):
     assert all(found[n].kept and found[n].cleaned_text == text for n, text, _ in rows[4:])
 
 
+def test_fifty_words_and_half_of_a_document_must_be_left(docs):
+    sizes = [(50, 5), (49, 5), (60, 60), (59, 60)]
+    rows = [
+        (n, f"{prose(own, n)}\n{prose(menu, 'menu')}", "a") for n, (own, menu) in enumerate(sizes)
+    ]
+    judged = apply_quality_rules(docs(rows, HOSTED), QualityLimits(max_line_documents=1))
+    assert rows_of(judged.select("doc_id", "kept")) == [
+        (0, True),
+        (1, False),
+        (2, True),
+        (3, False),
+    ]
+
+
 def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(docs):
     rows = [(n, prose(60, n) + "\nthe end" * (n < 4), "a") for n in range(16)]
     for share, removed in ((0.25, 0), (0.24, 4)):
