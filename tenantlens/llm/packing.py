@@ -66,7 +66,8 @@ def pack_sequences(
     bears loss. It is cut only if no sequence could hold it whole. ``token_ids`` are little-endian
     unsigned 32-bit numbers, without padding. A piece tells its example's ``id`` and ``doc_tokens``,
     its ``start`` in the example, its ``offset`` in the sequence, its ``length``, and how many
-    ``loss_tokens`` it ends with. Sequence ids are unique, but not consecutive.
+    ``loss_tokens`` it ends with. Sequence ids are unique, but not consecutive. The packing depends
+    on the order of the rows, so write the result before using it twice.
 
     A null text or prompt is empty. Every row is an example, whether its id is null or repeated.
     Of equally good examples the earlier one is placed. Other columns are ignored, and an empty

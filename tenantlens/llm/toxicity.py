@@ -7,8 +7,7 @@ number of words, so that one stray term in a long text is diluted.
 
 A ``BlockMaxIndex`` finds a text's nearest examples; they vote by their nearness, and are returned
 as evidence. Cross-validation decides how much length dilutes, and turns votes into probabilities.
-In it, a held-out example is matched only on terms that the other folds would have chosen without
-it.
+A held-out example is matched only on terms that the other folds would have chosen too.
 """
 
 from dataclasses import dataclass
@@ -52,7 +51,7 @@ class Neighbourhood:
 
     max_examples: int = 20_000
     max_terms: int = 5_000
-    min_g_statistic: float = 12.0
+    min_g_statistic: float = 10.0
     min_lift: float = 3.0
     dilutions: tuple[float, ...] = (1.0, 0.3, 0.1)
     voters: int = 15
