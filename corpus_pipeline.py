@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is written as Parquet and read again by the next, so that a lost executor costs only the
-stage that is running. All stages but the last return their input's columns.
+stage that is running. All stages but the last return their input's columns, whatever they are
+called. Texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,43 @@ from tenantlens.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    A null or empty text has no examples near it. Rows are judged one by one, whatever their id.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, then the smallest id, with null last. Null and empty texts are copies of each
+    other, and so are repeated rows.
+    """
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, with null last. Texts that are null or have no words all stay.
+    """
     return drop_near_copies(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, leaving out what is too much."""
+    """Interleave the sources by the square roots of their sizes, leaving out what is too much.
+
+    Null is a source of its own. Every row counts as one, whatever its text and id.
+    """
     return mix_sources(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens; one row per piece."""
+    """Pack the documents into sequences of 2,048 tokens; one row per piece.
+
+    Every row is packed, whatever its id. A null or empty text is just the end-of-document token.
+    """
     return packing_list(docs)
 
 

@@ -23,6 +23,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, doc
     exact = {500 + n: clean[n].replace(" ", "\n") for n in range(10)}
     near = {600 + n: edited(clean[n], 1, n) for n in range(5, 15)}
     texts = clean | toxic | exact | near | {700: None, None: prose(80, "no id")}
+    texts[705] = prose(100_000, "long", 300)
     rows = [(n, text, None, "hot" if n is None or n % 5 else None) for n, text in texts.items()]
     labels = [(n, int(n in toxic)) for n in range(0, 460, 2)]
     data_dir = write_corpus(tmp_path, rows, labels)
