@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a ``tokenizers`` definition."""
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,9 @@ from tenantlens.llm.support import arrays
 from tenantlens.llm.support.arrays import Texts
 
 _WORDS_PER_CALL = 1_000
-# The bytes that no white space character starts with in UTF-8.
+# The bytes that start neither a white space character in UTF-8 nor a special token.
 _STARTS_A_WORD = np.ones(256, bool)
-_STARTS_A_WORD[: ord(" ") + 1] = _STARTS_A_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_STARTS_A_WORD[: ord(" ") + 1] = _STARTS_A_WORD[[ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 class BatchTokenizer:
@@ -66,7 +67,7 @@ class BatchTokenizer:
         entries[entries < 0] = len(self._known_words) + np.arange(len(new))
 
         parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        encoded = [self._ids(part.cast(pa.string()).to_pylist()) for part in parts]
+        encoded = [self._ids(_joined(part)) for part in parts]
         ids = np.concatenate([np.empty(0, np.uint32), *encoded])
         ends = arrays.offsets_of(self._token_bytes[ids]).searchsorted(Texts.of(new).offsets[1:])
         self._known_offsets = np.concatenate([self._known_offsets, len(self._known_ids) + ends])
@@ -86,7 +87,7 @@ def _splits_at_words(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_additions = all(
         token["content"].isascii()
-        and token["content"].split() == [token["content"]]
+        and re.fullmatch(r"<[^\s.,]*", token["content"])
         and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
@@ -101,13 +102,26 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _joined(words: pa.Array) -> list[str]:
+    """The words, run together wherever the tokenizer will part them again, which it does faster."""
+    data, offsets = Texts.of(words)
+    starts = offsets[1:-1]
+    seconds = data[np.minimum(starts + 1, offsets[2:] - 1)]
+    apart = starts[(data[starts] != ord(" ")) | ~_STARTS_A_WORD[seconds]]
+    return arrays.packed(data, np.r_[0, apart, len(data)]).cast(pa.string()).to_pylist()
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and the white space that directly follows or precedes a word."""
+    """Places where the tokenizer's own pattern always splits, whatever else the text holds."""
     data = texts.data
     cuts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(arrays.is_space(data[1:-1])) + 1
-    before = data[spaces - 1]
-    ends_a_word = (before > ord(" ")) & (before < 128)
-    cuts[spaces] = ends_a_word | (data[spaces] == ord(" ")) & _STARTS_A_WORD[data[spaces + 1]]
+    is_blank, before = data[spaces] == ord(" "), data[spaces - 1]
+    after_word, before_word = (before > ord(" ")) & (before < 128), _STARTS_A_WORD[data[spaces + 1]]
+    cuts[spaces] = after_word | (is_blank & before_word)
+    cuts[spaces[after_word & ~is_blank & before_word] + 1] = True
+
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts[stops[data[stops - 1] - ord("a") < 26]] = True
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
