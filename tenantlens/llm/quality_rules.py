@@ -26,9 +26,11 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line goes if it is in more documents of its host than both of these limits allow.
+    # A line goes if it is in more documents of its host than this, however large the host is.
     max_line_documents: int = 5
+    # Lines of up to short_line_words recur by chance, so they must also exceed this share of them.
     max_line_share: float = 0.002
+    short_line_words: int = 3
     # Without those lines, a document must still have min_words, and this much of what it had.
     min_percent_left: int = 50
 
@@ -169,10 +171,12 @@ def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """Per document that loses any: the numbers of those lines, and how many words they hold."""
     documents = F.count_distinct(F.xxhash64("document"))
     hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    spread = lines.groupBy("host", "line").agg(documents.alias("documents"))
+    spread = lines.groupBy("host", "line", "n_words").agg(documents.alias("documents"))
     spread = lookup(spread.filter(F.col("documents") > limits.max_line_documents), hosts, "host")
-    too_common = F.col("documents") > limits.max_line_share * F.col("host_documents")
-    frequent = stored(spread.filter(too_common).select("line"))
+    beyond_chance = (F.col("n_words") > limits.short_line_words) | (
+        F.col("documents") > limits.max_line_share * F.col("host_documents")
+    )
+    frequent = stored(spread.filter(beyond_chance).select("line"))
 
     removed = possibly_in(lines, frequent, "line").join(frequent, "line", "left_semi")
     return (

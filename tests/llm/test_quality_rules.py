@@ -78,6 +78,26 @@ def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(docs):
         assert sum(row.n_removed_lines for row in judged.collect()) == removed
 
 
+def test_a_hot_host_loses_the_same_longer_lines_as_a_small_one(docs):
+    passage, menu, short = prose(60, "passage"), prose(4, "menu"), prose(3, "short")
+    texts = [f"{prose(10, n)}\n{passage}" for n in range(6)]
+    texts += [f"{prose(60, n)}\n{menu}" for n in range(6, 12)]
+    texts += [f"{prose(60, n)}\n{prose(20, 'quote')}" for n in range(12, 17)]
+    texts += [f"{prose(60, n)}\n{short}" for n in range(17, 23)]
+    rows = [(n, text, "hot") for n, text in enumerate(texts)]
+    rows += [(100 + n, text, "small") for n, text in enumerate(texts)]
+    rows += [(n, prose(8, n), "hot") for n in range(1000, 5000)]
+    found = by_id(apply_quality_rules(docs(rows, HOSTED)))
+
+    def verdicts(first):
+        return [(found[first + n].n_removed_words, found[first + n].kept) for n in range(23)]
+
+    longer = [(60, False)] * 6 + [(4, True)] * 6 + [(0, True)] * 5
+    assert verdicts(0) == longer + [(0, True)] * 6
+    assert verdicts(100) == longer + [(3, True)] * 6
+    assert found[0].cleaned_text == prose(10, 0)
+
+
 def test_null_ids_repeated_rows_and_empty_tables(docs):
     rows = [(None, prose(60, 1), None)] * 9 + [(1, None, None)]
     judged = apply_quality_rules(docs(rows, HOSTED)).select("doc_id", "kept")
