@@ -5,8 +5,12 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``c
 Giving each slot to the released block with the earliest deadline meets every deadline, so after
 any number of slots ``t`` every source is less than one block away from ``w * t``.
 
+A source is given no more weight than it has blocks for, so no slot of the stream stays empty and
+the bound holds for the selected rows up to the last one.
+
 Weights are whole slots of a period, after which the schedule repeats. Only that one period is
-worked out in Python; each document finds its slot from it by arithmetic.
+worked out in Python; each document finds its slot from it by arithmetic. If a weight is too fine
+for a short period, the period is the whole stream.
 """
 
 import heapq
@@ -25,6 +29,8 @@ _SOURCES = pa.schema(
     {"name": pa.string()} | dict.fromkeys(["number", "cells", "total", "slots"], pa.int64())
 )
 _TURNS = pa.schema(dict.fromkeys(["number", "turn", "slot_in_period"], pa.int64()))
+# With this many slots of a period, rounding changes a weight by about half a percent at most.
+_MIN_ROUNDED_SLOTS = 100
 
 
 @dataclass(frozen=True)
@@ -37,8 +43,8 @@ class Mixture:
         size_col: The column that measures a row, such as its tokens. By default each counts as one.
         block_size: The size of a block in that measure. A row belongs to the block it starts in.
         max_epochs: How often a source may be gone through before it has run out.
-        max_shortfall: The slots of a source that ran out stay empty. The stream ends when this
-            share of its slots is empty; with 0, when the first source runs out.
+        max_shortfall: The share of all weight that sources too small for theirs may give up to the
+            others, for a longer stream. With 0, the stream ends when the first source runs out.
         period: Slots per repetition: the resolution of the weights, and the most sources to mix.
     """
 
@@ -129,10 +135,10 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
         F.col(source_col).cast("string").alias("source"),
         size.cast("long").alias("size"),
     )
-    sources, turns, horizon = _plan(rows, mixture)
+    sources, turns, period, horizon = _plan(rows, mixture)
     rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
 
-    period, block_size = mixture.period, mixture.block_size
+    block_size = mixture.block_size
     blocks = _with_starts(rows.filter(F.col("number").isNotNull()), mixture.seed)
     blocks = blocks.withColumn("epoch", F.explode(F.lit(list(range(mixture.max_epochs)))))
     blocks = blocks.withColumn("start", F.col("start") + F.col("epoch") * F.col("total"))
@@ -157,8 +163,8 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
     return placed.unionByName(left_out.withColumns(unplaced), allowMissingColumns=True)
 
 
-def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
-    """The sources and their turns, each at most one row per slot of a period; the stream's end."""
+def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int, int]:
+    """The sources, the turns of one period, its length, and the stream's end."""
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     if mixture.weights is not None:
         wanted = [source for source, weight in mixture.weights.items() if weight > 0]
@@ -172,16 +178,28 @@ def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]
         mixture.weights[row.source] if mixture.weights else row.size**mixture.size_exponent
         for row in found
     ]
-    slots = apportion(weights, mixture.period)
+    blocks = [-(-row.size * mixture.max_epochs // mixture.block_size) for row in found]
+    slots, horizon = _feasible_slots(weights, blocks, mixture)
     sources = [
         (row.source, number, math.isqrt(row.rows), row.size, slots[number])
         for number, row in enumerate(found)
     ]
     turns = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(slots))]
-    blocks = [-(-row.size * mixture.max_epochs // mixture.block_size) for row in found]
-    horizon = _horizon(slots, blocks, mixture.max_shortfall)
     spark = rows.sparkSession
-    return _table(spark, sources, _SOURCES), _table(spark, turns, _TURNS), horizon
+    return _table(spark, sources, _SOURCES), _table(spark, turns, _TURNS), sum(slots) or 1, horizon
+
+
+def _feasible_slots(
+    weights: Sequence[float], blocks: Sequence[int], mixture: Mixture
+) -> tuple[list[int], int]:
+    """The slots of a period for each weight, and the length of a stream that the blocks fill."""
+    length, total = _horizon(weights, blocks, mixture.max_shortfall), sum(weights)
+    quotas = [min(max(round(own * length / total), 1), held) for own, held in zip(weights, blocks)]
+    length, period = sum(quotas), mixture.period
+    if length <= period or min(quotas) * period < _MIN_ROUNDED_SLOTS * length:
+        return quotas, length
+    slots = apportion(quotas, period)
+    return slots, min(quota * period // own for quota, own in zip(quotas, slots))
 
 
 def _table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
@@ -189,13 +207,13 @@ def _table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
-def _horizon(slots: Sequence[int], blocks: Sequence[int], max_shortfall: float) -> int:
-    """The most slots that a stream can have if at most ``max_shortfall`` of them are empty."""
-    period = sum(slots)
+def _horizon(weights: Sequence[float], blocks: Sequence[int], max_shortfall: float) -> int:
+    """The most slots to share by weight if blocks may lack for ``max_shortfall`` of them."""
+    total = sum(weights)
 
     def too_long(length: int) -> bool:
-        missing = (max(own * length - held * period, 0) for own, held in zip(slots, blocks))
-        return sum(missing) > max_shortfall * length * period
+        missing = (max(own * length - held * total, 0) for own, held in zip(weights, blocks))
+        return sum(missing) > max_shortfall * length * total
 
     beyond = math.ceil(sum(blocks) / (1 - max_shortfall)) + 2
     return bisect_left(range(beyond), True, key=too_long) - 1

@@ -22,6 +22,17 @@ def rows_for(sizes):
     return list(enumerate(source for source, size in sizes.items() for _ in range(size)))
 
 
+def largest_lag(placed):
+    """The most blocks by which a source is ever off its weight, along the selected rows."""
+    stream = sorted({(row.slot, row.source, row.weight) for row in placed if row.selected})
+    served, lags = Counter(), []
+    for now, (_, source, weight) in enumerate(stream):
+        lags += [served[source] - weight * now, served[source] + 1 - weight * (now + 1)]
+        served[source] += 1
+    lags += [served[row.source] - row.weight * len(stream) for row in placed]
+    return max(map(abs, lags))
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
 def test_every_source_stays_within_one_block_of_its_weight(slots):
     period, served = sum(slots), [0] * len(slots)
@@ -64,6 +75,19 @@ def test_a_large_source_is_tamed_and_a_tiny_one_does_not_end_the_stream(docs):
     assert counts == {"hot": pytest.approx(20_000, rel=0.03), "other": 10_000, "tiny": 1}
 
 
+@pytest.mark.parametrize("tiny", [0, 1])
+def test_the_selected_rows_stay_within_one_block_to_the_end_of_the_stream(docs, tiny):
+    sizes = {"hot": 20_000, "tiny": tiny} | {f"other{n}": 2100 + n for n in range(19)}
+    placed = schedule_sources(docs(rows_for(sizes), SOURCED)).collect()
+    assert largest_lag(placed) < 1
+
+    slots = {row.slot for row in placed if row.selected}
+    assert slots == set(range(len(slots))) and len(slots) > 11_500
+    total = sum(size**0.5 for size in sizes.values())
+    weights = {row.source: row.weight for row in placed}
+    assert sum(max(sizes[s] ** 0.5 / total - own, 0) for s, own in weights.items()) < 0.01
+
+
 def test_a_small_source_can_be_repeated_to_reach_its_weight(docs):
     rows = docs(rows_for({"web": 100, "books": 10}), SOURCED)
     mixture = Mixture({"web": 2, "books": 1}, block_size=3, max_epochs=3, max_shortfall=0, period=3)
