@@ -8,27 +8,34 @@ any number of slots ``t`` every source is less than one block away from ``w * t`
 A source is given no more weight than it has blocks for, so no slot of the stream stays empty and
 the bound holds for the selected rows up to the last one.
 
-Weights are whole slots of a period, after which the schedule repeats. Only that one period is
-worked out in Python; each document finds its slot from it by arithmetic. If a weight is too fine
-for a short period, the period is the whole stream.
+Weights are whole slots of a period, after which the schedule repeats; by default that is the whole
+stream. Only the order of turns is worked out in Python, and each document looks its slot up in it.
+
+Sources of equal size and weight are scheduled as one *team*, whose turns go round its members. The
+window of each turn lies inside that of the member's block, so the bound holds for each of them.
+Only teams are collected, and ``n`` rows have fewer than ``√(2n)`` different sizes of source.
 """
 
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlens.llm.support.frames import stored
+from tenantlens.llm.support.frames import MAX_BROADCAST_ROWS, Batches, map_batches, stored
+from tenantlens.operators.ordered import with_running_total
 
-_SOURCES = pa.schema(
-    {"name": pa.string()} | dict.fromkeys(["number", "cells", "total", "slots"], pa.int64())
+_WEIGHTS = pa.schema({"name": pa.string(), "given": pa.float64()})
+_TEAMS = pa.schema(
+    {"given": pa.float64()} | dict.fromkeys(["total", "members", "team", "slots"], pa.int64())
 )
-_TURNS = pa.schema(dict.fromkeys(["number", "turn", "slot_in_period"], pa.int64()))
+_TURNS = pa.schema(dict.fromkeys(["team", "turn", "slot_in_period"], pa.int64()))
+_TURNS_PER_BATCH = 10_000
 # With this many slots of a period, rounding changes a weight by about half a percent at most.
 _MIN_ROUNDED_SLOTS = 100
 
@@ -45,7 +52,8 @@ class Mixture:
         max_epochs: How often a source may be gone through before it has run out.
         max_shortfall: The share of all weight that sources too small for theirs may give up to the
             others, for a longer stream. With 0, the stream ends when the first source runs out.
-        period: Slots per repetition: the resolution of the weights, and the most sources to mix.
+        period: Slots per repetition, to schedule a very long stream faster. It is used only if the
+            weights can be rounded to it with little change, which shortens the stream a little.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -54,11 +62,11 @@ class Mixture:
     block_size: int = 4
     max_epochs: int = 1
     max_shortfall: float = 0.01
-    period: int = 10_000
+    period: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.block_size, self.max_epochs, self.period) < 1:
+        if min(self.block_size, self.max_epochs, 1 if self.period is None else self.period) < 1:
             raise ValueError("The block size, the epochs and the period must be positive.")
         if not 0 <= self.max_shortfall < 1:
             raise ValueError("The shortfall must be at least 0 and below 1.")
@@ -110,21 +118,19 @@ def apportion(weights: Sequence[float], period: int) -> list[int]:
     return slots
 
 
-def earliest_deadline_first(slots: Sequence[int]) -> list[tuple[int, int]]:
+def earliest_deadline_first(slots: Sequence[int]) -> Iterator[tuple[int, int]]:
     """The source and its block for every slot of a period, given each source's number of slots."""
     period = sum(slots)
     waiting = [(0, source, 0) for source in range(len(slots))]
     released: list[tuple[int, int, int]] = []
-    order = []
     for now in range(period):
         while waiting and waiting[0][0] <= now:
             _, source, block = heapq.heappop(waiting)
             deadline = -(-(block + 1) * period // slots[source])
             heapq.heappush(released, (deadline, source, block))
         _, source, block = heapq.heappop(released)
-        order.append((source, block))
+        yield source, block
         heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-    return order
 
 
 def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) -> DataFrame:
@@ -136,57 +142,88 @@ def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) ->
         size.cast("long").alias("size"),
     )
     sources, turns, period, horizon = _plan(rows, mixture)
-    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
 
     block_size = mixture.block_size
-    blocks = _with_starts(rows.filter(F.col("number").isNotNull()), mixture.seed)
+    blocks = _with_starts(rows.filter(F.col("team").isNotNull()), mixture.seed)
     blocks = blocks.withColumn("epoch", F.explode(F.lit(list(range(mixture.max_epochs)))))
     blocks = blocks.withColumn("start", F.col("start") + F.col("epoch") * F.col("total"))
     blocks = blocks.withColumn("block", F.expr(f"start div {block_size}"))
-    blocks = blocks.withColumn("turn", F.col("block") % F.col("slots"))
-    slot = F.expr("block div slots") * period + F.col("slot_in_period")
-    placed = blocks.join(F.broadcast(turns), ["number", "turn"]).select(
+    blocks = blocks.withColumn("team_block", F.col("block") * F.col("members") + F.col("member"))
+    blocks = blocks.withColumn("turn", F.col("team_block") % F.col("slots"))
+    slot = F.expr("team_block div slots") * period + F.col("slot_in_period")
+    placed = blocks.join(turns, ["team", "turn"]).select(
         "doc",
         "id",
         "source",
-        (F.col("slots") / period).alias("weight"),
+        (F.col("slots") / (F.col("members") * period)).alias("weight"),
         "epoch",
         "block",
-        F.expr(f"block * {period} div slots").alias("release"),
-        F.expr(f"((block + 1) * {period} + slots - 1) div slots").alias("deadline"),
+        F.expr(f"block * members * {period} div slots").alias("release"),
+        F.expr(f"((block + 1) * members * {period} + slots - 1) div slots").alias("deadline"),
         slot.alias("slot"),
         (F.col("start") % block_size).alias("offset"),
         (slot < horizon).alias("selected"),
     )
-    left_out = rows.filter(F.col("number").isNull()).select("doc", "id", "source")
+    left_out = rows.filter(F.col("team").isNull()).select("doc", "id", "source")
     unplaced = {"weight": F.lit(0.0), "epoch": F.lit(0), "selected": F.lit(False)}
     return placed.unionByName(left_out.withColumns(unplaced), allowMissingColumns=True)
 
 
 def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int, int]:
     """The sources, the turns of one period, its length, and the stream's end."""
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    if mixture.weights is not None:
-        wanted = [source for source, weight in mixture.weights.items() if weight > 0]
-        source = F.col("source")
-        totals = totals.filter(source.isin(wanted) | (source.isNull() & F.lit(None in wanted)))
-    found = totals.orderBy("source").limit(mixture.period + 1).collect()
-    if len(found) > mixture.period:
-        raise ValueError(f"A period of {mixture.period} slots is too short for so many sources.")
-
-    weights = [
-        mixture.weights[row.source] if mixture.weights else row.size**mixture.size_exponent
-        for row in found
+    spark = rows.sparkSession
+    sources = stored(_weighted_sources(rows, mixture.weights))
+    found = sorted(sources.groupBy("given", "total").agg(F.count("*").alias("members")).collect())
+    weights = [row.members * (row.given or row.total**mixture.size_exponent) for row in found]
+    blocks = [
+        row.members * -(-row.total * mixture.max_epochs // mixture.block_size) for row in found
     ]
-    blocks = [-(-row.size * mixture.max_epochs // mixture.block_size) for row in found]
     slots, horizon = _feasible_slots(weights, blocks, mixture)
-    sources = [
-        (row.source, number, math.isqrt(row.rows), row.size, slots[number])
-        for number, row in enumerate(found)
+
+    teams = _table(((*row, team, slots[team]) for team, row in enumerate(found)), _TEAMS)
+    sources = sources.join(F.broadcast(spark.createDataFrame(teams)), ["given", "total"])
+    sources = with_running_total(sources, "member", F.lit(1), ["team"], ["name"])
+    sources = stored(sources.withColumn("member", F.col("member") - 1).drop("given"))
+    sources = _broadcast_if_few(sources, sum(row.members for row in found))
+    return sources, _broadcast_if_few(_turns(spark, slots), sum(slots)), sum(slots) or 1, horizon
+
+
+def _weighted_sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """The sources to mix, with their sizes and ``given`` weights, which are 0 if none are given."""
+    sources = rows.groupBy("source").agg(
+        F.sum("size").alias("total"), F.floor(F.sqrt(F.count("*"))).alias("cells")
+    )
+    if weights is None:
+        return sources.withColumn("given", F.lit(0.0)).withColumnRenamed("source", "name")
+    wanted = [
+        (source if source is None else str(source), float(weight))
+        for source, weight in weights.items()
+        if weight > 0
     ]
-    turns = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(slots))]
-    spark = rows.sparkSession
-    return _table(spark, sources, _SOURCES), _table(spark, turns, _TURNS), sum(slots) or 1, horizon
+    given = F.broadcast(rows.sparkSession.createDataFrame(_table(wanted, _WEIGHTS)))
+    return sources.join(given, F.col("source").eqNullSafe(F.col("name"))).drop("source")
+
+
+def _turns(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
+    """One row per slot of a period. A long one is written by a task, a batch at a time."""
+
+    def turns() -> Iterator[tuple[int, int, int]]:
+        return ((*turn, slot) for slot, turn in enumerate(earliest_deadline_first(slots)))
+
+    def in_batches(_: Batches) -> Batches:
+        remaining = turns()
+        while batch := list(islice(remaining, _TURNS_PER_BATCH)):
+            yield from _table(batch, _TURNS).to_batches()
+
+    if sum(slots) <= _TURNS_PER_BATCH:
+        return spark.createDataFrame(_table(turns(), _TURNS))
+    schema = ", ".join(f"{name} long" for name in _TURNS.names)
+    return stored(map_batches(spark.range(1, numPartitions=1), in_batches, schema))
+
+
+def _broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
 def _feasible_slots(
@@ -195,16 +232,16 @@ def _feasible_slots(
     """The slots of a period for each weight, and the length of a stream that the blocks fill."""
     length, total = _horizon(weights, blocks, mixture.max_shortfall), sum(weights)
     quotas = [min(max(round(own * length / total), 1), held) for own, held in zip(weights, blocks)]
-    length, period = sum(quotas), mixture.period
+    length = sum(quotas)
+    period = mixture.period or length
     if length <= period or min(quotas) * period < _MIN_ROUNDED_SLOTS * length:
         return quotas, length
     slots = apportion(quotas, period)
     return slots, min(quota * period // own for quota, own in zip(quotas, slots))
 
 
-def _table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def _horizon(weights: Sequence[float], blocks: Sequence[int], max_shortfall: float) -> int:
@@ -227,11 +264,12 @@ def _with_starts(rows: DataFrame, seed: int) -> DataFrame:
     """
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
     rows = rows.withColumn("cell", F.pmod("draw", "cells"))
-    cells = rows.groupBy("number", "cell").agg(F.sum("size").alias("size"))
-    through_cell = F.sum("size").over(Window.partitionBy("number").orderBy("cell"))
-    cells = stored(cells.select("number", "cell", (through_cell - F.col("size")).alias("before")))
+    cell = ["team", "member", "cell"]
+    cells = rows.groupBy(*cell).agg(F.sum("size").alias("size"))
+    through_cell = F.sum("size").over(Window.partitionBy("team", "member").orderBy("cell"))
+    cells = stored(cells.select(*cell, (through_cell - F.col("size")).alias("before")))
 
-    in_cell = Window.partitionBy("number", "cell").orderBy("draw", "id", "size")
+    in_cell = Window.partitionBy(*cell).orderBy("draw", "id", "size")
     through_row = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
     start = F.col("before") + through_row - F.col("size")
-    return rows.join(cells, ["number", "cell"]).withColumn("start", start)
+    return rows.join(cells, cell).withColumn("start", start)

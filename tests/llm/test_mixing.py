@@ -75,10 +75,10 @@ def test_a_large_source_is_tamed_and_a_tiny_one_does_not_end_the_stream(docs):
     assert counts == {"hot": pytest.approx(20_000, rel=0.03), "other": 10_000, "tiny": 1}
 
 
-@pytest.mark.parametrize("tiny", [0, 1])
-def test_the_selected_rows_stay_within_one_block_to_the_end_of_the_stream(docs, tiny):
+@pytest.mark.parametrize("tiny, period", [(1, None), (0, 10_000)])
+def test_the_selected_rows_stay_within_one_block_to_the_end_of_the_stream(docs, tiny, period):
     sizes = {"hot": 20_000, "tiny": tiny} | {f"other{n}": 2100 + n for n in range(19)}
-    placed = schedule_sources(docs(rows_for(sizes), SOURCED)).collect()
+    placed = schedule_sources(docs(rows_for(sizes), SOURCED), Mixture(period=period)).collect()
     assert largest_lag(placed) < 1
 
     slots = {row.slot for row in placed if row.selected}
@@ -121,11 +121,28 @@ def test_a_hot_source_is_ranked_by_many_tasks(cramped):
     assert max(count for _, count in per_task.collect()) < 20_000 / 4
 
 
-def test_settings_that_cannot_work_are_refused(docs):
+def test_settings_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"a": -1})
-    with pytest.raises(ValueError, match="too short"):
-        schedule_sources(docs(rows_for(dict.fromkeys("abc", 1)), SOURCED), Mixture(period=2))
+
+
+def test_more_sources_than_a_period_has_slots_are_all_mixed(docs):
+    few = mix_sources(docs(rows_for(dict.fromkeys("abc", 1)), SOURCED), Mixture(period=2))
+    assert few.count() == 3
+
+    sizes = {None: 3000, "large": 700} | {f"host{n}": 1 + n % 6 for n in range(12_000)}
+    mixture = Mixture(size_exponent=1, block_size=1)
+    placed = schedule_sources(docs(rows_for(sizes), SOURCED), mixture).collect()
+    assert sorted(row.slot for row in placed if row.selected) == list(range(sum(sizes.values())))
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    assert largest_lag(placed) < 1
+
+
+def test_a_light_source_is_not_raised_to_a_whole_slot_of_the_period(docs):
+    rows = docs(rows_for({"web": 990, "rare": 500}), SOURCED)
+    mixture = Mixture({"web": 99, "rare": 1}, block_size=1, max_shortfall=0, period=10)
+    counts = mix_sources(rows, mixture).groupBy("source").count()
+    assert rows_of(counts) == [("rare", 10), ("web", 990)]
 
 
 def test_the_job_places_every_document_within_its_window(spark, sample_dir, sample_texts):
