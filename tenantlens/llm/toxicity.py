@@ -41,7 +41,6 @@ class Neighbourhood:
 
     Attributes:
         max_examples: The most labelled documents to index.
-        max_terms: The most dimensions of the vector space.
         min_g_statistic, min_lift: A term is a dimension if a G-test finds that it depends on the
             label, and if it multiplies or divides the odds of toxicity by at least the lift.
         dilutions: The squared weights per word to try for a text's own dimension.
@@ -50,7 +49,6 @@ class Neighbourhood:
     """
 
     max_examples: int = 20_000
-    max_terms: int = 5_000
     min_g_statistic: float = 10.0
     min_lift: float = 3.0
     dilutions: tuple[float, ...] = (1.0, 0.3, 0.1)
@@ -301,8 +299,7 @@ def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.nda
         lambda own_clean, own_toxic: strength(clean - own_clean, toxic - own_toxic).isNotNull(),
     )
     terms = counts.select("term", strength(clean, toxic).alias("g"), without.alias("without"))
-    terms = terms.dropna().orderBy(F.desc("g"), "term").limit(settings.max_terms)
-    terms = terms.toArrow().sort_by("term")
+    terms = terms.dropna().toArrow().sort_by("term")
     flags = np.array(terms["without"].to_pylist(), bool).reshape(-1, _FOLDS)
     return terms["term"].to_numpy(), flags
 

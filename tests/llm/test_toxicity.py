@@ -91,6 +91,22 @@ def test_length_dilutes_more_where_clean_texts_use_the_words_in_passing(docs, fr
     assert drop_toxic(docs([(1, f"{prose(300, 1, 40)} yax"), (2, insulting(2))]), wary).count() == 1
 
 
+def test_the_rarest_telling_words_count_however_many_stronger_ones_there_are(docs, frame):
+    def insults(group):
+        # Made up for the test, and too short to have stems.
+        return [f"x{100 * group + n:04}" for n in range(100)]
+
+    groups = [group for group in range(60) for _ in range(8)] + [60] * 6
+    texts = [" ".join(random.Random(n).sample(insults(own), 100)) for n, own in enumerate(groups)]
+    texts += [prose(20, n, 40) for n in range(2000)]
+    labels = frame(LABELS, [(n, int(n < len(groups))) for n in range(len(texts))])
+    rich = train_toxicity_model(docs(list(enumerate(texts))), labels)
+
+    (found,) = score_toxicity(docs([(1, " ".join(insults(60)))]), rich).collect()
+    assert len(rich.vocabulary) >= 6100
+    assert found.score > 0.5 and [own.label for own in found.evidence] == [1, 1, 1]
+
+
 def test_null_ids_repeated_rows_and_empty_tables(docs, frame, model):
     scored = score_toxicity(docs([(None, "zorg"), (1, "zorg"), (1, "zorg")]), model).collect()
     assert len(scored) == 3 and len({row.score for row in scored}) == 1
