@@ -14,6 +14,9 @@ COMMANDS = (
     jobs.repeated_passages,
     jobs.source_mixture,
     jobs.packed_pieces,
+    jobs.document_languages,
+    jobs.whitened_embeddings,
+    jobs.dataset_manifest,
 )
 
 if __name__ == "__main__":

@@ -1,17 +1,22 @@
 """Each operator with its production settings, over the tables in a folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and
-``pages`` (page_id, url, html), each a Parquet file or folder of that name.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each a Parquet file
+or folder of that name.
 """
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.text import is_true
 from tenantlens.llm.exact_dedup import exact_copies
 from tenantlens.llm.html_extraction import extract_main_text, train_extractor
 from tenantlens.llm.jaccard_join import jaccard_join
+from tenantlens.llm.language_id import identify_languages, train_language_model
+from tenantlens.llm.merkle import merkle_manifest
 from tenantlens.llm.mixing import schedule_sources
 from tenantlens.llm.packing import pack_sequences
 from tenantlens.llm.quality_classifier import score_quality, train_quality_model
@@ -19,6 +24,7 @@ from tenantlens.llm.quality_rules import apply_quality_rules
 from tenantlens.llm.suffix_dedup import remove_repeated_passages
 from tenantlens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tenantlens.llm.url_filter import UrlRule, filter_urls
+from tenantlens.llm.whitening import fit_whitening, whiten
 from tenantlens.session import prepared
 
 GOOD_FROM = 0.7
@@ -31,6 +37,8 @@ URL_RULES = (
     UrlRule("example.com", "/de/", block=True),
     UrlRule("org", "/fr/", block=False),
 )
+EMBEDDING_STEPS = 256
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,6 +114,53 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Whiten the finite embeddings, rounded down to 256ths; one row per vector and component.
+
+    ``deviation`` is the exact squared distance from the mean of the ``n`` distinct vectors, times
+    ``n`` squared, or null if that is too large for 64 bits.
+    """
+    is_finite = F.forall("embedding", lambda entry: F.abs(entry) < math.inf)
+    steps = F.transform("embedding", lambda entry: F.floor(EMBEDDING_STEPS * entry.cast("double")))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").filter(is_finite)
+    vectors = vectors.select("vec_id", steps.alias("embedding"))
+    model = fit_whitening(vectors, max_components=components)
+
+    n = F.lit(model.n).cast("long")
+    sums = F.lit([int(own) if abs(own) < 2**53 else None for own in model.sums]).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, own: F.try_subtract(F.try_multiply(n, x), own))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return (
+        whiten(vectors.withColumn("deviation", deviation), model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and for each of them the proof that it lies under it."""
+    return merkle_manifest(read_corpus_table(spark, data_dir, "documents"), MANIFEST_FIELDS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document's languages. A fifth of the labels is held out, to judge the model."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _id_remainder(5) == 0
+    found = identify_languages(docs, train_language_model(docs.filter(~held_out)))
+    return found.select("doc_id", is_true(held_out).alias("held_out"), *found.columns[1:])
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model that the labels in ``data_dir`` give for ``docs``, without the held-out fifth."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
@@ -140,7 +195,7 @@ def _id_remainder(divisor: int) -> Column:
 def _decided(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",
-        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        is_true(held_out).alias("held_out"),
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
         *scored.columns[2:],

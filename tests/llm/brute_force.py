@@ -81,3 +81,37 @@ def repeated_passages(rows: list, window: int = 50) -> dict:
             at += length
         found[doc_id] = spans, bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
     return found
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(row: tuple) -> str:
+    return sha256(*("-" if own is None else f"{len(str(own).encode())}:{own}" for own in row))
+
+
+def merkle_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple]]]:
+    """The top hash, and for each leaf its position and siblings on every level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fanout] for start in range(0, len(nodes), fanout)]
+        for leaf, proof in enumerate(proofs):
+            run, position = divmod(leaf // span, fanout)
+            proof.append((position, runs[run][:position] + runs[run][position + 1 :]))
+        nodes, span = [sha256(*run) for run in runs], span * fanout
+    return nodes[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], fanout: int = 16) -> list[tuple]:
+    """Row, leaf, subroot, root and proof, for rows that start with their id and their source."""
+    sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, merkle_leaf(row)))
+    members = [[row for row in ordered if row[1] == source] for source in sources]
+    trees = [merkle_tree(list(map(merkle_leaf, own)), fanout) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (row, merkle_leaf(row), subroot, root, proof + upper)
+        for own, (subroot, proofs), upper in zip(members, trees, upper_proofs)
+        for row, proof in zip(own, proofs)
+    ]
