@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantlens.defaults import AS_OF
 from tenantlens.plans.servers import backups, fingerprints, logs, portals
 from tenantlens.session import checkpointed
+from tenantlens.sources.folders import file_fingerprints, store_at
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
 
@@ -85,6 +86,10 @@ def backup_files_check(
     pattern: str = "*",
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Like ``backup_folder_check``, for the files that lie in a folder and the stored manifest."""
-    manifest = backups.BackupManifest(OutputFolder(spark, out_dir))
-    return manifest.check(backups.folder_fingerprints(spark, folder, pattern), as_of)
+    """Like ``backup_folder_check``, for the files that lie in a folder and the stored manifest.
+
+    Executors list the folder and hash its files, of any name and size, so all must be able to reach
+    it.
+    """
+    files = file_fingerprints(spark, store_at(spark, folder), pattern)
+    return backups.BackupManifest(OutputFolder(spark, out_dir)).check(files, as_of)

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.defaults import API_HOST
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 API_HOST_SETTING = "spark.tenantlens.apiHost"
 
-# Every reader applies these, because results or the handling of hot keys depend on them.
+# Every reader applies these, because results, hot keys or Python tasks' memory depend on them.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -77,7 +79,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {

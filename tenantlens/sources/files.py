@@ -19,9 +19,9 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
-    def absolute_path(self, path: str) -> str:
-        """``path`` from the root of the file system, without scheme or host."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme and host."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out; none if it does not exist."""
