@@ -1,25 +1,43 @@
 """How rows are laid out in Parquet files."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.sources.files import FileSystem
+
+
+class Buckets(NamedTuple):
+    """Rows dealt to ``count`` files by the hash of ``key``, as a shuffle would deal them."""
+
+    key: str
+    count: int
+
 
 @dataclass(frozen=True)
 class Layout:
     """Partition folders to prune by, and an order within files for Parquet's statistics.
 
     With ``across_files``, the order also holds from each file of a folder to the next by name.
+    With ``buckets``, each folder gets one file per bucket instead, in the order of their key.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     across_files: bool = False
+    buckets: Buckets | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives a quiet partition one file and spreads a busy one over many."""
+        if self.buckets:
+            key, count = self.buckets
+            dealt = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+            return dealt.partitionBy(*self.partition_by)
         if self.across_files:
             # The hash lets a range end among rows that tie, such as all those without a time.
             rows = rows.repartitionByRange(*self.partition_by, *self.sort_by, F.hash(*rows.columns))
@@ -29,5 +47,23 @@ class Layout:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by)
 
+    def save(self, rows: DataFrame, path: str) -> None:
+        """Write rows as Parquet to a new folder."""
+        if not self.buckets:
+            return self.writer(rows).parquet(path)
+        place = FileSystem(rows.sparkSession, path).qualified(path)
+        with passing_table(rows.sparkSession) as name:
+            self.writer(rows).saveAsTable(name, format="parquet", path=place)
+
 
 FLAT = Layout()
+
+
+@contextmanager
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is needed for a moment. Its files outlive it."""
+    name = f"tenantlens_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

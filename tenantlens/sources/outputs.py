@@ -46,6 +46,11 @@ class OutputFolder:
         """Open a table that is added to from run to run, rather than written anew."""
         return StoredTable(self.spark, f"{self.path}/{name}", layout)
 
+    def tables(self) -> list[str]:
+        """The names of the Parquet tables directly in this folder, of either kind."""
+        names = (name for name in self._files.folders_in(self.path) if "." not in name)
+        return [name for name in names if self._complete(name) or self.stored_table(name).exists]
+
     def location(self, name: str) -> str:
         """The folder of the output's current edition."""
         for edition in reversed(self._editions(name)):
@@ -98,8 +103,8 @@ class OutputFolder:
         unused = []
         for name in self._files.folders_in(self.path):
             if editions := self._editions(name):
-                complete = [e for e in editions if self._files.exists(f"{e}/_SUCCESS")]
-                unused += [edition for edition in editions if edition not in complete[-1:]]
+                current = self._complete(name)[-1:]
+                unused += [edition for edition in editions if edition not in current]
             elif (table := self.stored_table(name)).exists:
                 unused += table.unused_folders()
             else:
@@ -111,6 +116,9 @@ class OutputFolder:
         names = self._files.folders_in(folder)
         return [f"{folder}/{edition}" for edition in names if re.fullmatch(r"v\d{6}", edition)]
 
+    def _complete(self, name: str) -> list[str]:
+        return [own for own in self._editions(name) if self._files.exists(f"{own}/_SUCCESS")]
+
     def _publish(self, name: str, writer: DataFrameWriter) -> None:
         number = max((int(edition[-6:]) for edition in self._editions(name)), default=0) + 1
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -67,6 +67,13 @@ class StoredTable:
         """Whether anything was ever written, be it no rows."""
         return self._head.schema is not None
 
+    @property
+    def schema(self) -> StructType:
+        """The columns, as the first write gave them."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return StructType.fromJson(self._head.schema)
+
     @property
     def progress(self) -> dict[str, Any]:
         """What the writers noted with their changes."""
@@ -78,16 +85,23 @@ class StoredTable:
             return self._head.row_count
         return self.read().count() if self.exists else 0
 
+    def folders(self, partitions: Partitions = None, after_version: int = 0) -> list[str]:
+        """The folders below ``_data`` that hold rows written after ``after_version``."""
+        wanted = None if partitions is None else {str(partition) for partition in partitions}
+        return [
+            folder
+            for folder, version in self._head.folders.items()
+            if version > after_version and (wanted is None or _partition_of(folder) in wanted)
+        ]
+
     def partitions(self, after_version: int = 0) -> list[str]:
         """The partitions that hold rows written after ``after_version``."""
-        return sorted({_partition_of(folder) for folder in self._folders(None, after_version)})
+        return sorted({_partition_of(folder) for folder in self.folders(None, after_version)})
 
     def read(self, partitions: Partitions = None, after_version: int = 0) -> DataFrame:
         """The rows as they are now; later changes to the table do not affect the result."""
-        if not self.exists:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = StructType.fromJson(self._head.schema)
-        paths = [f"{self.path}/_data/{name}" for name in self._folders(partitions, after_version)]
+        schema = self.schema
+        paths = [f"{self.path}/_data/{name}" for name in self.folders(partitions, after_version)]
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
@@ -100,7 +114,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, partitions: Partitions = None, **progress: Any) -> None:
         """Take the given partitions out of the table and add ``rows``, in one step."""
         if self.exists:
-            rows = rows.to(StructType.fromJson(self._head.schema))
+            rows = rows.to(self.schema)
         added = dict.fromkeys(self._write(rows), self.version + 1)
         self._commit(rows.schema.toNullable().jsonValue(), added, partitions, progress)
 
@@ -112,7 +126,7 @@ class StoredTable:
         """
         writes = Counter(map(_partition_of, self._head.folders))
         if crowded := [partition for partition, count in writes.items() if count > max_writes]:
-            newest = max(self._head.folders[folder] for folder in self._folders(crowded))
+            newest = max(self._head.folders[folder] for folder in self.folders(crowded))
             merged = dict.fromkeys(self._write(self.read(crowded)), newest)
             self._commit(self._head.schema, merged, crowded, {"row_count": self._head.row_count})
 
@@ -147,20 +161,12 @@ class StoredTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _folders(self, partitions: Partitions, after_version: int = 0) -> list[str]:
-        wanted = None if partitions is None else {str(partition) for partition in partitions}
-        return [
-            folder
-            for folder, version in self._head.folders.items()
-            if version > after_version and (wanted is None or _partition_of(folder) in wanted)
-        ]
-
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new place, and name the folder of each partition written."""
         if self.exists and self._head.partition_by != list(self.layout.partition_by):
             raise ValueError(f"{self.path} is partitioned by {self._head.partition_by}.")
         write = f"write={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self.layout.writer(rows).parquet(f"{self.path}/_data/{write}")
+        self.layout.save(rows, f"{self.path}/_data/{write}")
         folders = [write]
         for _ in self.layout.partition_by:
             folders = [
@@ -171,7 +177,7 @@ class StoredTable:
         return folders
 
     def _commit(self, schema: dict, added: dict, dropped: Partitions, progress: dict) -> None:
-        gone = set(self._folders(dropped))
+        gone = set(self.folders(dropped))
         progress = self.progress | progress
         row_count = progress.pop("row_count", None)
         if not added and not gone and (schema, progress) == (self._head.schema, self.progress):
