@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.text import ColumnOrName
 from tenantlens.functions.times import days_before, utc
+from tenantlens.operators.ranking import sampled_cuts
 from tenantlens.sources.stored import Partitions, StoredTable
 
 
@@ -27,16 +28,16 @@ def partitions_in(rows: DataFrame, partition: ColumnOrName) -> list[Any]:
 
 def successive_loads(rows: DataFrame, arrival: str, period: str, count: int) -> list[DataFrame]:
     """Cut a backlog into up to ``count`` loads of whole days or weeks of arrival, oldest first."""
-    if count < 1:
-        raise ValueError(f"A backlog needs at least one load, got {count}.")
+    _check_loads(count)
     starts = partitions_in(rows, F.to_date(F.date_trunc(period, arrival)))
     cuts = sorted({len(starts) * step // count for step in range(count)} - {0})
-    loads = []
-    for cut in cuts:
-        is_earlier = F.col(arrival) < utc(starts[cut])
-        loads.append(rows.where(is_earlier))
-        rows = rows.where(~is_earlier)
-    return [*loads, rows]
+    return _cut_at(rows, arrival, [utc(starts[cut]) for cut in cuts])
+
+
+def loads_by_key(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """Cut a backlog into up to ``count`` loads of about equal size, in order of a non-null key."""
+    _check_loads(count)
+    return _cut_at(rows, key, sorted(set(sampled_cuts(rows, [key], count)[key]) - {None}))
 
 
 def changed_days(
@@ -56,6 +57,29 @@ def changed_days(
     return rows.where((F.col(moment) >= utc(changed[0])) & day.isin(changed)), tallies
 
 
+def append_unloaded(
+    table: StoredTable,
+    rows: DataFrame,
+    arrival: str,
+    key: str,
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add what a growing input holds and a table partitioned by day of ``arrival`` does not yet.
+
+    Repeats stay, each as often as the input has it. Only the ``changed_days`` are unpacked, and
+    only those of them that are partly loaded are compared with the table.
+    """
+    (day,), consumed = table.layout.partition_by, table.progress.get("consumed", {})
+    rows, tallies = changed_days(rows, arrival, key, consumed)
+    changed = {own for own, tally in tallies.items() if consumed.get(own) != tally}
+    new = unpack(rows).withColumn(day, F.to_date(arrival))
+    if begun := sorted(changed.intersection(table.partitions())):
+        is_begun = F.col(day).isin(list(map(date.fromisoformat, begun)))
+        new = new.where(~is_begun).union(new.where(is_begun).exceptAll(table.read(begun)))
+    if changed or not table.exists:
+        table.append(new, consumed=consumed | tallies)
+
+
 def append_new(
     table: StoredTable,
     rows: DataFrame,
@@ -107,11 +131,24 @@ def without_purged(table: StoredTable, rows: DataFrame, moment: str) -> DataFram
     return rows
 
 
+def _check_loads(count: int) -> None:
+    if count < 1:
+        raise ValueError(f"A backlog needs at least one load, got {count}.")
+
+
+def _cut_at(rows: DataFrame, column: str, cuts: Sequence[Any]) -> list[DataFrame]:
+    loads = []
+    for cut in cuts:
+        loads.append(rows.where(F.col(column) < cut))
+        rows = rows.where(F.col(column) >= cut)
+    return [*loads, rows]
+
+
 def _drop_before(table: StoredTable, moment: str, cutoff: datetime) -> int:
     days = {
-        name: date(*map(int, name.split("-")))
+        name: date(*map(int, day.groups()))
         for name in table.partitions()
-        if re.fullmatch(r"\d+-\d+-\d+", name)
+        if (day := re.match(r"(\d+)-(\d+)-(\d+)", name))
     }
     expired = [name for name, day in days.items() if day < cutoff.date()]
     split = [name for name, day in days.items() if day == cutoff.date() and utc(day) < cutoff]

@@ -4,7 +4,9 @@ Spark applies a bound of up to 1,000 on a row number or rank in every map task,
 A hot key therefore arrives as a few rows per task, however many it has.
 """
 
+import json
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tenantlens.functions.text import ColumnOrName
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordered import with_running_total
 
+_SAMPLED_PER_PART = 100
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the row that comes first in ``order`` for each key."""
@@ -42,6 +46,23 @@ def most_common(rows: DataFrame, value: Column, count: int) -> dict[str, int]:
     return dict(tallies.orderBy(F.desc("count"), "value").take(count))
 
 
+def sampled_cuts(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[Any]]:
+    """For each column, the values that cut its sorted rows into that many about equal parts.
+
+    They come from a sample of about a hundred rows a part, and are given as JSON would hold them.
+    Each is null if the column has no value.
+    """
+    sample = rows.sample(min(_SAMPLED_PER_PART * parts / max(rows.count(), 1), 1.0), seed=0)
+    ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+
+    def cuts(name: str) -> Column:
+        steps = F.array_repeat(F.size(name) / parts, parts - 1)
+        values = F.transform(steps, lambda step, n: F.get(name, (step * (n + 1)).cast("int")))
+        return values.alias(name)
+
+    return json.loads(ordered.select(F.to_json(F.struct(*map(cuts, columns)))).first()[0])
+
+
 def ranks_of(rows: DataFrame, score: str, name: str) -> DataFrame:
     """For each value of ``score``: 1 plus the number of rows that score higher."""
     tallies = rows.groupBy(score).agg(F.count("*").alias("_rows"))

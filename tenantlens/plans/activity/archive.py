@@ -7,28 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import is_filled
-from tenantlens.functions.times import days_before, week_start
+from tenantlens.functions.times import week_start
 from tenantlens.operators.incremental import Purge, purge_expired
-from tenantlens.operators.joins import union_all
-from tenantlens.operators.sieve import possibly_in
+from tenantlens.operators.keys import KeyIndex
+from tenantlens.operators.slices import add_in_order, sliced_layout
 from tenantlens.plans.activity.events import with_event_time
 from tenantlens.session import checkpointed
-from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
-from tenantlens.sources.tables import empty_table
-
-ARCHIVE_LAYOUT = Layout(partition_by=["event_date"], sort_by=["created_at"], across_files=True)
 
 
 class ActivityArchive:
     """Each event once, in order of creation. An archived event is never changed by a later copy.
 
-    Of a purged event only the id is kept, so that no copy of it is ever archived again.
+    A copy may claim any time, so a load is checked against an index of all ids ever archived. Those
+    of purged events stay in it, so that no copy of them is archived again.
     """
 
     def __init__(self, out: OutputFolder):
-        self.table = out.stored_table("activities_archive", ARCHIVE_LAYOUT)
-        self._purged = out.stored_table("activities_purged_ids")
+        layout = sliced_layout("event_date", "created_at")
+        self.table = out.stored_table("activities_archive", layout)
+        self._ids = KeyIndex(out, "activities_archive_ids", "event_id")
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
         """Add the first row of every event that the archive has not seen."""
@@ -46,25 +44,17 @@ class ActivityArchive:
 
     def purge(self, as_of: datetime, retention_days: int) -> Purge:
         """Take out the events past retention; those without a readable time stay."""
-        if retention_days > 0:
-            cutoff = days_before(as_of, retention_days)
-            is_expired = (F.col("event_date") <= cutoff.date()) & (F.col("created_at") < cutoff)
-            if not (expired := self.table.read().where(is_expired).select("event_id")).isEmpty():
-                self._purged.append(expired)
-                self._purged.compact()
+        self._catch_up()
         return purge_expired(self.table, "created_at", as_of, retention_days)
 
     def _classified(self, rows: DataFrame, load_week: Column) -> DataFrame:
-        """Per load and event: its ``first`` row, its number of ``copies``, and its ``fate``.
-
-        A copy may claim another day, so a load is checked against all ids seen. These pass through
-        a filter made of the load's ids, and only the few that get through are shuffled.
-        """
+        """Per load and event: its ``first`` row, its number of ``copies``, and its ``fate``."""
+        self._catch_up()
         event_id = F.when(is_filled("id"), F.lower("id")).alias("event_id")
         events = rows.groupBy(load_week.alias("load_week"), event_id).agg(
             F.count("*").alias("copies"), F.min_by(F.struct(*rows.columns), "row_id").alias("first")
         )
-        seen = possibly_in(self._ids_seen(), rows.select(event_id), "event_id").distinct()
+        seen = self._ids.known(rows.select(event_id))
         first_week = F.min("load_week").over(Window.partitionBy("event_id"))
         fate = (
             F.when(F.col("event_id").isNull(), "without id")
@@ -75,19 +65,21 @@ class ActivityArchive:
         return checkpointed(compared.withColumn("fate", fate))
 
     def _add(self, events: DataFrame, **progress: Any) -> None:
-        """Write the days that gain events anew, so that each stays in order."""
+        """Commit the new events and only then their ids, so that a stop can lose neither."""
         new = with_event_time(events.where(F.col("fate") == "new").select("first.*", "event_id"))
-        gains = dict(new.groupBy("event_date").count().collect())
-        days = [day for day in gains if day is not None]
-        if self.table.exists:
-            new = new.unionByName(self.table.read(days))
-        row_count = self.table.count() + sum(gains.values())
-        self.table.replace(new, days, row_count=row_count, **progress)
+        add_in_order(self.table, new, **progress)
         self.table.compact()
+        self._index(new)
+
+    def _catch_up(self) -> None:
+        """Index the events that a run committed just before it stopped."""
+        indexed = self._ids.table.progress.get("archive_version", 0)
+        if self.table.partitions(after_version=indexed):
+            self._index(self.table.read(after_version=indexed))
 
-    def _ids_seen(self) -> DataFrame:
-        stored = [own.read().select("event_id") for own in (self.table, self._purged) if own.exists]
-        return union_all([empty_table(self.table.spark, "event_id string"), *stored])
+    def _index(self, events: DataFrame) -> None:
+        self._ids.add(events.select("event_id"), archive_version=self.table.version)
+        self._ids.tidy()
 
 
 def _account_for(events: DataFrame, rows_before: int) -> DataFrame:

@@ -1,8 +1,9 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from tenantlens.operators.keys import KeyIndex
 from tenantlens.plans.activity import jobs
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.sources.files import FileSystem
@@ -44,6 +45,37 @@ def test_a_stop_during_a_merge_loses_and_repeats_nothing(frame, out, monkeypatch
     assert ActivityArchive(out).table.read().count() == 2
 
 
+def test_a_stop_between_events_and_their_ids_lets_no_copy_in_even_after_a_purge(
+    frame, out, monkeypatch
+):
+    load = [event("2025-01-01T10:00:00", id="a"), event("2026-03-01T10:00:00", id="b")]
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(KeyIndex, "add", lambda *_, **__: 1 / 0)
+        ActivityArchive(out).merge(frame(ACTIVITY_EVENTS, load))
+    assert ActivityArchive(out).purge(builders.at("2026-04-01"), 90) == (1, 1)
+
+    ActivityArchive(out).merge(frame(ACTIVITY_EVENTS, [event(None, id=name) for name in "ABC"]))
+    assert rows_of(ActivityArchive(out).table.read().select("id")) == [("C",), ("b",)]
+
+
+def test_hourly_loads_stay_in_order_and_write_at_most_thrice_what_they_add(spark, frame, out):
+    def load(hour):
+        # Most events are from the hour before, some from the one before that, and a few much older.
+        minutes = [5, 20, 35, 50, 70, *([600] if hour % 8 == 0 else [])]
+        start = builders.at("2026-03-02") + timedelta(hours=hour)
+        return [f"{start - timedelta(minutes=own):%Y-%m-%dT%H:%M:%S}" for own in minutes]
+
+    archive, loads = ActivityArchive(out), list(map(load, range(1, 25)))
+    for times in loads:
+        archive.merge(frame(ACTIVITY_EVENTS, list(map(event, times))).coalesce(1))
+
+    files = sorted(archive.table.read().inputFiles(), key=lambda own: own.split("event_date")[1])
+    stored = [time for file in files for time in pq.read_table(file)["creation_time"].to_pylist()]
+    assert stored == sorted(time for times in loads for time in times)
+    assert spark.read.parquet(f"{archive.table.path}/_data").count() <= 3 * len(stored)
+    assert spark.read.parquet(f"{archive.table.path}_ids/_data").count() == len(stored)
+
+
 def test_a_purged_event_never_comes_back(spark, tables, out):
     rows = [event("2025-12-01T10:00:00", "2025-12-01", id="a"), event(None, id="A")]
     data_dir = tables(activity_events=[*rows, event("2026-03-31T10:00:00")])
@@ -63,10 +95,10 @@ def test_a_day_stays_in_order_over_all_its_files_after_late_events(cramped, tmp_
         version = archive.table.version
         archive.merge(builders.frame(cramped, ACTIVITY_EVENTS, [event(time) for time in load]))
 
-    files = sorted(archive.table.read(["2026-03-01"]).inputFiles())
+    files = sorted(archive.table.read(["2026-03-01-10to10"]).inputFiles())
     written = [time for file in files for time in pq.read_table(file)["creation_time"].to_pylist()]
     assert len(files) > 1 and written == times
-    assert archive.table.partitions(after_version=version) == ["2026-03-01"]
+    assert archive.table.partitions(after_version=version) == ["2026-03-01-10to10"]
 
 
 def test_retention_reports_its_work_and_leaves_a_clean_archive_alone(spark, tables, out):

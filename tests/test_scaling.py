@@ -18,33 +18,7 @@ from tenantlens.plans.tenant import jobs as tenant
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import spread
 from tests.builders import call
-
-
-def final_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-def shuffled_bytes(spark, folder: Path, action) -> int:
-    """What an action writes to shuffles, according to an event log of its own."""
-    folder.mkdir()
-    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
-    settings = context.getConf()
-    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
-    )
-    log.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(log)
-    try:
-        action()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    written = re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / "events").read_text())
-    return sum(map(int, written))
+from tests.measuring import event_log, final_plan, shuffled_bytes
 
 
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(cramped):
@@ -122,7 +96,8 @@ def test_a_load_shuffles_no_more_against_an_archive_ten_times_as_large(cramped,
     for size in (20_000, 200_000):
         archive = ActivityArchive(OutputFolder(cramped, str(tmp_path / str(size))))
         archive.merge(events(0, size))
-        costs.append(shuffled_bytes(cramped, tmp_path / f"log{size}", partial(archive.merge, load)))
+        log = event_log(cramped, tmp_path / f"log{size}", partial(archive.merge, load))
+        costs.append(shuffled_bytes(log))
         assert archive.table.read().count() == size + 500
     assert 0 < costs[1] < 1.1 * costs[0], costs
 
