@@ -16,9 +16,14 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _BACKUP_EVENT = rf"^({_DATE} \d\d:\d\d:\d\d) \S+ Backup class=32 subclass=([12]) database=(\S+)\z"
 
 
+def log_pieces(files: DataFrame) -> DataFrame:
+    """The landed files that are pieces of a server log."""
+    return files.where(F.col("source") == "serverLog")
+
+
 def log_lines(files: DataFrame) -> DataFrame:
     """One row per line of the landed log pieces, with its ``line_no`` in its piece."""
-    pieces = spread(files.where(F.col("source") == "serverLog"))
+    pieces = spread(log_pieces(files))
     lines = F.posexplode(F.split("body", "\n")).alias("line_no", "line")
     numbered = pieces.select("path", "fetched_at", "file_id", lines)
     return numbered.withColumn("line_no", F.col("line_no") + 1)
@@ -46,26 +51,31 @@ def log_reports(matches: DataFrame, latest: DataFrame) -> DataFrame:
     return matches.groupBy("path").agg(F.count("*").alias("matches")).join(kept, "path")
 
 
-def unfinished_backups(lines: DataFrame) -> DataFrame:
-    """The backup starts whose database's very next backup event, in any piece, is not an end."""
+def backup_events(lines: DataFrame, *kept: str) -> DataFrame:
+    """The lines that say, with a real time, that a backup started or ended; repeats remain."""
     time, subclass, database = (F.regexp_extract("line", _BACKUP_EVENT, part) for part in (1, 2, 3))
-    events = (
-        lines.where(F.col("line").rlike(_BACKUP_EVENT))
-        .select(
-            "path",
-            database.alias("database_name"),
-            time.try_cast("timestamp").alias("logged_at"),
-            (subclass == "2").alias("is_end"),
-        )
-        .where(F.col("logged_at").isNotNull())
-        .distinct()
+    events = lines.where(F.col("line").rlike(_BACKUP_EVENT)).select(
+        "path",
+        database.alias("database_name"),
+        time.try_cast("timestamp").alias("logged_at"),
+        (subclass == "2").alias("is_end"),
+        *kept,
     )
+    return events.where(F.col("logged_at").isNotNull())
+
+
+def backup_starts(events: DataFrame) -> DataFrame:
+    """The starts among distinct events, with the time of the next event and if that is an end."""
     followed = with_next(
         events,
-        {"next_start": "logged_at", "ended": "is_end"},
+        {"next_at": "logged_at", "ended": "is_end"},
         keys=["path", "database_name"],
         order=["logged_at", "is_end"],
     )
-    return followed.where("NOT is_end AND ended IS NOT TRUE").select(
-        "path", "database_name", F.col("logged_at").alias("started_at"), "next_start"
-    )
+    return followed.where("NOT is_end").drop("is_end").withColumnRenamed("logged_at", "started_at")
+
+
+def unfinished_backups(lines: DataFrame) -> DataFrame:
+    """The backup starts whose database's very next backup event, in any piece, is not an end."""
+    unfinished = backup_starts(backup_events(lines).distinct()).where("ended IS NOT TRUE")
+    return unfinished.drop("ended").withColumnRenamed("next_at", "next_start")

@@ -20,9 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores, ahead of work that is costly per row.
 
-    Parquet is only split between row groups, so an input of less than one per core would leave
-    most of them idle. A larger input is returned as it is, and so is never shuffled for this.
+    Parquet is only split between row groups, so an input of less than one per core would leave most
+    of them idle. A larger input or a stream is returned as it is, and so is never shuffled for
+    this.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows

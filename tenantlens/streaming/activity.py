@@ -1,19 +1,14 @@
 """Consumers of the stream of audit events."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import or_empty
-from tenantlens.functions.times import week_start
-from tenantlens.operators.incremental import append_new
-from tenantlens.operators.sieve import possibly_in
+from tenantlens.functions.text import is_filled, is_true, or_empty
+from tenantlens.operators.keys import KeyIndex
 from tenantlens.operators.timeline import Timeline
 from tenantlens.plans.activity.archive import ActivityArchive
-from tenantlens.plans.activity.events import first_arrivals, with_event_time
+from tenantlens.plans.activity.events import first_arrivals, with_category, with_event_time
 from tenantlens.plans.activity.measures import MOVING_AVERAGE_DAYS, SPIKE_FACTOR, is_spike
-from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 
 
@@ -29,6 +24,26 @@ class ArchiveFeed:
         self._archive.merge(batch)
 
 
+def events_once(rows: DataFrame, lateness: str) -> DataFrame:
+    """A stream of the events that come within ``lateness`` of the newest, each once.
+
+    An id is remembered only for that long, so the state does not grow with the past. Whatever comes
+    later is dropped, copy or not. Rows without an id, or without a readable time before their
+    fetch, are counted as ``unusable``. Of copies in one batch any may be taken; the archive keeps
+    the first.
+    """
+    is_usable = is_filled("id") & (F.col("created_at") <= F.col("fetched_at"))
+    return (
+        with_event_time(rows)
+        .observe("events", F.count_if(~is_true(is_usable)).alias("unusable"))
+        .where(is_usable)
+        .withColumn("event_id", F.lower("id"))
+        .withWatermark("created_at", lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .transform(with_category)
+    )
+
+
 class SpikeAlerts:
     """The days on which a capacity was far busier than in the week up to them.
 
@@ -38,33 +53,27 @@ class SpikeAlerts:
 
     def __init__(self, out: OutputFolder, factor: float = SPIKE_FACTOR):
         self._factor = factor
-        self._seen = out.stored_table("spike_events_seen", Layout(partition_by=["week"]))
+        self._seen = KeyIndex(out, "spike_events_seen", "event_id")
         self._counts = out.stored_table("capacity_daily_events")
         self.result = out.stored_table("spike_alerts")
 
     def add(self, batch: DataFrame) -> None:
         """Count the events that are new, and judge all days again."""
-        events = with_event_time(first_arrivals(batch)).select(
-            "event_id",
-            or_empty("capacity_id").alias("capacity_id"),
-            "event_date",
-            week_start("fetched_at").alias("week"),
-        )
-        ids = batch.select(F.lower("id").alias("event_id"))
-        in_batch = partial(possibly_in, wanted=ids, key="event_id")
-        append_new(self._seen, events, ["event_id"], possible_copies=in_batch)
+        events = with_event_time(first_arrivals(batch))
+        capacity_id = or_empty("capacity_id").alias("capacity_id")
+        self._seen.add_new(events.select("event_id", capacity_id, "event_date"))
         self._count_new_events()
         self._judge()
-        self._seen.compact()
+        self._seen.tidy()
 
     def _count_new_events(self) -> None:
         counted = self._counts.progress.get("seen_version", 0)
-        new = self._seen.read(after_version=counted).where(F.col("event_date").isNotNull())
+        new = self._seen.added_since(counted).where(F.col("event_date").isNotNull())
         counts = new.select("capacity_id", "event_date", F.lit(1).alias("events"))
         if self._counts.exists:
             counts = counts.unionByName(self._counts.read())
         totals = counts.groupBy("capacity_id", "event_date").agg(F.sum("events").alias("events"))
-        self._counts.replace(totals, seen_version=self._seen.version)
+        self._counts.replace(totals, seen_version=self._seen.table.version)
 
     def _judge(self) -> None:
         days = Timeline("event_date", ["capacity_id"])

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.plans.activity.measures import SPIKE_FACTOR
 from tenantlens.plans.servers.portals import OUTAGE_SECONDS
 from tenantlens.sources.outputs import OutputFolder
-from tenantlens.streaming.activity import ArchiveFeed, SpikeAlerts
+from tenantlens.streaming.activity import ArchiveFeed, SpikeAlerts, events_once
+from tenantlens.streaming.backups import BACKUP_MINUTES, OverdueBackups, unanswered_starts
 from tenantlens.streaming.consents import ConsentBridge
 from tenantlens.streaming.hourly import HourlyCalls, RefreshRateAlerts
 from tenantlens.streaming.outages import OutageTracker
-from tenantlens.streaming.runner import CATCH_UP, Pace, consume, read_inbox, start
-from tenantlens.streaming.traffic import running_totals, traffic_windows
+from tenantlens.streaming.runner import CATCH_UP, Pace, append_feed, consume, read_inbox
+from tenantlens.streaming.traffic import traffic_windows
 
 
 def stream_activity_archive(
@@ -36,6 +37,22 @@ def stream_activity_archive(
     )
 
 
+def stream_activity_feed(
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str | None = None,
+    lateness: str = "2 hours",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Pass each audit event on once, at once and with bounded state, for tools that tail a feed.
+
+    The run report counts the rows that came more than ``lateness`` late.
+    ``stream_activity_archive``, on the same inbox, takes those too.
+    """
+    events = events_once(read_inbox(spark, inbox, "activity_events", pace), lateness)
+    return append_feed(events, OutputFolder(spark, out_dir), "activity_feed", pace)
+
+
 def stream_activity_spike_alerts(
     spark: SparkSession,
     inbox: str,
@@ -74,11 +91,7 @@ def stream_api_live_traffic(
     """
     out = OutputFolder(spark, out_dir)
     windows = traffic_windows(read_inbox(spark, inbox, "api_calls", pace), window, lateness)
-    feed = f"{out.path}/api_live_traffic"
-    writer = windows.writeStream.format("parquet").option("path", feed)
-    for totals in running_totals(start(writer, out, "api_live_traffic", pace)):
-        out.report("stream_api_live_traffic", totals)
-    return spark.read.schema(windows.schema).parquet(feed)
+    return append_feed(windows, out, "api_live_traffic", pace)
 
 
 def stream_refresh_rate_alerts(
@@ -109,6 +122,37 @@ def stream_portal_outages(
     return tracker.read(min_seconds)
 
 
+def stream_backup_overdue_alerts(
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str | None = None,
+    minutes: int = BACKUP_MINUTES,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Alert on backups that have not ended after ``minutes``, and revise that as ends arrive."""
+    out = OutputFolder(spark, out_dir)
+    alerts = OverdueBackups(out, minutes)
+    consume(alerts, inbox, "landed_files", out, pace)
+    return alerts.read()
+
+
+def stream_backup_watchdog(
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str | None = None,
+    minutes: int = BACKUP_MINUTES,
+    lateness: str = "15 days",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append one final alert for each overdue backup to a feed for tickets; never revise it.
+
+    ``lateness`` must cover the time between two fetches of a log, a fortnight by default. The run
+    report counts the events that came later still.
+    """
+    overdue = unanswered_starts(read_inbox(spark, inbox, "landed_files", pace), minutes, lateness)
+    return append_feed(overdue, OutputFolder(spark, out_dir), "backup_watchdog", pace)
+
+
 def stream_consent_upsert(
     spark: SparkSession, inbox: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

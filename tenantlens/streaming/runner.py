@@ -1,7 +1,9 @@
 """Reading an inbox as a stream, and feeding a consumer from it."""
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,9 @@ from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.stored import StoredTable
 from tenantlens.sources.tables import empty_table
 
+# Spark remembers its last 100 batches, which is far more than fit in this time.
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,3 +66,35 @@ def consume(consumer: Consumer, inbox: str, table: str, out: OutputFolder, pace:
     start(writer, out, consumer.result.path.rpartition("/")[2], pace).awaitTermination()
     if not consumer.result.exists:
         consumer.add(empty_table(out.spark, schemas.TABLES[table]))
+
+
+def append_feed(rows: DataFrame, out: OutputFolder, name: str, pace: Pace) -> DataFrame:
+    """Append a watermarked stream to the plain Parquet folder ``name``, and return what that holds.
+
+    The run report ``stream_<name>`` counts the rows that came too late for it.
+    """
+    feed = f"{out.path}/{name}"
+    writer = rows.writeStream.format("parquet").option("path", feed)
+    for totals in _running_totals(start(writer, out, name, pace)):
+        out.report(f"stream_{name}", totals)
+    return out.spark.read.schema(rows.schema).parquet(feed)
+
+
+def _running_totals(query: StreamingQuery) -> Iterator[dict[str, Any]]:
+    """Wait for a stream to end, and tell whenever it has read more how the run stands.
+
+    Counts that the stream observes are added up too, and may take the place of Spark's own.
+    """
+    totals, last_batch, is_over = Counter(), -1, False
+    while not is_over:
+        is_over = query.awaitTermination(_POLL_SECONDS)
+        recent = query.recentProgress
+        if batches := [own for own in recent if own.batchId > last_batch and own.numInputRows]:
+            last_batch = batches[-1].batchId
+            for batch in batches:
+                late = max(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                counts = {"rows_read": batch.numInputRows, "dropped_as_late": late}
+                for observed in batch.observedMetrics.values():
+                    counts |= observed.asDict()
+                totals.update(counts)
+            yield {**totals, "watermark": recent[-1].eventTime.get("watermark")}

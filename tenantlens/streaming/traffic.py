@@ -1,18 +1,11 @@
 """A live view of API traffic, from Spark's own state and bounded by a watermark."""
 
-from collections.abc import Iterator
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tenantlens.plans.api.calls import normalized_calls
 from tenantlens.plans.api.measures import CALL_MEASURES
 
-# Spark remembers its last 100 batches, which is far more than fit in this time.
-_POLL_SECONDS = 5
-
 
 def traffic_windows(log: DataFrame, window: str, lateness: str) -> DataFrame:
     """Calls, errors, latency and estimated users per tumbling window and endpoint category.
@@ -37,21 +30,3 @@ def traffic_windows(log: DataFrame, window: str, lateness: str) -> DataFrame:
         .agg(*(F.expr(aggregate).alias(name) for name, aggregate in measures.items()))
         .select(F.col("window.start").alias("window_start"), "endpoint_category", *measures)
     )
-
-
-def running_totals(query: StreamingQuery) -> Iterator[dict[str, Any]]:
-    """Wait for a stream to end, and tell whenever it has read more how the run stands.
-
-    ``dropped_as_late`` counts the calls whose window had closed; copies in one batch count once.
-    Calls in windows that end after the ``watermark`` are not lost, but not yet in the feed.
-    """
-    totals, last_batch, is_over = {"rows_read": 0, "dropped_as_late": 0}, -1, False
-    while not is_over:
-        is_over = query.awaitTermination(_POLL_SECONDS)
-        recent = query.recentProgress
-        if batches := [own for own in recent if own.batchId > last_batch and own.numInputRows]:
-            last_batch = batches[-1].batchId
-            steps = [step for batch in batches for step in batch.stateOperators]
-            totals["rows_read"] += sum(batch.numInputRows for batch in batches)
-            totals["dropped_as_late"] += sum(step.numRowsDroppedByWatermark for step in steps)
-            yield {**totals, "watermark": recent[-1].eventTime.get("watermark")}

@@ -1,7 +1,7 @@
 import os
 import random
-from datetime import date
-from itertools import count
+from datetime import date, timedelta
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +12,13 @@ from tenantlens.sources import schemas
 from tenantlens.sources.layout import Layout
 from tenantlens.streaming import jobs
 from tenantlens.streaming.activity import SpikeAlerts
+from tenantlens.streaming.backups import OverdueBackups
 from tenantlens.streaming.consents import ConsentBridge
 from tenantlens.streaming.hourly import HourlyCalls
 from tenantlens.streaming.outages import OutageTracker
 from tenantlens.streaming.runner import Pace
-from tests.builders import arrow_table, at, call, event, probe, refresh
-from tests.comparison import rows_of
+from tests.builders import arrow_table, at, call, event, landed, probe, refresh
+from tests.comparison import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -76,6 +77,91 @@ def test_late_events_withdraw_a_spike_and_a_replay_counts_nothing_twice(stream,
     assert alerts(events(1, 1)) == []
 
 
+def test_the_feed_passes_events_on_once_forgets_old_ids_and_leaves_late_rows_to_the_archive(
+    spark, stream, out
+):
+    def feed(*files):
+        return stream(jobs.stream_activity_feed, "activity_events", *files, columns="event_id")
+
+    def at_hour(hour, name):
+        return event(f"2026-03-01T{hour:02}:00:00", id=name)
+
+    odd = [event("n/a", id="undated"), event("2099-01-01T00:00:00", id="future"), at_hour(9, None)]
+    assert feed([at_hour(10, "a"), at_hour(10, "A"), *odd]) == [("a",)]
+    assert out.latest_report("stream_activity_feed")["unusable"] == 3
+    assert feed([at_hour(10, "a"), at_hour(9, "b"), at_hour(20, "c")]) == [("a",), ("b",), ("c",)]
+    state = spark.read.format("statestore").load(f"{out.path}/_checkpoints/activity_feed")
+    assert rows_of(state.select("key.event_id")) == [("c",)]
+
+    assert feed([at_hour(10, "a"), at_hour(11, "late")]) == [("a",), ("b",), ("c",)]
+    assert out.latest_report("stream_activity_feed")["dropped_as_late"] == 2
+    archived = stream(jobs.stream_activity_archive, "activity_events", columns="event_id")
+    assert [name for (name,) in archived] == ["a", "b", "c", "future", "late", "undated"]
+
+
+def log_piece(fetched, *events, path="log"):
+    """A piece of a made-up server log; an event is a database, a time, and ``start`` or ``end``."""
+    lines = (
+        f"2026-03-01 {time}:00 INFO Backup class=32 subclass={1 + (kind == 'end')} database={name}"
+        for name, time, kind in map(str.split, events)
+    )
+    return landed("serverLog", f"2026-03-01 {fetched}", "\n".join(lines), path=path)
+
+
+def test_an_overdue_alert_is_raised_by_the_clock_then_revised_or_withdrawn(stream, monkeypatch):
+    def alerts(*pieces):
+        rows = stream(jobs.stream_backup_overdue_alerts, "landed_files", list(pieces))
+        return {row[1]: (row[4] and f"{row[4]:%H:%M}", row[5]) for row in rows}
+
+    starts = [f"{name} 10:00 start" for name in ("timely", "slow", "restarted")]
+    assert alerts(log_piece("10:30", *starts), probe("not a log", "2026-03-09", 200)) == {}
+    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException):
+        stop.setattr(OverdueBackups, "_context_of", lambda *_: 1 / 0)
+        alerts(log_piece("10:31", "other 10:20 start", path="another log"))
+    assert alerts() == dict.fromkeys(["timely", "slow", "restarted"], (None, "no_end"))
+
+    ends = ["timely 10:30 end", "slow 10:31 end", "restarted 10:05 start", "restarted 10:10 end"]
+    assert alerts(log_piece("10:51", *starts, *ends)) == {
+        "slow": ("10:31", "ended_late"),
+        "restarted": (None, "no_end"),
+        "other": (None, "no_end"),
+    }
+
+
+def test_overdue_alerts_equal_a_plain_reading_in_whatever_order_events_arrive(frame, out):
+    draw = random.Random(3)
+    times = [at("2026-03-01") + timedelta(minutes=10 * step) for step in range(100)]
+    events = [(draw.choice("ab"), draw.choice(times), draw.random() < 0.5) for _ in range(120)]
+    for cut in range(30, 121, 30):
+        written = [f"{name} {time:%H:%M} {'end' if end else 'start'}" for name, time, end in events]
+        piece = log_piece(f"{10 + cut // 30}:00", *written[cut - 30 : cut])
+        OverdueBackups(out).add(frame(schemas.LANDED_FILES, [piece]))
+
+        expected, seen = [], sorted(set(events[:cut]))
+        for (name, start, is_end), (other, time, ended) in pairwise([*seen, (None,) * 3]):
+            due, end = start + timedelta(minutes=30), time if ended and other == name else None
+            if not is_end and due < piece["fetched_at"] and (end is None or end > due):
+                expected.append(("log", name, start, due, end, "ended_late" if end else "no_end"))
+        assert_rows(OverdueBackups(out).read(), *expected)
+    with pytest.raises(ValueError, match="30 minutes"):
+        OverdueBackups(out, minutes=5)
+
+
+def test_the_watchdog_alerts_once_across_restarts_and_counts_ends_that_come_too_late(stream, out):
+    def alerts(*pieces):
+        job, columns = jobs.stream_backup_watchdog, ["database_name", "started_at"]
+        return stream(job, "landed_files", list(pieces), columns=columns, lateness="1 hour")
+
+    starts = [f"{name} 10:00 start" for name in ("timely", "lost", "lost", "restarted")]
+    assert alerts(log_piece("10:20", *starts, "restarted 10:05 start", "skewed 23:00 end")) == []
+    ends = log_piece("11:00", "timely 10:30 end", "restarted 10:10 end")
+    raised = [("lost", at("2026-03-01 10:00")), ("restarted", at("2026-03-01 10:00"))]
+    assert alerts(ends, log_piece("11:40", path="another, silent log")) == raised
+    assert alerts(log_piece("12:00", "lost 10:15 end")) == raised
+    report = out.latest_report("stream_backup_watchdog")
+    assert (report["rows_read"], report["dropped_as_late"]) == (1, 1)
+
+
 def test_one_rate_alert_grows_with_late_refreshes(stream):
     def alerts(*files):
         return stream(jobs.stream_refresh_rate_alerts, "report_executions", *files, limit=2)
