@@ -8,7 +8,7 @@ extra row.
 ``order`` must be unique within a key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,44 @@ def with_running_total(
     rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the column ``name``: the sum of ``amount`` up to and including each row of its key."""
+    return _with_running(F.sum, rows, name, amount, keys, order)
+
+
+def with_running_maximum(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add the column ``name``: the greatest ``value`` up to and including each row of its key."""
+    return _with_running(F.max, rows, name, value, keys, order)
+
+
+def with_previous(
+    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add values of the key's preceding row; ``columns`` maps new names to existing ones."""
+    return _with_neighbour(rows, columns, keys, order, offset=1)
+
+
+def with_next(
+    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add values of the key's following row; ``columns`` maps new names to existing ones."""
+    return _with_neighbour(rows, columns, keys, order, offset=-1)
+
+
+def _with_running(
+    combine: Callable[[str], Column],
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+) -> DataFrame:
     banded = _in_bands(rows, keys, order).withColumn("_amount", amount)
     earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         banded.groupBy(*keys, "_band")
-        .agg(F.sum("_amount").alias("_amount"))
-        .withColumns({"_amount": F.sum("_amount").over(earlier), "_is_row": F.lit(False)})
+        .agg(combine("_amount").alias("_amount"))
+        .withColumns({"_amount": combine("_amount").over(earlier), "_is_row": F.lit(False)})
     )
     so_far = (
         Window.partitionBy(*keys, "_band")
@@ -36,26 +68,12 @@ def with_running_total(
     )
     return (
         union_all([banded, brought_forward])
-        .withColumn(name, F.sum("_amount").over(so_far))
+        .withColumn(name, combine("_amount").over(so_far))
         .where("_is_row")
         .select(*rows.columns, name)
     )
 
 
-def with_previous(
-    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add values of the key's preceding row; ``columns`` maps new names to existing ones."""
-    return _with_neighbour(rows, columns, keys, order, offset=1)
-
-
-def with_next(
-    rows: DataFrame, columns: Mapping[str, str], keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add values of the key's following row; ``columns`` maps new names to existing ones."""
-    return _with_neighbour(rows, columns, keys, order, offset=-1)
-
-
 def _with_neighbour(
     rows: DataFrame,
     columns: Mapping[str, str],

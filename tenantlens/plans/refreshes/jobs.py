@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.defaults import AS_OF
 from tenantlens.functions.times import days_before
-from tenantlens.plans.refreshes import load, risk
+from tenantlens.plans.refreshes import freshness, load, risk
 from tenantlens.plans.refreshes.policy import RefreshPolicy, owners_to_notify, violations
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
@@ -59,3 +59,11 @@ def refresh_failure_risk(
     executions = read_table(spark, data_dir, "report_executions")
     catalog = read_table(spark, data_dir, "report_catalog")
     return risk.failure_risk(executions, catalog, days_before(as_of, days))
+
+
+def report_data_freshness(
+    spark: SparkSession, data_dir: str, max_age_hours: float = freshness.MAX_AGE_HOURS
+) -> DataFrame:
+    """How old each report's data was when it was shown, week by week, against the objective."""
+    executions = read_table(spark, data_dir, "report_executions")
+    return freshness.weekly_freshness(executions, max_age_hours)

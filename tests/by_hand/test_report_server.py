@@ -336,3 +336,24 @@ def test_the_scorecard_counts_only_registered_portals(spark, tables):
         ("subscription_failure_rate", 0.5),
         ("ownerless_reports", 1.0),
     )
+
+
+def test_only_a_finished_successful_refresh_makes_data_fresher(spark, tables):
+    executions = [
+        render("2026-03-01 09:00"),
+        refresh("2026-03-01 08:00", "2026-03-01 10:00", status="RSSUCCESS"),
+        refresh(f"{DAY} 08:00", f"{DAY} 09:00", status="rsError"),
+        refresh(f"{DAY} 09:00"),
+        refresh(f"{DAY} 09:30", f"{DAY} 09:29"),
+        refresh(f"{DAY} 09:40", f"{DAY} 12:00"),
+        *(render(f"{DAY} {time}") for time in ("10:00", "10:00:01.5", "12:00")),
+        render(f"{DAY} 11:00", status="rsError"),
+    ]
+    data_dir = tables(report_executions=executions)
+    assert_rows(
+        refreshes.report_data_freshness(spark, data_dir),
+        ("/report", date(2026, 2, 23), 1, 1, 0, None, None, None),
+        ("/report", date(2026, 3, 2), 3, 0, 1, 1 / 3, 57_600.5, 86_401.5),
+    )
+    strict = refreshes.report_data_freshness(spark, data_dir, max_age_hours=1)
+    assert_rows(strict.select("stale_renders"), (0,), (2,))
