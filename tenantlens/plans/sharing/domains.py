@@ -10,6 +10,7 @@ from tenantlens.functions.text import is_filled
 from tenantlens.operators.joins import lookup, union_all
 from tenantlens.session import run_together
 from tenantlens.sources import schemas
+from tenantlens.sources.catalog import Namespace
 from tenantlens.sources.formats import read_csv
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
@@ -72,13 +73,18 @@ def load_domains(inbox: str, out: OutputFolder) -> Tables:
     return run_together(out.spark, loads)
 
 
-def shortcuts(out: OutputFolder, domain: str) -> Tables:
-    """The tables that a domain borrows. They read the owner's files and hold no copy."""
-    return {
-        SHORTCUT_PREFIX + name: out.subfolder(owner).read_table(name, schemas.TABLES[name])
-        for owner in SHORTCUTS.get(domain, ())
-        for name in DOMAINS[owner]
-    }
+def publish_domains(out: OutputFolder) -> None:
+    """Give each domain a namespace with its own tables, and shortcuts to those that it borrows.
+
+    A shortcut holds no copy, and follows its table through every later load.
+    """
+    namespaces = {domain: Namespace(out.subfolder(domain), domain) for domain in DOMAINS}
+    for namespace in namespaces.values():
+        namespace.publish_all()
+    for borrower, owners in SHORTCUTS.items():
+        for owner in owners:
+            for name in DOMAINS[owner]:
+                namespaces[borrower].link(SHORTCUT_PREFIX + name, f"{owner}.{name}")
 
 
 def reconcile(tables: Tables) -> DataFrame:

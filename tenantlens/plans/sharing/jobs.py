@@ -1,22 +1,29 @@
 """Entry points for the customer domains and their security."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.defaults import QUARTER
+from tenantlens.operators.incremental import loads_by_key
 from tenantlens.operators.joins import union_all
+from tenantlens.plans.activity.events import read_events
 from tenantlens.plans.directory import dimensions
 from tenantlens.plans.sharing import (
     domains,
     identities,
     isolation,
+    membership,
+    model,
     permits,
     portfolios,
     rules,
     secured,
 )
 from tenantlens.plans.sharing.domains import read_customer_tables
+from tenantlens.plans.sharing.history import ConsentHistory
 from tenantlens.plans.sharing.roles import (
     BANKING_ADVISOR,
     INSURANCE_USER,
@@ -39,12 +46,12 @@ from tenantlens.sources.tables import literal_table, read_table
 def domain_tables_load(spark: SparkSession, inbox: str, out_dir: str | None = None) -> DataFrame:
     """Load ``<inbox>/<table>.csv`` into the two domains, and reconcile what was loaded.
 
-    The banking tables are also offered to insurance as the views ``sc_<table>``.
+    Every session can then read ``banking.<table>`` and ``insurance.<table>``, and the bank's tables
+    also as ``insurance.sc_<table>``.
     """
     out = OutputFolder(spark, out_dir)
     loaded = domains.load_domains(inbox, out)
-    for name, rows in domains.shortcuts(out, "insurance").items():
-        rows.createOrReplaceTempView(name)
+    domains.publish_domains(out)
     return domains.reconcile(loaded)
 
 
@@ -140,8 +147,7 @@ def insurance_measures_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def insurance_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consenting customers that the insurer gets; also the view ``sc_insurance_customers``."""
     shared = insurer_view(read_customer_tables(spark, data_dir)).table("bank_customers")
-    shared.createOrReplaceTempView(f"{domains.SHORTCUT_PREFIX}insurance_customers")
-    return shared
+    return _offered(shared, "insurance_customers")
 
 
 def wealth_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +155,7 @@ def wealth_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = wealth_view(read_customer_tables(spark, data_dir)).table(
         "bank_customers", "customer_id", "name", "region", "birth_date", "tier", "income_bracket"
     )
-    shared.createOrReplaceTempView(f"{domains.SHORTCUT_PREFIX}wealth_customers")
-    return shared
+    return _offered(shared, "wealth_customers")
 
 
 def wealth_assets_under_management(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,5 +215,75 @@ def sharing_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return isolation.compare_insurer_rules(read_customer_tables(spark, data_dir))
 
 
+def customer_model_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each slicer leaves of every table if filters flow one way, both, or by the bridge."""
+    return model.every_slicer(model.customer_model(read_customer_tables(spark, data_dir)))
+
+
+def customer_model_request(
+    spark: SparkSession,
+    data_dir: str,
+    selection: model.Selection = model.Selection(),
+    by: str | None = None,
+) -> DataFrame:
+    """The rows and premium that any slicers leave, under relationships chosen for this request.
+
+    With ``by``, a ``table.column``, there is one row for each of its values.
+    """
+    related = model.customer_model(read_customer_tables(spark, data_dir))
+    return model.figures_of(selection.applied_to(related), by)
+
+
+def customer_model_table(
+    spark: SparkSession, data_dir: str, table: str, selection: model.Selection = model.Selection()
+) -> DataFrame:
+    """The rows of one table of the customer model that such a request keeps."""
+    related = model.customer_model(read_customer_tables(spark, data_dir))
+    return selection.applied_to(related).tables[table]
+
+
+def consent_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Bring the versioned history of consents up to date, and return all its versions.
+
+    The decisions are taken in that many loads, in order of entry, each committed before the next.
+    """
+    history = ConsentHistory(OutputFolder(spark, out_dir))
+    for load in loads_by_key(read_table(spark, data_dir, "customer_consents"), "bridge_id", loads):
+        history.add(load)
+    return history.versions()
+
+
+def consents_at(
+    spark: SparkSession, out_dir: str, instant: datetime, revision: int | None = None
+) -> DataFrame:
+    """What every customer had allowed at an instant, going by the history kept in ``out_dir``.
+
+    With ``revision``, only the decisions count that had been entered by that many loads.
+    """
+    return ConsentHistory(OutputFolder(spark, out_dir)).bridge_at(instant, revision)
+
+
+def role_membership_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarter: str = QUARTER
+) -> DataFrame:
+    """Publish the quarter's review list of who holds or lacks each data access role, and why."""
+    review = membership.review(
+        read_customer_tables(spark, data_dir),
+        read_table(spark, data_dir, "directory_objects"),
+        read_events(spark, data_dir),
+        quarter,
+    )
+    return OutputFolder(spark, out_dir).write_table("role_membership_review", review)
+
+
+def _offered(shared: DataFrame, name: str) -> DataFrame:
+    """Name the rows for this session, and for all others in ``global_temp``."""
+    shared.createOrReplaceTempView(domains.SHORTCUT_PREFIX + name)
+    shared.createOrReplaceGlobalTempView(domains.SHORTCUT_PREFIX + name)
+    return shared
+
+
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.role_members(read_table(spark, data_dir, "directory_objects"))
