@@ -9,6 +9,9 @@ AS_OF = datetime(2026, 4, 1, tzinfo=UTC)
 # The instants for which the tenant collection runs: the start of each month up to AS_OF.
 COLLECTION_RUNS = (datetime(2026, 2, 1, tzinfo=UTC), datetime(2026, 3, 1, tzinfo=UTC), AS_OF)
 
+# The instants up to which the lakehouse is run before its last run, which takes everything.
+LAKEHOUSE_CUTOFFS = (datetime(2026, 3, 4, 10, tzinfo=UTC),)
+
 # The quarter that reviews look back on: the last before AS_OF.
 QUARTER = "2026-Q1"
 

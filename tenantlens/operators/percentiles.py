@@ -11,16 +11,22 @@ from tenantlens.operators.joins import attach
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per key, with a column for each named fraction; null values are ignored.
 
     Spark's own aggregate holds all distinct values of a group in memory. This counts rows per band
-    of magnitude instead, and then looks only inside the bands where a wanted rank lies.
+    of magnitude instead, and then looks only inside the bands where a wanted rank lies. With
+    ``weight``, a row stands for as many values as that column says.
     """
+    size = F.sum(F.isnotnull(value).cast("long") * F.col(weight)) if weight else F.count(value)
     tallies = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count(value).alias("_rows"))
+        .agg(size.alias("_rows"))
         .withColumn("_band", _magnitude(F.col("_value")))
     )
     group = Window.partitionBy(*keys)

@@ -1,5 +1,6 @@
 """Report requests against a fact table and its dimensions."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -17,16 +18,22 @@ Filters = Mapping[str, Collection[object] | DataFrame | Column]
 
 @dataclass(frozen=True)
 class OwnCondition:
-    """A measure whose ``aggregate`` tests one ``column``, as a share of a ``total`` or not."""
+    """A measure whose ``aggregate`` tests some ``columns``, as a share of a ``total`` or not."""
 
-    column: str
+    columns: Collection[str]
     aggregate: str
-    total: str | None = None
+    total: "str | OwnCondition | None" = None
+
+    @property
+    def terms(self) -> list["OwnCondition"]:
+        """The aggregate, and after it the total if there is one."""
+        total = OwnCondition((), self.total) if isinstance(self.total, str) else self.total
+        return [self, total] if total else [self]
 
     @property
     def sql(self) -> str:
         """The measure as a plain aggregate, whose condition applies on top of all filters."""
-        return f"try_divide({self.aggregate}, {self.total})" if self.total else self.aggregate
+        return _quotient([term.aggregate for term in self.terms])
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,9 @@ class StarModel:
     A dimension has one row per key. Facts that match none of its rows stay, with null attributes.
     ``date_ranges`` are the columns of the facts that name a stretch of time, such as a date or a
     month, and ``day_kinds`` those that name a recurring kind of day, such as the weekend.
+
+    ``aggregates`` are models of the same facts summed to fewer columns, the coarsest first. Each
+    has only the measures that it can give exactly.
     """
 
     facts: DataFrame
@@ -44,6 +54,27 @@ class StarModel:
     date_ranges: Collection[str] = ()
     day_kinds: Collection[str] = ()
     own_conditions: Mapping[str, OwnCondition] = field(default_factory=dict)
+    aggregates: Mapping[str, "StarModel"] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> set[str]:
+        """All that a request can group or filter by."""
+        joinable = (own for key, own in self.dimensions.items() if key in self.facts.columns)
+        return set(self.facts.columns).union(*(dimension.columns for dimension in joinable))
+
+    def aggregate_for(
+        self,
+        measures: Sequence[str],
+        by: Sequence[str] = (),
+        where: Filters | None = None,
+        row_rules: Sequence[Filters] | None = None,
+    ) -> str | None:
+        """The coarsest aggregate that has all measures and columns of a request, if any."""
+        mentioned = self._mentioned(measures, by, where or {}, row_rules)
+        for name, aggregate in self.aggregates.items():
+            if set(measures) <= set(aggregate.measures) and mentioned <= aggregate.columns:
+                return name
+        return None
 
     def query(
         self,
@@ -52,45 +83,61 @@ class StarModel:
         where: Filters | None = None,
         row_rules: Sequence[Filters] | None = None,
         as_slicers: bool = False,
+        pool_blanks: bool = False,
     ) -> DataFrame:
         """The named measures for each occurring combination of the columns in ``by``.
 
         Facts must pass all of ``where``. If ``row_rules`` is given, one for each role of the
         caller, they must also pass one of those; an empty list therefore shows nothing. Only the
-        dimensions that the request mentions are joined.
+        dimensions that the request mentions are joined, and no fact is read if an aggregate will
+        do. With ``pool_blanks``, null falls in the group of the empty text.
 
         A measure that looks back in time sees past the date range in ``where``, so that the first
         days selected have a week before them too; filters on the kind of day stay in force. With
         ``as_slicers``, a measure's own condition replaces the filter and the grouping on its
-        column. No measure ever sees past a row rule.
+        columns. No measure ever sees past a row rule.
         """
-        chosen = self.measures.pick(*measures)
-        where = where or {}
-        ranked = [m.column for m in chosen.values() if isinstance(m, MostFrequent)]
-        mentioned = {*by, *where, *ranked}.union(*row_rules or ())
-        rows = self._with_columns(mentioned)
+        if name := self.aggregate_for(measures, by, where, row_rules):
+            aggregate = self.aggregates[name]
+            return aggregate.query(measures, by, where, row_rules, as_slicers, pool_blanks)
+
+        chosen, where = self.measures.pick(*measures), where or {}
+        rows = self._with_columns(self._mentioned(measures, by, where, row_rules))
         if row_rules is not None:
             rows = rows.where(reduce(or_, map(_passes, row_rules), F.lit(False)))
 
+        def selected(ignored: Collection[str] = ()) -> DataFrame:
+            passing = rows.where(_passes(where, ignored))
+            return passing.fillna("", list(by)) if pool_blanks else passing
+
         trends = {n: m for n, m in chosen.items() if isinstance(m, OverTime) and m.looks_back}
-        replacing = {
-            name: own
-            for name, own in self.own_conditions.items()
-            if as_slicers and name in chosen and own.column in {*by, *where}
-        }
-        # These get a stand-in here, so that the groups are found even if nothing else is asked.
-        stand_ins = dict.fromkeys(trends, "count(*)")
-        stand_ins |= {name: own.total or "count(*)" for name, own in replacing.items()}
-        answer = summarize(rows.where(_passes(where)), by, chosen | stand_ins).drop(*trends)
+        replacing = {n: own for n, own in self.own_conditions.items() if as_slicers and n in chosen}
+        terms, finished = _terms_by_replaced_columns(replacing, {*by, *where})
+        plain = {name: own for name, own in chosen.items() if name not in {*trends, *replacing}}
+        # The stand-in sees that the groups are found even if nothing else is asked of them.
+        answer = summarize(selected(), by, plain | terms.pop((), {}) or {"_facts": "count(*)"})
         for name, trend in trends.items():
             series = self._series(trend, by)
-            figures = trend.evaluate(rows.where(_passes(where, self.date_ranges)), series, name)
+            figures = trend.evaluate(selected(self.date_ranges), series, name)
             answer = attach(answer, figures, series)
-        for column in sorted({own.column for own in replacing.values()}):
-            same_column = {name: own for name, own in replacing.items() if own.column == column}
-            wider = rows.where(_passes(where, [column]))
-            answer = _replaced(answer, wider, [key for key in by if key != column], same_column)
-        return answer.select(*by, *chosen)
+        for replaced, wanted in terms.items():
+            keys = [key for key in by if key not in replaced]
+            answer = attach(answer, summarize(selected(replaced), keys, wanted), keys)
+        return answer.select(*by, *(finished.get(name, F.col(name)).alias(name) for name in chosen))
+
+    def _mentioned(
+        self,
+        measures: Sequence[str],
+        by: Sequence[str],
+        where: Filters,
+        row_rules: Sequence[Filters] | None,
+    ) -> set[str]:
+        chosen = self.measures.pick(*measures).values()
+        ranked = [measure.column for measure in chosen if isinstance(measure, MostFrequent)]
+        mentioned = {*by, *where, *ranked}.union(*row_rules or ())
+        if unknown := sorted(mentioned - self.columns):
+            raise ValueError(f"Unknown columns {unknown}; choose from {sorted(self.columns)}.")
+        return mentioned
 
     def _series(self, trend: OverTime, by: Sequence[str]) -> list[str]:
         """A trend's period and keys. Beside a single date, the kind of day is only a label."""
@@ -102,22 +149,24 @@ class StarModel:
         for key, dimension in self.dimensions.items():
             if attributes := sorted(wanted.intersection(dimension.columns) - set(rows.columns)):
                 rows = lookup(rows, dimension.select(key, *attributes), key)
-        if unknown := sorted(wanted - set(rows.columns)):
-            offered = set(rows.columns).union(*(d.columns for d in self.dimensions.values()))
-            raise ValueError(f"Unknown columns {unknown}; choose from {sorted(offered)}.")
         return rows
 
 
-def _replaced(
-    answer: DataFrame, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, OwnCondition]
-) -> DataFrame:
-    """Take the measures from the wider ``rows``; the totals of shares are already in ``answer``."""
-    figures = summarize(rows, keys, {f"_{name}": own.aggregate for name, own in measures.items()})
-    finished = {
-        name: F.try_divide(f"_{name}", name) if own.total else F.col(f"_{name}")
-        for name, own in measures.items()
-    }
-    return attach(answer, figures, keys).withColumns(finished)
+def _quotient(terms: Sequence[str]) -> str:
+    return f"try_divide({', '.join(terms)})" if len(terms) > 1 else terms[0]
+
+
+def _terms_by_replaced_columns(
+    measures: Mapping[str, OwnCondition], sliced: set[str]
+) -> tuple[dict[tuple[str, ...], dict[str, str]], dict[str, Column]]:
+    """The aggregates to take for each set of ignored slicers, and the measures made of them."""
+    terms, finished = defaultdict(dict), {}
+    for name, own in measures.items():
+        aliases = [f"_{name}_{number}" for number in range(len(own.terms))]
+        for alias, term in zip(aliases, own.terms):
+            terms[tuple(sorted(sliced.intersection(term.columns)))][alias] = term.aggregate
+        finished[name] = F.expr(_quotient(aliases))
+    return terms, finished
 
 
 def _passes(filters: Filters, ignored: Collection[str] = ()) -> Column:

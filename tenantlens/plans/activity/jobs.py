@@ -173,6 +173,11 @@ def activity_measures_by_workspace(spark: SparkSession, data_dir: str) -> DataFr
     return usage.by_workspace(read_events(spark, data_dir))
 
 
+def activity_measures_under_slicers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity measures per day, category, user type and outcome, as slicers on those give them."""
+    return usage.under_slicers(read_events(spark, data_dir))
+
+
 def activity_automation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's activity comes from service principals and other automation."""
     return usage.automation_share(read_events(spark, data_dir))

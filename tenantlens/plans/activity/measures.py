@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from tenantlens.functions.text import is_true
 from tenantlens.functions.times import days_before, sql_time
 from tenantlens.operators.measures import Measures, OverTime
+from tenantlens.operators.star import OwnCondition
 from tenantlens.operators.timeline import Timeline
 
 # A spike is a day above this many times the average of so many days.
@@ -19,7 +20,6 @@ RECENT_PERIODS = (7, 30, 90)
 
 _EVENTS = "count(*)"
 _USER = "lower(coalesce(user_id, ''))"
-_REFRESHES = "count_if(operation_category = 'Refresh')"
 _FAILED_REFRESHES = "count_if(operation_category = 'Refresh' AND is_success IS NOT TRUE)"
 _BY_SERVICE_PRINCIPAL = "lower(user_type) = 'serviceprincipal'"
 _AUTOMATED = f"{_BY_SERVICE_PRINCIPAL} OR contains(lower(user_id), '@app')"
@@ -30,6 +30,30 @@ def is_spike(days: Timeline, figure: str, factor: float = SPIKE_FACTOR) -> Colum
     return is_true(days.ratio_to_average(figure, MOVING_AVERAGE_DAYS) > factor)
 
 
+# The measures that test an event's category, outcome or user type. An event that does not say it
+# succeeded has failed.
+_on_category = partial(OwnCondition, ["operation_category"])
+_on_outcome = partial(OwnCondition, ["is_success"])
+_on_both = partial(OwnCondition, ["operation_category", "is_success"])
+_on_user_type = partial(OwnCondition, ["user_type"])
+_REFRESHES = _on_category("count_if(operation_category = 'Refresh')")
+EVENT_CONDITIONS = {
+    "reports_viewed": _on_category(
+        "count(DISTINCT if(operation_category = 'Consultation', coalesce(report_id, ''), NULL))"
+    ),
+    "api_events": _on_category("count_if(operation_category IN ('API Read', 'API Write'))"),
+    "refreshes": _REFRESHES,
+    "exports": _on_category("count_if(operation_category = 'Export')"),
+    "consultations": _on_category("count_if(operation_category = 'Consultation')"),
+    "successes": _on_outcome("count_if(is_success)"),
+    "failures": _on_outcome("count_if(is_success IS NOT TRUE)"),
+    "success_rate": _on_outcome("count_if(is_success)", _EVENTS),
+    "failed_refreshes": _on_both(_FAILED_REFRESHES),
+    "refresh_failure_rate": _on_both(_FAILED_REFRESHES, _REFRESHES),
+    "service_principal_events": _on_user_type(f"count_if({_BY_SERVICE_PRINCIPAL})"),
+    "service_principal_share": _on_user_type(f"count_if({_BY_SERVICE_PRINCIPAL})", _EVENTS),
+}
+
 EVENT_MEASURES = Measures(
     # Volume. In distinct counts the blank is one value, and users are compared ignoring case.
     events=_EVENTS,
@@ -37,23 +61,9 @@ EVENT_MEASURES = Measures(
     operations="count(DISTINCT coalesce(operation, ''))",
     workspaces="count(DISTINCT coalesce(workspace_id, ''))",
     datasets_used="count(DISTINCT coalesce(dataset_id, ''))",
-    reports_viewed="""
-        count(DISTINCT if(operation_category = 'Consultation', coalesce(report_id, ''), NULL))
-    """,
-    api_events="count_if(operation_category IN ('API Read', 'API Write'))",
-    refreshes=_REFRESHES,
-    exports="count_if(operation_category = 'Export')",
-    consultations="count_if(operation_category = 'Consultation')",
-    # Reliability. An event that does not say it succeeded has failed.
-    successes="count_if(is_success)",
-    failures="count_if(is_success IS NOT TRUE)",
-    success_rate=f"try_divide(count_if(is_success), {_EVENTS})",
-    failed_refreshes=_FAILED_REFRESHES,
-    refresh_failure_rate=f"try_divide({_FAILED_REFRESHES}, {_REFRESHES})",
-    # Automation
-    service_principal_events=f"count_if({_BY_SERVICE_PRINCIPAL})",
+    **{name: own.sql for name, own in EVENT_CONDITIONS.items()},
+    # Automation, whether the user type or the name tells of it
     automated_events=f"count_if({_AUTOMATED})",
-    service_principal_share=f"try_divide(count_if({_BY_SERVICE_PRINCIPAL}), {_EVENTS})",
     automated_share=f"try_divide(count_if({_AUTOMATED}), {_EVENTS})",
     active_automations=f"count(DISTINCT if({_AUTOMATED}, nullif({_USER}, ''), NULL))",
     # Over time

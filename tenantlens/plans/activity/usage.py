@@ -5,19 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.text import folded, is_filled, or_empty
+from tenantlens.functions.text import folded, is_filled, is_true, or_empty
 from tenantlens.functions.times import DAY_NAMES, week_start
 from tenantlens.operators.measures import summarize, summarize_with_total, with_share
 from tenantlens.operators.ranking import top_per_group
+from tenantlens.operators.star import StarModel
 from tenantlens.operators.timeline import Timeline, fill_missing_days
 from tenantlens.plans.activity.events import dated
 from tenantlens.plans.activity.measures import (
+    EVENT_CONDITIONS,
     EVENT_MEASURES,
     MOVING_AVERAGE_DAYS,
     SPIKE_FACTOR,
     event_measures_as_of,
     is_spike,
 )
+from tenantlens.session import checkpointed
 from tenantlens.sources.tables import literal_table
 
 
@@ -179,3 +182,27 @@ def rolling_periods(events: DataFrame, as_of: datetime) -> DataFrame:
         **catalogue.pick("operations", "events_7d", "events_30d", "events_90d", "users_7d"),
     }
     return summarize(events.fillna("", ["capacity_id"]), ["capacity_id"], measures)
+
+
+def under_slicers(events: DataFrame) -> DataFrame:
+    """The measures for every selection of a day, a category, a user type and an outcome.
+
+    A measure's own condition replaces the selection on its column, so a rate may exceed 1.
+    """
+    selections = {
+        "event_date": F.col("event_date"),
+        "operation_category": F.col("operation_category"),
+        "user_type": folded("user_type"),
+        "is_success": is_true("is_success"),
+    }
+    # Every set of ignored slicers reads the facts again, which must not mean cleaning them again.
+    facts = checkpointed(dated(events).withColumns(selections).select(*selections, "report_id"))
+    counts = ["events", "refreshes", "exports", "consultations", "api_events", "successes"]
+    counts += ["failures", "service_principal_events", "previous_day_events", "reports_viewed"]
+    ratios = ["success_rate", "service_principal_share", "refresh_failure_rate", "moving_average"]
+    return (
+        StarModel(facts, EVENT_MEASURES, own_conditions=EVENT_CONDITIONS)
+        .query(counts + ratios, list(selections), as_slicers=True)
+        .fillna({"previous_day_events": 0})
+        .withColumnRenamed("service_principal_share", "automation_share")
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tenantlens.functions.endpoints import call_category, endpoint
 from tenantlens.functions.text import is_filled, is_true, or_empty
 from tenantlens.session import api_host
+from tenantlens.sources import schemas
 from tenantlens.sources.layout import Layout
-from tenantlens.sources.tables import read_table
+from tenantlens.sources.outputs import OutputFolder
+from tenantlens.sources.tables import empty_table, read_table
 
 # What the columns of the log are called in the call model.
 MODEL_NAMES = {
@@ -47,6 +49,7 @@ SILVER_COLUMNS = (
     "is_error",
 )
 
+SILVER_TABLE = "silver_api_calls"
 SILVER_LAYOUT = Layout(partition_by=["call_date"], sort_by=["app_id", "call_time"])
 
 
@@ -93,3 +96,15 @@ def clean_calls(log: DataFrame, *columns: str) -> DataFrame:
 def read_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``clean_calls`` of the input table."""
     return clean_calls(read_table(spark, data_dir, "api_calls"), *columns)
+
+
+def publish_silver(lake: OutputFolder, data_dir: str) -> DataFrame:
+    """Replace the clean calls in a folder by those of the input table."""
+    calls = read_calls(lake.spark, data_dir, *SILVER_COLUMNS)
+    return lake.write_table(SILVER_TABLE, calls, SILVER_LAYOUT)
+
+
+def read_silver(lake: OutputFolder) -> DataFrame:
+    """The clean calls that were published in a folder, be it none."""
+    schema = clean_calls(empty_table(lake.spark, schemas.API_CALLS), *SILVER_COLUMNS).schema
+    return lake.read_table(SILVER_TABLE, schema).select(schema.names)

@@ -1,51 +1,126 @@
-"""Silver and daily gold kept current load by load.
+"""Silver and daily gold kept current load by load, reading each call only once.
 
-Distinct users and percentiles cannot be added to, so a day that receives calls is measured again
-from silver, however late they come. All other days are neither read nor written.
+Distinct users and percentiles cannot be added to, but what they are made of can: the set of users,
+and the number of calls of each duration. Every load adds such *tallies* of its new calls. Gold is
+worked out from the tallies of the days and applications that gained any, however late they come,
+and the same tallies give exact figures for longer periods.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenantlens.functions.times import month_start, week_start
+from tenantlens.operators.bitmaps import distinct_members, member_sets, merged_sets
 from tenantlens.operators.incremental import append_new, partitions_in
+from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import summarize
+from tenantlens.operators.percentiles import exact_percentiles
+from tenantlens.operators.sieve import possibly_in
 from tenantlens.plans.api.calls import SILVER_COLUMNS, SILVER_LAYOUT, clean_calls
 from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
+from tenantlens.sources.stored import StoredTable
+
+# A day's tallies are merged once this many loads have added to them.
+MAX_LOADS_PER_DAY = 12
 
-_GOLD_MEASURES = {
+_GRAIN = ["call_date", "app_id"]
+_COUNTS = {
     **CALL_MEASURES.pick(total_calls="calls", error_count="errors"),
     "late_calls": "count_if(time_received > call_time + INTERVAL 1 HOUR)",
-    **CALL_MEASURES.pick("distinct_users", "p95_duration_ms"),
 }
+_SUMS = {name: f"sum({name})" for name in _COUNTS}
 
 
 class IncrementalGold:
-    """The pair of tables in an output folder."""
+    """The tables in an output folder.
+
+    Each notes the version that it reflects of the one before, so the next load catches up after a
+    stop between any two writes.
+    """
 
     def __init__(self, out: OutputFolder):
+        by_day = Layout(partition_by=["call_date"], sort_by=["app_id"])
         self.silver = out.stored_table("silver_api_calls_merged", SILVER_LAYOUT)
-        self.gold = out.stored_table("gold_application_days", Layout(partition_by=["call_date"]))
+        self.tallies = out.stored_table("application_day_tallies", by_day)
+        self.gold = out.stored_table("gold_application_days", by_day)
+        self._users = out.stored_table("user_numbers")
 
     def load(self, log: DataFrame) -> list[str]:
         """Take in a load of the raw log; return the gold days that were rewritten."""
         self.merge_into_silver(log)
+        self.tally_new_calls()
         return self.refresh_gold()
 
     def merge_into_silver(self, log: DataFrame) -> None:
-        """Add the calls that silver lacks. Copies share their day, so only those days are read."""
-        calls = clean_calls(log, *SILVER_COLUMNS, "time_received")
-        append_new(self.silver, calls, ["call_id"], partitions_in(calls, "call_date"))
+        """Add the calls that silver lacks."""
+        merge_calls(self.silver, log, [*SILVER_COLUMNS, "time_received"])
 
-    def refresh_gold(self) -> list[str]:
-        """Measure again the days that silver gained calls on since gold was last written.
+    def tally_new_calls(self) -> None:
+        """Add the tallies of the calls that silver has gained."""
+        tallied = self.tallies.progress.get("silver_version", 0)
+        days = self.silver.partitions(after_version=tallied)
+        if days or not self.tallies.exists:
+            calls = self.silver.read(after_version=tallied)
+            users = member_sets(calls, _GRAIN, "user_id", self._users)
+            durations = summarize(calls, [*_GRAIN, "duration_ms"], _COUNTS)
+            self.tallies.append(union_all([durations, users]), silver_version=self.silver.version)
+        if crowded := [day for day in days if len(self.tallies.folders([day])) > MAX_LOADS_PER_DAY]:
+            durations, users = _by_kind(self.tallies.read(crowded))
+            durations = summarize(durations, [*_GRAIN, "duration_ms"], _SUMS)
+            self.tallies.replace(union_all([durations, merged_sets(users, _GRAIN)]), crowded)
+        self.silver.compact()
 
-        Gold notes the version of silver it reflects, so this also catches up after a stop between
-        the two writes.
-        """
-        stale = self.silver.partitions(after_version=self.gold.progress.get("silver_version", 0))
+    def refresh_gold(self) -> list[str]:
+        """Replace the gold rows that have new tallies, and name their days. No call is read."""
+        measured = self.gold.progress.get("tallies_version", 0)
+        stale = self.tallies.partitions(after_version=measured)
         if stale or not self.gold.exists:
-            figures = summarize(self.silver.read(stale), ["call_date", "app_id"], _GOLD_MEASURES)
-            self.gold.replace(figures, stale, silver_version=self.silver.version)
-        self.silver.compact()
+            touched = self.tallies.read(after_version=measured).select(_GRAIN).distinct()
+            tallies = lookup(self.tallies.read(stale), touched, _GRAIN, "left_semi")
+            figures = _figures(tallies, _GRAIN, {"p95_duration_ms": 0.95})
+            if self.gold.exists:
+                figures = figures.union(self.gold.read(stale).join(touched, _GRAIN, "left_anti"))
+            self.gold.replace(figures, stale, tallies_version=self.tallies.version)
         return stale
+
+    def by_period(self) -> DataFrame:
+        """Exact figures per application and week, month and all time. No call is read."""
+        starts = {"week": week_start("call_date"), "month": month_start("call_date"), "all": None}
+        periods = (
+            F.struct(F.lit(level).alias("level"), F.lit(start).cast("date").alias("period_start"))
+            for level, start in starts.items()
+        )
+        tallies = self.tallies.read().select("*", F.inline(F.array(*periods)))
+        percentiles = {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95}
+        return _figures(tallies, ["app_id", "level", "period_start"], percentiles)
+
+
+def merge_calls(
+    silver: StoredTable, log: DataFrame, columns: Sequence[str], **progress: int
+) -> None:
+    """Add the calls of a raw log that a table partitioned by ``call_date`` lacks.
+
+    Copies share their day, so only those days are read, and of them only likely copies are
+    shuffled.
+    """
+    ids = log.select(F.col("request_id").alias("call_id"))
+    days = partitions_in(log, F.to_date("time_generated")) if silver.exists else []
+    likely_copies = partial(possibly_in, wanted=ids, key="call_id")
+    append_new(silver, clean_calls(log, *columns), ["call_id"], days, likely_copies, **progress)
+
+
+def _by_kind(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts per duration, and the sets of users."""
+    return tallies.where("bucket IS NULL"), tallies.where("bucket IS NOT NULL")
+
+
+def _figures(tallies: DataFrame, by: Sequence[str], percentiles: Mapping[str, float]) -> DataFrame:
+    durations, users = _by_kind(tallies)
+    people = distinct_members(users, by, "distinct_users")
+    latency = exact_percentiles(durations, by, "duration_ms", percentiles, weight="total_calls")
+    return attach(attach(summarize(durations, by, _SUMS), people, by), latency, by)

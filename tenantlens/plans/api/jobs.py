@@ -1,7 +1,7 @@
 """Entry points for the API call log."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 from tenantlens.defaults import AS_OF, OWN_TENANT_ID
 from tenantlens.functions.times import days_before
 from tenantlens.operators.calendars import calendar_over
+from tenantlens.operators.clustering import Between, ClusteredTable
 from tenantlens.operators.incremental import purge_expired, successive_loads
 from tenantlens.plans.api import behaviour, bronze, forecast, gold, security, sketches, usage
 from tenantlens.plans.api.calls import (
     EXPORT_COLUMNS,
-    SILVER_COLUMNS,
-    SILVER_LAYOUT,
+    SILVER_TABLE,
     logged_calls,
     normalized_calls,
+    publish_silver,
     read_calls,
+    read_silver,
 )
 from tenantlens.plans.api.incremental import IncrementalGold
 from tenantlens.plans.directory import dimensions
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
 
+_CLUSTERED_TABLE = "silver_api_calls_clustered"
+
 
 def api_call_log_export(
     spark: SparkSession,
@@ -69,8 +73,7 @@ def api_calls_bronze_load(
 
 def api_calls_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean calls, partitioned by day and sorted by application and time."""
-    calls = read_calls(spark, data_dir, *SILVER_COLUMNS)
-    return OutputFolder(spark, out_dir).write_table("silver_api_calls", calls, SILVER_LAYOUT)
+    return publish_silver(OutputFolder(spark, out_dir), data_dir)
 
 
 def api_calls_gold_daily(
@@ -97,6 +100,46 @@ def api_gold_incremental_refresh(
     return tables.gold.read()
 
 
+def api_exact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact users and latency percentiles of every application by week, by month and overall.
+
+    They are merged from the daily tallies that ``api_gold_incremental_refresh`` keeps in
+    ``out_dir``. If there are none yet, they are first built from the input.
+    """
+    tables = IncrementalGold(OutputFolder(spark, out_dir))
+    if not tables.tallies.exists:
+        tables.merge_into_silver(read_table(spark, data_dir, "api_calls"))
+    tables.tally_new_calls()
+    return tables.by_period()
+
+
+def api_calls_clustering(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = 64
+) -> DataFrame:
+    """Rewrite the silver calls so that a filter on application or on time skips most files.
+
+    If ``out_dir`` has no silver table yet, it is first built from the input. Choose ``files`` so
+    that each gets a few hundred megabytes. The result is read back from them.
+    """
+    out = OutputFolder(spark, out_dir)
+    silver = read_silver(out) if SILVER_TABLE in out.tables() else publish_silver(out, data_dir)
+    clustered = ClusteredTable(out, _CLUSTERED_TABLE)
+    clustered.write(silver, ["app_id", "call_time"], files, also_bounded=["call_date"])
+    return clustered.read()
+
+
+def api_calls_lookup(
+    spark: SparkSession,
+    out_dir: str,
+    app_id: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The clustered calls of an application, of a period or of both, from only the files needed."""
+    wanted = {"app_id": Between(app_id, app_id), "call_date": Between(first_day, last_day)}
+    return ClusteredTable(OutputFolder(spark, out_dir), _CLUSTERED_TABLE).lookup(wanted)
+
+
 def api_endpoint_rankings(
     spark: SparkSession,
     data_dir: str,

@@ -19,7 +19,8 @@ _APPS_WITH_ERRORS = "count(DISTINCT if(status_code >= 400, app_id, NULL))"
 _APPS_WITH_OTHER_CALLS = "count(DISTINCT if(status_code >= 400, NULL, app_id))"
 
 # The measures of outcome and of writes. A call without a status is neither granted nor an error.
-_on_status, _on_method = partial(OwnCondition, "status_code"), partial(OwnCondition, "http_method")
+_on_status = partial(OwnCondition, ["status_code"])
+_on_method = partial(OwnCondition, ["http_method"])
 CALL_CONDITIONS = {
     "granted_calls": _on_status("count_if(status_code < 400)"),
     "errors": _on_status(_ERRORS),
@@ -55,6 +56,7 @@ CALL_MEASURES = Measures(
     top_app=MostFrequent("app_name"),
     top_endpoint=MostFrequent("endpoint"),
     # Latency
+    timed_calls="count(duration_ms)",
     avg_duration_ms="avg(duration_ms)",
     max_duration_ms="bigint(max(duration_ms))",
     total_duration_ms="sum(duration_ms)",

@@ -60,8 +60,12 @@ def application_dimension(directory: DataFrame, tenant_id: str = OWN_TENANT_ID)
 
 
 def application_names(directory: DataFrame) -> DataFrame:
+    """The ``registered_names`` of the directory's applications."""
+    return registered_names(application_dimension(directory))
+
+
+def registered_names(applications: DataFrame) -> DataFrame:
     """``app_id`` and ``display_name``, and ``registered``, which an outer join leaves null."""
-    applications = application_dimension(directory)
     return applications.select("app_id", "display_name", F.lit(True).alias("registered"))
 
 

@@ -2,22 +2,31 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.defaults import AS_OF, OWN_TENANT_ID
-from tenantlens.operators.joins import lookup
+from tenantlens.defaults import AS_OF, LAKEHOUSE_CUTOFFS, OWN_TENANT_ID
+from tenantlens.operators.joins import lookup, union_all
 from tenantlens.plans.activity.events import read_events
-from tenantlens.plans.api.calls import read_calls
+from tenantlens.plans.api.aggregates import publish_aggregates
+from tenantlens.plans.api.calls import publish_silver, read_calls
 from tenantlens.plans.directory.dimensions import accounts
 from tenantlens.plans.overview.alerts import Thresholds, breaches, report_server_breaches
+from tenantlens.plans.overview.lakehouse import Lakehouse
 from tenantlens.plans.overview.models import Models
-from tenantlens.plans.overview.requests import OVERVIEW_PAGE, Request, answer_all
+from tenantlens.plans.overview.requests import (
+    OVERVIEW_PAGE,
+    Request,
+    answer_all,
+    answer_charts,
+    api_dashboard,
+)
 from tenantlens.plans.overview.scorecard import scorecard
 from tenantlens.plans.servers.portals import each_probe_once, landed_probes, listed_entries
 from tenantlens.sources.outputs import OutputFolder
-from tenantlens.sources.tables import read_table
+from tenantlens.sources.tables import literal_table, read_table
 
 
 def measure_query_on_demand(
@@ -30,11 +39,68 @@ def measure_query_on_demand(
 ) -> DataFrame:
     """Answer report requests: named measures by chosen columns, under filters and row rules.
 
-    ``lake_dir`` names a folder with published silver calls and archived events to answer from.
+    ``lake_dir`` names a folder with published silver calls, their aggregates and archived events to
+    answer from.
     """
     return answer_all(Models(spark, data_dir, as_of, lake_dir, tenant_id), requests)
 
 
+def api_reports_from_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish silver and its aggregates, and answer each chart from the coarsest that is exact.
+
+    For requests of your own, give the same folder to ``measure_query_on_demand`` as ``lake_dir``.
+    """
+    out = OutputFolder(spark, out_dir)
+    publish_silver(out, data_dir)
+    publish_aggregates(out)
+    return answer_charts(Models(spark, data_dir, as_of, out.path).calls(), api_dashboard(as_of))
+
+
+def api_lakehouse_update(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    cutoff: datetime | None = None,
+    namespace: str = "api_lakehouse",
+    as_of: datetime = AS_OF,
+    tenant_id: str = OWN_TENANT_ID,
+) -> DataFrame:
+    """Run all layers of the lakehouse in ``out_dir`` on what arrived before ``cutoff``, or on all.
+
+    Every session can then read ``<namespace>.<table>``. The result reconciles the written tables.
+    """
+    out = OutputFolder(spark, out_dir)
+    lakehouse, table = Lakehouse(out), partial(read_table, spark, data_dir)
+    lakehouse.load_bronze(table("api_calls"), table("landed_files"), cutoff)
+    lakehouse.build_silver()
+    lakehouse.build_dimensions(table("directory_objects"), tenant_id)
+    lakehouse.build_gold(as_of)
+    lakehouse.publish(namespace)
+    figures = lakehouse.reconcile()
+    out.report("api_lakehouse_update", figures)
+    rows = [(name, *own) for name, own in figures.items()]
+    return literal_table(spark, rows, "table_name string, row_count bigint, calls_covered bigint")
+
+
+def api_lakehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[datetime] = LAKEHOUSE_CUTOFFS,
+    namespace: str = "api_lakehouse",
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Update the lakehouse up to each cutoff and then with everything, reconciling each run."""
+    folder = OutputFolder(spark, out_dir).path
+    runs = []
+    for number, cutoff in enumerate([*cutoffs, None], start=1):
+        figures = api_lakehouse_update(spark, data_dir, folder, cutoff, namespace, as_of)
+        runs.append(figures.select(F.lit(number).alias("run_no"), "*"))
+    return union_all(runs)
+
+
 def report_server_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report server at a glance: availability, render times, failure rates and ownership.
 

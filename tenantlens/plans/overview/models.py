@@ -1,5 +1,6 @@
 """The reporting models: which facts, dimensions and measures a request can draw on."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,13 @@ from tenantlens.operators.calendars import date_attributes
 from tenantlens.operators.star import StarModel
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import read_events, with_category
-from tenantlens.plans.activity.measures import event_measures_as_of
-from tenantlens.plans.api.calls import read_calls
+from tenantlens.plans.activity.measures import EVENT_CONDITIONS, event_measures_as_of
+from tenantlens.plans.api.aggregates import (
+    ROLLED_UP_CONDITIONS,
+    ROLLED_UP_MEASURES,
+    current_aggregates,
+)
+from tenantlens.plans.api.calls import read_calls, read_silver
 from tenantlens.plans.api.measures import CALL_CONDITIONS, call_measures_as_of
 from tenantlens.plans.directory import dimensions, logs
 from tenantlens.plans.tenant import inventory, refreshables
@@ -31,7 +37,8 @@ class Models:
     """The models over one folder of input tables. Each is only built when it is asked for.
 
     Given ``lake_dir``, calls and events come from the silver table and the archive published there.
-    A request then skips the cleaning, and one that filters by date reads only those days.
+    A request then skips the cleaning, and one that filters by date reads only those days. If the
+    call aggregates there are current, a request that one of them can answer reads no call at all.
     """
 
     NAMES = ("calls", "directory", "signins", "activity", "inventory", "refreshables", "snapshots")
@@ -61,14 +68,6 @@ class Models:
 
         The attributes of an endpoint or a date follow from its value, so they need no join.
         """
-        has_endpoint = F.col("endpoint").isNotNull()
-        calls = self._clean_calls().withColumns(
-            {
-                "category": F.when(has_endpoint, reporting_category("endpoint")),
-                "sub_category": sub_category("endpoint"),
-                "api_version": F.when(has_endpoint, api_version("endpoint", api_host(self._spark))),
-            }
-        )
         directory = self._table("directory_objects")
         applications = dimensions.application_dimension(directory, self._tenant_id)
         applications = applications.withColumnsRenamed(
@@ -77,14 +76,20 @@ class Models:
         users = dimensions.user_dimension(directory).withColumnsRenamed(
             {"display_name": "user_name", "account_enabled": "user_enabled"}
         )
-        return StarModel(
-            _with_calendar(calls, "call_time"),
+        model = StarModel(
+            self._with_call_attributes(self._clean_calls()).withColumn("hour", F.hour("call_time")),
             call_measures_as_of(self._as_of),
             {"app_id": applications, "user_id": users},
             date_ranges=_date_ranges("call_time", "call_date"),
             day_kinds=_DAY_KINDS,
             own_conditions=CALL_CONDITIONS,
         )
+        rolled_up = replace(model, measures=ROLLED_UP_MEASURES, own_conditions=ROLLED_UP_CONDITIONS)
+        aggregates = {
+            name: replace(rolled_up, facts=self._with_call_attributes(rows))
+            for name, rows in (current_aggregates(self._lake) if self._lake else {}).items()
+        }
+        return replace(model, aggregates=aggregates)
 
     def directory(self) -> StarModel:
         """Users and service principals."""
@@ -108,6 +113,7 @@ class Models:
             event_measures_as_of(self._as_of),
             date_ranges=_date_ranges("created_at", "event_date"),
             day_kinds=_DAY_KINDS,
+            own_conditions=EVENT_CONDITIONS,
         )
 
     def inventory(self) -> StarModel:
@@ -127,12 +133,27 @@ class Models:
 
     def _clean_calls(self) -> DataFrame:
         if self._lake:
-            return self._lake.read_table("silver_api_calls")
+            return read_silver(self._lake)
         return read_calls(self._spark, self._data_dir)
 
+    def _with_call_attributes(self, rows: DataFrame) -> DataFrame:
+        """Add what follows from the endpoint and from the date, for those that the rows have."""
+        has_endpoint = F.col("endpoint").isNotNull()
+        attributes = {
+            "endpoint": {
+                "category": F.when(has_endpoint, reporting_category("endpoint")),
+                "sub_category": sub_category("endpoint"),
+                "api_version": F.when(has_endpoint, api_version("endpoint", api_host(self._spark))),
+            },
+            "call_date": _calendar("call_date"),
+        }
+        for column in attributes.keys() & rows.columns:
+            rows = rows.withColumns(attributes[column])
+        return rows
+
     def _clean_events(self) -> DataFrame:
         if self._lake:
-            return with_category(ActivityArchive(self._lake).table.read())
+            return with_category(ActivityArchive(self._lake).table.read().drop("hours"))
         return read_events(self._spark, self._data_dir)
 
     def _table(self, name: str) -> DataFrame:

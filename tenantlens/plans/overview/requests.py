@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cache
+from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tenantlens.functions.times import days_before
 from tenantlens.operators.joins import union_all
 from tenantlens.operators.star import Filters, StarModel
 from tenantlens.plans.overview.models import Models
@@ -24,10 +26,16 @@ class Request:
     where: Filters = field(default_factory=dict)
     row_rules: Sequence[Filters] | None = None
     as_slicers: bool = False
+    pool_blanks: bool = False
 
     def answer_from(self, model: StarModel) -> DataFrame:
         """One row per group, with a column per measure."""
-        return model.query(self.measures, self.by, self.where, self.row_rules, self.as_slicers)
+        asked = self.measures, self.by, self.where, self.row_rules
+        return model.query(*asked, self.as_slicers, self.pool_blanks)
+
+    def source_in(self, model: StarModel) -> str:
+        """The aggregate that the answer comes from, or else the name of the model's facts."""
+        return model.aggregate_for(self.measures, self.by, self.where, self.row_rules) or self.model
 
 
 # The visuals of the standard overview page.
@@ -51,6 +59,36 @@ OVERVIEW_PAGE = (
 )
 
 
+def api_dashboard(as_of: datetime) -> list[Request]:
+    """The charts of the API dashboard, each of one measure by one column."""
+    chart = partial(Request, model="calls", pool_blanks=True)
+    recent = {"call_date": F.col("call_date") >= days_before(as_of, 30).date()}
+    return [
+        chart("volume", measures=["calls"], by=["app_name"]),
+        chart("errors", measures=["error_rate"], by=["endpoint"]),
+        chart("recent", measures=["calls"], by=["endpoint"], where=recent),
+        chart("writes", measures=["write_rate"], by=["endpoint_category"]),
+        chart("speed", measures=["avg_duration_ms"], by=["year_month"]),
+        chart("latency", measures=["p95_duration_ms"], by=["app_name"]),
+        chart("users", measures=["distinct_users"], by=["year_month"]),
+        chart("denied", measures=["calls"], by=["endpoint"], where={"status_code": [401, 403]}),
+    ]
+
+
+def answer_charts(model: StarModel, charts: Sequence[Request]) -> DataFrame:
+    """One row per chart and group, with the source that the model chose for it."""
+    answers = [
+        chart.answer_from(model).select(
+            F.lit(chart.name).alias("request"),
+            F.col(*chart.by).cast("string").alias("group_value"),
+            F.col(*chart.measures).cast("double").alias("value"),
+            F.lit(chart.source_in(model)).alias("answered_from"),
+        )
+        for chart in charts
+    ]
+    return union_all(answers)
+
+
 def answer_all(models: Models, requests: Sequence[Request]) -> DataFrame:
     """One row per request, group and measure.
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from tenantlens.operators.bitmaps import distinct_members, member_sets
 from tenantlens.operators.measures import summarize
-from tenantlens.plans.api import jobs
+from tenantlens.plans.api import incremental, jobs
 from tenantlens.plans.api.bronze import read_deliveries
 from tenantlens.plans.api.calls import clean_calls
 from tenantlens.plans.api.incremental import IncrementalGold
@@ -13,7 +14,7 @@ from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.sources.files import FileSystem
 from tenantlens.sources.schemas import API_CALLS
 from tests.builders import arrow_table, at, call
-from tests.comparison import exported_rows, rows_of
+from tests.comparison import assert_rows, exported_rows, rows_of
 
 
 def deliver(inbox: Path, name: str, *calls: dict) -> None:
@@ -133,3 +134,43 @@ def test_gold_rewrites_only_touched_days_and_catches_up_after_a_stop(frame, out)
         (date(2026, 3, 1), "app", 2, 0, 1, 2, pytest.approx(29.0)),
         (date(2026, 3, 2), "app", 1, 0, 0, 1, 100.0),
     ]
+
+
+def test_late_loads_update_exact_users_and_percentiles_without_the_earlier_calls(
+    frame, out, monkeypatch
+):
+    monkeypatch.setattr(incremental, "MAX_LOADS_PER_DAY", 2)
+    loads = [[("a", 10), ("b", 10), (None, None)], [("b", 20), ("c", 10)], [("", 110), ("d", 20)]]
+    for load in loads:
+        tables = IncrementalGold(out)
+        log = [call("2026-03-01", user_id=user, duration_ms=duration) for user, duration in load]
+        tables.load(frame(API_CALLS, log))
+        # With its calls gone, a day that was measured again from silver would lose them.
+        tables.silver.drop(["2026-03-01"])
+    # The durations are 10, 10, 10, 20, 20, 110; place 4.75 lies between the last two.
+    assert rows_of(tables.gold.read()) == [(date(2026, 3, 1), "app", 7, 0, 0, 5, 87.5)]
+    assert len(tables.tallies.folders()) == 1 and tables.tallies.read().count() == 5
+
+
+def test_a_period_counts_a_user_of_several_days_once(spark, tables):
+    days = {"2026-02-28": ("a", 10), "2026-03-01": ("a", 30), "2026-03-02": ("b", None)}
+    log = [call(day, user_id=user, duration_ms=duration) for day, (user, duration) in days.items()]
+    assert_rows(
+        jobs.api_exact_rollup(spark, tables(api_calls=log)).drop("error_count", "late_calls"),
+        ("app", "week", date(2026, 2, 23), 2, 1, 20.0, 29.0),
+        ("app", "week", date(2026, 3, 2), 1, 1, None, None),
+        ("app", "month", date(2026, 2, 1), 1, 1, 10.0, 10.0),
+        ("app", "month", date(2026, 3, 1), 2, 2, 30.0, 30.0),
+        ("app", "all", None, 3, 2, 20.0, 29.0),
+    )
+
+
+def test_sets_made_at_different_times_merge_exactly_across_many_bitmaps(spark, out):
+    numbers = out.stored_table("numbers")
+    sets = [
+        member_sets(spark.range(*span).selectExpr("id % 2 AS odd", "id"), ["odd"], "id", numbers)
+        for span in ((0, 50_000), (-20_001, 10_000))
+    ]
+    counts = distinct_members(sets[0].union(sets[1]), ["odd"], "members")
+    assert_rows(counts, (-1, 10_001), (0, 35_000), (1, 25_000))
+    assert_rows(numbers.read().selectExpr("max(number)", "count(DISTINCT number)"), (70_001,) * 2)
