@@ -10,7 +10,6 @@ from tenantlens.operators.joins import lookup
 from tenantlens.session import new_work_folder, prepared
 
 MAX_BROADCAST_ROWS = 500_000
-_BATCH_BYTES = 4 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,7 +40,7 @@ def lookup_counted(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of a few megabytes, however long the texts are."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    prepared(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

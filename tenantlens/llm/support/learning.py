@@ -18,14 +18,16 @@ def labelled_sample(
     """``id``, ``text`` and ``label`` (0 or 1) of at most ``max_examples`` labelled documents.
 
     The ids with the smallest hashes are taken, so the sample is random but always the same. Labels
-    that are null or have a null id are ignored. An id is one example: of its labels 1 wins, and of
-    its texts the first in sort order.
+    that are null or belong to no document are ignored. An id is one example: of its labels 1 wins,
+    and of its texts the first in sort order.
     """
     label = (F.col(label_col).cast("int") == 1).cast("int")
     known = labels.select(F.col(id_col).cast("long").alias("id"), label.alias("label")).dropna()
+    texts = ids_and_texts(docs, id_col, text_col)
     known = known.groupBy("id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    examples = ids_and_texts(docs, id_col, text_col).join(F.broadcast(chosen), "id")
+    present = known.join(texts.select("id").distinct(), "id")
+    chosen = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    examples = texts.join(F.broadcast(chosen), "id")
     return stored(examples.groupBy("id", "label").agg(F.min("text").alias("text")))
 
 

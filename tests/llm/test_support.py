@@ -83,6 +83,9 @@ def test_a_sample_is_bounded_and_has_each_labelled_id_once(docs, frame):
     assert rows_of(labelled_sample(rows, labels, "mark", 10)) == [(1, 1, "a"), (2, 0, "")]
     assert labelled_sample(rows, labels, "mark", 1).count() == 1
 
+    absent = frame("doc_id long, mark int", [(n, 1) for n in range(100, 1000)])
+    assert labelled_sample(rows, labels.union(absent), "mark", 2).count() == 2
+
 
 def test_platt_scaling_finds_the_line_behind_the_labels():
     lots = np.random.default_rng(0)
