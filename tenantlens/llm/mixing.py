@@ -1,43 +1,37 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-Each source is shuffled and cut into blocks, and the stream has one slot per block. Block ``j`` of a
-source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
-Giving each slot to the released block with the earliest deadline meets every deadline, so after
-any number of slots ``t`` every source is less than one block away from ``w * t``.
+Each source is shuffled and cut into blocks, and the stream has one slot per block. A block gets a
+release time and a deadline from its source's weight, and each slot goes to the released block with
+the earliest deadline. When a source runs out, a new *phase* begins in which the others share its
+weight, so the stream holds every row. At any slot, each source is less than one block away from the
+sum of its shares of the slots so far.
 
-A source is given no more weight than it has blocks for, so no slot of the stream stays empty and
-the bound holds for the selected rows up to the last one.
-
-Weights are whole slots of a period, after which the schedule repeats; by default that is the whole
-stream. Only the order of turns is worked out in Python, and each document looks its slot up in it.
+Tasks schedule stretches of the stream independently, and each row looks its slot up in the result.
 
 Sources of equal size and weight are scheduled as one *team*, whose turns go round its members. The
 window of each turn lies inside that of the member's block, so the bound holds for each of them.
-Only teams are collected, and ``n`` rows have fewer than ``√(2n)`` different sizes of source.
+Only teams are collected, and sources of total size ``n`` have fewer than ``√(2n)`` different sizes.
 """
 
-import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm.support.frames import MAX_BROADCAST_ROWS, Batches, map_batches, stored
+from tenantlens.functions.text import is_true
+from tenantlens.llm.pfair import FairOrder, Turns
+from tenantlens.llm.support.frames import Batches, map_batches, stored
+from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordered import with_running_total
 
-_WEIGHTS = pa.schema({"name": pa.string(), "given": pa.float64()})
-_TEAMS = pa.schema(
-    {"given": pa.float64()} | dict.fromkeys(["total", "members", "team", "slots"], pa.int64())
-)
-_TURNS = pa.schema(dict.fromkeys(["team", "turn", "slot_in_period"], pa.int64()))
-_TURNS_PER_BATCH = 10_000
-# With this many slots of a period, rounding changes a weight by about half a percent at most.
-_MIN_ROUNDED_SLOTS = 100
+STRETCH_SLOTS = 2**18
+
+_WEIGHTS = pa.schema({"source": pa.string(), "given": pa.float64()})
+_SLOTS = f"slot long, share double, {', '.join(f'{name} long' for name in Turns._fields)}"
 
 
 @dataclass(frozen=True)
@@ -49,27 +43,24 @@ class Mixture:
             each source weighs its size to the power ``size_exponent``, which tames large sources.
         size_col: The column that measures a row, such as its tokens. By default each counts as one.
         block_size: The size of a block in that measure. A row belongs to the block it starts in.
-        max_epochs: How often a source may be gone through before it has run out.
-        max_shortfall: The share of all weight that sources too small for theirs may give up to the
-            others, for a longer stream. With 0, the stream ends when the first source runs out.
-        period: Slots per repetition, to schedule a very long stream faster. It is used only if the
-            weights can be rounded to it with little change, which shortens the stream a little.
+        epochs: How often a source is gone through before it has run out.
+        max_blocks, max_phases: A budget at which the stream ends. One phase keeps the target
+            weights to the last slot. Without a budget no row of a weighted source is left out.
     """
 
     weights: Mapping[str | None, float] | None = None
     size_exponent: float = 0.5
     size_col: str | None = None
     block_size: int = 4
-    max_epochs: int = 1
-    max_shortfall: float = 0.01
-    period: int | None = None
+    epochs: int = 1
+    max_blocks: int | None = None
+    max_phases: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.block_size, self.max_epochs, 1 if self.period is None else self.period) < 1:
-            raise ValueError("The block size, the epochs and the period must be positive.")
-        if not 0 <= self.max_shortfall < 1:
-            raise ValueError("The shortfall must be at least 0 and below 1.")
+        counts = (self.block_size, self.epochs, self.max_blocks, self.max_phases)
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("The block size, the epochs and any budget must be positive.")
         if any(not 0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError("Weights must be finite and not negative.")
 
@@ -83,15 +74,16 @@ def schedule_sources(
     """One row per input row: its id and source, its place in the stream, and if it is ``selected``.
 
     The stream is ordered by ``slot`` and ``offset``. ``block`` counts within the source,
-    ``release`` and ``deadline`` bound its slot, and ``weight`` is the source's share of all slots.
-    A row comes again for each later ``epoch`` in which it is selected. Rows of a source without
-    weight have no place and are not selected; weights of absent sources are ignored.
+    ``release`` and ``deadline`` bound its slot, and ``weight`` is the source's share in the
+    ``phase`` in which the block is released. A row comes again for each later ``epoch`` in which it
+    is selected. Rows of a source without weight have no place and are not selected; weights of
+    absent sources are ignored.
 
     Null is a source of its own, and a size that is null or below one counts as one. Rows are
-    shuffled by id, so those with a null or repeated id get neighbouring places. Other columns are
-    ignored, and an empty table gives an empty result.
+    shuffled by id, so those with a null or repeated id get neighbouring places. Texts and other
+    columns are ignored, and an empty table gives an empty result.
     """
-    placed = _placed(docs, mixture, id_col, source_col).drop("doc")
+    placed = _placed(_numbered(docs, mixture, id_col, source_col), mixture).drop("serial")
     placed = placed.filter(F.col("selected") | (F.col("epoch") == 0))
     return placed.withColumnsRenamed({"id": id_col, "source": source_col})
 
@@ -102,174 +94,100 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, with all their columns, in stream order."""
-    placed = _placed(docs, mixture, id_col, source_col)
-    return placed.filter("selected").orderBy("slot", "offset").select("doc.*")
-
-
-def apportion(weights: Sequence[float], period: int) -> list[int]:
-    """Whole slots per source that fill a period: at least one each, else by Sainte-Laguë's rule."""
-    slots = [1] * len(weights)
-    claims = sorted((1.5 / weight, source) for source, weight in enumerate(weights))
-    for _ in range(period - len(weights) if weights else 0):
-        source = claims[0][1]
-        slots[source] += 1
-        heapq.heapreplace(claims, ((slots[source] + 0.5) / weights[source], source))
-    return slots
-
-
-def earliest_deadline_first(slots: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The source and its block for every slot of a period, given each source's number of slots."""
-    period = sum(slots)
-    waiting = [(0, source, 0) for source in range(len(slots))]
-    released: list[tuple[int, int, int]] = []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // slots[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        yield source, block
-        heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-
-
-def _placed(docs: DataFrame, mixture: Mixture, id_col: str, source_col: str) -> DataFrame:
+    """The rows that ``schedule_sources`` selects, with all their columns, in stream order.
+
+    Rows of equal id and size are ordered by a hash of their content. Only ids are ranked and
+    scheduled; the other columns, of any length, are attached to their places at the end.
+    """
+    doc = F.struct("*")
+    content = [doc.alias("doc"), F.xxhash64(F.to_json(doc)).alias("content")]
+    rows = _numbered(docs, mixture, id_col, source_col, *content)
+    places = _placed(rows.drop("doc"), mixture, "content").filter("selected")
+    mixed = places.select("serial", "slot", "offset").join(rows.select("serial", "doc"), "serial")
+    return mixed.orderBy("slot", "offset").select("doc.*")
+
+
+def _numbered(
+    docs: DataFrame, mixture: Mixture, id_col: str, source_col: str, *more: Column
+) -> DataFrame:
+    """The rows as a stored table, in which each has a ``serial`` of its own."""
     size = F.greatest(F.col(mixture.size_col), F.lit(1)) if mixture.size_col else F.lit(1)
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        F.col(id_col).alias("id"),
-        F.col(source_col).cast("string").alias("source"),
-        size.cast("long").alias("size"),
+    source = F.col(source_col).cast("string").alias("source")
+    rows = docs.select(F.col(id_col).alias("id"), source, size.cast("long").alias("size"), *more)
+    return _keyed(stored(rows.withColumn("serial", F.monotonically_increasing_id())))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add ``key``, by which even the null source can be joined."""
+    return rows.withColumn("key", F.to_json(F.array("source")))
+
+
+def _placed(rows: DataFrame, mixture: Mixture, *tie_breaks: str) -> DataFrame:
+    sources, order = _teams(rows, mixture)
+    rows = lookup(rows, sources, "key").withColumn("draw", F.xxhash64(F.lit(mixture.seed), "id"))
+    shuffled = ["draw", "id", "size", *tie_breaks, "serial"]
+    blocks = (
+        with_running_total(rows, "reached", F.col("size"), ["task", "member"], shuffled)
+        .withColumn("epoch", F.explode(F.lit(list(range(mixture.epochs)))))
+        .withColumn("start", F.expr("reached - size + epoch * total"))
+        .withColumn("block", F.expr(f"start div {mixture.block_size}"))
+        .withColumn("number", F.coalesce(F.expr("block * members + member"), "serial"))
     )
-    sources, turns, period, horizon = _plan(rows, mixture)
-    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
-
-    block_size = mixture.block_size
-    blocks = _with_starts(rows.filter(F.col("team").isNotNull()), mixture.seed)
-    blocks = blocks.withColumn("epoch", F.explode(F.lit(list(range(mixture.max_epochs)))))
-    blocks = blocks.withColumn("start", F.col("start") + F.col("epoch") * F.col("total"))
-    blocks = blocks.withColumn("block", F.expr(f"start div {block_size}"))
-    blocks = blocks.withColumn("team_block", F.col("block") * F.col("members") + F.col("member"))
-    blocks = blocks.withColumn("turn", F.col("team_block") % F.col("slots"))
-    slot = F.expr("team_block div slots") * period + F.col("slot_in_period")
-    placed = blocks.join(turns, ["team", "turn"]).select(
-        "doc",
+    return blocks.join(_slots(rows.sparkSession, order), ["task", "number"], "left").select(
+        "serial",
         "id",
         "source",
-        (F.col("slots") / (F.col("members") * period)).alias("weight"),
+        "phase",
+        F.zeroifnull(F.col("share") / F.col("members")).alias("weight"),
         "epoch",
         "block",
-        F.expr(f"block * members * {period} div slots").alias("release"),
-        F.expr(f"((block + 1) * members * {period} + slots - 1) div slots").alias("deadline"),
-        slot.alias("slot"),
-        (F.col("start") % block_size).alias("offset"),
-        (slot < horizon).alias("selected"),
+        "release",
+        "deadline",
+        "slot",
+        (F.col("start") % mixture.block_size).alias("offset"),
+        is_true(F.col("slot") < _budget(order, mixture)).alias("selected"),
     )
-    left_out = rows.filter(F.col("team").isNull()).select("doc", "id", "source")
-    unplaced = {"weight": F.lit(0.0), "epoch": F.lit(0), "selected": F.lit(False)}
-    return placed.unionByName(left_out.withColumns(unplaced), allowMissingColumns=True)
 
 
-def _plan(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int, int]:
-    """The sources, the turns of one period, its length, and the stream's end."""
+def _teams(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, FairOrder]:
+    """Each weighted source as a ``member`` of the team that is a ``task`` of the returned order."""
     spark = rows.sparkSession
-    sources = stored(_weighted_sources(rows, mixture.weights))
-    found = sorted(sources.groupBy("given", "total").agg(F.count("*").alias("members")).collect())
-    weights = [row.members * (row.given or row.total**mixture.size_exponent) for row in found]
-    blocks = [
-        row.members * -(-row.total * mixture.max_epochs // mixture.block_size) for row in found
-    ]
-    slots, horizon = _feasible_slots(weights, blocks, mixture)
-
-    teams = _table(((*row, team, slots[team]) for team, row in enumerate(found)), _TEAMS)
-    sources = sources.join(F.broadcast(spark.createDataFrame(teams)), ["given", "total"])
-    sources = with_running_total(sources, "member", F.lit(1), ["team"], ["name"])
-    sources = stored(sources.withColumn("member", F.col("member") - 1).drop("given"))
-    sources = _broadcast_if_few(sources, sum(row.members for row in found))
-    return sources, _broadcast_if_few(_turns(spark, slots), sum(slots)), sum(slots) or 1, horizon
-
-
-def _weighted_sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
-    """The sources to mix, with their sizes and ``given`` weights, which are 0 if none are given."""
-    sources = rows.groupBy("source").agg(
-        F.sum("size").alias("total"), F.floor(F.sqrt(F.count("*"))).alias("cells")
-    )
-    if weights is None:
-        return sources.withColumn("given", F.lit(0.0)).withColumnRenamed("source", "name")
-    wanted = [
-        (source if source is None else str(source), float(weight))
-        for source, weight in weights.items()
-        if weight > 0
-    ]
-    given = F.broadcast(rows.sparkSession.createDataFrame(_table(wanted, _WEIGHTS)))
-    return sources.join(given, F.col("source").eqNullSafe(F.col("name"))).drop("source")
-
-
-def _turns(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
-    """One row per slot of a period. A long one is written by a task, a batch at a time."""
-
-    def turns() -> Iterator[tuple[int, int, int]]:
-        return ((*turn, slot) for slot, turn in enumerate(earliest_deadline_first(slots)))
-
-    def in_batches(_: Batches) -> Batches:
-        remaining = turns()
-        while batch := list(islice(remaining, _TURNS_PER_BATCH)):
-            yield from _table(batch, _TURNS).to_batches()
-
-    if sum(slots) <= _TURNS_PER_BATCH:
-        return spark.createDataFrame(_table(turns(), _TURNS))
-    schema = ", ".join(f"{name} long" for name in _TURNS.names)
-    return stored(map_batches(spark.range(1, numPartitions=1), in_batches, schema))
-
-
-def _broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table.hint("merge")
-
-
-def _feasible_slots(
-    weights: Sequence[float], blocks: Sequence[int], mixture: Mixture
-) -> tuple[list[int], int]:
-    """The slots of a period for each weight, and the length of a stream that the blocks fill."""
-    length, total = _horizon(weights, blocks, mixture.max_shortfall), sum(weights)
-    quotas = [min(max(round(own * length / total), 1), held) for own, held in zip(weights, blocks)]
-    length = sum(quotas)
-    period = mixture.period or length
-    if length <= period or min(quotas) * period < _MIN_ROUNDED_SLOTS * length:
-        return quotas, length
-    slots = apportion(quotas, period)
-    return slots, min(quota * period // own for quota, own in zip(quotas, slots))
-
-
-def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-
-def _horizon(weights: Sequence[float], blocks: Sequence[int], max_shortfall: float) -> int:
-    """The most slots to share by weight if blocks may lack for ``max_shortfall`` of them."""
-    total = sum(weights)
-
-    def too_long(length: int) -> bool:
-        missing = (max(own * length - held * total, 0) for own, held in zip(weights, blocks))
-        return sum(missing) > max_shortfall * length * total
-
-    beyond = math.ceil(sum(blocks) / (1 - max_shortfall)) + 2
-    return bisect_left(range(beyond), True, key=too_long) - 1
-
-
-def _with_starts(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``start``, the size of all rows before this one in the shuffled order of its source.
-
-    A source of n rows is dealt into √n cells, so neither the window over one cell's rows nor the
-    one over a source's cells grows large.
-    """
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-    rows = rows.withColumn("cell", F.pmod("draw", "cells"))
-    cell = ["team", "member", "cell"]
-    cells = rows.groupBy(*cell).agg(F.sum("size").alias("size"))
-    through_cell = F.sum("size").over(Window.partitionBy("team", "member").orderBy("cell"))
-    cells = stored(cells.select(*cell, (through_cell - F.col("size")).alias("before")))
-
-    in_cell = Window.partitionBy(*cell).orderBy("draw", "id", "size")
-    through_row = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    start = F.col("before") + through_row - F.col("size")
-    return rows.join(cells, cell).withColumn("start", start)
+    sources = rows.groupBy("key").agg(F.sum("size").alias("total"))
+    if mixture.weights is None:
+        sources = sources.withColumn("given", F.pow("total", mixture.size_exponent))
+    else:
+        names = [None if name is None else str(name) for name in mixture.weights]
+        columns = [names, list(map(float, mixture.weights.values()))]
+        given = spark.createDataFrame(pa.table(columns, schema=_WEIGHTS))
+        sources = sources.join(_keyed(given).filter("given > 0").drop("source"), "key")
+    sources = with_running_total(sources, "member", F.lit(1), ["given", "total"], ["key"])
+
+    teams = sources.groupBy("given", "total").agg(F.count("*").alias("members")).toArrow()
+    teams = teams.sort_by([("given", "descending"), ("total", "descending")])
+    weights, totals, members = (column.to_numpy() for column in teams.columns)
+    blocks = -(-totals * mixture.epochs // mixture.block_size)
+    tasks = spark.createDataFrame(teams.append_column("task", pa.array(np.arange(len(teams)))))
+    sources = lookup(sources.withColumn("member", F.col("member") - 1), tasks, ["given", "total"])
+    return sources.drop("given"), FairOrder(weights * members, blocks * members)
+
+
+def _slots(spark: SparkSession, order: FairOrder) -> DataFrame:
+    """One row per slot: the turn that takes it, and the ``share`` that its task has then."""
+    length = STRETCH_SLOTS
+
+    def schedule(batches: Batches) -> Batches:
+        for start in (own for batch in batches for own in batch["id"].to_pylist()):
+            slots = np.arange(start, min(start + length, order.slots))
+            turns = order.stretch(start, start + len(slots))
+            shares = order.weights[turns.task] / order.phase_weights[turns.phase]
+            yield pa.record_batch({"slot": slots, "share": shares, **turns._asdict()})
+
+    starts = spark.range(0, order.slots, length, numPartitions=order.slots // length + 1)
+    # Spark would take the schedule to be as small as the list of starts, and broadcast it.
+    return map_batches(starts, schedule, _SLOTS).hint("merge")
+
+
+def _budget(order: FairOrder, mixture: Mixture) -> int:
+    """The slots of the stream."""
+    phases = min(mixture.max_phases or math.inf, len(order.phase_weights))
+    return min(round(order.phase_starts[phases]), mixture.max_blocks or math.inf)

@@ -1,60 +1,93 @@
+import math
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tenantlens.llm import jobs
-from tenantlens.llm.mixing import (
-    Mixture,
-    apportion,
-    earliest_deadline_first,
-    mix_sources,
-    schedule_sources,
-)
+from tenantlens.llm import jobs, mixing
+from tenantlens.llm.mixing import Mixture, mix_sources, schedule_sources
+from tenantlens.llm.pfair import FairOrder
 from tests.comparison import rows_of
 
 SOURCED = "doc_id long, source string"
+TASKS = st.tuples(st.sampled_from([1, 2, 3, 7, 40, 300]), st.integers(1, 25))
 
 
 def rows_for(sizes):
     return list(enumerate(source for source, size in sizes.items() for _ in range(size)))
 
 
-def largest_lag(placed):
-    """The most blocks by which a source is ever off its weight, along the selected rows."""
-    stream = sorted({(row.slot, row.source, row.weight) for row in placed if row.selected})
-    served, lags = Counter(), []
-    for now, (_, source, weight) in enumerate(stream):
-        lags += [served[source] - weight * now, served[source] + 1 - weight * (now + 1)]
-        served[source] += 1
-    lags += [served[row.source] - row.weight * len(stream) for row in placed]
-    return max(map(abs, lags))
-
-
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=9))
-def test_every_source_stays_within_one_block_of_its_weight(slots):
-    period, served = sum(slots), [0] * len(slots)
-    for now, (source, block) in enumerate(earliest_deadline_first(slots), 1):
-        assert block == served[source]
-        served[source] += 1
-        assert all(abs(got * period - own * now) < period for got, own in zip(served, slots))
-    assert served == slots
-
-
-def test_weights_become_whole_slots_and_none_is_lost():
-    assert apportion([0.5, 0.3, 0.2], 10) == [5, 3, 2]
-    assert apportion([1e-9, 1, 1], 9) == [1, 4, 4]
-
-
-def test_the_stream_follows_the_weights_until_a_source_runs_out(docs):
+def slot_by_slot(weights, turns):
+    """The task of each slot, by exact windows and a look at every task in every slot."""
+
+    def time_of(task, turn):
+        progress = Fraction(turn, weights[task])
+        return sum(min(progress * weight, most) for weight, most in zip(weights, turns))
+
+    served, order = [0] * len(turns), []
+    for now in range(sum(turns)):
+        released = (
+            (math.ceil(time_of(task, turn + 1)), task)
+            for task, turn in enumerate(served)
+            if turn < turns[task] and math.floor(time_of(task, turn)) <= now
+        )
+        deadline, task = min(released)
+        assert now < deadline
+        served[task] += 1
+        order.append(task)
+    return order
+
+
+def largest_lag(placed, weights):
+    """The most blocks by which a source is ever off its target, if it gets all of its blocks."""
+    blocks = {(row.source, row.block): row.slot for row in placed}
+    totals = Counter(source for source, _ in blocks)
+    kinds = Counter((weights[source], total) for source, total in totals.items())
+    ends = sorted({0, *(total / weight for weight, total in kinds)})
+    times = [sum(n * min(own * end, total) for (own, total), n in kinds.items()) for end in ends]
+    return max(
+        abs(block + step - min(weights[name] * np.interp(slot + step, times, ends), totals[name]))
+        for (name, block), slot in blocks.items()
+        for step in (0, 1)
+    )
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TASKS, min_size=1, max_size=7), st.integers(1, 30))
+def test_stretches_worked_out_alone_equal_one_pass_slot_by_slot(tasks, length):
+    weights, turns = zip(*tasks)
+    order = FairOrder(np.array(weights, float), np.array(turns))
+    starts = range(0, order.slots, length)
+    stretches = [order.stretch(start, min(start + length, order.slots)) for start in starts]
+    assert np.concatenate([own.task for own in stretches]).tolist() == slot_by_slot(weights, turns)
+
+
+def test_a_stretch_deep_in_a_stream_of_billions_needs_none_of_the_others():
+    turns = np.array([9 * 10**9, 4 * 10**9, 10**9 + 7, 50_000, 1])
+    order, start = FairOrder(np.sqrt(turns), turns), 5 * 10**9
+    whole = order.stretch(start, start + 2000)
+    halves = order.stretch(start, start + 777), order.stretch(start + 777, start + 2000)
+    assert np.array_equal(whole, np.concatenate(halves, axis=1))
+    slots = np.arange(start, start + 2000)
+    assert ((whole.release <= slots) & (slots < whole.deadline)).all()
+
+
+def test_one_phase_follows_the_weights_until_a_source_runs_out(docs):
     rows = docs(rows_for({"web": 600, "books": 90, None: 200, "spam": 5}), SOURCED)
     weights = {"web": 5, "books": 3, None: 2, "absent": 90, "spam": 0}
-    mixture = Mixture(weights, block_size=3, max_shortfall=0, period=10)
+    mixture = Mixture(weights, block_size=3, max_phases=1)
     placed = schedule_sources(rows, mixture).collect()
     assert len(placed) == 895
     assert {(row.slot, row.selected) for row in placed if row.source == "spam"} == {(None, False)}
+    assert {(row.phase, row.weight) for row in placed if row.source == "web"} == {
+        (0, 5 / 10),
+        (1, 5 / 7),
+        (2, 1.0),
+    }
 
     stream = sorted((row for row in placed if row.selected), key=lambda row: (row.slot, row.offset))
     assert [(row.slot, row.offset) for row in stream] == [divmod(n, 3) for n in range(300)]
@@ -69,28 +102,34 @@ def test_the_stream_follows_the_weights_until_a_source_runs_out(docs):
     assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in stream]
 
 
-def test_a_large_source_is_tamed_and_a_tiny_one_does_not_end_the_stream(docs):
-    rows = docs(rows_for({"hot": 40_000, "other": 10_000, "tiny": 1}), SOURCED)
-    counts = dict(mix_sources(rows).groupBy("source").count().collect())
-    assert counts == {"hot": pytest.approx(20_000, rel=0.03), "other": 10_000, "tiny": 1}
+@pytest.mark.parametrize("strays", [5, 1000])
+def test_sources_of_one_row_cost_the_others_nothing(spark, strays):
+    source = F.when(F.col("id") < strays, F.col("id").cast("string")).otherwise("large")
+    rows = spark.range(200_000 + strays).select(F.col("id").alias("doc_id"), source.alias("source"))
+    counts = mix_sources(rows).agg(F.count("*"), F.count_distinct("doc_id"))
+    assert rows_of(counts) == [(200_000 + strays,) * 2]
 
 
-@pytest.mark.parametrize("tiny, period", [(1, None), (0, 10_000)])
-def test_the_selected_rows_stay_within_one_block_to_the_end_of_the_stream(docs, tiny, period):
-    sizes = {"hot": 20_000, "tiny": tiny} | {f"other{n}": 2100 + n for n in range(19)}
-    placed = schedule_sources(docs(rows_for(sizes), SOURCED), Mixture(period=period)).collect()
-    assert largest_lag(placed) < 1
+def test_every_source_stays_within_one_block_through_all_phases(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 2000)
+    sizes = {"hot": 20_000, "tiny": 1} | {f"other{n}": 300 * n + 1 for n in range(1, 15)}
+    sizes |= {f"host{n}": 1 + n % 11 for n in range(3000)}
+    placed = schedule_sources(docs(rows_for(sizes), SOURCED)).collect()
+    assert len(placed) == sum(sizes.values()) and all(row.selected for row in placed)
+    assert largest_lag(placed, {source: size**0.5 for source, size in sizes.items()}) < 1
+    slots = sorted(row.slot for row in placed if row.offset == 0)
+    assert slots == list(range(len(slots)))
 
-    slots = {row.slot for row in placed if row.selected}
-    assert slots == set(range(len(slots))) and len(slots) > 11_500
-    total = sum(size**0.5 for size in sizes.values())
-    weights = {row.source: row.weight for row in placed}
-    assert sum(max(sizes[s] ** 0.5 / total - own, 0) for s, own in weights.items()) < 0.01
+
+def test_a_budget_tames_a_large_source(docs):
+    rows = docs(rows_for({"hot": 4000, "other": 1000}), SOURCED)
+    counts = mix_sources(rows, Mixture(max_blocks=600)).groupBy("source").count()
+    assert rows_of(counts) == [("hot", 1600), ("other", 800)]
 
 
 def test_a_small_source_can_be_repeated_to_reach_its_weight(docs):
     rows = docs(rows_for({"web": 100, "books": 10}), SOURCED)
-    mixture = Mixture({"web": 2, "books": 1}, block_size=3, max_epochs=3, max_shortfall=0, period=3)
+    mixture = Mixture({"web": 2, "books": 1}, block_size=3, epochs=3, max_phases=1)
     placed = schedule_sources(rows, mixture)
     assert rows_of(placed.groupBy("source", "selected", "epoch").count()) == [
         *[("books", True, epoch, 10) for epoch in range(3)],
@@ -102,7 +141,7 @@ def test_a_small_source_can_be_repeated_to_reach_its_weight(docs):
 
 def test_blocks_can_be_measured_by_a_column(docs):
     rows = [(n, "long", 10) for n in range(50)] + [(n, "short", None) for n in range(50, 150)]
-    mixture = Mixture({"long": 1, "short": 1}, size_col="tokens", block_size=10, max_shortfall=0)
+    mixture = Mixture({"long": 1, "short": 1}, size_col="tokens", block_size=10, max_phases=1)
     mixed = mix_sources(docs(rows, f"{SOURCED}, tokens long"), mixture)
     assert rows_of(mixed.groupBy("source").count()) == [("long", 10), ("short", 100)]
 
@@ -115,8 +154,17 @@ def test_null_and_repeated_ids_each_get_a_place(docs):
     ).isEmpty()
 
 
-def test_a_hot_source_is_ranked_by_many_tasks(cramped):
-    rows = cramped.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
+def test_rows_that_share_an_id_are_chosen_alike_however_they_are_partitioned(docs):
+    rows, schema = [(None, "a", str(n % 20)) for n in range(30)], f"{SOURCED}, text string"
+    first, second = (
+        mix_sources(docs(own, schema, partitions), Mixture(max_blocks=3)).collect()
+        for own, partitions in ((rows, 1), (rows[::-1], 5))
+    )
+    assert first == second and len(first) == 12
+
+
+def test_a_hot_source_with_one_id_is_placed_by_many_tasks(cramped):
+    rows = cramped.range(20_000).select(F.lit(1).alias("doc_id"), F.lit("hot").alias("source"))
     per_task = schedule_sources(rows).groupBy(F.spark_partition_id()).agg(F.count("slot"))
     assert max(count for _, count in per_task.collect()) < 20_000 / 4
 
@@ -126,21 +174,9 @@ def test_settings_that_cannot_work_are_refused():
         Mixture({"a": -1})
 
 
-def test_more_sources_than_a_period_has_slots_are_all_mixed(docs):
-    few = mix_sources(docs(rows_for(dict.fromkeys("abc", 1)), SOURCED), Mixture(period=2))
-    assert few.count() == 3
-
-    sizes = {None: 3000, "large": 700} | {f"host{n}": 1 + n % 6 for n in range(12_000)}
-    mixture = Mixture(size_exponent=1, block_size=1)
-    placed = schedule_sources(docs(rows_for(sizes), SOURCED), mixture).collect()
-    assert sorted(row.slot for row in placed if row.selected) == list(range(sum(sizes.values())))
-    assert all(row.release <= row.slot < row.deadline for row in placed)
-    assert largest_lag(placed) < 1
-
-
-def test_a_light_source_is_not_raised_to_a_whole_slot_of_the_period(docs):
+def test_a_light_source_gets_no_more_than_its_weight(docs):
     rows = docs(rows_for({"web": 990, "rare": 500}), SOURCED)
-    mixture = Mixture({"web": 99, "rare": 1}, block_size=1, max_shortfall=0, period=10)
+    mixture = Mixture({"web": 99, "rare": 1}, block_size=1, max_phases=1)
     counts = mix_sources(rows, mixture).groupBy("source").count()
     assert rows_of(counts) == [("rare", 10), ("web", 990)]
 
