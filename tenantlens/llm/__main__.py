@@ -14,6 +14,7 @@ COMMANDS = (
     jobs.repeated_passages,
     jobs.source_mixture,
     jobs.packed_pieces,
+    jobs.packed_conversations,
     jobs.document_languages,
     jobs.whitened_embeddings,
     jobs.dataset_manifest,

@@ -1,8 +1,9 @@
 """Each operator with its production settings, over the tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each a Parquet file
-or folder of that name.
+toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations``
+(conv_id, turn, role, text), each a Parquet file or folder of that name. ``tokenizer_dir`` defaults
+to the environment variable ``TOKENIZER_DIR``.
 """
 
 import math
@@ -18,7 +19,7 @@ from tenantlens.llm.jaccard_join import jaccard_join
 from tenantlens.llm.language_id import identify_languages, train_language_model
 from tenantlens.llm.merkle import merkle_manifest
 from tenantlens.llm.mixing import schedule_sources
-from tenantlens.llm.packing import pack_sequences
+from tenantlens.llm.packing import SequenceLimits, pack_conversations, pack_sequences
 from tenantlens.llm.quality_classifier import score_quality, train_quality_model
 from tenantlens.llm.quality_rules import apply_quality_rules
 from tenantlens.llm.suffix_dedup import remove_repeated_passages
@@ -31,6 +32,7 @@ GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+INSTRUCTION_LIMITS = SequenceLimits(tokens=2048, segments=16, loss_tokens=1536)
 URL_RULES = (
     UrlRule("net", "/", block=True),
     UrlRule("example.net", "/en/", block=False),
@@ -78,7 +80,19 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece went."""
-    return packing_list(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing_list(docs, tokenizer_dir).drop("token_ids")
+
+
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    limits: SequenceLimits = INSTRUCTION_LIMITS,
+) -> DataFrame:
+    """Pack all conversations into training sequences, with loss on the assistant's turns only."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return pack_conversations(turns, _tokenizer_path(tokenizer_dir), END_OF_DOCUMENT, limits)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,16 +181,14 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(docs, labels.filter(_id_remainder(5) != 0))
 
 
-def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per packed piece of ``docs``, with a checksum of its ids in the finished sequence.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    sequences = pack_sequences(docs, path, END_OF_DOCUMENT)
-    pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces"))
+def packing_list(
+    docs: DataFrame, tokenizer_dir: str | None = None, in_file_order: bool = False
+) -> DataFrame:
+    """One row per packed piece of ``docs``, with its ``token_ids`` and their checksum."""
+    path = _tokenizer_path(tokenizer_dir)
+    sequences = pack_sequences(docs, path, END_OF_DOCUMENT, in_file_order=in_file_order)
     own_ids = F.substring("token_ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
-    return pieces.select(
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
         F.col("id").alias("doc_id"),
         "start",
         "length",
@@ -185,9 +197,14 @@ def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
         "sequence_id",
         "offset",
         "loss_tokens",
+        own_ids.alias("token_ids"),
     )
 
 
+def _tokenizer_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 

@@ -10,22 +10,40 @@ input stay near each other, so a stream that was mixed stays mixed.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.text import is_true
 from tenantlens.llm.support import arrays
-from tenantlens.llm.support.frames import Batches, map_batches, text_or_empty
+from tenantlens.llm.support.frames import (
+    Batches,
+    lookup_counted,
+    map_batches,
+    stored,
+    text_or_empty,
+)
 from tenantlens.llm.tokenizing import BatchTokenizer
+from tenantlens.operators.ordered import with_running_total
+
+# A conversation is gathered into examples of about this size; a turn counts for at least 64 bytes.
+EXAMPLE_BYTES = 2**20
+_TURN_BYTES = 64
+# More sequences than one row can ever complete.
+_IDS_PER_ROW = 2**24
 
 _PIECE_FIELDS = ("id", "start", "length", "offset", "loss_tokens", "doc_tokens")
+_PLACE = "struct<file: string, split: long, row: long>"
 _SEQUENCES = (
-    "token_ids binary, n_tokens long, loss_tokens long,"
-    f" pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
+    "token_ids binary, n_tokens long, loss_tokens long, loss_mask binary,"
+    f" pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>,"
+    " file string, number long"
 )
 
 
@@ -47,8 +65,11 @@ class _Piece(NamedTuple):
     id: int | None
     start: int
     token_ids: np.ndarray
+    bears_loss: np.ndarray
     loss_tokens: int
     doc_tokens: int
+    split: tuple[str, int]
+    row: int
 
 
 def pack_sequences(
@@ -59,40 +80,62 @@ def pack_sequences(
     id_col: str = "doc_id",
     text_col: str = "text",
     prompt_col: str | None = None,
+    in_file_order: bool = False,
 ) -> DataFrame:
-    """Per sequence: ``sequence_id``, ``token_ids``, ``n_tokens``, ``loss_tokens`` and ``pieces``.
+    """Per sequence: ``sequence_id``, ``token_ids``, their counts, ``loss_mask`` and ``pieces``.
 
     An example is its prompt, if there is one, then its text, then ``end_id``; all but the prompt
-    bears loss. It is cut only if no sequence could hold it whole. ``token_ids`` are little-endian
-    unsigned 32-bit numbers, without padding. A piece tells its example's ``id`` and ``doc_tokens``,
-    its ``start`` in the example, its ``offset`` in the sequence, its ``length``, and how many
-    ``loss_tokens`` it ends with. Sequence ids are unique, but not consecutive. The packing depends
-    on the order of the rows, so write the result before using it twice.
-
-    A null text or prompt is empty. Every row is an example, whether its id is null or repeated.
-    Of equally good examples the earlier one is placed. Other columns are ignored, and an empty
-    table gives an empty result. The tokenizer file is read here and travels with the job.
+    bears loss. It is cut only if no sequence could hold it whole, however long it is. ``token_ids``
+    are little-endian unsigned 32-bit numbers, without padding, and ``loss_mask`` has a bit for
+    each, highest first. A piece tells its example's ``id`` and ``doc_tokens``, its ``start`` in the
+    example, its ``offset`` in the sequence, its ``length`` and its ``loss_tokens``. The packing
+    depends on the order of the rows, so write the result before using it twice.
+
+    Sequence ids are unique and rise along the rows, but are not consecutive. Spark reads files in
+    an order of its own; ``in_file_order`` follows their names instead, as is right for a table that
+    was written sorted. It changes nothing for rows that do not come from files.
+
+    A null text or prompt is empty. Ids must be whole numbers; every row is an example, whether its
+    id is null or repeated. Of equally good examples the earlier one is placed. Other columns are
+    ignored, and an empty table gives an empty result. The tokenizer file is read here and travels
+    with the job.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"),
-        (text_or_empty(prompt_col) if prompt_col else F.lit("")).alias("prompt"),
-        text_or_empty(text_col).alias("text"),
-    )
+    parts = [_part(text_col, F.lit(True))]
+    if prompt_col:
+        parts.insert(0, _part(prompt_col, F.lit(False)))
+    columns = [F.col(id_col).cast("long").alias("id"), F.array(*parts).alias("parts")]
+    examples = docs.select(*columns, *(_place_in_files(docs) if in_file_order else []))
+    return _sequences(examples, tokenizer_path, end_id, limits)
 
-    def pack(batches: Batches) -> Batches:
-        tokenizer, pool = BatchTokenizer(definition), []
-        for batch in batches:
-            for piece in _pieces(batch, tokenizer, end_id, limits):
-                pool.append(piece)
-                if len(pool) >= limits.pool:
-                    sequences, pool = _split_off_loose(_packed(pool, limits), limits)
-                    yield _as_rows(sequences)
-        if pool:
-            yield _as_rows(_packed(pool, limits))
 
-    sequences = map_batches(rows, pack, _SEQUENCES)
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+def pack_conversations(
+    turns: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: SequenceLimits = SequenceLimits(),
+    learnt_role: str = "assistant",
+) -> DataFrame:
+    """Like ``pack_sequences``, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A conversation is one example. Each turn is a line with its role and a colon, then its text.
+    Only the texts of the ``learnt_role`` bear loss, each followed by ``end_id``. A conversation of
+    more than a megabyte becomes several examples with one id, so none has to fit in a task.
+
+    A null role or text is empty, null is an id like any other, and a null turn comes first. Rows
+    with the same turn, repeated ones too, are all taken, in the order of a hash of their content.
+    """
+    heading = F.concat(F.lit("\n"), text_or_empty("role"), F.lit(":\n"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("id"), "turn", "role", "text")
+    rows = rows.withColumn("heading", heading).withColumn("content", F.xxhash64("heading", "text"))
+    size = F.greatest(F.octet_length("text"), F.lit(_TURN_BYTES))
+    rows = with_running_total(rows, "reached", size, ["id"], ["turn", "content"])
+
+    is_learnt = is_true(F.col("role") == learnt_role)
+    parts = F.array(_part("heading", F.lit(False)), _part("text", is_learnt)).alias("parts")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("reached", parts)))["parts"])
+    stretches = rows.groupBy("id", F.floor((F.col("reached") - size) / EXAMPLE_BYTES))
+    examples = stretches.agg(in_order.alias("parts")).select("id", "parts")
+    return _sequences(examples, tokenizer_path, end_id, limits)
 
 
 def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
@@ -114,23 +157,86 @@ def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> list[list[
     return bins
 
 
+def _part(text_col: str, bears_loss: Column) -> Column:
+    return F.struct(text_or_empty(text_col).alias("text"), bears_loss.alias("bears_loss"))
+
+
+def _place_in_files(docs: DataFrame) -> list[Column]:
+    try:
+        found = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    place = F.struct(found["file_path"], found["file_block_start"], found["row_index"])
+    return [place.cast(_PLACE).alias("place")]
+
+
+def _sequences(
+    examples: DataFrame, tokenizer_path: str, end_id: int, limits: SequenceLimits
+) -> DataFrame:
+    """Pack rows of ``id`` and ``parts``, numbering the result by their ``place`` if given."""
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+
+    def pack(batches: Batches) -> Batches:
+        tokenizer = BatchTokenizer(definition)
+        pieces = (own for batch in batches for own in _pieces(batch, tokenizer, end_id, limits))
+        for (file, _), neighbours in groupby(pieces, key=lambda piece: piece.split):
+            number = 0
+            for row, sequences in _pooled(neighbours, limits):
+                number = max(number, row * _IDS_PER_ROW)
+                yield _as_rows(sequences, file, number)
+                number += len(sequences)
+
+    if "place" in examples.columns:
+        files = examples.groupBy("place.file").count()
+        # Of numbered names, a longer one has the higher number.
+        files = with_running_total(files, "reached", F.col("count"), [], [F.length("file"), "file"])
+        sequences = lookup_counted(map_batches(examples, pack, _SEQUENCES), stored(files), "file")
+        sequence_id = F.expr(f"(reached - count) * {_IDS_PER_ROW} + number")
+    else:
+        anywhere = F.struct(F.lit(""), F.lit(0), F.lit(0)).cast(_PLACE)
+        sequences = map_batches(examples.withColumn("place", anywhere), pack, _SEQUENCES)
+        sequence_id = F.monotonically_increasing_id()
+    numbered = sequences.select(sequence_id.alias("sequence_id"), "*")
+    return numbered.drop("file", "number", "count", "reached")
+
+
 def _pieces(
     batch: pa.RecordBatch, tokenizer: BatchTokenizer, end_id: int, limits: SequenceLimits
 ) -> Iterator[_Piece]:
-    def encoded(name: str) -> list[np.ndarray]:
-        ids, offsets = tokenizer.encode(batch[name])
-        return np.split(ids, offsets[1:-1])
-
-    ending = np.array([end_id], np.uint32)
-    for doc_id, prompt, text in zip(batch["id"].to_pylist(), encoded("prompt"), encoded("text")):
-        ids, start = np.concatenate([prompt, text, ending]), 0
-        while start < len(ids):
-            loss_from = max(start, len(prompt))
-            end = min(len(ids), start + limits.tokens, loss_from + limits.loss_tokens)
-            yield _Piece(doc_id, start, ids[start:end], max(end - loss_from, 0), len(ids))
+    texts, is_learnt = batch["parts"].flatten().flatten()
+    is_learnt = is_learnt.to_numpy(zero_copy_only=False)
+    ids, offsets = tokenizer.encode(texts)
+    ids, lengths = np.insert(ids, offsets[1:][is_learnt], end_id), np.diff(offsets) + is_learnt
+    mask = np.repeat(is_learnt, lengths)
+    losses = arrays.offsets_of(mask)
+    first_parts = arrays.offsets_of(batch["parts"].value_lengths().to_numpy())
+    bounds = arrays.offsets_of(lengths)[first_parts]
+
+    rows = zip(*(column.to_pylist() for column in (batch["id"], *batch["place"].flatten())))
+    for (doc_id, file, split, row), (first, last) in zip(rows, pairwise(bounds.tolist())):
+        start = first
+        while start < last:
+            affordable = losses.searchsorted(losses[start] + limits.loss_tokens, "right") - 1
+            end = min(last, start + limits.tokens, int(affordable))
+            tokens = ids[start:end], mask[start:end], int(losses[end] - losses[start])
+            yield _Piece(doc_id, start - first, *tokens, last - first, (file, split), row)
             start = end
 
 
+def _pooled(
+    pieces: Iterator[_Piece], limits: SequenceLimits
+) -> Iterator[tuple[int, list[list[_Piece]]]]:
+    """The sequences of each pool, with the row that filled it."""
+    pool = []
+    for piece in pieces:
+        pool.append(piece)
+        if len(pool) >= limits.pool:
+            sequences, pool = _split_off_loose(_packed(pool, limits), limits)
+            yield piece.row, sequences
+    if pool:
+        yield pool[-1].row, _packed(pool, limits)
+
+
 def _packed(pool: list[_Piece], limits: SequenceLimits) -> list[list[_Piece]]:
     demands = np.array([(len(piece.token_ids), 1, piece.loss_tokens) for piece in pool])
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
@@ -151,17 +257,23 @@ def _split_off_loose(
     )
 
 
-def _as_rows(sequences: list[list[_Piece]]) -> pa.RecordBatch:
-    ids, starts, token_ids, losses, totals = zip(*(piece for own in sequences for piece in own))
-    counts, lengths = list(map(len, sequences)), list(map(len, token_ids))
+def _as_rows(sequences: list[list[_Piece]], file: str, number: int) -> pa.RecordBatch:
+    pieces = _Piece(*zip(*(piece for own in sequences for piece in own)))
+    counts, lengths = list(map(len, sequences)), list(map(len, pieces.token_ids))
     firsts, places = arrays.offsets_of(counts), arrays.offsets_of(lengths)
     offsets = places[:-1] - np.repeat(places[firsts[:-1]], counts)
-    fields = [pa.array(own, pa.int64()) for own in (ids, starts, lengths, offsets, losses, totals)]
+    fields = pieces.id, pieces.start, lengths, offsets, pieces.loss_tokens, pieces.doc_tokens
+    fields = [pa.array(own, pa.int64()) for own in fields]
+    token_ids = np.concatenate(pieces.token_ids, dtype="<u4")
+    masks = np.split(np.concatenate(pieces.bears_loss), places[firsts[1:-1]])
     return pa.record_batch(
         {
-            "token_ids": arrays.packed(np.concatenate(token_ids, dtype="<u4"), places[firsts]),
+            "token_ids": arrays.packed(token_ids, places[firsts]),
             "n_tokens": np.diff(places[firsts]),
-            "loss_tokens": np.add.reduceat(losses, firsts[:-1]),
+            "loss_tokens": np.add.reduceat(pieces.loss_tokens, firsts[:-1]),
+            "loss_mask": [np.packbits(mask).tobytes() for mask in masks],
             "pieces": arrays.lists(pa.StructArray.from_arrays(fields, _PIECE_FIELDS), firsts),
+            "file": pa.repeat(file, len(sequences)),
+            "number": number + np.arange(len(sequences)),
         }
     )

@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import defaultdict
+from operator import le, sub
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tenantlens.llm import jobs
-from tenantlens.llm.packing import SequenceLimits, dot_product_packing, pack_sequences
+from tenantlens.llm import jobs, packing
+from tenantlens.llm.packing import (
+    SequenceLimits,
+    dot_product_packing,
+    pack_conversations,
+    pack_sequences,
+)
 from tenantlens.llm.tokenizing import BatchTokenizer
 from tests.llm.texts import prose
 
+TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [
     *"ab1.,'é日😀  \n\t\r\x0b\x1c\0\x85\xa0\u2003\u2028\u3000“",
     "'s",
@@ -66,6 +73,22 @@ def test_every_item_is_in_one_bin_and_no_later_one_would_have_fitted(items):
         assert not any((demands[item] <= room).all() for item in sum(bins[number + 1 :], []))
 
 
+@given(st.lists(st.tuples(st.integers(1, 16), st.just(1), st.integers(0, 8)), min_size=1))
+def test_placement_equals_a_plain_greedy_choice_by_dot_product(items):
+    capacity, waiting, expected = (16, 4, 8), dict(enumerate(items)), []
+
+    def alignment(item):
+        return sum(need * left / full**2 for need, left, full in zip(items[item], room, capacity))
+
+    while waiting:
+        room, chosen = capacity, []
+        while fitting := [n for n, needs in waiting.items() if all(map(le, needs, room))]:
+            chosen.append(max(fitting, key=alignment))
+            room = tuple(map(sub, room, waiting.pop(chosen[-1])))
+        expected.append(chosen)
+    assert dot_product_packing(np.array(items), np.array(capacity)) == expected
+
+
 def test_items_that_need_different_things_are_paired():
     demands = np.array([(6, 1, 1)] * 4 + [(4, 1, 4)] * 4)
     bins = dot_product_packing(demands, np.array([10, 4, 5]))
@@ -98,6 +121,57 @@ def test_instruction_data_comes_back_whole_under_all_three_limits(docs, tokenize
         assert (len(pieces[doc_id]) == 1) == (len(expected) <= 96 and len(answer) <= 70)
 
 
+def unpacked(sequences):
+    """Per id, the tokens of its pieces in order, each with whether it bears loss."""
+    pieces = defaultdict(list)
+    for sequence in sequences:
+        mask = np.unpackbits(np.frombuffer(sequence.loss_mask, np.uint8)).tolist()
+        tokens = list(zip(np.frombuffer(sequence.token_ids, "<u4").tolist(), mask))
+        for piece in sequence.pieces:
+            pieces[piece.id].append((piece.start, tokens[piece.offset :][: piece.length]))
+    return {key: [token for _, run in sorted(own) for token in run] for key, own in pieces.items()}
+
+
+def test_conversations_bear_loss_on_the_assistants_turns_and_each_limit_binds(
+    docs, tokenizer, tokenizer_path
+):
+    # The chat turns are made up for the test.
+    shapes = [[("user", 0)]] * 9 + [[("system", 2), ("user", 4), ("assistant", 1)]] * 5
+    shapes += [[("assistant", 2), ("user", 0), ("assistant", 2)]] * 9 + [[("assistant", 60)]]
+    rows = [
+        (conv, turn, role, prose(size, (conv, turn)))
+        for conv, shape in enumerate(shapes)
+        for turn, (role, size) in enumerate(shape)
+    ]
+    rows += [(None, None, None, None), *[(None, 0, "assistant", None)] * 2]
+    limits = SequenceLimits(tokens=96, segments=4, loss_tokens=32)
+    sequences = pack_conversations(docs(rows[::-1], TURNS), tokenizer_path, 9, limits).collect()
+
+    expected = defaultdict(list)
+    for conv, _, role, text in rows:
+        learnt = role == "assistant"
+        expected[conv] += [(token, 0) for token in ids_of(tokenizer, f"\n{role or ''}:\n")]
+        expected[conv] += [(token, learnt) for token in ids_of(tokenizer, text) + [9] * learnt]
+    assert unpacked(sequences) == expected
+
+    used = np.array([(own.n_tokens, len(own.pieces), own.loss_tokens) for own in sequences])
+    needs = [[(p.length, 1, p.loss_tokens) for p in own.pieces] for own in sequences]
+    exceeded = {
+        tuple(used[number] + later > (96, 4, 32))
+        for number in range(len(used))
+        for later in sum(needs[number + 1 :], [])
+    }
+    assert (used <= (96, 4, 32)).all() and exceeded >= set(map(tuple, np.eye(3, dtype=bool)))
+
+
+def test_an_endless_conversation_is_gathered_in_bounded_parts(docs, tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "EXAMPLE_BYTES", 640)
+    turns = docs([(1, turn, "assistant", "a") for turn in range(95)], TURNS)
+    pieces = pack_conversations(turns, tokenizer_path, 9).selectExpr("inline(pieces)").collect()
+    assert sorted(piece.loss_tokens for piece in pieces) == [10] + [20] * 9
+    assert pack_conversations(docs([], TURNS), tokenizer_path, 9).isEmpty()
+
+
 def test_null_ids_repeated_rows_and_empty_tables(docs, tokenizer_path):
     rows = docs([(None, "a"), (1, None), (1, None)], partitions=1)
     (sequence,) = pack_sequences(rows, tokenizer_path, 1).collect()

@@ -1,8 +1,13 @@
+import zlib
+
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tenantlens.cli import main
 from tenantlens.llm.__main__ import COMMANDS
+from tenantlens.llm.mixing import schedule_sources
 from tenantlens.llm.support.frames import stored
 from tests.builders import arrow_table
 from tests.llm.texts import edited, prose
@@ -38,9 +43,28 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, doc
     assert set(left[0]) == set(texts) - set(toxic)
     assert set(left[1]) == set(left[0]) - set(exact) and len(set(left[1])) == len(left[1])
     assert set(left[2]) == set(left[1]) - set(near)
-    cold = {n for n in left[2] if n is not None and n % 5 == 0}
-    assert cold < set(left[3]) < set(left[2]) and 2.9 < len(left[3]) / len(cold) < 3.2
-    assert set(left[4]) == set(left[3])
+    assert set(left[4]) == set(left[3]) == set(left[2]) and len(left[3]) == len(left[2])
+
+
+def test_sequences_follow_the_mixed_stream_over_several_files(spark, docs):
+    rows = [(n, prose(5 + n % 90, n), None, "hot" if n % 5 else "cold") for n in range(3000)]
+    table = docs(rows, DOCUMENTS)
+    slots = {row.doc_id: row.slot for row in schedule_sources(table).collect()}
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionNum", "3")
+    mixed = stored(corpus_pipeline.mixed(session, session.createDataFrame(table.toArrow()), ""))
+    files = dict(mixed.select("doc_id", "_metadata.file_name").collect())
+    assert len(set(files.values())) == 8
+
+    pieces = corpus_pipeline.packed(session, mixed, "").collect()
+    stream = [piece.doc_id for piece in sorted(pieces, key=lambda own: own.sequence_id)]
+    assert list(map(files.get, stream)) == sorted(files.values())
+    medians = [np.median(part) for part in np.array_split(list(map(slots.get, stream)), 8)]
+    assert medians == sorted(medians)
+    assert sum(n % 5 == 0 for n in stream[:1200]) == pytest.approx(400, rel=0.05)
+    assert all(zlib.crc32(piece.token_ids) == piece.ids_crc32 for piece in pieces)
+    assert corpus_pipeline.packed(spark, table, "").count() == len(rows)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
