@@ -41,19 +41,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, leaving out what is too much.
+    """Interleave the sources by the square roots of their sizes, until each has run out.
 
-    Null is a source of its own. Every row counts as one, whatever its text and id.
+    No row is left out. Null is a source of its own. Every row counts as one, whatever its text and
+    id.
     """
     return mix_sources(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens; one row per piece.
+    """Pack the documents into sequences of 2,048 tokens; one row per piece, with its token ids.
 
-    Every row is packed, whatever its id. A null or empty text is just the end-of-document token.
+    ``sequence_id`` follows the mixed order. Every row is packed, whatever its id. A null or empty
+    text is just the end-of-document token.
     """
-    return packing_list(docs)
+    return packing_list(docs, in_file_order=True)
 
 
 STAGES = [
