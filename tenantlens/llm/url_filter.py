@@ -3,8 +3,13 @@
 One variable-order Markov model learns from accepted URLs and one from rejected ones. A URL's score
 is the difference of their log-likelihoods per character, turned into a probability on examples
 that neither model has seen. The models are tables, so they can be as large as the crawl makes them.
+
+The examples are the URLs that rules decide. What the rules look at is cut out of every URL first,
+or the models would only learn the rules again. Whole sites are held out for the calibration, so a
+probability says how well the models do on a site that they do not know.
 """
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -12,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.llm.support.frames import lookup_counted, stored, text_or_empty
+from tenantlens.llm.support.frames import MAX_BROADCAST_ROWS, stored, text_or_empty
 from tenantlens.operators.joins import lookup
 
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
@@ -46,8 +51,8 @@ def filter_urls(
     The longest rule that fits decides; of equally long ones, a block wins. The URLs that rules
     decide are the models' examples. Any other URL is blocked if its ``block_probability`` is above
     ``block_above``. A URL that is null or lacks ``://`` has an empty host and path and no scores,
-    and is allowed. Repeated URLs are learnt from once, a null id is passed on, other columns are
-    ignored, and an empty table gives an empty result.
+    and is allowed. URLs of any length are read whole. Repeated URLs are learnt from once, a null id
+    is passed on, other columns are ignored, and an empty table gives an empty result.
     """
     host, path, query = (F.regexp_extract(text_or_empty(url_col), _PARTS, n) for n in (1, 2, 3))
     parts = pages.select(
@@ -56,10 +61,9 @@ def filter_urls(
         path.alias("path"),
         query.alias("query"),
     )
-    ruled = parts.withColumns(
-        {"url": F.concat("host", "path", "query"), "rule": _longest_rule(rules)}
-    )
-    urls = ruled.filter(F.col("url") != "").select("url", F.col("rule.block").alias("rejected"))
+    url = F.when(F.concat("host", "path", "query") != "", _beyond_the_rules(rules))
+    ruled = parts.withColumns({"url": url, "rule": _longest_rule(rules)})
+    urls = ruled.dropna(subset="url").select("url", F.col("rule.block").alias("rejected"))
     scores = score_urls(urls, max_order, min_context_count)
     blocked = F.coalesce("rule.block", F.col("block_probability") > block_above, F.lit(False))
     return lookup(ruled, scores, "url").select(
@@ -76,23 +80,26 @@ def filter_urls(
 def score_urls(urls: DataFrame, max_order: int = 5, min_context_count: int = 3) -> DataFrame:
     """Per distinct ``url`` its ``log_ratio`` per character and its ``block_probability``.
 
-    ``rejected`` is true or false for the examples and null for the others. A character is predicted
-    from up to ``max_order`` before it; contexts seen fewer than ``min_context_count`` times are
-    left to shorter ones. Without held-out examples of both kinds, every probability is one half.
+    ``rejected`` is true or false for the examples and null for the others; a URL may be an example
+    of both. Its site is the last label of its host, and a fifth of the sites is held out. A
+    character is predicted from up to ``max_order`` before it; contexts seen fewer than
+    ``min_context_count`` times are left to shorter ones. Without held-out examples of both kinds,
+    every probability is one half.
     """
-    urls = stored(urls.groupBy("url").agg(F.max("rejected").alias("rejected")))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_EVERY)) == 0
+    labelled = urls.withColumn("accepted", ~F.col("rejected")).groupBy("url")
+    urls = stored(labelled.agg(*(F.bool_or(name).alias(name) for name in _CLASSES)))
+    site = F.substring_index(F.substring_index("url", "/", 1), ".", -1)
+    draw = F.xxhash64(F.when(site != "", site).otherwise(F.col("url")))
+    held_out = F.pmod(draw, F.lit(_CALIBRATION_EVERY)) == 0
     keyed = urls.withColumns({"key": F.unhex(F.md5("url")), "held_out": held_out})
     padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
     every_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_order + 1}}}))."), 1)
-    grams = keyed.select("key", "rejected", "held_out", F.explode(every_gram).alias("gram"))
+    grams = keyed.select("key", *_CLASSES, "held_out", F.explode(every_gram).alias("gram"))
 
-    learnt = F.when(~F.col("held_out"), F.col("rejected"))
-    counts = grams.groupBy("gram").agg(
-        F.count_if(~learnt).alias("accepted"), F.count_if(learnt).alias("rejected")
-    )
-    ratios = stored(_log_ratios(stored(counts), max_order, min_context_count))
-    means = lookup_counted(grams, ratios, "gram").groupBy("key").agg(F.avg("ratio").alias("ratio"))
+    learnt = (F.count_if(F.col(name) & ~F.col("held_out")).alias(name) for name in _CLASSES)
+    counts = stored(grams.groupBy("gram").agg(F.count("*").alias("uses"), *learnt))
+    ratios = stored(_log_ratios(counts, max_order, min_context_count))
+    means = _with_ratios(grams, ratios).groupBy("key").agg(F.avg("ratio").alias("ratio"))
     scored = stored(keyed.join(means, "key").drop("key"))
 
     slope, middle = _calibration(scored.filter("held_out"))
@@ -104,11 +111,37 @@ def score_urls(urls: DataFrame, max_order: int = 5, min_context_count: int = 3)
     )
 
 
+def _beyond_the_rules(rules: Sequence[UrlRule]) -> Column:
+    """A URL without the last labels of its host that rules name, and the folders that they test."""
+    labels = sorted({re.escape(label) for rule in rules for label in rule.host.lower().split(".")})
+    longest = max((rule.host.count(".") + 1 for rule in rules), default=0)
+    host = F.regexp_replace("host", rf"(?:(?:^|\.)(?:{'|'.join(labels)})){{0,{longest}}}\z", "")
+    depths = (F.when(_is_on(rule), len(re.findall("[^/]+", rule.path))) for rule in rules)
+    depth = F.array_max(F.array(F.lit(0), *depths))
+    tested = F.call_function("substring_index", F.col("path"), F.lit("/"), depth + 1)
+    return F.concat(host, F.substr("path", F.length(tested) + 1), "query")
+
+
+def _is_on(rule: UrlRule) -> Column:
+    return F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
+
+
+def _with_ratios(grams: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add each gram's ``ratio``, by a broadcast for frequent ones and a shuffle for the rest.
+
+    Only so many grams can each have more than one in so many of all uses, and none of the others is
+    hot.
+    """
+    is_frequent = F.col("uses") * MAX_BROADCAST_ROWS > ratios.agg(F.sum("uses")).first()[0]
+    frequent = F.broadcast(ratios.filter(is_frequent))
+    rare = grams.join(frequent, "gram", "left_anti").join(ratios.filter(~is_frequent), "gram")
+    return grams.join(frequent, "gram").unionByName(rare)
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(
-            dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
+            _is_on(rule) & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.block).alias("block")),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), not r.block, r))
@@ -143,16 +176,17 @@ def _log_ratios(counts: DataFrame, max_order: int, min_context_count: int) -> Da
         )
 
     return (
-        lookup(endings.select("gram", "ending"), seen, "ending")
-        .groupBy("gram")
+        lookup(endings.select("gram", "uses", "ending"), seen, "ending")
+        .groupBy("gram", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("order", *_CLASSES))).alias("steps"))
-        .select("gram", F.log(chance("rejected") / chance("accepted")).alias("ratio"))
+        .select("gram", "uses", F.log(chance("rejected") / chance("accepted")).alias("ratio"))
     )
 
 
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
     """Slope and zero of the log-odds, for two equally likely normal classes of one variance."""
-    examples = held_out.filter(F.col("rejected").isNotNull()).groupBy("rejected")
+    labels = F.array_compact(F.array(*(F.when(F.col(name), name) for name in _CLASSES)))
+    examples = held_out.select("ratio", F.explode(labels).alias("label")).groupBy("label")
     classes = examples.agg(F.avg("ratio").alias("mean"), F.var_pop("ratio").alias("variance"))
     found = sorted(classes.collect())
     if len(found) < 2:

@@ -1,14 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import mean, pvariance
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.llm import jobs
+from tenantlens.llm import jobs, url_filter
 from tenantlens.llm.statements import URL_RULE_MATCHES_SQL
-from tenantlens.llm.support import frames
 from tenantlens.llm.url_filter import UrlRule, filter_urls, score_urls
 from tests.comparison import rows_of
 
@@ -68,9 +68,9 @@ def test_the_longest_fitting_rule_decides(docs):
     assert {row.verdict for row in judged} == {"allow", "block"}
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
-def test_ratios_equal_those_of_plain_markov_models(frame, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("max_broadcast_rows", [100, url_filter.MAX_BROADCAST_ROWS])
+def test_ratios_and_calibration_equal_those_of_plain_models(frame, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     labels = {path_of(SHADY if n % 2 else DECENT, n): bool(n % 2) for n in range(40)}
     urls = frame("url string, rejected boolean", [*labels.items(), ("/é😀bets", None)] * 2)
     learnt = urls.filter(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).distinct().collect()
@@ -81,6 +81,13 @@ def test_ratios_equal_those_of_plain_markov_models(frame, monkeypatch, max_broad
         expected = log_likelihood(url, rejected, 3, 2) - log_likelihood(url, accepted, 3, 2)
         assert ratio == pytest.approx(expected, abs=1e-8)
 
+    held_out = [row for row in scores if row.url in labels.keys() - {*rejected, *accepted}]
+    good, bad = ([row[1] for row in held_out if labels[row.url] is own] for own in (False, True))
+    spread = math.sqrt((pvariance(good) + pvariance(bad)) / 2)
+    for _, ratio, probability in scores:
+        log_odds = ((ratio - mean(good)) ** 2 - (ratio - mean(bad)) ** 2) / (2 * spread**2)
+        assert probability == pytest.approx(0.5 + math.tanh(log_odds / 2) / 2, abs=1e-6)
+
 
 def test_urls_without_a_rule_are_judged_by_their_likeness(docs):
     urls = [f"http://s{n}.bad.test{path_of(SHADY, n)}" for n in range(150)]
@@ -92,6 +99,24 @@ def test_urls_without_a_rule_are_judged_by_their_likeness(docs):
     assert rows_of(judged.select("page_id", "verdict")) == expected
 
 
+def test_the_models_learn_from_the_paths_and_not_from_what_the_rules_match(docs):
+    urls = [f"http://s{n}.example.com/de{path_of(SHADY, n)}" for n in range(150)]
+    urls += [f"http://s{n}.example.org/fr{path_of(DECENT, n)}" for n in range(150)]
+    cases = [(domain, words) for domain in ("com", "org") for words in (DECENT, SHADY)] * 5
+    for n, (domain, words) in enumerate(cases):
+        urls.append(f"http://new.example.{domain}/en{path_of(words, n // 4)}")
+    judged = filter_urls(docs(list(enumerate(urls)), PAGES), jobs.URL_RULES).filter("rule IS NULL")
+    judged = sorted(judged.collect())
+    assert [row.verdict for row in judged] == ["allow", "block"] * 10
+    assert judged[0].log_ratio == judged[2].log_ratio
+
+
+def test_of_equally_long_rules_a_block_wins(docs):
+    rules = [UrlRule("a.test", "/", block=False), UrlRule("test", "/x/", block=True)]
+    judged = filter_urls(docs([(1, "http://a.test/x/")], PAGES), rules)
+    assert rows_of(judged.select("rule", "verdict")) == [("test/x/", "block")]
+
+
 def test_without_rules_all_rows_are_allowed_and_an_empty_table_stays_empty(docs):
     judged = filter_urls(docs([(None, "http://a.test/")] * 2, PAGES), [])
     found = judged.select("page_id", "verdict", "block_probability")
