@@ -28,9 +28,11 @@ class QualityLimits:
     max_repeat_percent: int = 50
     # A line goes if it is in more documents of its host than this, however large the host is.
     max_line_documents: int = 5
-    # Lines of up to short_line_words recur by chance, so they must also exceed this share of them.
-    max_line_share: float = 0.002
+    # Lines of up to short_line_words recur by chance, so they have a higher limit. On request they
+    # must also be in a share of their host's documents, which spares those of very large hosts.
     short_line_words: int = 3
+    max_short_line_documents: int = 50
+    max_short_line_share: float = 0.0
     # Without those lines, a document must still have min_words, and this much of what it had.
     min_percent_left: int = 50
 
@@ -170,13 +172,15 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """Per document that loses any: the numbers of those lines, and how many words they hold."""
     documents = F.count_distinct(F.xxhash64("document"))
-    hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    spread = lines.groupBy("host", "line", "n_words").agg(documents.alias("documents"))
-    spread = lookup(spread.filter(F.col("documents") > limits.max_line_documents), hosts, "host")
-    beyond_chance = (F.col("n_words") > limits.short_line_words) | (
-        F.col("documents") > limits.max_line_share * F.col("host_documents")
-    )
-    frequent = stored(spread.filter(beyond_chance).select("line"))
+    is_short = F.col("n_words") <= limits.short_line_words
+    limit = F.when(is_short, limits.max_short_line_documents).otherwise(limits.max_line_documents)
+    frequent = lines.groupBy("host", "line", "n_words").agg(documents.alias("documents"))
+    frequent = frequent.filter(F.col("documents") > limit)
+    if limits.max_short_line_share:
+        by_chance = (limits.max_short_line_share * documents).alias("by_chance")
+        frequent = lookup(frequent, lines.groupBy("host").agg(by_chance), "host")
+        frequent = frequent.filter(~is_short | (F.col("documents") > F.col("by_chance")))
+    frequent = stored(frequent.select("line"))
 
     removed = possibly_in(lines, frequent, "line").join(frequent, "line", "left_semi")
     return (

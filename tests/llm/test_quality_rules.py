@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 from tenantlens.llm import jobs
 from tenantlens.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -70,34 +72,63 @@ def test_fifty_words_and_half_of_a_document_must_be_left(docs):
     ]
 
 
-def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(docs):
+def test_on_request_a_short_line_must_also_be_in_a_share_of_its_hosts_documents(docs):
     rows = [(n, prose(60, n) + "\nthe end" * (n < 4), "a") for n in range(16)]
     for share, removed in ((0.25, 0), (0.24, 4)):
-        limits = QualityLimits(max_line_documents=1, max_line_share=share)
+        limits = QualityLimits(max_short_line_documents=1, max_short_line_share=share)
         judged = apply_quality_rules(docs(rows, HOSTED), limits)
         assert sum(row.n_removed_lines for row in judged.collect()) == removed
 
 
-def test_a_hot_host_loses_the_same_longer_lines_as_a_small_one(docs):
+def test_a_hot_host_loses_the_same_lines_as_a_small_one(docs):
     passage, menu, short = prose(60, "passage"), prose(4, "menu"), prose(3, "short")
     texts = [f"{prose(10, n)}\n{passage}" for n in range(6)]
     texts += [f"{prose(60, n)}\n{menu}" for n in range(6, 12)]
     texts += [f"{prose(60, n)}\n{prose(20, 'quote')}" for n in range(12, 17)]
-    texts += [f"{prose(60, n)}\n{short}" for n in range(17, 23)]
+    texts += [f"{prose(60, n)}\n{short}" for n in range(17, 67)]
+    texts += [f"{prose(60, n)}\nAll rights reserved" for n in range(67, 118)]
     rows = [(n, text, "hot") for n, text in enumerate(texts)]
-    rows += [(100 + n, text, "small") for n, text in enumerate(texts)]
+    rows += [(200 + n, text, "small") for n, text in enumerate(texts)]
     rows += [(n, prose(8, n), "hot") for n in range(1000, 5000)]
     found = by_id(apply_quality_rules(docs(rows, HOSTED)))
 
     def verdicts(first):
-        return [(found[first + n].n_removed_words, found[first + n].kept) for n in range(23)]
+        return [(found[first + n].n_removed_words, found[first + n].kept) for n in range(118)]
 
     longer = [(60, False)] * 6 + [(4, True)] * 6 + [(0, True)] * 5
-    assert verdicts(0) == longer + [(0, True)] * 6
-    assert verdicts(100) == longer + [(3, True)] * 6
+    assert verdicts(0) == verdicts(200) == longer + [(0, True)] * 50 + [(3, True)] * 51
     assert found[0].cleaned_text == prose(10, 0)
 
 
+def test_removals_and_verdicts_equal_brute_force(docs):
+    draw = random.Random(2)
+    pool = [f"{prose(draw.choice([1, 2, 8, 30]), n)} {{}}" for n in range(150)] + ["", " "]
+
+    def text():
+        lines = (line.format(draw.randrange(99)) for line in draw.choices(pool, k=6))
+        return "\n".join(line.upper() if draw.random() < 0.2 else line for line in lines)
+
+    def key(line):
+        return tuple(re.sub("[0-9]+", "0", line.lower()).split())
+
+    pages = [(text(), draw.choice(["a", "a", "b", None])) for _ in range(200)]
+    spread = Counter((host, own) for text, host in pages for own in {*map(key, text.split("\n"))})
+    rows = [(n, *page) for n, page in enumerate(pages + pages[:40])]
+    limits = QualityLimits(max_line_documents=3, max_short_line_documents=5)
+    found = by_id(apply_quality_rules(docs(rows, HOSTED), limits))
+    for doc_id, text, host in rows:
+        left = [
+            line
+            for line in text.split("\n")
+            if not key(line) or spread[host, key(line)] <= (5 if len(key(line)) <= 3 else 3)
+        ]
+        words, *_, repeats = brute_force.text_statistics(text)
+        words_left = len(" ".join(left).split())
+        kept = 2 * repeats <= words <= 2 * words_left and words_left >= 50
+        assert (found[doc_id].cleaned_text, found[doc_id].kept) == ("\n".join(left), kept)
+    assert {(row.kept, row.depleted) for row in found.values()} > {(True, False), (False, True)}
+
+
 def test_null_ids_repeated_rows_and_empty_tables(docs):
     rows = [(None, prose(60, 1), None)] * 9 + [(1, None, None)]
     judged = apply_quality_rules(docs(rows, HOSTED)).select("doc_id", "kept")
