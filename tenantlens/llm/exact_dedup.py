@@ -33,9 +33,10 @@ def exact_copies(
 ) -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Of equal texts the one with the most code points stays, then the one with the smallest id.
-    A null text is empty, a null id comes after all others, and of repeated rows exactly one is
-    kept. Other columns are ignored, and an empty table gives an empty result.
+    Of equal texts the one with the most code points stays, then the one with the smallest id. Texts
+    of any length are compared whole. A null text is empty, a null id comes after all others, and of
+    repeated rows exactly one is kept. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     rows = _hashed(docs, id_col, text_col, content_hash)
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))

@@ -77,8 +77,9 @@ def jaccard_join(
 
     Words are parted by ASCII white space and compared with A to Z in lower case. A text with too
     few words has them all as its one shingle; one that is null or has none links with nothing.
-    Every row is a document, so repeated rows link. A null id comes after all others. Other columns
-    are ignored, and an empty table gives empty results.
+    Texts of any length are taken whole. Every row is a document, so repeated rows link. Ids must be
+    whole numbers, and a null id comes after all others. Other columns are ignored, and an empty
+    table gives empty results.
 
     ``every_link`` also lists the links between classes that are connected anyway. The members stay
     the same, and n near copies then cost n² pairs.

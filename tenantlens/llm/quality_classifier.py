@@ -96,8 +96,8 @@ def score_quality(
     """One row per input row: its id, and as ``score`` the chance that its whole text has label 1.
 
     Nothing but the text goes into a score; one that is null or has no words gets the intercept's.
-    Null and repeated ids are passed on, other columns are ignored, and an empty table gives an
-    empty result. Nothing is shuffled.
+    Ids must be whole numbers. Null and repeated ones are passed on, other columns are ignored, and
+    an empty table gives an empty result. Nothing is shuffled.
     """
 
     def score(batches: Batches) -> Batches:

@@ -61,9 +61,9 @@ def remove_repeated_passages(
     anchor that occurs ``crowded_from`` times are dealt by their whole window instead, so that no
     bucket grows with a common passage; this does not change the result.
 
-    A null text is empty. Rows with the same id, repeated ones too, take nothing from each other,
-    and a null id comes after all others. Other columns are ignored, and an empty table gives an
-    empty result.
+    A null text is empty, and texts of any length are taken whole. Ids must be whole numbers. Rows
+    with the same id, repeated ones too, take nothing from each other, and a null id comes after all
+    others. Other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1 or not 2 <= crowded_from <= MAX_COUNT:
         raise ValueError(f"The window must be positive, and crowded_from within 2..{MAX_COUNT}.")

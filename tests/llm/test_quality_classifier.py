@@ -1,4 +1,7 @@
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -44,6 +47,39 @@ def test_the_updates_equal_those_of_the_paper_taken_one_weight_at_a_time():
     assert found == pytest.approx([weight(i) for i in range(9)])
 
 
+def plain_features(text):
+    """The unhashed n-grams of words and of their shapes, each with the root of its share."""
+
+    def kind(byte):
+        character = "a" if byte >= 128 else chr(byte)
+        return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", character)))
+
+    own, counts = text.encode().split(), Counter(["intercept"])
+    shapes = [
+        (word != before, *(kind(word[at]) for at in (0, len(word) // 2, -1)))
+        for before, word in pairwise([None, *own])
+    ]
+    for tokens in (own, shapes):
+        counts.update([*zip(tokens), *pairwise(tokens)])
+    values = {gram: math.sqrt(count / counts.total()) for gram, count in counts.items()}
+    return values | {"intercept": 1.0}
+
+
+def test_scores_equal_those_of_a_model_on_plain_unhashed_features(docs, frame):
+    texts = [f"{prose(6, n, 9)} {n}" if n % 2 else junk(5, n % 6) for n in range(24)]
+    vectors = list(map(plain_features, texts))
+    numbers = {gram: n for n, gram in enumerate(set().union(*vectors))}
+    sparse = [(np.array([*map(numbers.get, own)]), np.array([*own.values()])) for own in vectors]
+    training = Training(hash_bits=22)
+    weights = follow_the_regularised_leader(sparse[:16], np.arange(16) % 2, training)
+    expected = [1 / (1 + math.exp(-weights[features] @ values)) for features, values in sparse]
+
+    rows = docs(list(enumerate(texts)))
+    labels = frame(LABELS, [(n, n % 2) for n in range(16)])
+    scores = score_quality(rows, train_quality_model(rows, labels, training=training))
+    assert [score for _, score in sorted(scores.collect())] == pytest.approx(expected, abs=1e-6)
+
+
 def test_word_order_alone_can_tell_the_labels_apart(docs, frame):
     phrases = ["dog bites man " * 4, "man bites dog " * 4]
     rows = [(n, f"{prose(8, n)} {phrases[n % 2]}") for n in range(300)]
