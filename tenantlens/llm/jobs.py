@@ -147,9 +147,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
         gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
     )
     explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    # For a plain explode Spark would whiten every row twice, once to see that it has components.
     return (
         whiten(vectors.withColumn("deviation", deviation), model)
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("axis", "whitened"))
+        .dropna(subset="axis")
         .select(
             "vec_id",
             (F.col("axis") + 1).alias("component"),

@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.llm.support import arrays
-from tenantlens.llm.support.frames import Batches, map_batches, stored
+from tenantlens.llm.support.frames import Batches, map_batches
+from tenantlens.session import checkpointed
 
 _EPSILON = np.finfo(float).eps
 # A shifted pass gains about five digits, so what is not orthonormal after these is rounding noise.
@@ -69,14 +70,13 @@ def fit_whitening(
     table of fewer than two distinct vectors, or an empty one, gives none at all. Components of
     equal variance are some orthonormal basis of their space.
     """
-    length = F.when(_is_finite("vector"), F.array_size("vector")).alias("length")
-    vectors = stored(rows.select(F.col(vector_col).alias("vector")).distinct().select("*", length))
-    lengths = vectors.filter("length > 0").groupBy("length").count()
-    dimension, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+    blocks = _in_blocks(rows.select(F.col(vector_col).alias("vector")).distinct())
+    lengths = blocks.groupBy("length").agg(F.sum("vectors").alias("n"))
+    dimension, n = lengths.orderBy(F.desc("n"), F.desc("length")).first() or (0, 0)
     if not n:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0))
 
-    summed = partial(_summed, vectors.select("vector"), dimension)
+    summed = partial(_summed, blocks.filter(F.col("length") == dimension), dimension)
     sums = summed(lambda block: block.sum(axis=0))
     factors = _cholesky_factors(summed, sums / n, n)
     if not factors:
@@ -157,27 +157,37 @@ def _identity_error(summed: Callable, model: Whitening) -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0.0))
 
 
+def _in_blocks(vectors: DataFrame) -> DataFrame:
+    """The finite vectors as raw matrices of one ``length``, so that no pass has to convert rows."""
+
+    def pack(batches: Batches) -> Batches:
+        for column in (batch["vector"] for batch in batches):
+            for length in pc.list_value_length(column).drop_null().unique().to_pylist():
+                if len(block := _as_matrix(column, length)[0]):
+                    sizes = {"length": [length], "vectors": [len(block)]}
+                    yield pa.record_batch(sizes | {"entries": [block.tobytes()]})
+
+    return checkpointed(map_batches(vectors, pack, "length long, vectors long, entries binary"))
+
+
 def _summed(
-    vectors: DataFrame, dimension: int, of_block: Callable[[np.ndarray], np.ndarray]
+    blocks: DataFrame, dimension: int, of_block: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The sum of an array of fixed shape over all blocks of usable vectors."""
+    """The sum of an array of fixed shape over all blocks of that dimension."""
 
     def add_up(batches: Batches) -> Batches:
-        total = np.ravel(sum(of_block(_as_matrix(own["vector"], dimension)[0]) for own in batches))
+        entries = (arrays.unpacked(batch["entries"], float)[0] for batch in batches)
+        total = np.ravel(sum(of_block(own.reshape(-1, dimension)) for own in entries))
         if len(cells := np.flatnonzero(total)):
             yield pa.record_batch({"cell": cells, "part": total[cells]})
 
-    parts = map_batches(vectors, add_up, "cell long, part double")
+    parts = map_batches(blocks, add_up, "cell long, part double")
     cells, values = parts.groupBy("cell").sum("part").toArrow().columns
     result = np.zeros(of_block(np.empty((0, dimension))).shape)
     result.flat[cells.to_numpy()] = values.to_numpy()
     return result
 
 
-def _is_finite(vector: str) -> Column:
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= _LARGEST_ENTRY)
-
-
 def _as_matrix(column: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """The usable vectors of a list column as rows of doubles, and which ones they are."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy()
