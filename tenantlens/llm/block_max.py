@@ -2,68 +2,186 @@
 
 Rows are cut into blocks, and each term notes its largest weight in each block. Summed over a
 query's terms, these bound every score in the block. Blocks are read from the highest bound down,
-until the bound falls below the scores already found (Ding and Suel, 2011).
+and skipped once the bound falls below the scores already found (Ding and Suel, 2011).
+
+Many queries are answered together, so that a block is read once for all that need it.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tenantlens.llm.support import arrays
 
-# Scores are rounded, so that the order of a sum cannot decide between equally near rows.
-_DIGITS = 9
+# Scores are compared in whole billionths, so that the order of a sum cannot decide a tie.
+_STEPS = 10**9
+_ROW_BITS = 24
+_LAST_ROW = 2**_ROW_BITS - 1
+# Reading one posting costs as much as this many cells of a matrix product. A list is stored as a
+# line of a matrix where that is cheaper, if queries have its term as often as the rows do.
+_CELLS_PER_POSTING = 250
+# About so many query terms are scored at once; a query costs as much as so many terms besides.
+_TERMS_AT_ONCE, _TERMS_PER_QUERY = 60_000, 200
+
+
+class SparseRows(NamedTuple):
+    """Row ``i`` has the ``terms`` and ``values`` between offsets ``i`` and ``i + 1``."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(
+        cls, owners: np.ndarray, terms: np.ndarray, values: np.ndarray, n_rows: int
+    ) -> "SparseRows":
+        """From entries that are sorted by the row that owns them."""
+        return cls(owners.searchsorted(np.arange(n_rows + 1)), terms, values)
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    @property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(self.n_rows, dtype=np.int32), self.lengths)
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """Only these rows, in this order."""
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        entries = arrays.ranges(starts, lengths)
+        return SparseRows(arrays.offsets_of(lengths), self.terms[entries], self.values[entries])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per row, the sum of ``values``, of which there is one for each entry."""
+        totals, filled = np.zeros(self.n_rows, values.dtype), self.lengths > 0
+        totals[filled] = np.add.reduceat(values, self.offsets[:-1][filled])
+        return totals
 
 
 class BlockMaxIndex:
-    """An index of sparse rows with positive weights, given as one entry per row and term."""
-
-    def __init__(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_rows: int = 64
-    ):
-        # Rows with the same heaviest term become neighbours, which keeps the bounds tight.
-        by_weight = np.lexsort((-weights, rows))
-        heaviest = by_weight[arrays.heads(rows[by_weight])]
-        self._rows = rows[heaviest][np.lexsort((weights[heaviest], terms[heaviest]))]
-        place_of = np.zeros(rows.max(initial=0) + 1, np.int64)
-        place_of[self._rows] = np.arange(len(self._rows))
-
-        order = np.lexsort((place_of[rows], terms))
-        self._places, self._weights, terms = place_of[rows][order], weights[order], terms[order]
-        blocks = self._places // block_rows
-        firsts = np.flatnonzero(arrays.heads(terms) | arrays.heads(blocks))
-        self._run_starts, self._run_sizes = firsts, np.diff(firsts, append=len(terms))
-        self._run_terms, self._run_blocks = terms[firsts], blocks[firsts]
-        self._run_maxima = np.maximum.reduceat(self._weights, firsts)
-        self.postings_read = 0
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the highest positive scores, and those. Of ties, lower rows win."""
-        firsts = self._run_terms.searchsorted(terms)
-        counts = self._run_terms.searchsorted(terms, "right") - firsts
-        runs, factors = arrays.ranges(firsts, counts), np.repeat(weights, counts)
-        bounds = np.bincount(self._run_blocks[runs], factors * self._run_maxima[runs])
-        queue = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        turn_of = np.zeros(len(bounds), np.int64)
-        turn_of[queue] = np.arange(len(queue))
-        turns = turn_of[self._run_blocks[runs]]
-
-        rows, scores, done = np.empty(0, np.int64), np.empty(0), 0
-        while done < len(queue):
-            if len(scores) == k and bounds[queue[done]] + 10**-_DIGITS < scores[-1]:
-                break
-            until = 3 * done + 4
-            due = (turns >= done) & (turns < until)
-            more_rows, more_scores = self._scores(runs[due], factors[due])
-            rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, done = rows[best], scores[best], until
-        return rows, scores
-
-    def _scores(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self._run_sizes[runs]
-        postings = arrays.ranges(self._run_starts[runs], sizes)
-        self.postings_read += len(postings)
-        places, which = np.unique(self._places[postings], return_inverse=True)
-        scores = np.bincount(which, self._weights[postings] * np.repeat(factors, sizes))
-        return self._rows[places], scores.round(_DIGITS)
+    """An index of up to 16 million sparse rows with positive weights and scores below 500.
+
+    ``only`` names the rows to index, if not all.
+    """
+
+    def __init__(self, rows: SparseRows, only: np.ndarray | None = None, block_rows: int = 1024):
+        if rows.n_rows > _LAST_ROW:
+            raise ValueError(f"An index holds at most {_LAST_ROW} rows.")
+        numbers = np.arange(rows.n_rows) if only is None else only
+        order = _alike_together(rows, numbers[rows.lengths[numbers] > 0], block_rows)
+        cuts, shares = range(0, len(order), block_rows), np.bincount(rows.terms) / rows.n_rows
+        self._blocks = [_Block(rows, order[cut : cut + block_rows], shares) for cut in cuts]
+        self.blocks_read = self.blocks_skipped = 0
+
+    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score for each query's ``k`` highest positive scores, highest first.
+
+        Of ties, lower rows win.
+        """
+        distinct, local = np.unique(queries.terms, return_inverse=True)
+        queries = queries._replace(terms=local)
+        lists = [block.lists_of(distinct) for block in self._blocks]
+        bounds = np.zeros((len(lists), queries.n_rows))
+        for bound, block, own in zip(bounds, self._blocks, lists):
+            bound[:] = queries.sums(block.maxima[own][local] * queries.values) * _STEPS
+        turns = np.argsort(np.argsort(-bounds, axis=0), axis=0)
+
+        # A hit is one number that sorts by score, and then by row.
+        hits, done, read = np.zeros((queries.n_rows, k), np.int64), 0, 0
+        while done < len(lists):
+            until = 3 * done + 2
+            for bound, turn, block, own in zip(bounds, turns, self._blocks, lists):
+                promising = (bound > 0) & (bound + 1 >= hits[:, 0] >> _ROW_BITS)
+                due = np.flatnonzero((turn >= done) & (turn < until) & promising)
+                # Queries with like bounds tend to need the same lists.
+                due, read = due[np.argsort(bound[due])], read + len(due)
+                for part in arrays.slices(queries.lengths[due] + _TERMS_PER_QUERY, _TERMS_AT_ONCE):
+                    asked = queries.take(due[part])
+                    scores = block.scores(asked._replace(terms=own[asked.terms]))
+                    _keep_best(hits, due[part], scores, block.numbers)
+            done = until
+        self.blocks_read += read
+        self.blocks_skipped += bounds.size - read
+
+        hits = np.sort(hits, axis=1)[:, ::-1]
+        found = hits > _LAST_ROW
+        rows = _LAST_ROW - (hits[found] & _LAST_ROW)
+        return np.nonzero(found)[0], rows, (hits[found] >> _ROW_BITS) / _STEPS
+
+
+class _Block:
+    """The posting lists of some rows. The last list is empty, and stands for all absent terms."""
+
+    def __init__(self, all_rows: SparseRows, numbers: np.ndarray, shares: np.ndarray):
+        rows = all_rows.take(numbers)
+        order = np.argsort(rows.terms)
+        terms, places, weights = rows.terms[order], rows.owners[order], rows.values[order]
+        firsts = np.flatnonzero(arrays.heads(terms))
+        sizes = np.diff(firsts, append=[len(terms)] * 2)
+        is_dense = sizes * np.append(shares[terms[firsts]], 0) * _CELLS_PER_POSTING > len(numbers)
+        in_dense = np.repeat(is_dense, sizes)
+
+        self.maxima = np.append(np.maximum.reduceat(weights, firsts), 0)
+        self.numbers, self._terms = numbers, terms[firsts]
+        self._lines = np.where(is_dense, np.cumsum(is_dense), 0).astype(np.int32)
+        self._dense = np.zeros((is_dense.sum() + 1, len(numbers)), weights.dtype)
+        self._dense[np.repeat(self._lines, sizes)[in_dense], places[in_dense]] = weights[in_dense]
+        self._offsets = arrays.offsets_of(np.where(is_dense, 0, sizes)).astype(np.int32)
+        self._places = places[~in_dense].astype(np.min_scalar_type(len(numbers)))
+        self._weights = weights[~in_dense]
+
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        at = self._terms.searchsorted(terms)
+        return np.where(self._terms.take(at, mode="clip") == terms, at, len(self._terms))
+
+    def scores(self, queries: SparseRows) -> np.ndarray:
+        """In steps, for each query and row, where the queries name lists in place of terms."""
+        owners, lists, factors = queries.owners, queries.terms, queries.values * _STEPS
+        dense_factors = np.zeros((queries.n_rows, len(self._dense)))
+        dense_factors[owners, self._lines[lists]] = factors
+        used = dense_factors.any(axis=0)
+        lines = slice(None) if used.mean() > 0.7 else used
+        scores = dense_factors[:, lines] @ self._dense[lines]
+
+        sizes = self._offsets[lists + 1] - self._offsets[lists]
+        postings = arrays.ranges(self._offsets[lists], sizes)
+        firsts = np.arange(0, scores.size, len(self.numbers))
+        cells, products = np.repeat(firsts, queries.sums(sizes)), np.repeat(factors, sizes)
+        cells += self._places.take(postings)
+        products *= self._weights.take(postings)
+        np.add.at(scores.reshape(-1), cells, products)
+        return scores
+
+
+def _keep_best(hits: np.ndarray, queries: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:
+    """Merge the ``scores`` of some queries into their ``hits``, of which the worst comes first."""
+    gaining = scores.max(axis=1) + 1 >= hits[queries, 0] >> _ROW_BITS
+    more = np.rint(scores[gaining]).astype(np.int64) << _ROW_BITS | _LAST_ROW - rows
+    both = np.concatenate([hits[queries[gaining]], more], axis=1)
+    both.partition(len(rows), axis=1)
+    hits[queries[gaining]] = both[:, len(rows) :]
+
+
+def _alike_together(rows: SparseRows, numbers: np.ndarray, block_rows: int) -> np.ndarray:
+    """The rows in an order that keeps bounds tight: split again and again by a halving term."""
+    ordered, waiting = [], [numbers]
+    while waiting:
+        group = waiting.pop()
+        has_term = np.zeros(len(group), bool)
+        if len(group) > block_rows // 4:
+            probes = rows.take(group[:: len(group) // block_rows + 1])
+            terms, counts = np.unique(probes.terms, return_counts=True)
+            halving = terms[np.abs(2 * counts - probes.n_rows).argmin()]
+            owners = rows.offsets.searchsorted(np.flatnonzero(rows.terms == halving), "right") - 1
+            has_term = np.isin(group, owners)
+        if 0.1 * len(group) < has_term.sum() < 0.9 * len(group):
+            waiting += [group[~has_term], group[has_term]]
+        else:
+            ordered.append(group)
+    return np.concatenate(ordered)

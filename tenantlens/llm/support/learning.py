@@ -14,12 +14,14 @@ def labelled_sample(
     max_examples: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """``id``, ``text`` and ``label`` (0 or 1) of at most ``max_examples`` labelled documents.
 
     The ids with the smallest hashes are taken, so the sample is random but always the same. Labels
     that are null or belong to no document are ignored. An id is one example: of its labels 1 wins,
-    and of its texts the first in sort order.
+    and of its texts the first in sort order. With ``max_bytes``, the sample ends before the text
+    that would make it larger than that.
     """
     label = (F.col(label_col).cast("int") == 1).cast("int")
     known = labels.select(F.col(id_col).cast("long").alias("id"), label.alias("label")).dropna()
@@ -28,7 +30,13 @@ def labelled_sample(
     present = known.join(texts.select("id").distinct(), "id")
     chosen = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "id")
-    return stored(examples.groupBy("id", "label").agg(F.min("text").alias("text")))
+    sample = stored(examples.groupBy("id", "label").agg(F.min("text").alias("text")))
+    if max_bytes is None:
+        return sample
+    sizes = sample.select(F.xxhash64("id").alias("draw"), F.octet_length("text").alias("size"))
+    sizes = sizes.toArrow().sort_by("draw")
+    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"], dtype=np.int64) > max_bytes]
+    return sample.filter(F.xxhash64("id") < int(beyond[0])) if len(beyond) else sample
 
 
 def logistic(log_odds: np.ndarray | float) -> np.ndarray:

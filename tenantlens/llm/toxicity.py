@@ -1,35 +1,38 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A few words make a text toxic, and matched on all its others, its neighbours would only share its
-topic. So the dimensions of the vector space are the terms, words and their stems, whose use depends
-on the label. Every text also has a dimension of its own, which grows with the square root of its
-number of words, so that one stray term in a long text is diluted.
-
-A ``BlockMaxIndex`` finds a text's nearest examples; they vote by their nearness, and are returned
-as evidence. Cross-validation decides how much length dilutes, and turns votes into probabilities.
-A held-out example is matched only on terms that the other folds would have chosen too.
+Every word of every example is in a ``BlockMaxIndex``, which finds a text's nearest examples. They
+vote by their nearness and are returned as evidence. Cross-validation turns votes into chances.
+
+Where a few words make a long text toxic, its nearest examples by plain TF-IDF mostly share its
+topic. So the inverse frequency of the terms that tell about the label can be given an emphasis.
+The same cross-validation decides how much, and takes none unless that predicts worse.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm.block_max import BlockMaxIndex
+from tenantlens.llm.block_max import BlockMaxIndex, SparseRows
 from tenantlens.llm.support import arrays
-from tenantlens.llm.support.arrays import Texts
-from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches, stored
+from tenantlens.llm.support.frames import Batches, ids_and_texts, map_batches
 from tenantlens.llm.support.learning import labelled_sample, log_loss, logistic, platt_scaling
+from tenantlens.llm.term_weights import (
+    TellingTerms,
+    inverse_frequencies,
+    term_counts,
+    unit_vectors,
+    vocabulary_of,
+)
 
 _FOLDS = 5
-_STEM_BYTES = 5
-_SKETCH_SIZE = 8
-# Both labels start with this much of a vote, so that one distant neighbour says little.
-_PRIOR_VOTE = 1.0
+# The sizes to try for the vote that the labels share beforehand, as they share the examples.
+_PRIOR_VOTES = (0.1, 0.3, 1.0, 3.0, 10.0)
 # Until examples say otherwise, a text is taken to be clean.
 _PRIOR_LOG_ODDS = -2.0
 _SCORES = "id long, score double, evidence array<struct<id: long, label: int, cosine: double>>"
@@ -40,60 +43,88 @@ class Neighbourhood:
     """How examples are chosen and consulted.
 
     Attributes:
-        max_examples: The most labelled documents to index.
-        min_g_statistic, min_lift: A term is a dimension if a G-test finds that it depends on the
-            label, and if it multiplies or divides the odds of toxicity by at least the lift.
-        dilutions: The squared weights per word to try for a text's own dimension.
+        max_examples, max_example_bytes: The most labelled documents to index, and their most text.
+        emphases: The emphases to try. A term weighs its inverse frequency times ``base + emphasis
+            * strength``; the base is 1 for a word and 0 for a stem. ``(0,)`` is plain TF-IDF.
+        min_g_statistic, min_lift: What a term needs to have a strength; see ``vocabulary_of``.
         voters: How many of the nearest examples vote.
         witnesses: How many of them are returned as evidence.
     """
 
     max_examples: int = 20_000
+    max_example_bytes: int = 128 * 2**20
+    emphases: tuple[float, ...] = (0.0, 2.0)
     min_g_statistic: float = 10.0
     min_lift: float = 3.0
-    dilutions: tuple[float, ...] = (1.0, 0.3, 0.1)
-    voters: int = 15
+    voters: int = 30
     witnesses: int = 3
 
 
-class _Counts(NamedTuple):
-    """How often which term occurs in which text of how many words, ordered by text."""
-
-    owners: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-    n_words: np.ndarray
-
-    def take(self, which: np.ndarray) -> "_Counts":
-        return _Counts(*(column[which] for column in self))
-
+class Calibration(NamedTuple):
+    """Log-odds are a line in the log ratio of toxic to clean votes, each with its ``prior``."""
 
-class _Space(NamedTuple):
-    """How counts become vectors."""
+    prior: tuple[float, float] = (0.5, 0.5)
+    slope: float = 1.0
+    intercept: float = 0.0
 
-    idf: np.ndarray
-    dilution: float
-
-    def unit_weights(self, counts: _Counts) -> np.ndarray:
-        weights = (1 + np.log(counts.counts)) * self.idf[counts.terms]
-        squares = np.bincount(counts.owners, weights**2)[counts.owners]
-        return weights / np.sqrt(squares + self.dilution * counts.n_words)
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        clean, toxic = (votes + self.prior).T
+        return self.slope * np.log(toxic / clean) + self.intercept
 
-    def index(self, counts: _Counts) -> BlockMaxIndex:
-        return BlockMaxIndex(counts.owners, counts.terms, self.unit_weights(counts))
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples' term counts in the order of their ``ids``, the weights and the calibration.
 
-class ToxicityModel(NamedTuple):
-    """The sorted hashes of the terms, their vector space, the examples, and the calibration."""
+    ``losses`` gives the cross-validated log loss per example for each emphasis that was tried.
+    """
 
     vocabulary: np.ndarray
-    space: _Space
-    examples: BlockMaxIndex
+    idf: np.ndarray
+    telling: TellingTerms
+    counts: SparseRows
     ids: np.ndarray
     labels: np.ndarray
-    slope: float
-    intercept: float
+    folds: np.ndarray
     settings: Neighbourhood
+    emphasis: float = 0.0
+    calibration: Calibration = Calibration()
+    losses: dict[float, float] = field(default_factory=dict)
+
+    def weights(self, without_fold: int = _FOLDS) -> np.ndarray:
+        """The weight of each term of the vocabulary, and last that of any other word."""
+        factors = np.append(1.0 - self.vocabulary % 2, 1)
+        factors[self.telling.terms] += self.emphasis * self.telling.strengths[:, without_fold]
+        return self.idf * factors
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The score and the evidence of each text."""
+        weights, index = self._searchable
+        vectors = unit_vectors(term_counts(texts, self.vocabulary), weights)
+        owners, rows, cosines = index.nearest(vectors, self.settings.voters)
+        votes = _votes(owners, self.labels[rows], cosines, len(texts))
+        shown = np.arange(len(owners)) - owners.searchsorted(owners) < self.settings.witnesses
+        witnesses = pa.StructArray.from_arrays(
+            [self.ids[rows[shown]], self.labels[rows[shown]], cosines[shown]],
+            ["id", "label", "cosine"],
+        )
+        evidence = arrays.lists(witnesses, owners[shown].searchsorted(np.arange(len(texts) + 1)))
+        return logistic(self.calibration.log_odds(votes)), evidence
+
+    def held_out_votes(self, fold: int) -> np.ndarray:
+        """The votes on the examples of one fold, by a model that knows only the other folds."""
+        vectors = unit_vectors(self.counts, self.weights(fold))
+        held_out = vectors.take(np.flatnonzero(self.folds == fold))
+        index = BlockMaxIndex(vectors, only=np.flatnonzero(self.folds != fold))
+        del vectors
+        owners, rows, cosines = index.nearest(held_out, self.settings.voters)
+        return _votes(owners, self.labels[rows], cosines, held_out.n_rows)
+
+    @cached_property
+    def _searchable(self) -> tuple[np.ndarray, BlockMaxIndex]:
+        """Made once by each worker, since the counts are far smaller to send."""
+        weights = self.weights()
+        return weights, BlockMaxIndex(unit_vectors(self.counts, weights))
 
 
 def train_toxicity_model(
@@ -104,35 +135,23 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Index a ``labelled_sample``, with document frequencies from all of ``docs``.
+    """Index a ``labelled_sample`` whole, with document frequencies from all of ``docs``.
 
-    Without examples the model gives every text the same low score.
+    Without examples the model gives every text the same low score. Ids must be whole numbers.
     """
-    sample = labelled_sample(docs, labels, label_col, settings.max_examples, id_col, text_col)
-    examples = _without_near_copies(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
-    vocabulary, chosen_without = _telling_terms(examples, settings)
-    idf = _inverse_frequencies(ids_and_texts(docs, id_col, text_col), vocabulary)
-
-    known = _example_vectors(examples, vocabulary).toArrow().sort_by("id")
-    ids, marks, folds = (known[name].to_numpy() for name in ("id", "label", "fold"))
-    entries = (pc.list_flatten(known[name]).to_numpy() for name in _Counts._fields[1:])
-    counts = _Counts(pc.list_parent_indices(known["terms"]).to_numpy(), *entries)
-
-    def cross_validated(space: _Space) -> tuple[float, ToxicityModel]:
-        votes = np.zeros(len(ids))
-        for fold in range(_FOLDS):
-            usable = counts.take(chosen_without[counts.terms, fold])
-            held_out = folds[usable.owners] == fold
-            index = space.index(usable.take(~held_out))
-            found = _neighbours(index, usable.take(held_out), space, settings.voters)
-            votes += _votes(*found, marks, len(ids))
-        slope, intercept = platt_scaling(votes, marks, _PRIOR_LOG_ODDS)
-        index = space.index(counts)
-        model = ToxicityModel(vocabulary, space, index, ids, marks, slope, intercept, settings)
-        return log_loss(slope * votes + intercept, marks), model
-
-    tried = (cross_validated(_Space(idf, dilution)) for dilution in settings.dilutions)
-    return min(tried, key=lambda outcome: outcome[0])[1]
+    spark = docs.sparkSession
+    sample = labelled_sample(
+        docs, labels, label_col, settings.max_examples, id_col, text_col, settings.max_example_bytes
+    )
+    examples = sample.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
+    vocabulary, telling = vocabulary_of(
+        examples, _FOLDS, settings.min_g_statistic, settings.min_lift
+    )
+    shared_vocabulary = spark.sparkContext.broadcast(vocabulary)
+    idf = inverse_frequencies(ids_and_texts(docs, id_col, text_col), shared_vocabulary)
+    counted = _counted_examples(examples, shared_vocabulary)
+    shared_vocabulary.unpersist()
+    return _cross_validated(spark, ToxicityModel(vocabulary, idf, telling, *counted, settings))
 
 
 def score_toxicity(
@@ -142,14 +161,15 @@ def score_toxicity(
 
     The score is the chance of label 1, and the evidence lists ``id``, ``label`` and ``cosine`` of
     the nearest examples; of equally near ones the smaller id comes first. Nothing but the text goes
-    into either. A text that is null, empty or shares no term with an example has no evidence, and
-    the score of such examples. Null and repeated ids are passed on, other columns are ignored, and
-    an empty table gives an empty result. Nothing is shuffled.
+    into either, however long it is. A text that is null, empty or shares no word with an example
+    has no evidence, and the score of an even vote. Null and repeated ids are passed on, other
+    columns are ignored, and an empty table gives an empty result. Nothing is shuffled.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            scores, evidence = _judged(batch["text"], model)
+            scores, evidence = shared.value.judge(batch["text"])
             yield pa.record_batch({"id": batch["id"], "score": scores, "evidence": evidence})
 
     scored = map_batches(ids_and_texts(docs, id_col, text_col), score, _SCORES)
@@ -160,177 +180,71 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_judged(texts.fill_null(""), model)[0])
+        return pa.array(shared.value.judge(texts.fill_null(""))[0])
 
     return docs.filter(score(F.col(text_col)) < threshold)
 
 
-def _judged(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
-    counts = _counted(column, model.vocabulary)
-    owners, rows, cosines = _neighbours(model.examples, counts, model.space, model.settings.voters)
-    votes = _votes(owners, rows, cosines, model.labels, len(column))
-    shown = np.arange(len(owners)) - owners.searchsorted(owners) < model.settings.witnesses
-    witnesses = pa.StructArray.from_arrays(
-        [model.ids[rows[shown]], model.labels[rows[shown]], cosines[shown]],
-        ["id", "label", "cosine"],
-    )
-    evidence = arrays.lists(witnesses, owners[shown].searchsorted(np.arange(len(column) + 1)))
-    return logistic(model.slope * votes + model.intercept), evidence
-
-
-def _neighbours(
-    index: BlockMaxIndex, counts: _Counts, space: _Space, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, example and cosine for the ``k`` nearest examples of each text, nearest first."""
-    weights = space.unit_weights(counts)
-    cuts = [*np.flatnonzero(arrays.heads(counts.owners)), len(weights)]
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, end in zip(cuts, cuts[1:]):
-        rows, cosines = index.nearest(counts.terms[start:end], weights[start:end], k)
-        found.append((np.full(len(rows), counts.owners[start]), rows, cosines))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _votes(
-    owners: np.ndarray, rows: np.ndarray, cosines: np.ndarray, labels: np.ndarray, n_texts: int
-) -> np.ndarray:
-    """Per text, the log ratio of its toxic to its clean votes; a vote weighs its squared cosine."""
-    toxic = np.bincount(owners, cosines**2 * labels[rows], n_texts)
-    clean = np.bincount(owners, cosines**2 * (1 - labels[rows]), n_texts)
-    return np.log((toxic + _PRIOR_VOTE) / (clean + _PRIOR_VOTE))
-
-
-def _words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """The texts in lower case, and the starts and lengths of their runs of letters and digits."""
-    texts = Texts.of(pc.utf8_lower(column))
-    data = texts.data
-    inside = (data >= 128) | (data - ord("a") < 26) | (data - ord("0") < 10)
-    # In UTF-8, Latin-1 punctuation starts with C2, and typographic marks and symbols with E2.
-    for lead, width in ((0xC2, 2), (0xE2, 3)):
-        marks = np.flatnonzero(data == lead)
-        inside[arrays.ranges(marks, np.full(len(marks), width))] = False
-    return texts, *texts.runs(inside)
-
-
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text and hash of every word and of every longer word's stem, and the words per text."""
-    texts, starts, lengths = _words(column)
-    owners, long = texts.owners(starts), lengths > _STEM_BYTES
-    words = arrays.span_hashes(texts.data, starts, lengths)
-    stems = ~arrays.span_hashes(texts.data, starts[long], np.full(long.sum(), _STEM_BYTES))
-    hashes = np.concatenate([words, stems]).view(np.int64)
-    return np.concatenate([owners, owners[long]]), hashes, np.bincount(owners)
-
-
-def _counted(column: pa.Array, vocabulary: np.ndarray) -> _Counts:
-    owners, hashes, n_words = _terms(column)
-    terms = pc.index_in(hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    owners, terms, counts = arrays.tally(owners[terms >= 0], terms[terms >= 0])
-    return _Counts(owners, terms, counts, n_words[owners])
-
-
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Copies of one toxic text would make all its rare words look toxic, so only the first stays.
-
-    An example is a copy if earlier ones have most of its smallest shingle hashes.
-    """
-
-    def sketch(batches: Batches) -> Batches:
-        for batch in batches:
-            texts, starts, lengths = _words(batch["text"])
-            words = arrays.span_hashes(texts.data, starts, lengths)
-            shingles, owners = arrays.ngram_hashes(words, texts.owners(starts), 5)
-            order = np.lexsort((shingles, owners))
-            smallest = order[np.arange(len(order)) - owners.searchsorted(owners) < _SKETCH_SIZE]
-            ids = batch["id"].take(owners[smallest])
-            yield pa.record_batch({"id": ids, "shingle": shingles[smallest].view(np.int64)})
+def _votes(owners: np.ndarray, labels: np.ndarray, cosines: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, its clean and its toxic votes; a vote weighs its squared cosine."""
+    return np.bincount(2 * owners + labels, cosines**2, 2 * n_texts).reshape(-1, 2).astype(float)
 
-    sketches = map_batches(examples, sketch, "id long, shingle long")
-    seen = F.min("id").over(Window.partitionBy("shingle")) < F.col("id")
-    shares = sketches.select("id", seen.cast("int").alias("seen")).groupBy("id").avg("seen")
-    copies = stored(shares.filter(F.col("avg(seen)") > 0.5).select("id"))
-    return examples.join(F.broadcast(copies), "id", "left_anti")
 
+def _calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, Calibration]:
+    """The least log loss per example that held-out votes allow, and the calibration with it."""
+    share, tried = (labels.sum() + 0.5) / (len(labels) + 1), []
+    for size in _PRIOR_VOTES:
+        prior = (size * (1 - share), size * share)
+        line = platt_scaling(Calibration(prior).log_odds(votes), labels, _PRIOR_LOG_ODDS)
+        fitted = Calibration(prior, *line)
+        tried.append((log_loss(fitted.log_odds(votes), labels) / max(len(labels), 1), fitted))
+    return min(tried)
 
-def _telling_terms(examples: DataFrame, settings: Neighbourhood) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted vocabulary, and per term and fold whether the other folds would choose it."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            owners, hashes, _ = _terms(batch["text"])
-            distinct, which = np.unique(hashes, return_inverse=True)
-            owners, which, _ = arrays.tally(owners, which)
-            cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            which, cells, counts = arrays.tally(which, cells[owners])
-            yield pa.record_batch({"term": distinct[which], "cell": cells, "texts": counts})
-
-    sizes = np.zeros((_FOLDS, 2))
-    for fold, label, size in examples.groupBy("fold", "label").count().collect():
-        sizes[fold, label] = size
-    toxic_share = float((sizes[:, 1].sum() + 0.5) / (sizes.sum() + 1))
-
-    def strength(clean: Column, toxic: Column) -> Column:
-        """The G statistic of a term that so many clean and toxic texts have, if it is telling."""
-        texts = F.greatest(clean + toxic, F.lit(1))
-        statistic = sum(
-            2 * seen * F.log(F.greatest(seen, F.lit(1)) / (share * texts))
-            for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
-        )
-        lift = (toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1)
-        large = F.greatest(lift, 1 / lift) >= settings.min_lift
-        return F.when(large & (statistic >= settings.min_g_statistic), statistic)
-
-    counts = map_batches(examples, count, "term long, cell long, texts long")
-    cells = [F.col(f"cell_{cell}") for cell in range(2 * _FOLDS)]
-    counts = counts.groupBy("term").agg(
-        *(
-            F.sum(F.when(F.col("cell") == cell, F.col("texts")).otherwise(0)).alias(f"cell_{cell}")
-            for cell in range(2 * _FOLDS)
-        )
-    )
-    counts = counts.withColumns({"clean": sum(cells[::2]), "toxic": sum(cells[1::2])})
-    clean, toxic = F.col("clean"), F.col("toxic")
-    without = F.zip_with(
-        F.array(*cells[::2]),
-        F.array(*cells[1::2]),
-        lambda own_clean, own_toxic: strength(clean - own_clean, toxic - own_toxic).isNotNull(),
-    )
-    terms = counts.select("term", strength(clean, toxic).alias("g"), without.alias("without"))
-    terms = terms.dropna().toArrow().sort_by("term")
-    flags = np.array(terms["without"].to_pylist(), bool).reshape(-1, _FOLDS)
-    return terms["term"].to_numpy(), flags
 
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The smoothed inverse document frequency of each term in the whole corpus."""
+def _counted_examples(
+    examples: DataFrame, vocabulary: Broadcast
+) -> tuple[SparseRows, np.ndarray, np.ndarray, np.ndarray]:
+    """Term counts, ids, labels and folds, in the order of the ids."""
 
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            totals += np.bincount(_counted(batch["text"], vocabulary).terms, minlength=len(totals))
-            totals[-1] += len(batch)
-        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
-
-    counts = map_batches(docs.select("text"), count, "term long, texts long")
-    totals = np.zeros(len(vocabulary) + 1)
-    for term, texts in counts.groupBy("term").sum("texts").collect():
-        totals[term] = texts
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
-
-
-def _example_vectors(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    def vectorise(batches: Batches) -> Batches:
         for batch in batches:
-            owners, *entries = _counted(batch["text"], vocabulary)
-            offsets = owners.searchsorted(np.arange(len(batch) + 1))
-            vectors = batch.select(["id", "label", "fold"])
-            for name, values in zip(_Counts._fields[1:], entries):
-                column = arrays.lists(values.astype(np.int32), offsets)
-                vectors = vectors.append_column(name, column)
-            yield vectors
-
-    lists = ", ".join(f"{name} array<int>" for name in _Counts._fields[1:])
-    return map_batches(examples, vectorise, f"id long, label int, fold int, {lists}")
+            offsets, terms, counts = term_counts(batch["text"], vocabulary.value)
+            counted = batch.select(["id", "label", "fold"])
+            counted = counted.append_column("terms", arrays.packed(terms, offsets))
+            yield counted.append_column("counts", arrays.packed(counts, offsets))
+
+    schema = "id long, label int, fold int, terms binary, counts binary"
+    known = map_batches(examples, count, schema).toArrow().sort_by("id")
+    terms, offsets = arrays.unpacked(known["terms"], np.int32)
+    counts, _ = arrays.unpacked(known["counts"], np.int32)
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    marks = (known[name].to_numpy() for name in ("id", "label", "fold"))
+    return SparseRows(offsets, terms, counts), *marks
+
+
+def _cross_validated(spark: SparkSession, model: ToxicityModel) -> ToxicityModel:
+    """The model with its best emphasis and its calibration. Each fold of each try is a task."""
+    emphases, shared = model.settings.emphases, spark.sparkContext.broadcast(model)
+
+    def vote(batches: Batches) -> Batches:
+        for trial in (own for batch in batches for own in batch["id"].to_pylist()):
+            tried, fold = divmod(trial, _FOLDS)
+            votes = replace(shared.value, emphasis=emphases[tried]).held_out_votes(fold)
+            yield pa.record_batch({"tried": [tried], "fold": [fold], "votes": [votes.ravel()]})
+
+    n_trials = len(emphases) * _FOLDS
+    trials = spark.range(n_trials, numPartitions=n_trials)
+    outcomes = map_batches(trials, vote, "tried long, fold long, votes array<double>").collect()
+    shared.unpersist()
+    votes = np.zeros((len(emphases), len(model.ids), 2))
+    for tried, fold, own in outcomes:
+        votes[tried, model.folds == fold] = np.reshape(own, (-1, 2))
+
+    fits = {emphasis: _calibrated(own, model.labels) for emphasis, own in zip(emphases, votes)}
+    losses = {emphasis: loss for emphasis, (loss, _) in fits.items()}
+    best = min(emphases, key=losses.get)
+    return replace(model, emphasis=best, calibration=fits[best][1], losses=losses)
