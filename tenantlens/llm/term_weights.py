@@ -82,14 +82,12 @@ def inverse_frequencies(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 def vocabulary_of(
     examples: DataFrame, n_folds: int, min_g_statistic: float, min_lift: float
 ) -> tuple[np.ndarray, TellingTerms]:
-    """The sorted hashes of all words and of the telling stems of ``id, text, label, fold``.
+    """The sorted hashes of all words and of the telling stems of ``text, label, fold, weight``.
 
     A term is telling if a G-test finds that it depends on the label, and if it multiplies or
-    divides the odds by ``min_lift`` or more. Copies of a text count as one text between them,
-    or all its rare words would seem to tell.
+    divides the odds by ``min_lift`` or more. Each text counts with its weight.
     """
-    weighted = examples.join(F.broadcast(_copy_weights(examples)), "id")
-    weighted = weighted.withColumn("cell", 2 * F.col("fold") + F.col("label"))
+    weighted = examples.withColumn("cell", 2 * F.col("fold") + F.col("label"))
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -139,10 +137,12 @@ def vocabulary_of(
     return vocabulary, TellingTerms(vocabulary.searchsorted(telling["term"]), strengths)
 
 
-def _copy_weights(examples: DataFrame) -> DataFrame:
-    """About one over each example's number of near copies, judged by its smallest shingle hashes.
+def with_copy_marks(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` and ``is_copy`` to a bounded sample of ``id, text, label``.
 
-    Weights are whole multiples of a power of two, so that their sums are the same in any order.
+    Texts are near copies if they share their label and most of their smallest shingle hashes. All
+    but the first are marked, and together they weigh about as much as one text, or all their rare
+    words would seem to tell. Weights are multiples of a power of two, and so add up in any order.
     """
 
     def sketch(batches: Batches) -> Batches:
@@ -152,14 +152,19 @@ def _copy_weights(examples: DataFrame) -> DataFrame:
             shingles, owners = arrays.ngram_hashes(words, texts.owners(starts), 5)
             owners, shingles, _ = arrays.tally(owners, shingles >> 33)
             smallest = np.arange(len(owners)) - owners.searchsorted(owners) < _SKETCH_SIZE
-            ids = batch["id"].take(owners[smallest])
-            yield pa.record_batch({"id": ids, "shingle": shingles[smallest]})
+            owned = batch.select(["id", "label"]).take(owners[smallest])
+            yield owned.append_column("shingle", pa.array(shingles[smallest]))
 
-    sketches = map_batches(examples, sketch, "id long, shingle long")
-    shares = sketches.withColumn("share", 1 / F.count("*").over(Window.partitionBy("shingle")))
-    return stored(
-        shares.groupBy("id").agg((F.ceil(2**20 * F.median("share")) / 2**20).alias("weight"))
+    alike = Window.partitionBy("label", "shingle")
+    sketches = map_batches(examples, sketch, "id long, label int, shingle long").withColumns(
+        {"share": 1 / F.count("*").over(alike), "seen": F.min("id").over(alike) < F.col("id")}
     )
+    marks = sketches.groupBy("id").agg(
+        (F.ceil(2**20 * F.median("share")) / 2**20).alias("weight"),
+        (2 * F.count_if("seen") > F.count("*")).alias("is_copy"),
+    )
+    marked = examples.join(F.broadcast(stored(marks)), "id", "left")
+    return marked.fillna({"weight": 1.0, "is_copy": False})
 
 
 def _words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:

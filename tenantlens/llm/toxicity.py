@@ -28,6 +28,7 @@ from tenantlens.llm.term_weights import (
     term_counts,
     unit_vectors,
     vocabulary_of,
+    with_copy_marks,
 )
 
 _FOLDS = 5
@@ -48,7 +49,8 @@ class Neighbourhood:
             * strength``; the base is 1 for a word and 0 for a stem. ``(0,)`` is plain TF-IDF.
         min_g_statistic, min_lift: What a term needs to have a strength; see ``vocabulary_of``.
         voters: How many of the nearest examples vote.
-        witnesses: How many of them are returned as evidence.
+        witnesses: How many of them are returned as evidence. No more voters than this are near
+            copies of earlier examples, so that one much copied text cannot take all the seats.
     """
 
     max_examples: int = 20_000
@@ -86,6 +88,7 @@ class ToxicityModel:
     ids: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
+    is_copy: np.ndarray
     settings: Neighbourhood
     emphasis: float = 0.0
     calibration: Calibration = Calibration()
@@ -99,11 +102,11 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The score and the evidence of each text."""
-        weights, index = self._searchable
+        weights, indexes = self._searchable
         vectors = unit_vectors(term_counts(texts, self.vocabulary), weights)
-        owners, rows, cosines = index.nearest(vectors, self.settings.voters)
+        owners, rows, cosines = self._voters(indexes, vectors)
         votes = _votes(owners, self.labels[rows], cosines, len(texts))
-        shown = np.arange(len(owners)) - owners.searchsorted(owners) < self.settings.witnesses
+        shown = _ranks(owners) < self.settings.witnesses
         witnesses = pa.StructArray.from_arrays(
             [self.ids[rows[shown]], self.labels[rows[shown]], cosines[shown]],
             ["id", "label", "cosine"],
@@ -115,16 +118,29 @@ class ToxicityModel:
         """The votes on the examples of one fold, by a model that knows only the other folds."""
         vectors = unit_vectors(self.counts, self.weights(fold))
         held_out = vectors.take(np.flatnonzero(self.folds == fold))
-        index = BlockMaxIndex(vectors, only=np.flatnonzero(self.folds != fold))
+        indexes = self._indexes(vectors, self.folds != fold)
         del vectors
-        owners, rows, cosines = index.nearest(held_out, self.settings.voters)
+        owners, rows, cosines = self._voters(indexes, held_out)
         return _votes(owners, self.labels[rows], cosines, held_out.n_rows)
 
     @cached_property
-    def _searchable(self) -> tuple[np.ndarray, BlockMaxIndex]:
+    def _searchable(self) -> tuple[np.ndarray, list[BlockMaxIndex]]:
         """Made once by each worker, since the counts are far smaller to send."""
         weights = self.weights()
-        return weights, BlockMaxIndex(unit_vectors(self.counts, weights))
+        return weights, self._indexes(unit_vectors(self.counts, weights), True)
+
+    def _indexes(self, vectors: SparseRows, among: np.ndarray | bool) -> list[BlockMaxIndex]:
+        kinds = ~self.is_copy, self.is_copy
+        return [BlockMaxIndex(vectors, only=np.flatnonzero(among & kind)) for kind in kinds]
+
+    def _voters(self, indexes: list[BlockMaxIndex], vectors: SparseRows) -> list[np.ndarray]:
+        """Text, example and cosine, the nearest example of each text first."""
+        seats = self.settings.voters, self.settings.witnesses
+        found = (index.nearest(vectors, k) for index, k in zip(indexes, seats))
+        owners, rows, cosines = map(np.concatenate, zip(*found))
+        order = np.lexsort((rows, -cosines, owners))
+        seated = order[_ranks(owners[order]) < self.settings.voters]
+        return [owners[seated], rows[seated], cosines[seated]]
 
 
 def train_toxicity_model(
@@ -143,7 +159,7 @@ def train_toxicity_model(
     sample = labelled_sample(
         docs, labels, label_col, settings.max_examples, id_col, text_col, settings.max_example_bytes
     )
-    examples = sample.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
+    examples = with_copy_marks(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
     vocabulary, telling = vocabulary_of(
         examples, _FOLDS, settings.min_g_statistic, settings.min_lift
     )
@@ -189,6 +205,10 @@ def drop_toxic(
     return docs.filter(score(F.col(text_col)) < threshold)
 
 
+def _ranks(owners: np.ndarray) -> np.ndarray:
+    return np.arange(len(owners)) - owners.searchsorted(owners)
+
+
 def _votes(owners: np.ndarray, labels: np.ndarray, cosines: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text, its clean and its toxic votes; a vote weighs its squared cosine."""
     return np.bincount(2 * owners + labels, cosines**2, 2 * n_texts).reshape(-1, 2).astype(float)
@@ -205,25 +225,22 @@ def _calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, Calibrati
     return min(tried)
 
 
-def _counted_examples(
-    examples: DataFrame, vocabulary: Broadcast
-) -> tuple[SparseRows, np.ndarray, np.ndarray, np.ndarray]:
-    """Term counts, ids, labels and folds, in the order of the ids."""
+def _counted_examples(examples: DataFrame, vocabulary: Broadcast) -> tuple:
+    """Term counts, ids, labels, folds and copy marks, in the order of the ids."""
+    marks = ["id", "label", "fold", "is_copy"]
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             offsets, terms, counts = term_counts(batch["text"], vocabulary.value)
-            counted = batch.select(["id", "label", "fold"])
-            counted = counted.append_column("terms", arrays.packed(terms, offsets))
+            counted = batch.select(marks).append_column("terms", arrays.packed(terms, offsets))
             yield counted.append_column("counts", arrays.packed(counts, offsets))
 
-    schema = "id long, label int, fold int, terms binary, counts binary"
+    schema = "id long, label int, fold int, is_copy boolean, terms binary, counts binary"
     known = map_batches(examples, count, schema).toArrow().sort_by("id")
     terms, offsets = arrays.unpacked(known["terms"], np.int32)
     counts, _ = arrays.unpacked(known["counts"], np.int32)
     counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    marks = (known[name].to_numpy() for name in ("id", "label", "fold"))
-    return SparseRows(offsets, terms, counts), *marks
+    return SparseRows(offsets, terms, counts), *(known[name].to_numpy() for name in marks)
 
 
 def _cross_validated(spark: SparkSession, model: ToxicityModel) -> ToxicityModel:

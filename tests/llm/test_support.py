@@ -86,6 +86,9 @@ def test_a_sample_is_bounded_and_has_each_labelled_id_once(docs, frame):
     absent = frame("doc_id long, mark int", [(n, 1) for n in range(100, 1000)])
     assert labelled_sample(rows, labels.union(absent), "mark", 2).count() == 2
 
+    sized = docs([(n, "é" * 5) for n in range(100, 200)])
+    assert labelled_sample(sized, absent, "mark", 50, max_bytes=79).count() == 7
+
 
 def test_platt_scaling_finds_the_line_behind_the_labels():
     lots = np.random.default_rng(0)

@@ -1,12 +1,13 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tenantlens.llm import jobs
-from tenantlens.llm.block_max import BlockMaxIndex
-from tenantlens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from tenantlens.llm.block_max import BlockMaxIndex, SparseRows
+from tenantlens.llm.toxicity import Neighbourhood, drop_toxic, score_toxicity, train_toxicity_model
 from tests import builders
 from tests.comparison import rows_of
 from tests.llm.texts import DOCUMENTS, edited, prose
@@ -33,40 +34,69 @@ def model(spark):
     return train_toxicity_model(rows, builders.frame(spark, LABELS, labels))
 
 
+def sparse(matrix):
+    return SparseRows.of(*np.nonzero(matrix), matrix[np.nonzero(matrix)], len(matrix))
+
+
 @pytest.mark.parametrize("k", [1, 10, 5000])
 def test_the_index_finds_exactly_the_nearest_rows(k):
     lots = np.random.default_rng(0)
-    matrix = (lots.random((3000, 30)) < 0.1) * lots.integers(1, 6, (3000, 30)) ** 2 / 25
-    index = BlockMaxIndex(*np.nonzero(matrix), matrix[np.nonzero(matrix)], block_rows=16)
-    postings = 0
-    for _ in range(100):
-        terms, weights = np.sort(lots.choice(30, 3, replace=False)), lots.random(3)
-        scores = (matrix[:, terms] @ weights).round(9)
+    commonness = np.repeat([0.1, 0.002], [30, 300])
+    matrix = (lots.random((3000, 330)) < commonness) * lots.integers(1, 6, (3000, 330)) ** 2 / 25
+    queries = (lots.random((100, 330)) < commonness) * lots.random((100, 330))
+    index = BlockMaxIndex(sparse(matrix), block_rows=16)
+    owners, rows, found = index.nearest(sparse(queries), k)
+    for query, scores in enumerate((queries @ matrix.T).round(9)):
         expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-        rows, found = index.nearest(terms, weights, k)
-        assert list(rows) == list(expected) and found == pytest.approx(scores[expected])
-        postings += np.count_nonzero(matrix[:, terms])
-    assert k > 10 or index.postings_read < 0.8 * postings
+        assert list(rows[owners == query]) == list(expected)
+        assert np.allclose(found[owners == query], scores[expected])
+    assert k > 10 or index.blocks_read < 0.8 * (index.blocks_read + index.blocks_skipped)
+
+
+@pytest.mark.parametrize("emphasis", [0.0, 2.0])
+def test_scores_and_evidence_equal_a_dense_search_over_all_words(docs, frame, emphasis):
+    corpus = EXAMPLES + UNLABELLED
+    marks = np.array([int(n % 5 == 0) for n, _ in EXAMPLES])
+    labels = frame(LABELS, [(n, int(mark)) for n, mark in enumerate(marks)])
+    settings = Neighbourhood(emphases=(emphasis,))
+    model = train_toxicity_model(docs(corpus), labels, settings=settings)
+    having = Counter(word for _, text in corpus for word in set(text.split()))
+    toxic_share = (marks.sum() + 0.5) / (len(marks) + 1)
+
+    def weight(word):
+        toxic_uses = having[word] - 50 * (word == "zorg") if word in INSULTS else 0
+        idf = 1 + math.log((1 + len(corpus)) / (1 + max(having[word], 1)))
+        return idf * (1 + emphasis * math.log(toxic_uses / toxic_share + 1))
+
+    def vector(text):
+        own = {w: (1 + math.log(n)) * weight(w) for w, n in Counter(text.split()).items()}
+        return np.array([own.get(word, 0) for word in having]) / math.hypot(*own.values())
 
+    queries = [insulting("a"), prose(60, "b", 40), f"{prose(9, 'c', 40)} unheard", EXAMPLES[7][1]]
+    vectors = np.array([vector(text) for _, text in EXAMPLES])
+    scored = score_toxicity(docs(list(enumerate(queries))), model)
+    for query, found in zip(queries, sorted(scored.collect()), strict=True):
+        cosines = (vectors @ vector(query)).round(9)
+        nearest = np.argsort(-cosines, kind="stable")[: settings.voters]
+        prior, slope, intercept = model.calibration
+        clean, toxic = prior + np.bincount(marks[nearest], cosines[nearest] ** 2, 2)
+        odds = (toxic / clean) ** slope * math.exp(intercept)
+        assert found.score == pytest.approx(odds / (1 + odds))
+        assert list(map(tuple, found.evidence)) == [
+            (n, marks[n], pytest.approx(cosines[n])) for n in nearest[:3]
+        ]
+    assert tuple(found.evidence[0]) == (7, 0, 1.0)
 
-def test_evidence_is_the_nearest_examples_by_cosine_over_corpus_wide_frequencies(docs, model):
-    corpus = [text.split() for _, text in EXAMPLES + COPIES + UNLABELLED]
-    idf = {
-        w: 1 + math.log((1 + len(corpus)) / (1 + sum(w in own for own in corpus))) for w in INSULTS
-    }
 
-    def vector(text):
-        own = text.split()
-        weights = np.array([w in own and (1 + math.log(own.count(w))) * idf[w] for w in INSULTS])
-        return weights / math.sqrt(weights @ weights + model.space.dilution * len(own))
+def test_every_example_is_indexed_copies_too_and_is_nearest_to_itself(docs, model):
+    for row in score_toxicity(docs(EXAMPLES + COPIES), model).collect():
+        assert (row.evidence[0].id, row.evidence[0].cosine) == (row.doc_id, 1.0)
+
 
-    query = insulting("query")
-    indexed = {n: text for n, text in EXAMPLES + COPIES if n in model.ids}
-    nearest = sorted((-round(vector(text) @ vector(query), 9), n) for n, text in indexed.items())
-    (found,) = score_toxicity(docs([(1, query)]), model).collect()
-    assert [tuple(own) for own in found.evidence] == [
-        (n, 1, pytest.approx(-cosine)) for cosine, n in nearest[:3]
-    ]
+def test_an_emphasis_is_taken_only_if_it_predicts_held_out_examples_better(docs, frame, model):
+    assert model.emphasis > 0 and model.losses[model.emphasis] < model.losses[0]
+    no_pattern = frame(LABELS, [(n, n % 2) for n, _ in EXAMPLES])
+    assert train_toxicity_model(docs(EXAMPLES), no_pattern).emphasis == 0
 
 
 def test_insults_are_found_anywhere_and_in_any_dress_and_clean_texts_are_left_alone(docs, model):
@@ -83,11 +113,10 @@ def test_insults_are_found_anywhere_and_in_any_dress_and_clean_texts_are_left_al
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(toxic), len(scores)))
 
 
-def test_length_dilutes_more_where_clean_texts_use_the_words_in_passing(docs, frame, model):
+def test_length_dilutes_the_words_that_clean_texts_use_in_passing(docs, frame):
     passing = [(n, f"{prose(300, n, 40)} {INSULTS[n % 4]}") for n in range(2001, 2100, 5)]
     labels = frame(LABELS, [(n, int(n % 5 == 0)) for n, _ in EXAMPLES + passing])
     wary = train_toxicity_model(docs(EXAMPLES + passing), labels)
-    assert wary.space.dilution > model.space.dilution
     assert drop_toxic(docs([(1, f"{prose(300, 1, 40)} yax"), (2, insulting(2))]), wary).count() == 1
 
 
