@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 from tenantlens.llm.support import arrays
 
+_STEP_SIZE = 0.4
+
 
 class ChainCrf(NamedTuple):
     """``weights`` by feature, and ``steps[kind][label before][label]``."""
@@ -39,40 +41,49 @@ class ChainCrf(NamedTuple):
 def train_chain_crf(
     chains: pa.Table,
     n_kinds: int,
-    prior: Mapping[str, float],
-    l2: float = 0.0005,
-    iterations: int = 80,
+    l2: float = 1e-6,
+    dropout: float = 0.1,
+    epochs: int = 20,
+    batch_chains: int = 200,
 ) -> ChainCrf:
     """Maximise the likelihood of ``chains``: lists of ``features``, ``kinds`` and ``labels``.
 
-    Weights start at ``prior``, or at zero, and are pulled back there with strength ``l2`` per item.
-    The steps are AdaGrad's. Without chains, the prior is the model.
+    All weights start at zero, are pulled back there with strength ``l2`` per item, and take an
+    AdaGrad step for each batch. A step hides the share ``dropout`` of the features, so that one
+    cue cannot take all the weight from another. Without chains, every label is 0.
     """
     items = pc.list_flatten(chains["features"])
     if not len(items):
-        return ChainCrf(dict(prior), np.zeros((n_kinds, 2, 2)).tolist())
+        return ChainCrf({}, np.zeros((n_kinds, 2, 2)).tolist())
     encoded = pc.list_flatten(items).combine_chunks().dictionary_encode()
     names, features = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    owners = np.repeat(np.arange(len(items)), pc.list_value_length(items).to_numpy())
     kinds, labels = (pc.list_flatten(chains[name]).to_numpy() for name in ("kinds", "labels"))
-    lengths = pc.list_value_length(chains["labels"]).to_numpy()
-    stepped_to = np.setdiff1d(np.arange(len(items)), arrays.offsets_of(lengths))
-    seen_steps = np.zeros((n_kinds, 2, 2))
-    np.add.at(seen_steps, (kinds[stepped_to], labels[stepped_to - 1], labels[stepped_to]), 1)
-
-    start = np.array([*(prior.get(name, 0.0) for name in names), *[0.0] * seen_steps.size])
-    parameters, squares = start.copy(), np.full(len(start), 1e-6)
-    weights, steps = parameters[: len(names)], parameters[len(names) :].reshape(seen_steps.shape)
-    for _ in range(iterations):
-        scores = np.bincount(owners, weights[features], len(items))
-        chances, step_chances = marginals(scores, steps[kinds], lengths)
-        expected_steps = [step_chances[kinds == kind].sum(axis=0) for kind in range(n_kinds)]
-        excess = np.bincount(features, (chances - labels)[owners], len(names))
-        excess = np.concatenate([excess, (expected_steps - seen_steps).ravel()])
-        gradient = excess / len(items) + l2 * (parameters - start)
-        squares += gradient**2
-        parameters -= 0.3 * gradient / np.sqrt(squares)
-    return ChainCrf({**prior, **dict(zip(names, weights.tolist()))}, steps.tolist())
+    lengths, sizes = (pc.list_value_length(own).to_numpy() for own in (chains["labels"], items))
+    item_offsets, feature_offsets = arrays.offsets_of(lengths), arrays.offsets_of(sizes)
+
+    parameters, lots = np.zeros(len(names) + 4 * n_kinds), np.random.default_rng(0)
+    weights, steps = parameters[: len(names)], parameters[len(names) :].reshape(n_kinds, 2, 2)
+
+    def gradient(first: int, last: int) -> np.ndarray:
+        own = slice(item_offsets[first], item_offsets[last])
+        seen = features[feature_offsets[own.start] : feature_offsets[own.stop]]
+        shown = (lots.random(len(seen)) >= dropout) / (1 - dropout)
+        owners = np.repeat(np.arange(own.stop - own.start), sizes[own])
+        scores = np.bincount(owners, weights[seen] * shown, own.stop - own.start)
+        chances, excess = marginals(scores, steps[kinds[own]], lengths[first:last])
+        stepped_to = np.setdiff1d(np.arange(len(scores)), item_offsets[first:last] - own.start)
+        excess[stepped_to, labels[own][stepped_to - 1], labels[own][stepped_to]] -= 1
+        by_feature = np.bincount(seen, (chances - labels[own])[owners] * shown, len(names))
+        by_step = [excess[kinds[own] == kind].sum(axis=0) for kind in range(n_kinds)]
+        return np.append(by_feature, by_step) / len(scores) + l2 * parameters
+
+    squares = np.full(len(parameters), 1e-7)
+    for _ in range(epochs):
+        for first in range(0, len(chains), batch_chains):
+            slope = gradient(first, min(first + batch_chains, len(chains)))
+            squares += slope**2
+            parameters -= _STEP_SIZE * slope / np.sqrt(squares)
+    return ChainCrf(dict(zip(names, weights.tolist())), steps.tolist())
 
 
 def marginals(

@@ -5,8 +5,6 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-MAIN, FURNITURE, UNMARKED = "main", "furniture", "unmarked"
-
 # A comment, a tag or a declaration. One that is not closed runs to the end of the page, as in a
 # browser. No attempt ever fails half way, so even a hostile page is read in linear time.
 _MARKUP = re.compile(
@@ -35,9 +33,6 @@ _BLOCKS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Blocks that structure running text, as opposed to those that lay out a page.
-_IN_THE_FLOW = frozenset("blockquote dd dl figure hgroup li ol ul".split())
-_CONTAINERS_NOTED = 4
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -47,52 +42,46 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 
-# Elements, and words in a class, id or role, by which authors mark the parts of a page.
-MAIN_TAGS = frozenset({"article", "main"})
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_MAIN_WORDS = frozenset("article content entry main post story".split())
-_COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright dialog footer header login masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related search share sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Names such as "has-sidebar" or "tag-social" describe an element; they do not say what it is.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:and|category|has|no|tag|with|without)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+class Element(NamedTuple):
+    """A block element or a named inline one. ``parent`` is a smaller number, or 0 at the root."""
+
+    parent: int
+    tag: str
+    names: str
 
-class Place(NamedTuple):
-    """Where in the tree a text lies.
 
-    ``block`` is the innermost block element, ``containers`` numbers the nearest layout elements
-    around that from the inside out, and ``zone`` is what the markup says about it, by ``zone_tag``.
+class LeafBlock(NamedTuple):
+    """A text with references decoded and white space collapsed, and the share of it in links.
+
+    ``tag`` is that of its block, and ``element`` numbers the innermost one around all of its text.
     """
 
+    text: str
+    link_share: float
+    tag: str
+    element: int
+
+
+class Page(NamedTuple):
+    """The blocks and the elements of a page, both in the order in which they begin."""
+
+    blocks: list[LeafBlock]
+    elements: list[Element]
+
+
+class _OpenTag(NamedTuple):
     tag: str = ""
     block: str = "body"
-    number: int = 0
-    containers: tuple[int, ...] = (0,)
-    ancestors: frozenset[str] = frozenset()
-    zone: str = UNMARKED
-    zone_tag: str = ""
-    article_header: bool = False
+    element: int = 0
     linked: bool = False
     hidden: bool = False
 
 
-class LeafBlock(NamedTuple):
-    """A text with references decoded and white space collapsed, and the share of it in links."""
-
-    text: str
-    link_share: float
-    place: Place
-
-
-def leaf_blocks(html: str) -> list[LeafBlock]:
-    """The blocks of a whole page in order. Tags may be unclosed, stray or nested to any depth."""
+def read_page(html: str) -> Page:
+    """Read a whole page. Tags may be unclosed, stray or nested to any depth."""
     reader, at = _BlockReader(), 0
     while markup := _MARKUP.search(html, at):
         reader.add_text(html[at : markup.start()])
@@ -107,7 +96,7 @@ def leaf_blocks(html: str) -> list[LeafBlock]:
                 at = _RAW_TEXT_ENDS[tag].search(html, at).start()
     reader.add_text(html[at:])
     reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, reader.elements)
 
 
 class _BlockReader:
@@ -115,10 +104,13 @@ class _BlockReader:
 
     def __init__(self) -> None:
         self.blocks: list[LeafBlock] = []
-        self._open = [Place()]
+        self.elements = [Element(0, "body", "")]
+        self._open = [_OpenTag()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked_chars = self._n_blocks = 0
+        self._linked_chars = 0
+        # The element around the text so far, and the outermost one reached since that began.
+        self._holder = self._outermost = 0
 
     def enter(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
@@ -138,72 +130,41 @@ class _BlockReader:
             if place.tag in _BLOCKS and not place.hidden:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
+            self._outermost = min(self._outermost, self._open[-1].element)
             if place.tag == tag:
                 break
 
     def add_text(self, written: str) -> None:
         place = self._open[-1]
-        if written and not place.hidden:
-            self._parts.append(text := unescape(_OUT_OF_RANGE.sub("\ufffd", written)))
-            self._linked_chars += len(text.strip()) * place.linked
+        if not written or place.hidden:
+            return
+        text = unescape(_OUT_OF_RANGE.sub("\ufffd", written))
+        if visible := len(text.strip()):
+            self._holder = self._outermost = self._outermost if self._parts else place.element
+            self._linked_chars += visible * place.linked
+        if visible or self._parts:
+            self._parts.append(text)
 
     def end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                share = min(self._linked_chars / len(text), 1.0)
-                self.blocks.append(LeafBlock(text, share, self._open[-1]))
+            text = " ".join("".join(self._parts).split())
+            share = min(self._linked_chars / len(text), 1.0)
+            self.blocks.append(LeafBlock(text, share, self._open[-1].block, self._holder))
             self._parts, self._linked_chars = [], 0
 
-    def _entered(self, tag: str, attributes: dict[str, str]) -> Place:
-        outer = self._open[-1]
+    def _entered(self, tag: str, attributes: dict[str, str]) -> _OpenTag:
+        _, block, element, linked, hidden = self._open[-1]
         style = attributes.get("style", "").replace(" ", "").lower()
-        hidden = outer.hidden or tag in _INVISIBLE or "hidden" in attributes
-        hidden = hidden or "display:none" in style
-        linked = outer.linked or tag == "a"
-        if tag not in _BLOCKS:
-            return outer._replace(tag=tag, linked=linked, hidden=hidden)
-
-        self._n_blocks += 1
-        words = _name_words(attributes)
-        is_header = tag == "header" or "header" in words
-        parent = () if outer.block in _IN_THE_FLOW or not outer.number else (outer.number,)
-        zone = _zone(tag, words, outer)
-        return Place(
-            tag=tag,
-            block=tag,
-            number=self._n_blocks,
-            containers=(*parent, *outer.containers)[:_CONTAINERS_NOTED],
-            ancestors=outer.ancestors | {outer.block},
-            zone=zone or outer.zone,
-            zone_tag=tag if zone else outer.zone_tag,
-            article_header=outer.article_header or (is_header and outer.zone == MAIN),
-            linked=linked,
-            hidden=hidden,
-        )
+        hidden = hidden or tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
+        names = [attributes[key] for key in _NAMING_ATTRIBUTES if key in attributes]
+        if "-" in tag:
+            names.append(tag)
+        is_block = tag in _BLOCKS
+        if (names or is_block) and tag not in ("html", "body"):
+            self.elements.append(Element(element, tag if is_block else "span", " ".join(names)))
+            element = len(self.elements) - 1
+        return _OpenTag(tag, tag if is_block else block, element, linked or tag == "a", hidden)
 
 
 def _attributes(written: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-
-
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    plain = (name for name in names.split() if not _DESCRIPTION.search(name))
-    return {word.lower() for name in plain for word in _NAME_WORD.findall(name)}
-
-
-def _zone(tag: str, words: set[str], outer: Place) -> str | None:
-    """The zone that an element opens, if any.
-
-    Furniture stays furniture inside, since comments and teasers are often articles too. The
-    exception is a form, in which some frameworks wrap the whole page.
-    """
-    if tag in ("html", "body"):
-        return UNMARKED
-    if tag == "main" or (tag == "h1" and outer.article_header):
-        return MAIN
-    if tag in FURNITURE_TAGS or words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS):
-        return FURNITURE
-    if tag == "article" and (outer.zone != FURNITURE or outer.zone_tag == "form"):
-        return MAIN
-    return MAIN if outer.zone == UNMARKED and words & _MAIN_WORDS else None

@@ -1,86 +1,53 @@
 """Main text extraction by a linear-chain conditional random field over a page's leaf blocks.
 
-Each block is described by the tags around it and by its text, and Viterbi decoding labels all
-blocks of a page together, so that a short line between two paragraphs stays with them.
+Each block is described by the tags and names around it and by its text, and Viterbi decoding labels
+all blocks of a page together, so that a short line between two paragraphs stays with them.
 
-Pages are labelled by a known main text or, failing that, by their own markup, if it tells an
-article from the furniture around it. Each is also learnt from with that markup blanked out, which
-teaches the model what an article looks like on pages that have none.
+Every weight is learnt from pages whose main text is known. ``page_layouts`` generates such pages,
+and pages that you have labelled yourself can be added to them or take their place.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.llm.chain_crf import ChainCrf, train_chain_crf
-from tenantlens.llm.html_blocks import (
-    FURNITURE,
-    FURNITURE_TAGS,
-    MAIN,
-    MAIN_TAGS,
-    UNMARKED,
-    LeafBlock,
-    Place,
-    leaf_blocks,
-)
-from tenantlens.llm.support.frames import Batches, map_batches, text_or_empty
-
-# What the model believes before it has seen a page: it trusts markup, distrusts links and stock
-# phrases, and favours the largest body of prose. All else is left to training.
-CONVENTIONS = {
-    f"zone={MAIN}": 20.0,
-    f"zone={FURNITURE}": -20.0,
-    "beside the main zone": -12.0,
-    "links=3": -9.0,
-    "stock phrase": -10.0,
-    "in the leading container": 0.5,
-    "outside the leading container": -4.0,
-}
-# What notices, adverts and footers tend to say.
-_STOCK_PHRASE = re.compile("©|all rights reserved|advertisement|cookies|sponsored|subscribe")
-_NOTICE_CHARS = 300
-# The zones and tags that are blanked out in each view of a labelled page.
-_ALL_ZONES = MAIN_TAGS | FURNITURE_TAGS | {MAIN, FURNITURE}
-_VIEWS = (frozenset(), MAIN_TAGS | {MAIN}, _ALL_ZONES, _ALL_ZONES | {"p", "li", "ul"})
-_NEW_CONTAINER, _SAME_CONTAINER = range(2)
-_CHAIN_BLOCKS = 32
+from tenantlens.llm.html_blocks import read_page
+from tenantlens.llm.html_features import STEP_KINDS, describe
+from tenantlens.llm.support.frames import Batches, map_batches, stored
+
+_CHAIN_BLOCKS = 48
 _CHAINS = "features array<array<string>>, kinds array<long>, labels array<long>"
 
 
 def train_extractor(
-    pages: DataFrame,
+    labelled: DataFrame,
     html_col: str = "html",
-    main_text_col: str | None = None,
-    max_pages: int = 1_000,
-    max_chains: int = 4_000,
-    prior: Mapping[str, float] = CONVENTIONS,
+    main_text_col: str = "main_text",
+    max_pages: int = 6_000,
+    max_chains: int = 8_000,
 ) -> ChainCrf:
     """Fit the model to at most ``max_pages`` distinct pages, those with the smallest hashes.
 
-    ``main_text_col`` may hold a page's main text, one block to a line. Long pages are learnt from
-    in runs of 32 blocks, and ``max_chains`` bounds the runs of all pages together. If no page is
-    labelled either way, the ``prior`` is the model.
+    ``main_text_col`` holds a page's main text, one block to a line; rows with a null in either
+    column are ignored. Long pages are learnt from in runs of 48 blocks, and ``max_chains`` bounds
+    the runs of all pages together. A model that has seen no page extracts nothing.
     """
-    known = F.col(main_text_col) if main_text_col else F.lit(None).cast("string")
-    rows = pages.select(text_or_empty(html_col).alias("html"), known.alias("known"))
-    rows = rows.withColumn("draw", F.xxhash64("html", "known"))
-    draws = rows.select(F.col("known").isNull().alias("unknown"), "draw").distinct()
-    drawn = draws.orderBy("unknown", "draw").limit(max_pages)
-    sample = rows.join(F.broadcast(drawn), "draw", "left_semi").dropDuplicates(["draw"])
+    rows = labelled.select(F.col(html_col).alias("html"), F.col(main_text_col).alias("known"))
+    rows = rows.dropna().withColumn("draw", F.xxhash64("html", "known"))
 
     def label(batches: Batches) -> Batches:
         for batch in batches:
-            for page in batch.to_pylist():
-                if chains := list(_labelled_chains(page["html"], page["known"])):
-                    yield pa.RecordBatch.from_pylist(chains)
+            pages = zip(batch["html"].to_pylist(), batch["known"].to_pylist())
+            if chains := [chain for page in pages for chain in labelled_chains(*page)]:
+                yield pa.RecordBatch.from_pylist(chains)
 
-    chains = map_batches(sample, label, _CHAINS)
-    chains = chains.orderBy(F.xxhash64("features", "kinds", "labels")).limit(max_chains)
-    return train_chain_crf(chains.toArrow(), n_kinds=2, prior=prior)
+    chains = map_batches(_smallest_draws(rows, max_pages), label, _CHAINS)
+    chains = stored(chains.withColumn("draw", F.xxhash64("features", "kinds", "labels")))
+    sample = _smallest_draws(chains, max_chains).toArrow().sort_by("draw")
+    return train_chain_crf(sample, len(STEP_KINDS))
 
 
 def extract_main_text(
@@ -90,7 +57,8 @@ def extract_main_text(
 
     Character references are decoded, and white space inside a block becomes one space. A page that
     is null or has no main block gives the empty text; a block that could as well be either is left
-    out. All rows and all other columns are passed on as they are. Nothing is shuffled.
+    out. Pages of any length are read whole. All rows, repeated ones too, and all other columns are
+    passed on as they are, and an empty table gives an empty result. Nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -102,78 +70,22 @@ def extract_main_text(
 
 def main_text(html: str, model: ChainCrf) -> str:
     """The main text of one page."""
-    blocks = leaf_blocks(html)
-    labels = model.viterbi(_features(blocks), _step_kinds(blocks))
-    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
-
-
-def _labelled_chains(html: str, known: str | None) -> Iterator[dict]:
-    blocks = leaf_blocks(html)
-    if known is not None:
-        lines = set(known.split("\n"))
-        labels = [int(block.text in lines) for block in blocks]
-    else:
-        labels = [int(zone == MAIN) for zone in _zones(blocks)]
-        if not any(labels):
-            return
-    kinds = _step_kinds(blocks)
-    for blanked in _VIEWS:
-        features = _features(blocks, blanked)
-        for start in range(0, len(blocks), _CHAIN_BLOCKS):
-            run = slice(start, start + _CHAIN_BLOCKS)
-            yield {"features": features[run], "kinds": kinds[run], "labels": labels[run]}
-
-
-def _step_kinds(blocks: list[LeafBlock]) -> list[int]:
-    containers = [block.place.containers[0] for block in blocks]
-    pairs = zip([None, *containers], containers)
-    return [_SAME_CONTAINER if before == own else _NEW_CONTAINER for before, own in pairs]
-
-
-def _zones(blocks: list[LeafBlock]) -> list[str]:
-    """Each block's zone. If article elements hold most of the main zone, they are all of it."""
-    lengths: Counter[bool] = Counter()
-    for text, _, place in blocks:
-        lengths["article" in (place.block, *place.ancestors)] += len(text) * (place.zone == MAIN)
-
-    def zone(place: Place) -> str:
-        beside = place.block not in ("article", "h1") and "article" not in place.ancestors
-        narrowed = place.zone == MAIN and beside and lengths[True] > lengths[False]
-        return UNMARKED if narrowed else place.zone
-
-    return [zone(block.place) for block in blocks]
-
-
-def _leading_container(blocks: list[LeafBlock], zones: list[str]) -> int:
-    """The element with the most prose, which counts less the deeper it lies and more by a title."""
-    prose: Counter[int] = Counter()
-    titled = set()
-    for (text, link_share, place), zone in zip(blocks, zones):
-        if zone != FURNITURE:
-            titled.update(place.containers[:1] if place.block == "h1" else ())
-            for depth, container in enumerate(place.containers):
-                prose[container] += len(text) * (1 - link_share) / 2.5**depth
-    return max(prose, key=lambda own: prose[own] * (2 if own in titled else 1), default=0)
-
-
-def _features(blocks: list[LeafBlock], blanked: frozenset[str] = frozenset()) -> list[list[str]]:
-    zones = [UNMARKED if zone in blanked else zone for zone in _zones(blocks)]
-    has_main, leading = MAIN in zones, _leading_container(blocks, zones)
-    described = []
-    for (text, link_share, place), zone in zip(blocks, zones):
-        # A list of links and a list in the text have nothing in common but their tags.
-        kind = "linked " if link_share > 0.5 else ""
-        features = [
-            "beside the main zone" if has_main and zone == UNMARKED else f"zone={zone}",
-            f"{'in' if leading in place.containers else 'outside'} the leading container",
-            f"{kind}block={'div' if place.block in blanked else place.block}",
-            *(f"{kind}inside={tag}" for tag in sorted(place.ancestors - blanked)),
-            f"words={min((text.count(' ') + 1).bit_length(), 7)}",
-            f"links={round(3 * link_share)}",
-        ]
-        if text.endswith((".", "!", "?", "。")):
-            features.append("ends a sentence")
-        if len(text) < _NOTICE_CHARS and _STOCK_PHRASE.search(text.lower()):
-            features.append("stock phrase")
-        described.append(features)
-    return described
+    page = read_page(html)
+    labels = model.viterbi(*describe(page))
+    return "\n".join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
+
+
+def labelled_chains(html: str, known: str) -> Iterator[dict]:
+    """The runs of a page's blocks to learn from; a block is main if it is a line of ``known``."""
+    page, lines = read_page(html), set(known.split("\n"))
+    features, kinds = describe(page)
+    labels = [int(block.text in lines) for block in page.blocks]
+    for start in range(0, len(labels), _CHAIN_BLOCKS):
+        run = slice(start, start + _CHAIN_BLOCKS)
+        yield {"features": features[run], "kinds": kinds[run], "labels": labels[run]}
+
+
+def _smallest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """One row for each of the ``count`` smallest values of ``draw``; only those are ranked."""
+    drawn = rows.select("draw").distinct().orderBy("draw").limit(count)
+    return rows.join(F.broadcast(drawn), "draw", "left_semi").dropDuplicates(["draw"])

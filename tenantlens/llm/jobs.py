@@ -20,6 +20,7 @@ from tenantlens.llm.language_id import identify_languages, train_language_model
 from tenantlens.llm.merkle import merkle_manifest
 from tenantlens.llm.mixing import schedule_sources
 from tenantlens.llm.packing import SequenceLimits, pack_conversations, pack_sequences
+from tenantlens.llm.page_layouts import generated_pages
 from tenantlens.llm.quality_classifier import score_quality, train_quality_model
 from tenantlens.llm.quality_rules import apply_quality_rules
 from tenantlens.llm.suffix_dedup import remove_repeated_passages
@@ -95,10 +96,19 @@ def packed_conversations(
     return pack_conversations(turns, _tokenizer_path(tokenizer_dir), END_OF_DOCUMENT, limits)
 
 
-def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every page, without menus, adverts, comments and the like."""
+def page_main_texts(
+    spark: SparkSession, data_dir: str, labelled_pages: str | None = None
+) -> DataFrame:
+    """Extract the article of every page, without menus, adverts, comments and the like.
+
+    The model learns from generated layouts, and from the Parquet table ``labelled_pages`` (html,
+    main_text) if there is one.
+    """
+    labelled = generated_pages(spark)
+    if labelled_pages:
+        labelled = labelled.union(spark.read.parquet(labelled_pages).select(labelled.columns))
     pages = read_corpus_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, train_extractor(pages))
+    extracted = extract_main_text(pages, train_extractor(labelled))
     n_chars = F.length("text").cast("long")
     return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 

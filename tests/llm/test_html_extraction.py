@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import count, product
 
 import numpy as np
@@ -10,19 +11,21 @@ import pytest
 
 from tenantlens.llm import jobs
 from tenantlens.llm.chain_crf import ChainCrf, marginals
-from tenantlens.llm.html_blocks import leaf_blocks
+from tenantlens.llm.html_blocks import read_page
 from tenantlens.llm.html_extraction import extract_main_text, main_text, train_extractor
+from tenantlens.llm.html_features import describe
+from tenantlens.llm.page_layouts import generated_page, generated_pages
 from tests.comparison import rows_of
+from tests.llm.layouts import ARTICLE_LINES, FIRST, KNOWN, MENU, SECOND, UNSEEN
 from tests.llm.texts import prose
 
 PAGES = "page_id long, html string"
-FIRST, SECOND = f"{prose(40, 1)}.", f"{prose(30, 2)}."
-MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About", "Shop"))
+LABELLED = f"{PAGES}, main_text string"
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample_dir):
-    return train_extractor(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+def model(spark):
+    return train_extractor(generated_pages(spark))
 
 
 @pytest.mark.parametrize(
@@ -45,7 +48,15 @@ def model(spark, sample_dir):
     ids=count(),
 )
 def test_a_page_falls_into_its_visible_blocks(page, blocks):
-    assert [block.text for block in leaf_blocks(page)] == blocks
+    assert [block.text for block in read_page(page).blocks] == blocks
+
+
+def test_a_block_belongs_to_the_innermost_element_around_all_of_its_text():
+    blocks, elements = read_page(
+        "<div id=a> <ins id=b>x <i>y</i></ins> <p id=c><b id=d>x</b> <b id=e>y</b></p>"
+        "<b id=f>x</b>y<hr><x-ad>z"
+    )
+    assert [elements[block.element].names for block in blocks] == ["b", "c", "a", "x-ad"]
 
 
 def test_decoding_and_marginals_equal_those_of_trying_all_labellings():
@@ -70,37 +81,41 @@ def test_decoding_and_marginals_equal_those_of_trying_all_labellings():
         assert pairs[:, 0, 1] == pytest.approx(np.tile([0, *rises], 2))
 
 
-def test_furniture_of_every_kind_goes_even_inside_the_article(model):
-    page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav>
-        <div id="cookieNotice"><p>{prose(30, 3)}.</p></div><main>
-        <article class="post tag-social"><header><h1>Title</h1></header><p>{FIRST}</p>
-        <div class="ad-slot"><p>{prose(25, 4)}.</p></div><h2>Part</h2><ul><li>one<li>two</ul>
-        <form><p>{prose(20, 5)}.</p></form><p>{SECOND}</p><footer>Filed</footer></article>
-        <section id="comments"><article><p>{prose(90, 6)}.</p></article></section></main>
-        <aside><p>{prose(50, 7)}.</p></aside><div>{prose(8, 8)}</div><footer>© Site</footer>"""
-    assert main_text(page, model).split("\n") == ["Title", FIRST, "Part", "one", "two", SECOND]
+@pytest.mark.parametrize("layout", KNOWN)
+def test_the_article_is_found_whatever_surrounds_or_interrupts_it(model, layout):
+    assert main_text(f"<html><body>{KNOWN[layout]}", model).split("\n") == ARTICLE_LINES
 
 
-ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><ul><li>one<li>two</ul><p>{SECOND}</p>"
-COMMENTS = "".join(f"<div><b>reader{n}</b><p>{prose(35, -n)}.</p></div>" for n in range(1, 4))
+def accuracy(model, pages):
+    """The share of pages that are exactly right, and the precision and recall of characters."""
+    found = [(main_text(page, model), known) for page, known in pages]
+    lines = [(set(text.split("\n")), set(known.split("\n"))) for text, known in found]
+    right = sum(len(line) for own, known in lines for line in own & known)
+    taken, wanted = (sum(len(line) for own in side for line in own) for side in zip(*lines))
+    return np.mean([text == known for text, known in found]), right / taken, right / wanted
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<div><ul>{MENU}</ul></div><div>{prose(9, 3)}.</div><div>{ARTICLE}</div><div>© Site</div>",
-        f"<div><p>We use cookies.</p></div><div><div>{ARTICLE}</div><div>{COMMENTS}</div></div>",
-        f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<td><p>{prose(20, 3)}.<tr><td>Imprint</table>",
-        f"<div><div>{ARTICLE.replace('p>', 'div>')}</div><div><h3>More</h3>{MENU}</div></div>",
-        f"<ul>{MENU}</ul>{ARTICLE}<p><a href=/>Home</a><p>© Site. All rights reserved.",
-        f"<form><div>Log in</div><article>{ARTICLE}</article><div>{COMMENTS}</div></form>",
-        f"<main><article>{ARTICLE}</article><div><h3>More</h3><p>{prose(20, 3)}.</div></main>",
-    ],
-    ids=["divs", "comments", "table", "no paragraphs", "flat", "form", "wide main"],
-)
-def test_an_article_is_found_in_layouts_that_the_model_has_never_seen(model, page):
-    expected = ["Title", FIRST, "Part", "one", "two", SECOND]
-    assert main_text(f"<html><body>{page}", model).split("\n") == expected
+def test_layouts_that_played_no_part_in_training_or_design(model):
+    pages = [(page, "\n".join(ARTICLE_LINES)) for page in UNSEEN.values()]
+    exact, precision, recall = accuracy(model, pages)
+    assert exact >= 0.7 and precision > 0.95 and recall > 0.95
+
+
+def test_generated_pages_that_were_held_out(model):
+    exact, precision, recall = accuracy(model, [generated_page(10**7 + n) for n in range(500)])
+    assert exact > 0.75 and precision > 0.97 and recall > 0.97
+
+
+def test_no_feature_comes_near_to_being_the_label():
+    having, n_blocks = Counter(), Counter()
+    for page, known in map(generated_page, range(300)):
+        read, lines = read_page(page), known.split("\n")
+        assert "\n".join(block.text for block in read.blocks if block.text in lines) == known
+        for block, features in zip(read.blocks, describe(read)[0]):
+            n_blocks[block.text in lines] += 1
+            having.update((feature, block.text in lines) for feature in features)
+    gaps = [having[own, 1] / n_blocks[1] - having[own, 0] / n_blocks[0] for own, _ in having]
+    assert max(map(abs, gaps)) < 0.7
 
 
 def test_links_and_stock_phrases_stay_inside_a_marked_article(model):
@@ -120,27 +135,35 @@ def test_known_main_texts_teach_a_layout_that_breaks_the_conventions(docs):
         return n, f"<p>{prose(40, n)}.</p><table>{cells}</table><p>{FIRST}</p>", "\n".join(lines)
 
     labelled, held_out = (
-        docs(list(map(page, numbers)), f"{PAGES}, known string")
-        for numbers in (range(50), range(50, 70))
+        docs(list(map(page, numbers)), LABELLED) for numbers in (range(50), range(50, 70))
     )
-    extracted = extract_main_text(held_out, train_extractor(labelled, main_text_col="known"))
-    assert all(row.text == row.known for row in extracted.collect())
+    extracted = extract_main_text(held_out, train_extractor(labelled))
+    assert all(row.text == row.main_text for row in extracted.collect())
 
 
-def test_null_repeated_and_very_long_pages_and_empty_tables(docs):
+def test_null_repeated_and_very_long_pages_and_empty_tables(docs, model):
     lines = [f"{prose(12, n)}." for n in range(20_000)]
     long = "<article><p>" + "<p>".join(lines)
     pages = docs(
         [(None, None, "old"), (1, "", None), *[(2, long, None)] * 2], f"{PAGES}, text string"
     )
-    extracted = extract_main_text(pages, train_extractor(pages, max_chains=20))
+    extracted = extract_main_text(pages, model)
     assert extracted.columns == pages.columns
     expected = [(None, ""), (1, ""), *[(2, "\n".join(lines))] * 2]
     assert rows_of(extracted.select("page_id", "text")) == expected
 
-    untrained = train_extractor(docs([], PAGES))
-    assert extract_main_text(docs([], PAGES), untrained).isEmpty()
-    assert main_text(f"<nav>{MENU}</nav><article>Text</article>", untrained) == "Text"
+    assert extract_main_text(docs([], PAGES), model).isEmpty()
+    deep = "".join(f"<div class={prose(1, n)}>" for n in range(20_000))
+    assert main_text(f"{deep}<article><h1>Deep</h1><p>{FIRST}", model) == f"Deep\n{FIRST}"
+
+
+def test_all_that_the_model_knows_comes_from_training(docs, model):
+    page = f"<nav>{MENU}</nav><article>Text</article>"
+    untrained = train_extractor(docs([(1, page, None), (2, None, "Text")], LABELLED))
+    assert main_text(page, untrained) == "" and main_text(page, model) == "Text"
+
+    menu = "Home\nNews\nAbout\nShop"
+    assert main_text(page, train_extractor(docs([(1, page, menu)] * 2, LABELLED))) == menu
 
 
 def article_of(sample_page):
@@ -149,13 +172,11 @@ def article_of(sample_page):
     return "\n".join(filter(None, (" ".join(html.unescape(own).split()) for own in blocks)))
 
 
-def test_training_alone_finds_held_out_articles_whose_markup_is_gone(spark, sample_dir):
-    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
-    trained = train_extractor(pages.filter("page_id % 2 = 0"), prior={})
+def test_articles_of_the_sample_are_found_even_when_their_markup_is_gone(model, sample_dir):
     right = [
-        main_text(re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page), trained)
+        main_text(re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page), model)
         == article_of(page)
-        for (page,) in pages.filter("page_id % 2 = 1").select("html").collect()
+        for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
     ]
     assert np.mean(right) > 0.95
 
