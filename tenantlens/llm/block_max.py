@@ -1,10 +1,11 @@
 """An inverted index that finds the exact largest dot products without reading every posting.
 
-Rows are cut into blocks, and each term notes its largest weight in each block. Summed over a
-query's terms, these bound every score in the block. Blocks are read from the highest bound down,
-and skipped once the bound falls below the scores already found (Ding and Suel, 2011).
+Rows are cut into blocks. The short lists of rare terms are always read. Each common term notes its
+largest weight in each block; summed over a query's terms, and with the most that its rare terms
+gave there, these bound every score in the block. Blocks are read from the highest bound down, and
+skipped if the bound is below the scores already found (Ding and Suel, 2011).
 
-Many queries are answered together, so that a block is read once for all that need it.
+Like queries are answered together, so that reading a block is one matrix product for all of them.
 """
 
 from typing import NamedTuple
@@ -17,11 +18,12 @@ from tenantlens.llm.support import arrays
 _STEPS = 10**9
 _ROW_BITS = 24
 _LAST_ROW = 2**_ROW_BITS - 1
-# Reading one posting costs as much as this many cells of a matrix product. A list is stored as a
-# line of a matrix where that is cheaper, if queries have its term as often as the rows do.
-_CELLS_PER_POSTING = 250
-# About so many query terms are scored at once; a query costs as much as so many terms besides.
-_TERMS_AT_ONCE, _TERMS_PER_QUERY = 60_000, 200
+# Reading one posting costs as much as this many cells of a matrix product. A term is common in a
+# block if a line of cells is cheaper there, given that queries have it as often as the rows do.
+_CELLS_PER_POSTING = 150
+_SCORES_AT_ONCE = 2**22
+# So many postings and scores fit in a processor's cache.
+_CACHED = 150_000
 
 
 class SparseRows(NamedTuple):
@@ -64,19 +66,40 @@ class SparseRows(NamedTuple):
         return totals
 
 
+class _Block(NamedTuple):
+    """The ``weights`` of a block's common ``terms``, one line for each, in the rows ``numbers``."""
+
+    numbers: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
 class BlockMaxIndex:
-    """An index of up to 16 million sparse rows with positive weights and scores below 500.
+    """An index of up to 16 million sparse rows with weights of zero or more and scores below 500.
 
     ``only`` names the rows to index, if not all.
     """
 
-    def __init__(self, rows: SparseRows, only: np.ndarray | None = None, block_rows: int = 1024):
+    def __init__(self, rows: SparseRows, only: np.ndarray | None = None, block_rows: int = 512):
         if rows.n_rows > _LAST_ROW:
             raise ValueError(f"An index holds at most {_LAST_ROW} rows.")
-        numbers = np.arange(rows.n_rows) if only is None else only
-        order = _alike_together(rows, numbers[rows.lengths[numbers] > 0], block_rows)
-        cuts, shares = range(0, len(order), block_rows), np.bincount(rows.terms) / rows.n_rows
-        self._blocks = [_Block(rows, order[cut : cut + block_rows], shares) for cut in cuts]
+        order = _alike_together(rows, np.arange(rows.n_rows) if only is None else only, block_rows)
+        # The term after the last one stands for all that no row has.
+        self._unknown, self._block_rows = rows.terms.max(initial=-1) + 1, block_rows
+        # A posting is a double whose last bits give way to the place of its row.
+        self._place_mask = 2 ** rows.n_rows.bit_length() - 1
+        self._blocks, terms, postings = self._split(rows, order)
+
+        postings = postings[np.argsort(terms)]
+        self._sizes = np.bincount(terms, minlength=self._unknown + 1)
+        self._lists = arrays.packed(postings, arrays.offsets_of(self._sizes))
+
+        common = np.unique(np.concatenate([terms[:0], *(own.terms for own in self._blocks)]))
+        self._lines = np.zeros(self._unknown + 1, np.int32)
+        self._lines[common] = np.arange(len(common)) + 1
+        self._maxima = np.zeros((len(common) + 1, len(self._blocks)))
+        for maxima, block in zip(self._maxima.T, self._blocks):
+            maxima[self._lines[block.terms]] = block.weights.max(axis=1)
         self.blocks_read = self.blocks_skipped = 0
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,98 +107,97 @@ class BlockMaxIndex:
 
         Of ties, lower rows win.
         """
-        distinct, local = np.unique(queries.terms, return_inverse=True)
-        queries = queries._replace(terms=local)
-        lists = [block.lists_of(distinct) for block in self._blocks]
-        bounds = np.zeros((len(lists), queries.n_rows))
-        for bound, block, own in zip(bounds, self._blocks, lists):
-            bound[:] = queries.sums(block.maxima[own][local] * queries.values) * _STEPS
-        turns = np.argsort(np.argsort(-bounds, axis=0), axis=0)
-
         # A hit is one number that sorts by score, and then by row.
-        hits, done, read = np.zeros((queries.n_rows, k), np.int64), 0, 0
-        while done < len(lists):
-            until = 3 * done + 2
-            for bound, turn, block, own in zip(bounds, turns, self._blocks, lists):
-                promising = (bound > 0) & (bound + 1 >= hits[:, 0] >> _ROW_BITS)
-                due = np.flatnonzero((turn >= done) & (turn < until) & promising)
-                # Queries with like bounds tend to need the same lists.
-                due, read = due[np.argsort(bound[due])], read + len(due)
-                for part in arrays.slices(queries.lengths[due] + _TERMS_PER_QUERY, _TERMS_AT_ONCE):
-                    asked = queries.take(due[part])
-                    scores = block.scores(asked._replace(terms=own[asked.terms]))
-                    _keep_best(hits, due[part], scores, block.numbers)
-            done = until
-        self.blocks_read += read
-        self.blocks_skipped += bounds.size - read
+        hits = np.zeros((queries.n_rows, k), np.int64)
+        if self._blocks:
+            terms = np.minimum(queries.terms, self._unknown)
+            queries = SparseRows(queries.offsets, terms, queries.values * _STEPS)
+            step = _SCORES_AT_ONCE // (len(self._blocks) * self._block_rows + len(self._maxima)) + 1
+            order = _alike_together(queries, np.arange(queries.n_rows), step)
+            room = np.empty((min(step, len(order)), len(self._blocks), self._block_rows))
+            for own in (order[cut : cut + step] for cut in range(0, len(order), step)):
+                hits[own] = self._hits(queries.take(own), k, room[: len(own)])
 
         hits = np.sort(hits, axis=1)[:, ::-1]
         found = hits > _LAST_ROW
         rows = _LAST_ROW - (hits[found] & _LAST_ROW)
         return np.nonzero(found)[0], rows, (hits[found] >> _ROW_BITS) / _STEPS
 
-
-class _Block:
-    """The posting lists of some rows. The last list is empty, and stands for all absent terms."""
-
-    def __init__(self, all_rows: SparseRows, numbers: np.ndarray, shares: np.ndarray):
-        rows = all_rows.take(numbers)
-        order = np.argsort(rows.terms)
-        terms, places, weights = rows.terms[order], rows.owners[order], rows.values[order]
-        firsts = np.flatnonzero(arrays.heads(terms))
-        sizes = np.diff(firsts, append=[len(terms)] * 2)
-        is_dense = sizes * np.append(shares[terms[firsts]], 0) * _CELLS_PER_POSTING > len(numbers)
-        in_dense = np.repeat(is_dense, sizes)
-
-        self.maxima = np.append(np.maximum.reduceat(weights, firsts), 0)
-        self.numbers, self._terms = numbers, terms[firsts]
-        self._lines = np.where(is_dense, np.cumsum(is_dense), 0).astype(np.int32)
-        self._dense = np.zeros((is_dense.sum() + 1, len(numbers)), weights.dtype)
-        self._dense[np.repeat(self._lines, sizes)[in_dense], places[in_dense]] = weights[in_dense]
-        self._offsets = arrays.offsets_of(np.where(is_dense, 0, sizes)).astype(np.int32)
-        self._places = places[~in_dense].astype(np.min_scalar_type(len(numbers)))
-        self._weights = weights[~in_dense]
-
-    def lists_of(self, terms: np.ndarray) -> np.ndarray:
-        at = self._terms.searchsorted(terms)
-        return np.where(self._terms.take(at, mode="clip") == terms, at, len(self._terms))
-
-    def scores(self, queries: SparseRows) -> np.ndarray:
-        """In steps, for each query and row, where the queries name lists in place of terms."""
-        owners, lists, factors = queries.owners, queries.terms, queries.values * _STEPS
-        dense_factors = np.zeros((queries.n_rows, len(self._dense)))
-        dense_factors[owners, self._lines[lists]] = factors
-        used = dense_factors.any(axis=0)
-        lines = slice(None) if used.mean() > 0.7 else used
-        scores = dense_factors[:, lines] @ self._dense[lines]
-
-        sizes = self._offsets[lists + 1] - self._offsets[lists]
-        postings = arrays.ranges(self._offsets[lists], sizes)
-        firsts = np.arange(0, scores.size, len(self.numbers))
-        cells, products = np.repeat(firsts, queries.sums(sizes)), np.repeat(factors, sizes)
-        cells += self._places.take(postings)
-        products *= self._weights.take(postings)
-        np.add.at(scores.reshape(-1), cells, products)
-        return scores
+    def _hits(self, queries: SparseRows, k: int, partial: np.ndarray) -> np.ndarray:
+        factors = np.zeros((queries.n_rows, len(self._maxima)))
+        factors[queries.owners, self._lines[queries.terms]] = queries.values
+        bounds = self._read_rare_terms(queries, partial) + factors @ self._maxima
+
+        hits = np.zeros((queries.n_rows, k), np.int64)
+        for own in np.argsort(-bounds.sum(axis=0)):
+            block, bound = self._blocks[own], bounds[:, own]
+            due = np.flatnonzero((bound > 0) & (bound + 1 >= hits[:, 0] >> _ROW_BITS))
+            scores = factors[due].take(self._lines[block.terms], axis=1) @ block.weights
+            scores += partial[due, own, : len(block.numbers)]
+            _keep_best(hits, due, scores, block.numbers)
+            self.blocks_read += len(due)
+            self.blocks_skipped += queries.n_rows - len(due)
+        return hits
+
+    def _read_rare_terms(self, queries: SparseRows, partial: np.ndarray) -> np.ndarray:
+        """Fill ``partial`` with scores by query, block and row; return the most in each block."""
+        sizes, most = self._sizes[queries.terms], np.empty(partial.shape[:2])
+        totals, width = queries.sums(sizes), partial[0].size
+        for own in arrays.slices(totals + width, _CACHED):
+            entries = slice(queries.offsets[own.start], queries.offsets[own.stop])
+            fetched = self._lists.take(queries.terms[entries]).buffers()[2]
+            postings = np.frombuffer(fetched, np.int64, totals[own].sum())
+            products = np.repeat(queries.values[entries], sizes[entries])
+            products *= (postings & ~self._place_mask).view(float)
+            cells = np.repeat(np.arange(0, partial[own].size, width), totals[own])
+            cells += postings & self._place_mask
+            partial[own] = 0
+            np.add.at(partial[own].reshape(-1), cells, products)
+            most[own] = partial[own].max(axis=2)
+        return most
+
+    def _split(
+        self, all_rows: SparseRows, order: np.ndarray
+    ) -> tuple[list[_Block], np.ndarray, np.ndarray]:
+        """The blocks with their common terms, and the terms and postings that are left."""
+        shares = np.bincount(all_rows.terms) / max(all_rows.n_rows, 1)
+        blocks, rare_terms, postings = [], [all_rows.terms[:0]], [np.empty(0, np.int64)]
+        for start in range(0, len(order), self._block_rows):
+            numbers = order[start : start + self._block_rows]
+            rows = all_rows.take(numbers)
+            owners, bits = rows.owners, rows.values.view(np.int64) & ~self._place_mask
+            terms, sizes = np.unique(rows.terms, return_counts=True)
+            terms = terms[sizes * shares[terms] * _CELLS_PER_POSTING > len(numbers)]
+            common = np.isin(rows.terms, terms, kind="table")
+            weights = np.zeros((len(terms), len(numbers)), np.int64)
+            weights[terms.searchsorted(rows.terms[common]), owners[common]] = bits[common]
+            blocks.append(_Block(numbers, terms, weights.view(float)))
+            rare_terms.append(rows.terms[~common])
+            postings.append(bits[~common] | start + owners[~common])
+        return blocks, np.concatenate(rare_terms), np.concatenate(postings)
 
 
 def _keep_best(hits: np.ndarray, queries: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:
     """Merge the ``scores`` of some queries into their ``hits``, of which the worst comes first."""
     gaining = scores.max(axis=1) + 1 >= hits[queries, 0] >> _ROW_BITS
-    more = np.rint(scores[gaining]).astype(np.int64) << _ROW_BITS | _LAST_ROW - rows
-    both = np.concatenate([hits[queries[gaining]], more], axis=1)
+    both = np.empty((gaining.sum(), len(rows) + hits.shape[1]), np.int64)
+    more, best = both[:, : len(rows)], both[:, len(rows) :]
+    np.rint(scores if gaining.all() else scores[gaining], out=more, casting="unsafe")
+    more <<= _ROW_BITS
+    more |= _LAST_ROW - rows
+    best[:] = hits[queries[gaining]]
     both.partition(len(rows), axis=1)
-    hits[queries[gaining]] = both[:, len(rows) :]
+    hits[queries[gaining]] = best
 
 
 def _alike_together(rows: SparseRows, numbers: np.ndarray, block_rows: int) -> np.ndarray:
-    """The rows in an order that keeps bounds tight: split again and again by a halving term."""
-    ordered, waiting = [], [numbers]
+    """The rows that have terms, split again and again by a term that about half of them have."""
+    ordered, waiting, smallest = [], [numbers[rows.lengths[numbers] > 0]], block_rows // 2 + 1
     while waiting:
         group = waiting.pop()
         has_term = np.zeros(len(group), bool)
-        if len(group) > block_rows // 4:
-            probes = rows.take(group[:: len(group) // block_rows + 1])
+        if len(group) > smallest:
+            probes = rows.take(group[:: len(group) // smallest])
             terms, counts = np.unique(probes.terms, return_counts=True)
             halving = terms[np.abs(2 * counts - probes.n_rows).argmin()]
             owners = rows.offsets.searchsorted(np.flatnonzero(rows.terms == halving), "right") - 1
