@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.text import is_filled, is_true
 from tenantlens.functions.times import utc
 from tenantlens.operators.incremental import append_new
+from tenantlens.operators.joins import lookup, union_all
 from tenantlens.operators.ranking import first_per_key
 from tenantlens.session import checkpointed
 from tenantlens.sources.outputs import OutputFolder
@@ -29,6 +30,21 @@ class BackupManifest:
         baselines = first_per_key(hashed, ["path"], ["recorded_at", "entry_id"])
         append_new(self._table, _as_baselines(baselines), ["path"])
 
+    def with_unreachable(self, files: DataFrame) -> DataFrame:
+        """Add the known files below folders that could not be listed, as unreadable.
+
+        Nothing shows that those are missing. Such a folder's path ends with a slash.
+        """
+        shut = files.where(F.col("path").endswith("/")).select(F.col("path").alias("folder"))
+        if not self._table.exists or shut.isEmpty():
+            return files
+        levels = F.sequence(F.lit(1), F.size(F.split("path", "/")))
+        above = F.call_function("substring_index", F.col("path"), F.lit("/"), F.col("level"))
+        known = self._table.read().select("path", F.explode(levels).alias("level"))
+        known = known.withColumn("folder", F.concat(above, F.lit("/")))
+        unreachable = lookup(known, shut, "folder", "left_semi").select("path")
+        return union_all([files, unreachable.subtract(files.select("path"))])
+
     def check(self, files: DataFrame, as_of: datetime) -> DataFrame:
         """Judge and report fingerprinted files, and note the new ones as seen at ``as_of``."""
         stored = self._table

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF
-from tenantlens.plans.servers import backups, fingerprints, logs, portals
-from tenantlens.session import checkpointed
+from tenantlens.plans.servers import backups, fingerprints, logs, portals, recovery
+from tenantlens.session import checkpointed, prepared
 from tenantlens.sources.folders import file_fingerprints, store_at
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
@@ -91,5 +91,35 @@ def backup_files_check(
     Executors list the folder and hash its files, of any name and size, so all must be able to reach
     it.
     """
-    files = file_fingerprints(spark, store_at(spark, folder), pattern)
-    return backups.BackupManifest(OutputFolder(spark, out_dir)).check(files, as_of)
+    manifest = backups.BackupManifest(OutputFolder(spark, out_dir))
+    files = checkpointed(file_fingerprints(spark, store_at(spark, folder), pattern))
+    return manifest.check(manifest.with_unreachable(files), as_of)
+
+
+def backup_damage_report(
+    spark: SparkSession, data_dir: str, checked: str | None = None
+) -> DataFrame:
+    """Tell what happened to each backup file that fails its check, and where an intact copy lies.
+
+    ``checked`` names the saved result of an earlier check, to be used in place of a new one.
+    """
+    return recovery.damaged_files(_checked_backups(spark, data_dir, checked))
+
+
+def backup_recovery_points(
+    spark: SparkSession,
+    data_dir: str,
+    checked: str | None = None,
+    min_generations: int = recovery.MIN_GENERATIONS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Find for each database the newest backup that can be restored, and the days it would lose.
+
+    ``checked`` names the saved result of an earlier check, to be used in place of a new one.
+    """
+    files = _checked_backups(spark, data_dir, checked)
+    return recovery.recovery_points(files, as_of, min_generations)
+
+
+def _checked_backups(spark: SparkSession, data_dir: str, saved: str | None) -> DataFrame:
+    return prepared(spark).read.parquet(saved) if saved else backup_folder_check(spark, data_dir)
