@@ -220,6 +220,18 @@ def customer_model_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame
     return model.every_slicer(model.customer_model(read_customer_tables(spark, data_dir)))
 
 
+def insurance_by_date_role(
+    spark: SparkSession, data_dir: str, date_roles: Sequence[str] = tuple(model.DATE_ROLES)
+) -> DataFrame:
+    """Contracts, claims and premium per month, with the calendar related by each chosen date.
+
+    By ``start`` or ``end``, a month selects contracts and all their claims. By ``claim`` it selects
+    claims, and once each the contracts that they were made on.
+    """
+    related = model.customer_model(read_customer_tables(spark, data_dir))
+    return model.monthly_figures(related, date_roles)
+
+
 def customer_model_request(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""The customer model of the reports: six tables, and how a slicer on one filters the others."""
+"""The customer model of the reports: its tables, and how a slicer on one filters the others."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import folded
+from tenantlens.operators.joins import union_all
 from tenantlens.operators.relationships import (
     INACTIVE,
     ONE_WAY,
@@ -27,6 +28,9 @@ RELATIONSHIPS = {
     "bridge_contracts": Relationship(
         "bridge", "contracts", "customer_id", flow=INACTIVE, many_to_many=True
     ),
+    "calendar_starts": Relationship("calendar", "contracts", "date", "start_date"),
+    "calendar_ends": Relationship("calendar", "contracts", "date", "end_date", INACTIVE),
+    "calendar_claims": Relationship("calendar", "claims", "date", "claim_date", INACTIVE),
 }
 
 # The ways in which the model has been deployed or documented, as changes to the flows above.
@@ -36,6 +40,13 @@ VARIANTS = {
     "via_bridge": {"bridge_contracts": ONE_WAY},
 }
 
+# The dates that the one calendar can stand for, likewise.
+DATE_ROLES = {
+    "start": {},
+    "end": {"calendar_ends": ONE_WAY},
+    "claim": {"calendar_claims": ONE_WAY, "calendar_starts": INACTIVE, "contracts_claims": TWO_WAY},
+}
+
 # The slicers of the standard page, each with its table.
 SLICERS = {
     "segment": "customers",
@@ -85,6 +96,7 @@ def customer_model(tables: Tables) -> RelatedTables:
             "mappings": tables["customer_access"],
             "contracts": tables["insurance_contracts"],
             "claims": tables["insurance_claims"],
+            "calendar": _calendar(tables),
         },
         RELATIONSHIPS,
     )
@@ -111,5 +123,27 @@ def every_slicer(model: RelatedTables) -> DataFrame:
     return _as_money(model.completed(breakdowns, FIGURES))
 
 
+def monthly_figures(model: RelatedTables, date_roles: Sequence[str]) -> DataFrame:
+    """The contracts, claims and premium that each month selects, for each role of the calendar."""
+    if not date_roles or set(date_roles) - set(DATE_ROLES):
+        raise ValueError(f"Choose date roles from {list(DATE_ROLES)}, got {list(date_roles)}.")
+    figures = {name: FIGURES[name] for name in ("contracts", "claims", "total_premium")}
+    breakdowns = [
+        model.using(DATE_ROLES[role])
+        .breakdown(figures, "calendar", {"month": F.col("month")})
+        .select(F.lit(role).alias("date_role"), "*")
+        for role in date_roles
+    ]
+    return _as_money(union_all(breakdowns))
+
+
+def _calendar(tables: Tables) -> DataFrame:
+    """Each date on which a contract starts or ends or a claim is made, with its month and year."""
+    terms = tables["insurance_contracts"].select(F.explode(F.array("start_date", "end_date")))
+    dates = terms.union(tables["insurance_claims"].select("claim_date")).toDF("date")
+    periods = {"month": F.date_format("date", "yyyy-MM"), "year": F.date_format("date", "yyyy")}
+    return dates.dropna().distinct().withColumns(periods)
+
+
 def _as_money(figures: DataFrame) -> DataFrame:
     return figures.withColumn("total_premium", F.col("total_premium").cast("decimal(28,2)"))

@@ -299,6 +299,11 @@ def _customer_tables(draw: Draw) -> dict[str, list[dict]]:
         status=[None, "OPEN", "open", "CLOSED"],
         description=TEXTS,
     )
+    days = [None, date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 31), date(2026, 2, 1)]
+    for number, row in enumerate(contracts):
+        row |= {"start_date": days[number % 4], "end_date": days[number % 5]}
+    for number, row in enumerate(claims):
+        row["claim_date"] = days[number % 4]
     return {
         "bank_customers": _numbered("customer_id", customers, draw, CUSTOMERS.__getitem__),
         "customer_holdings": _numbered("holding_id", holdings, draw, str),
