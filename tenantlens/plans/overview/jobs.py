@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF, LAKEHOUSE_CUTOFFS, OWN_TENANT_ID
+from tenantlens.operators.incremental import loads_by_key
 from tenantlens.operators.joins import lookup, union_all
+from tenantlens.plans.activity.aggregates import daily_counts
+from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import read_events
 from tenantlens.plans.api.aggregates import publish_aggregates
 from tenantlens.plans.api.calls import publish_silver, read_calls
@@ -19,6 +22,7 @@ from tenantlens.plans.overview.models import Models
 from tenantlens.plans.overview.requests import (
     OVERVIEW_PAGE,
     Request,
+    activity_dashboard,
     answer_all,
     answer_charts,
     api_dashboard,
@@ -58,6 +62,26 @@ def api_reports_from_gold(
     return answer_charts(Models(spark, data_dir, as_of, out.path).calls(), api_dashboard(as_of))
 
 
+def activity_reports_from_gold(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loads: int = 2,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Archive the events, count the days that changed, and answer each chart from the counts.
+
+    The events are taken in that many loads. A chart that the counts cannot answer exactly goes to
+    the archive. For requests of your own, give the folder to ``measure_query_on_demand``.
+    """
+    out = OutputFolder(spark, out_dir)
+    for load in loads_by_key(read_table(spark, data_dir, "activity_events"), "row_id", loads):
+        ActivityArchive(out).merge(load)
+        out.report("activity_daily_counts", {"days_counted": len(daily_counts(out).refresh())})
+    model = Models(spark, data_dir, as_of, out.path).activity()
+    return answer_charts(model, activity_dashboard(as_of))
+
+
 def api_lakehouse_update(
     spark: SparkSession,
     data_dir: str,

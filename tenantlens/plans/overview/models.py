@@ -12,6 +12,12 @@ from tenantlens.functions.operations import user_type_from_name
 from tenantlens.functions.times import month_start, week_start
 from tenantlens.operators.calendars import date_attributes
 from tenantlens.operators.star import StarModel
+from tenantlens.plans.activity.aggregates import (
+    COUNTED_CONDITIONS,
+    COUNTED_MEASURES,
+    DAILY_COUNTS,
+    daily_counts,
+)
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import read_events, with_category
 from tenantlens.plans.activity.measures import EVENT_CONDITIONS, event_measures_as_of
@@ -39,6 +45,7 @@ class Models:
     Given ``lake_dir``, calls and events come from the silver table and the archive published there.
     A request then skips the cleaning, and one that filters by date reads only those days. If the
     call aggregates there are current, a request that one of them can answer reads no call at all.
+    Daily counts of the events serve likewise, but for the days that have changed since.
     """
 
     NAMES = ("calls", "directory", "signins", "activity", "inventory", "refreshables", "snapshots")
@@ -108,13 +115,22 @@ class Models:
         ``user_kind`` is an event's user type or, if it has none, the one that the name implies.
         """
         user_kind = F.coalesce("user_type", user_type_from_name("user_id"))
-        return StarModel(
+        model = StarModel(
             _with_calendar(self._clean_events(), "created_at").withColumn("user_kind", user_kind),
             event_measures_as_of(self._as_of),
             date_ranges=_date_ranges("created_at", "event_date"),
             day_kinds=_DAY_KINDS,
             own_conditions=EVENT_CONDITIONS,
         )
+        if not self._lake or not (counts := daily_counts(self._lake)).table.exists:
+            return model
+        counted = replace(
+            model,
+            facts=with_category(counts.read()).withColumns(_calendar("event_date")),
+            measures=COUNTED_MEASURES,
+            own_conditions=COUNTED_CONDITIONS,
+        )
+        return replace(model, aggregates={DAILY_COUNTS: counted})
 
     def inventory(self) -> StarModel:
         """The current workspaces, items and capacities, told apart by ``source``."""

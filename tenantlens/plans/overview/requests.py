@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,26 @@ def api_dashboard(as_of: datetime) -> list[Request]:
     ]
 
 
+def activity_dashboard(as_of: datetime) -> list[Request]:
+    """The charts of the activity dashboard, each of one measure by one column."""
+
+    def chart(name: str, measure: str, by: str, **options: Any) -> Request:
+        return Request(name, "activity", [measure], [by], pool_blanks=True, **options)
+
+    recent = {"event_date": F.col("event_date") >= days_before(as_of, 30).date()}
+    on_successes = {"where": {"is_success": [True]}, "as_slicers": True}
+    return [
+        chart("volume", "events", "operation_category"),
+        chart("success", "success_rate", "year_month"),
+        chart("refresh_failures", "refresh_failure_rate", "workspace_name"),
+        chart("recent_exports", "exports", "workspace_name", where=recent),
+        chart("failures_beside_successes", "failures", "capacity_name", **on_successes),
+        chart("workspaces", "workspaces", "capacity_name"),
+        chart("users", "distinct_users", "year_month"),
+        chart("datasets", "refreshes", "dataset_name"),
+    ]
+
+
 def answer_charts(model: StarModel, charts: Sequence[Request]) -> DataFrame:
     """One row per chart and group, with the source that the model chose for it."""
     answers = [
