@@ -12,6 +12,7 @@ from tenantlens.operators.incremental import purge_expired
 from tenantlens.plans.activity.events import read_events
 from tenantlens.plans.tenant import inventory, refreshables
 from tenantlens.plans.tenant.collection import CollectionRun
+from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.pages import api_pages, page_ledger, records_in, unwrap_pages
@@ -49,7 +50,7 @@ def landed_pages_unwrap(
     Records are kept as JSON text, so that their nesting and even unknown fields survive.
     """
     files = read_table(spark, data_dir, "landed_files")
-    pages = unwrap_pages(files)
+    pages = checkpointed(unwrap_pages(files))
     out = OutputFolder(spark, out_dir)
     records = records_in(pages).withColumn("record", F.to_json("record"))
     out.write_table("landed_records", records, Layout(partition_by=["source"]))

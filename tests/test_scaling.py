@@ -17,7 +17,7 @@ from tenantlens.plans.sharing import jobs as sharing
 from tenantlens.plans.tenant import jobs as tenant
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import spread
-from tests.builders import call
+from tests.builders import call, user
 from tests.measuring import event_log, final_plan, shuffled_bytes
 
 
@@ -76,6 +76,19 @@ def test_a_role_that_sees_everyone_needs_no_nested_loop(cramped, sample_dir):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan)
 
 
+def test_measures_are_worked_out_once_for_all_administrators(cramped, tables, tmp_path):
+    numbers = list(map(str, range(500)))
+    data_dir = tables(
+        directory_objects=[user(f"admin{n}@x", "AdminFull", "InsuranceUser") for n in range(100)],
+        bank_customers=[{"customer_id": own} for own in numbers],
+        insurance_contracts=[{"contract_id": own, "customer_id": own} for own in numbers],
+    )
+    answers = sharing.secured_measure_request(cramped, data_dir)
+    log = event_log(cramped, tmp_path / "log", answers.collect)
+    assert [row.contracts for row in answers.collect()] == [500] * 200
+    assert max(map(int, re.findall(r'"number of output rows","Update":"(\d+)"', log))) < 2000
+
+
 def test_the_product_of_administrators_and_customers_is_never_shuffled(cramped, sample_dir):
     lines = final_plan(sharing.effective_access_matrix(cramped, sample_dir)).splitlines()
     (product,) = [n for n, line in enumerate(lines) if re.search(r"Join.* \[shard#", line)]
