@@ -24,6 +24,8 @@ _CELLS_PER_POSTING = 150
 _SCORES_AT_ONCE = 2**22
 # So many postings and scores fit in a processor's cache.
 _CACHED = 150_000
+# Postings are fetched so many at a time. A list is filled up with weights of zero.
+_BUNDLE = 4
 
 
 class SparseRows(NamedTuple):
@@ -91,8 +93,10 @@ class BlockMaxIndex:
         self._blocks, terms, postings = self._split(rows, order)
 
         postings = postings[np.argsort(terms)]
-        self._sizes = np.bincount(terms, minlength=self._unknown + 1)
-        self._lists = arrays.packed(postings, arrays.offsets_of(self._sizes))
+        sizes = np.bincount(terms, minlength=self._unknown + 1)
+        ends = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE)
+        self._bundles = np.insert(postings, ends, 0).reshape(-1, _BUNDLE)
+        self._offsets = arrays.offsets_of(-(-sizes // _BUNDLE))
 
         common = np.unique(np.concatenate([terms[:0], *(own.terms for own in self._blocks)]))
         self._lines = np.zeros(self._unknown + 1, np.int32)
@@ -141,19 +145,22 @@ class BlockMaxIndex:
 
     def _read_rare_terms(self, queries: SparseRows, partial: np.ndarray) -> np.ndarray:
         """Fill ``partial`` with scores by query, block and row; return the most in each block."""
-        sizes, most = self._sizes[queries.terms], np.empty(partial.shape[:2])
-        totals, width = queries.sums(sizes), partial[0].size
+        starts, most = self._offsets[queries.terms], np.empty(partial.shape[:2])
+        sizes = self._offsets[queries.terms + 1] - starts
+        totals, width = _BUNDLE * queries.sums(sizes), partial[0].size
         for own in arrays.slices(totals + width, _CACHED):
             entries = slice(queries.offsets[own.start], queries.offsets[own.stop])
-            fetched = self._lists.take(queries.terms[entries]).buffers()[2]
-            postings = np.frombuffer(fetched, np.int64, totals[own].sum())
-            products = np.repeat(queries.values[entries], sizes[entries])
-            products *= (postings & ~self._place_mask).view(float)
-            cells = np.repeat(np.arange(0, partial[own].size, width), totals[own])
-            cells += postings & self._place_mask
-            partial[own] = 0
-            np.add.at(partial[own].reshape(-1), cells, products)
-            most[own] = partial[own].max(axis=2)
+            bundles = arrays.ranges(starts[entries], sizes[entries])
+            postings = self._bundles.take(bundles, axis=0).ravel()
+            places = postings & self._place_mask
+            postings -= places
+            products = postings.view(float)
+            products *= np.repeat(queries.values[entries], _BUNDLE * sizes[entries])
+            cuts = arrays.offsets_of(totals[own]).tolist()
+            for scores, highest, start, end in zip(partial[own], most[own], cuts, cuts[1:]):
+                scores.fill(0)
+                np.add.at(scores.ravel(), places[start:end], products[start:end])
+                scores.max(axis=1, out=highest)
         return most
 
     def _split(
