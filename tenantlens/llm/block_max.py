@@ -8,6 +8,7 @@ skipped if the bound is below the scores already found (Ding and Suel, 2011).
 Like queries are answered together, so that reading a block is one matrix product for all of them.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -79,26 +80,34 @@ class _Block(NamedTuple):
 class BlockMaxIndex:
     """An index of up to 16 million sparse rows with weights of zero or more and scores below 500.
 
-    ``only`` names the rows to index, if not all.
+    ``only`` names the rows to index, if not all. ``weigh`` turns their values into weights a block
+    at a time, so that building needs little more memory than the index itself.
     """
 
-    def __init__(self, rows: SparseRows, only: np.ndarray | None = None, block_rows: int = 512):
+    def __init__(
+        self,
+        rows: SparseRows,
+        only: np.ndarray | None = None,
+        weigh: Callable[[SparseRows], SparseRows] = lambda rows: rows,
+        block_rows: int = 512,
+    ):
         if rows.n_rows > _LAST_ROW:
             raise ValueError(f"An index holds at most {_LAST_ROW} rows.")
         order = _alike_together(rows, np.arange(rows.n_rows) if only is None else only, block_rows)
+        groups = [order[start : start + block_rows] for start in range(0, len(order), block_rows)]
         # The term after the last one stands for all that no row has.
         self._unknown, self._block_rows = rows.terms.max(initial=-1) + 1, block_rows
         # A posting is a double whose last bits give way to the place of its row.
         self._place_mask = 2 ** rows.n_rows.bit_length() - 1
-        self._blocks, terms, postings = self._split(rows, order)
 
-        postings = postings[np.argsort(terms)]
-        sizes = np.bincount(terms, minlength=self._unknown + 1)
-        ends = np.repeat(np.cumsum(sizes), -sizes % _BUNDLE)
-        self._bundles = np.insert(postings, ends, 0).reshape(-1, _BUNDLE)
+        common_terms, sizes = self._common_and_rare(rows, groups)
         self._offsets = arrays.offsets_of(-(-sizes // _BUNDLE))
+        self._bundles = np.zeros((self._offsets[-1], _BUNDLE), np.int64)
+        self._blocks, ends = [], _BUNDLE * self._offsets
+        for numbers, terms in zip(groups, common_terms):
+            self._add_block(weigh(rows.take(numbers)), numbers, terms, ends)
 
-        common = np.unique(np.concatenate([terms[:0], *(own.terms for own in self._blocks)]))
+        common = np.unique(np.concatenate([rows.terms[:0], *common_terms]))
         self._lines = np.zeros(self._unknown + 1, np.int32)
         self._lines[common] = np.arange(len(common)) + 1
         self._maxima = np.zeros((len(common) + 1, len(self._blocks)))
@@ -163,25 +172,35 @@ class BlockMaxIndex:
                 scores.max(axis=1, out=highest)
         return most
 
-    def _split(
-        self, all_rows: SparseRows, order: np.ndarray
-    ) -> tuple[list[_Block], np.ndarray, np.ndarray]:
-        """The blocks with their common terms, and the terms and postings that are left."""
-        shares = np.bincount(all_rows.terms) / max(all_rows.n_rows, 1)
-        blocks, rare_terms, postings = [], [all_rows.terms[:0]], [np.empty(0, np.int64)]
-        for start in range(0, len(order), self._block_rows):
-            numbers = order[start : start + self._block_rows]
-            rows = all_rows.take(numbers)
-            owners, bits = rows.owners, rows.values.view(np.int64) & ~self._place_mask
-            terms, sizes = np.unique(rows.terms, return_counts=True)
-            terms = terms[sizes * shares[terms] * _CELLS_PER_POSTING > len(numbers)]
-            common = np.isin(rows.terms, terms, kind="table")
-            weights = np.zeros((len(terms), len(numbers)), np.int64)
-            weights[terms.searchsorted(rows.terms[common]), owners[common]] = bits[common]
-            blocks.append(_Block(numbers, terms, weights.view(float)))
-            rare_terms.append(rows.terms[~common])
-            postings.append(bits[~common] | start + owners[~common])
-        return blocks, np.concatenate(rare_terms), np.concatenate(postings)
+    def _common_and_rare(
+        self, rows: SparseRows, groups: list[np.ndarray]
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """The common terms of each block, and for each term its postings in the other blocks."""
+        having, sizes = np.zeros((2, self._unknown + 1), np.int64)
+        np.add.at(having, rows.terms, 1)
+        common = []
+        for numbers in groups:
+            terms, counts = np.unique(rows.take(numbers).terms, return_counts=True)
+            is_common = counts * having[terms] * _CELLS_PER_POSTING > len(numbers) * rows.n_rows
+            common.append(terms[is_common])
+            sizes[terms] += counts * ~is_common
+        return common, sizes
+
+    def _add_block(
+        self, rows: SparseRows, numbers: np.ndarray, common: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Store a block's common terms, and put the others at the ``ends`` of their lists."""
+        owners, bits = rows.owners, rows.values.view(np.int64) & ~self._place_mask
+        is_common = np.isin(rows.terms, common, kind="table")
+        weights = np.zeros((len(common), len(numbers)), np.int64)
+        weights[common.searchsorted(rows.terms[is_common]), owners[is_common]] = bits[is_common]
+
+        terms, entries, _ = arrays.tally(rows.terms[~is_common], np.flatnonzero(~is_common))
+        places = len(self._blocks) * self._block_rows + owners[entries]
+        ranks = np.arange(len(terms)) - terms.searchsorted(terms)
+        self._bundles.put(ends[terms] + ranks, bits[entries] | places)
+        np.add.at(ends, terms, 1)
+        self._blocks.append(_Block(numbers, common, weights.view(float)))
 
 
 def _keep_best(hits: np.ndarray, queries: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:

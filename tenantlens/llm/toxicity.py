@@ -9,7 +9,7 @@ The same cross-validation decides how much, and takes none unless that predicts
 """
 
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -116,22 +116,20 @@ class ToxicityModel:
 
     def held_out_votes(self, fold: int) -> np.ndarray:
         """The votes on the examples of one fold, by a model that knows only the other folds."""
-        vectors = unit_vectors(self.counts, self.weights(fold))
-        held_out = vectors.take(np.flatnonzero(self.folds == fold))
-        indexes = self._indexes(vectors, self.folds != fold)
-        del vectors
-        owners, rows, cosines = self._voters(indexes, held_out)
+        weights = self.weights(fold)
+        held_out = unit_vectors(self.counts.take(np.flatnonzero(self.folds == fold)), weights)
+        owners, rows, cosines = self._voters(self._indexes(weights, self.folds != fold), held_out)
         return _votes(owners, self.labels[rows], cosines, held_out.n_rows)
 
     @cached_property
     def _searchable(self) -> tuple[np.ndarray, list[BlockMaxIndex]]:
         """Made once by each worker, since the counts are far smaller to send."""
         weights = self.weights()
-        return weights, self._indexes(unit_vectors(self.counts, weights), True)
+        return weights, self._indexes(weights, True)
 
-    def _indexes(self, vectors: SparseRows, among: np.ndarray | bool) -> list[BlockMaxIndex]:
-        kinds = ~self.is_copy, self.is_copy
-        return [BlockMaxIndex(vectors, only=np.flatnonzero(among & kind)) for kind in kinds]
+    def _indexes(self, weights: np.ndarray, among: np.ndarray | bool) -> list[BlockMaxIndex]:
+        kinds, weigh = (~self.is_copy, self.is_copy), partial(unit_vectors, weights=weights)
+        return [BlockMaxIndex(self.counts, np.flatnonzero(among & own), weigh) for own in kinds]
 
     def _voters(self, indexes: list[BlockMaxIndex], vectors: SparseRows) -> list[np.ndarray]:
         """Text, example and cosine, the nearest example of each text first."""
