@@ -97,6 +97,8 @@ class StarModel:
         ``as_slicers``, a measure's own condition replaces the filter and the grouping on its
         columns. No measure ever sees past a row rule.
         """
+        if not measures:
+            raise ValueError("Name at least one measure.")
         if name := self.aggregate_for(measures, by, where, row_rules):
             aggregate = self.aggregates[name]
             return aggregate.query(measures, by, where, row_rules, as_slicers, pool_blanks)
