@@ -46,7 +46,10 @@ class BackupManifest:
         return union_all([files, unreachable.subtract(files.select("path"))])
 
     def check(self, files: DataFrame, as_of: datetime) -> DataFrame:
-        """Judge and report fingerprinted files, and note the new ones as seen at ``as_of``."""
+        """Judge and report fingerprinted files, and note the new ones as seen at ``as_of``.
+
+        A file that has a size but no hash has not been read yet, and is ``pending``.
+        """
         stored = self._table
         baselines = stored.read() if stored.exists else empty_table(stored.spark, _BASELINES)
         current = files.withColumn("present", F.lit(True))
@@ -55,13 +58,14 @@ class BackupManifest:
         )
         status = (
             F.when(F.col("present").isNull(), "missing")
-            .when(F.col("sha256").isNull(), "unreadable")
+            .when(F.col("size_bytes").isNull(), "unreadable")
+            .when(F.col("sha256").isNull(), "pending")
             .when(F.col("expected_sha256").isNull(), "new")
             .when(is_changed, "changed")
             .otherwise("unchanged")
         )
         result = current.join(baselines, "path", "full").select(
-            "path", status.alias("status"), "size_bytes", "sha256", *baselines.columns[1:]
+            "path", status.alias("status"), *files.drop("path").columns, *baselines.columns[1:]
         )
         result = checkpointed(result)
         self._out.export("backup_check.json", result)

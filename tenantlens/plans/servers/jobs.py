@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.defaults import AS_OF
-from tenantlens.plans.servers import backups, fingerprints, logs, portals, recovery
+from tenantlens.plans.servers import backups, fingerprints, logs, portals, recovery, scrub
+from tenantlens.plans.servers.rotation import Rotation, rotation_plan
 from tenantlens.session import checkpointed, prepared
-from tenantlens.sources.folders import file_fingerprints, store_at
+from tenantlens.sources.folders import file_fingerprints, list_files, store_at
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import read_table
 
@@ -96,6 +97,39 @@ def backup_files_check(
     return manifest.check(manifest.with_unreachable(files), as_of)
 
 
+def backup_files_scrub(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    pattern: str = "*",
+    nights: int = scrub.NIGHTS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Like ``backup_files_check``, but read only one night's share of a cycle of ``nights``.
+
+    Every file is judged by its latest reading, made at ``read_at``. One that is new or was written
+    to since is ``pending`` until its turn. Repeating a night reads nothing again.
+    """
+    out, store = OutputFolder(spark, out_dir), store_at(spark, folder)
+    listing, readings = list_files(spark, store, pattern), scrub.Scrub(out, store)
+    readings.read_due(listing, nights, as_of)
+    manifest = backups.BackupManifest(out)
+    return manifest.check(manifest.with_unreachable(readings.fingerprints(listing)), as_of)
+
+
+def backup_scrub_plan(spark: SparkSession, data_dir: str, nights: int = scrub.NIGHTS) -> DataFrame:
+    """Deal the backup files to the nights of a rolling check, by what the manifest knows of them.
+
+    New and visibly changed files do not wait behind the others, which go longest unread first.
+    """
+    size = F.octet_length("body").cast("bigint").alias("size")
+    files = read_table(spark, data_dir, "backup_files").select("path", size, "modified_at")
+    readings = scrub.noted_readings(read_table(spark, data_dir, "backup_manifest"))
+    return scrub.plan_nights(files, readings, nights).select(
+        "path", F.col("size").alias("size_bytes"), "modified_at", "read_at", "reason", "night"
+    )
+
+
 def backup_damage_report(
     spark: SparkSession, data_dir: str, checked: str | None = None
 ) -> DataFrame:
@@ -121,5 +155,20 @@ def backup_recovery_points(
     return recovery.recovery_points(files, as_of, min_generations)
 
 
+def backup_rotation_plan(
+    spark: SparkSession,
+    data_dir: str,
+    checked: str | None = None,
+    rotation: Rotation = Rotation(),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Tell which backup files can go without losing a daily, weekly or monthly recovery point.
+
+    Nothing is deleted. ``checked`` names the saved result of an earlier check, to be used in place
+    of a new one.
+    """
+    return rotation_plan(_checked_backups(spark, data_dir, checked), as_of, rotation)
+
+
 def _checked_backups(spark: SparkSession, data_dir: str, saved: str | None) -> DataFrame:
     return prepared(spark).read.parquet(saved) if saved else backup_folder_check(spark, data_dir)

@@ -11,6 +11,8 @@ from tenantlens.operators.joins import lookup
 # One generation to restore from, and one more in case that fails.
 MIN_GENERATIONS = 2
 
+FAILED = ("changed", "missing", "unreadable")
+
 # A backup file is named <database>_<yyyyMMdd>_<number>.<extension>.
 _BACKUP_NAME = r"(?s)^(.+)_([0-9]{8})_([0-9]{1,18})\.[^.]+\z"
 
@@ -40,7 +42,7 @@ def damaged_files(checked: DataFrame) -> DataFrame:
         F.min("path").alias("intact_copy"),
         F.bool_or(F.col("status") == "new").alias("has_new_copy"),
     )
-    failed = checked.where(~F.col("status").isin("new", "unchanged"))
+    failed = checked.where(F.col("status").isin(*FAILED))
     return lookup(failed, copies, "expected_sha256").select(
         "path",
         "status",
@@ -52,32 +54,42 @@ def damaged_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def recovery_points(
-    checked: DataFrame, as_of: datetime, min_generations: int = MIN_GENERATIONS
-) -> DataFrame:
-    """Per folder and database, the newest backup that can be restored and the file to take.
+def generations(checked: DataFrame) -> DataFrame:
+    """Each checked path as a backup of a database, with the ``source`` to restore it from, if any.
 
-    A generation can be restored from its own file if that passed the check and is not empty, and
-    otherwise from an intact copy. A file that is not named like a backup is a database of its own,
-    without a date.
+    That is its own file if this passed the check and is not empty, and otherwise an intact copy. A
+    file that is not named like a backup is a database of its own, without a date.
     """
-    passed = checked.where(F.col("status").isin("new", "unchanged"))
-    sources = passed.select("path", F.when(F.col("size_bytes") > 0, F.col("path")).alias("source"))
-    sources = sources.union(damaged_files(checked).select("path", "intact_copy"))
+    is_sound = (F.col("size_bytes") > 0) & F.isnotnull("sha256")
+    sources = checked.where(~F.col("status").isin(*FAILED))
+    sources = sources.select("path", "status", F.when(is_sound, F.col("path")).alias("source"))
+    sources = sources.union(damaged_files(checked).select("path", "status", "intact_copy"))
 
     name = F.substring_index("path", "/", -1)
     database, day, number = (
         F.nullif(F.regexp_extract(name, _BACKUP_NAME, part), F.lit("")) for part in (1, 2, 3)
     )
-    generations = sources.select(
+    return sources.select(
+        "path",
+        "status",
         F.left("path", F.length("path") - F.length(name)).alias("folder"),
         F.coalesce(database, name).alias("database_name"),
         F.try_to_date(day, "yyyyMMdd").alias("day"),
         number.cast("bigint").alias("number"),
         "source",
     )
+
+
+def recovery_points(
+    checked: DataFrame, as_of: datetime, min_generations: int = MIN_GENERATIONS
+) -> DataFrame:
+    """Per folder and database, the newest of its ``generations`` that can be restored.
+
+    A file that is still pending does not count yet.
+    """
+    judged = generations(checked).where(F.col("status") != "pending")
     newest = F.max(F.when(F.isnotnull("source"), F.struct("day", "number", "source")))
-    databases = generations.groupBy("folder", "database_name").agg(
+    databases = judged.groupBy("folder", "database_name").agg(
         F.count("*").alias("generations"),
         F.count("source").alias("restorable"),
         F.max("day").alias("latest_backup"),

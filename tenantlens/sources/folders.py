@@ -33,17 +33,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 2**20
 _MAX_TASK_BYTES = 2**30
 # Opening a file takes about as long as reading this much of it.
-_OPENING_BYTES = 2**18
+OPENING_BYTES = 2**18
 _ROWS_PER_BATCH = 10_000
-_ENTRIES = "name binary, is_folder boolean, size bigint"
+_ENTRIES = "name binary, is_folder boolean, size bigint, modified_ns bigint, path string"
 
 
 class Entry(NamedTuple):
-    """Something in a folder. Only a file that may be read has a ``size``."""
+    """Something in a folder. Only a file that may be read has a size and a time of change."""
 
     name: bytes
     is_folder: bool
-    size: int | None
+    size: int | None = None
+    modified_ns: int | None = None
 
 
 class Store(Protocol):
@@ -65,7 +66,7 @@ class MountedFolder(NamedTuple):
         with os.scandir(os.path.join(self.root, folder)) as listing:
             for found in listing:
                 is_folder = found.is_dir(follow_symlinks=False)
-                yield Entry(folder + found.name, is_folder, _regular_size(found))
+                yield Entry(folder + found.name, is_folder, *_size_and_time(found))
 
     def open(self, name: bytes) -> BinaryIO:
         return open(os.path.join(self.root, name), "rb")
@@ -81,7 +82,7 @@ class RemoteFolder(NamedTuple):
 
         for found in self.files.get_file_info(fs.FileSelector(folder.decode())):
             is_folder = found.type == fs.FileType.Directory
-            yield Entry(folder + found.base_name.encode(), is_folder, found.size)
+            yield Entry(folder + found.base_name.encode(), is_folder, found.size, found.mtime_ns)
 
     def open(self, name: bytes) -> BinaryIO:
         return self.files.open_input_stream(name.decode(), compression=None)
@@ -108,17 +109,25 @@ def file_fingerprints(spark: SparkSession, store: Store, pattern: str = "*") ->
     cannot be listed gets such a row too, with a slash after its path. Bytes of a name that are not
     UTF-8 are written as escapes.
     """
+    return hash_files(store, list_files(spark, store, pattern))
 
-    def hashed(name: bytes, size: int | None) -> Iterator[tuple]:
+
+def hash_files(store: Store, files: DataFrame) -> DataFrame:
+    """The ``file_fingerprints`` of some rows of ``list_files``."""
+
+    def hashed(name: bytes, path: str, size: int | None) -> Iterator[tuple]:
         fingerprint = (None, None) if size is None else _fingerprint(store, name)
-        yield name.decode(errors="backslashreplace"), *fingerprint
+        yield path, *fingerprint
+
+    dealt = _dealt_by_size(files.select("name", "path", "size"))
+    return _flat_mapped(dealt, hashed, "path string, size_bytes bigint, sha256 string")
 
-    files = _dealt_by_size(_listing(spark, store, pattern))
-    return _flat_mapped(files, hashed, "path string, size_bytes bigint, sha256 string")
 
+def list_files(spark: SparkSession, store: Store, pattern: str = "*") -> DataFrame:
+    """Each file's ``name`` in bytes, ``path`` as text, ``size`` and ``modified_at``.
 
-def _listing(spark: SparkSession, store: Store, pattern: str) -> DataFrame:
-    """The ``name`` and ``size`` of every file. Each level's folders are spread over all cores."""
+    No file is opened. Each level's folders are spread over all cores.
+    """
 
     def children(folder: bytes) -> Iterator[Entry]:
         try:
@@ -130,19 +139,23 @@ def _listing(spark: SparkSession, store: Store, pattern: str) -> DataFrame:
         except OSError:
             if not folder:
                 raise
-            yield Entry(folder, False, None)
+            yield Entry(folder, False)
+
+    def listed(folder: bytes) -> Iterator[tuple]:
+        return ((*own, own.name.decode(errors="backslashreplace")) for own in children(folder))
 
     levels, folders = [], literal_table(spark, [("",)], "name binary")
     while count := folders.count():
         tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
-        levels.append(checkpointed(_flat_mapped(folders.repartition(tasks), children, _ENTRIES)))
+        levels.append(checkpointed(_flat_mapped(folders.repartition(tasks), listed, _ENTRIES)))
         folders = levels[-1].where("is_folder").select("name")
-    return union_all(levels).where("NOT is_folder").select("name", "size")
+    modified_at = F.expr("timestamp_micros(modified_ns div 1000) AS modified_at")
+    return union_all(levels).where("NOT is_folder").select("name", "path", "size", modified_at)
 
 
 def _dealt_by_size(files: DataFrame) -> DataFrame:
     """Tasks of equal bytes, with the largest files first since no hash can be split."""
-    cost = F.zeroifnull("size") + _OPENING_BYTES
+    cost = F.zeroifnull("size") + OPENING_BYTES
     total = files.agg(F.sum(cost)).first()[0] or 1
     share = min(total // files.sparkSession.sparkContext.defaultParallelism + 1, _MAX_TASK_BYTES)
     lined_up = with_running_total(files, "reached", cost, [], [F.desc("size"), "name"])
@@ -162,12 +175,12 @@ def _fingerprint(store: Store, name: bytes) -> tuple[int, str] | tuple[None, Non
     return size, digest.hexdigest().upper()
 
 
-def _regular_size(found: os.DirEntry) -> int | None:
+def _size_and_time(found: os.DirEntry) -> tuple[int, int] | tuple[None, None]:
     try:
         status = found.stat()
     except OSError:
-        return None
-    return status.st_size if stat.S_ISREG(status.st_mode) else None
+        return None, None
+    return (status.st_size, status.st_mtime_ns) if stat.S_ISREG(status.st_mode) else (None, None)
 
 
 def _flat_mapped(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
