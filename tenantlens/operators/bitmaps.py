@@ -6,7 +6,7 @@ members. Numbers are dense, which keeps the buckets few and the bitmaps full.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
@@ -45,3 +45,37 @@ def merged_sets(sets: DataFrame, by: Sequence[str]) -> DataFrame:
 def distinct_members(sets: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The exact size of that union, in the column ``name``."""
     return merged_sets(sets, by).groupBy(*by).agg(F.sum(F.bitmap_count("bitmap")).alias(name))
+
+
+def turnover(sets: DataFrame, by: Sequence[str], period: str, following: Column) -> DataFrame:
+    """How the members of each group change from a ``period`` to the one ``following`` it.
+
+    Its ``active`` members are ``new`` to the group, ``retained`` from the period before, or
+    ``returned`` after a gap. The ``lapsed`` ones were active only in the period before, and
+    ``ever`` counts all so far. A period has a row if it has active or lapsed members.
+
+    All of these follow from the sizes of unions, bucket by bucket, so no member is ever listed.
+    """
+    own = merged_sets(sets, [*by, period])
+    handed_on = own.withColumns({period: following, "is_own": F.lit(False)})
+    both = own.withColumn("is_own", F.lit(True)).unionByName(handed_on)
+    is_own, bitmap = F.col("is_own"), F.col("bitmap")
+    buckets = both.groupBy(*by, period, "bucket").agg(
+        F.bitmap_or_agg(F.when(is_own, bitmap)).alias("members"),
+        F.bitmap_count(F.bitmap_or_agg(F.when(~is_own, bitmap))).alias("before"),
+        F.bitmap_count(F.bitmap_or_agg(bitmap)).alias("either"),
+    )
+    so_far = Window.partitionBy(*by, "bucket").orderBy(period)
+    buckets = buckets.withColumn("ever", F.bitmap_count(F.bitmap_or_agg("members").over(so_far)))
+    buckets = buckets.withColumn("new", F.col("ever") - F.lag("ever", default=0).over(so_far))
+
+    active = F.sum(F.bitmap_count("members"))
+    new, before, either = F.sum("new"), F.sum("before"), F.sum("either")
+    return buckets.groupBy(*by, period).agg(
+        active.alias("active"),
+        new.alias("new"),
+        (active + before - either).alias("retained"),
+        (either - before - new).alias("returned"),
+        (either - active).alias("lapsed"),
+        F.sum(new).over(Window.partitionBy(*by).orderBy(period)).alias("ever"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.times import month_start, week_start
-from tenantlens.operators.bitmaps import distinct_members, member_sets, merged_sets
+from tenantlens.operators.bitmaps import distinct_members, member_sets, merged_sets, turnover
 from tenantlens.operators.incremental import append_new, partitions_in
 from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import summarize
@@ -99,6 +99,18 @@ class IncrementalGold:
         percentiles = {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95}
         return _figures(tallies, ["app_id", "level", "period_start"], percentiles)
 
+    def user_turnover(self) -> DataFrame:
+        """The ``turnover`` of each application's users, by week up to the log's last one."""
+        tallies = self.tallies.read().withColumn("week", week_start("call_date"))
+        weeks = turnover(_by_kind(tallies)[1], ["app_id"], "week", F.date_add("week", 7))
+        rate = F.try_divide("retained", F.col("retained") + F.col("lapsed"))
+        return weeks.where(F.col("week") <= tallies.select(F.max("week")).scalar()).select(
+            "app_id",
+            F.col("week").alias("week_start"),
+            *(F.col(name).alias(f"{name}_users") for name in weeks.columns[2:]),
+            rate.alias("retention_rate"),
+        )
+
 
 def merge_calls(
     silver: StoredTable, log: DataFrame, columns: Sequence[str], **progress: int

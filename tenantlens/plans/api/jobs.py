@@ -106,11 +106,16 @@ def api_exact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     They are merged from the daily tallies that ``api_gold_incremental_refresh`` keeps in
     ``out_dir``. If there are none yet, they are first built from the input.
     """
-    tables = IncrementalGold(OutputFolder(spark, out_dir))
-    if not tables.tallies.exists:
-        tables.merge_into_silver(read_table(spark, data_dir, "api_calls"))
-    tables.tally_new_calls()
-    return tables.by_period()
+    return _tallied(spark, data_dir, out_dir).by_period()
+
+
+def api_user_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count exactly the users that every application gains, keeps, wins back and loses each week.
+
+    Like ``api_exact_rollup``, this reads the daily tallies in ``out_dir`` and no call. Calls
+    without a user count as one user.
+    """
+    return _tallied(spark, data_dir, out_dir).user_turnover()
 
 
 def api_calls_clustering(
@@ -308,3 +313,11 @@ def app_behaviour_outliers(
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.application_names(read_table(spark, data_dir, "directory_objects"))
+
+
+def _tallied(spark: SparkSession, data_dir: str, out_dir: str | None) -> IncrementalGold:
+    tables = IncrementalGold(OutputFolder(spark, out_dir))
+    if not tables.tallies.exists:
+        tables.merge_into_silver(read_table(spark, data_dir, "api_calls"))
+    tables.tally_new_calls()
+    return tables
