@@ -1,5 +1,7 @@
 """Vectorised work on a batch of texts inside a task: bytes, words and their hashes."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -90,6 +92,13 @@ def slices(lengths: np.ndarray, size: int) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(lengths)])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker lives on long after its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there as one little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

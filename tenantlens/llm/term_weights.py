@@ -20,6 +20,8 @@ from tenantlens.llm.support.frames import Batches, map_batches, stored
 
 _STEM_BYTES = 5
 _SKETCH_SIZE = 8
+# Finding the terms takes some thirty times the memory of their text.
+_BYTES_AT_ONCE = 2**20
 
 
 class TellingTerms(NamedTuple):
@@ -37,15 +39,10 @@ def term_counts(column: pa.Array, vocabulary: np.ndarray) -> SparseRows:
 
     Any other word has the place after the last, and any other stem is left out.
     """
-    owners, distinct, which, counts = _tallied(column)
-    order = np.argsort(distinct)
-    places = np.empty(len(distinct), np.int32)
-    places[order] = vocabulary.searchsorted(distinct[order])
-    if len(vocabulary):
-        places[vocabulary.take(places, mode="clip") != distinct] = len(vocabulary)
-    kept = ((places < len(vocabulary)) | (distinct % 2 == 0))[which]
-    counts = counts[kept].astype(np.int32)
-    return SparseRows.of(owners[kept], places[which[kept]], counts, len(column))
+    groups = [*arrays.slices(pc.binary_length(column).to_numpy(), _BYTES_AT_ONCE)] or [slice(0)]
+    parts = (_counted(column[group], vocabulary) for group in groups)
+    lengths, terms, counts = map(np.concatenate, zip(*parts))
+    return SparseRows(arrays.offsets_of(lengths), terms, counts)
 
 
 def unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
@@ -167,6 +164,19 @@ def with_copy_marks(examples: DataFrame) -> DataFrame:
     return marked.fillna({"weight": 1.0, "is_copy": False})
 
 
+def _counted(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of terms of each text, and the places and counts of all of them in turn."""
+    owners, distinct, which, counts = _tallied(column)
+    order = np.argsort(distinct)
+    places = np.empty(len(distinct), np.int32)
+    places[order] = vocabulary.searchsorted(distinct[order])
+    if len(vocabulary):
+        places[vocabulary.take(places, mode="clip") != distinct] = len(vocabulary)
+    kept = ((places < len(vocabulary)) | (distinct % 2 == 0))[which]
+    lengths = np.bincount(owners[kept], minlength=len(column))
+    return lengths, places[which[kept]], counts[kept].astype(np.int32)
+
+
 def _words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
     """The texts in lower case, and the starts and lengths of their runs of letters and digits."""
     texts = Texts.of(pc.utf8_lower(column))

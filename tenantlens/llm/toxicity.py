@@ -129,10 +129,12 @@ class ToxicityModel:
 
     def _indexes(self, weights: np.ndarray, among: np.ndarray | bool) -> list[BlockMaxIndex]:
         kinds, weigh = (~self.is_copy, self.is_copy), partial(unit_vectors, weights=weights)
+        arrays.release_memory()
         return [BlockMaxIndex(self.counts, np.flatnonzero(among & own), weigh) for own in kinds]
 
     def _voters(self, indexes: list[BlockMaxIndex], vectors: SparseRows) -> list[np.ndarray]:
         """Text, example and cosine, the nearest example of each text first."""
+        arrays.release_memory()
         seats = self.settings.voters, self.settings.witnesses
         found = (index.nearest(vectors, k) for index, k in zip(indexes, seats))
         owners, rows, cosines = map(np.concatenate, zip(*found))

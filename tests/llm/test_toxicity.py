@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tenantlens.llm import jobs
+from tenantlens.llm import jobs, term_weights
 from tenantlens.llm.block_max import BlockMaxIndex, SparseRows
 from tenantlens.llm.toxicity import Neighbourhood, drop_toxic, score_toxicity, train_toxicity_model
 from tests import builders
@@ -148,3 +149,16 @@ def test_null_ids_repeated_rows_and_empty_tables(docs, frame, model):
 def test_the_job_is_right_on_held_out_documents(held_out_accuracy):
     clean, toxic = held_out_accuracy(jobs.toxicity_scores, "toxic")
     assert clean > 0.99 and toxic > 0.9
+
+
+def test_term_counts_do_not_depend_on_how_much_text_is_taken_at_once(monkeypatch):
+    texts = pa.array(["", prose(500, "long"), "...", *map(insulting, range(20)), ""])
+    vocabulary = np.sort(term_weights._tallied(texts)[1])[::2]
+
+    def counted(column):
+        rows = term_weights.term_counts(column, vocabulary)
+        return rows.n_rows, sorted(zip(rows.owners, rows.terms, rows.values))
+
+    whole = counted(texts)
+    monkeypatch.setattr(term_weights, "_BYTES_AT_ONCE", 700)
+    assert counted(texts) == whole and counted(texts[:0]) == (0, [])
