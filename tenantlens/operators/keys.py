@@ -31,11 +31,14 @@ class KeyIndex:
         at_first = int(out.spark.conf.get("spark.sql.shuffle.partitions"))
         self._use_buckets(self.table.progress.get("buckets", at_first))
 
-    def known(self, rows: DataFrame) -> DataFrame:
-        """The distinct keys of ``rows`` that the index holds now. Null is never one of them."""
+    def known(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The distinct keys of ``rows`` that the index holds now, with these of its ``columns``.
+
+        Null is never one of them.
+        """
         keys = rows.select(self.key).dropna()
         if not self.table.partitions() or not (count := keys.count()):
-            return keys.limit(0)
+            return self.table.read([]).select(self.key, *columns) if columns else keys.limit(0)
         with declared(self.table) as stored:
             if count <= FEW_KEYS:
                 found = stored.where(F.col(self.key).isin([key for (key,) in keys.collect()]))
@@ -44,7 +47,7 @@ class KeyIndex:
                 wanted = keys.distinct().repartition(self.buckets, self.key)
                 wanted = wanted.hint("shuffle_hash" if fits else "merge")
                 found = stored.join(wanted, self.key, "left_semi")
-            return checkpointed(found.select(self.key).distinct())
+            return checkpointed(found.select(self.key, *columns).distinct())
 
     def add(self, rows: DataFrame, **progress: Any) -> None:
         """Append rows, whether or not their keys are known."""

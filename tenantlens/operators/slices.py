@@ -50,6 +50,19 @@ def add_in_order(table: StoredTable, rows: DataFrame, **progress: Any) -> None:
     table.replace(rows, touched, row_count=row_count, **progress)
 
 
+def slices_at(table: StoredTable, rows: DataFrame, moment: str) -> set[str]:
+    """The partitions that can hold the times in a column of ``rows``, null among them.
+
+    Only the distinct clock hours of those times reach the driver.
+    """
+    hours = rows.select(F.to_date(moment).cast("string"), F.hour(moment)).distinct().collect()
+    covered = _covered_hours(table)
+    names = {f"{day}-{covered[day, hour]}" for day, hour in hours if (day, hour) in covered}
+    if (None, None) in hours:
+        names.update(name for name in table.partitions() if not _SLICE.fullmatch(name))
+    return names
+
+
 def _covered_hours(table: StoredTable) -> dict[_Hour, str]:
     found = (match.groups() for match in map(_SLICE.fullmatch, table.partitions()) if match)
     return {

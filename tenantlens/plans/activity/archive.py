@@ -10,7 +10,8 @@ from tenantlens.functions.text import is_filled
 from tenantlens.functions.times import week_start
 from tenantlens.operators.incremental import Purge, purge_expired
 from tenantlens.operators.keys import KeyIndex
-from tenantlens.operators.slices import add_in_order, sliced_layout
+from tenantlens.operators.sieve import possibly_in
+from tenantlens.operators.slices import add_in_order, sliced_layout, slices_at
 from tenantlens.plans.activity.events import with_event_time
 from tenantlens.session import checkpointed
 from tenantlens.sources.outputs import OutputFolder
@@ -20,7 +21,8 @@ class ActivityArchive:
     """Each event once, in order of creation. An archived event is never changed by a later copy.
 
     A copy may claim any time, so a load is checked against an index of all ids ever archived. Those
-    of purged events stay in it, so that no copy of them is archived again.
+    of purged events stay in it, so that no copy of them is archived again. The index also notes
+    each event's hour, which tells where in the archive to find it.
     """
 
     def __init__(self, out: OutputFolder):
@@ -47,14 +49,31 @@ class ActivityArchive:
         self._catch_up()
         return purge_expired(self.table, "created_at", as_of, retention_days)
 
+    def find(self, rows: DataFrame) -> DataFrame:
+        """The archived events whose id, in any case, is an ``id`` of ``rows``; each of them once.
+
+        Only their own hours are read, and any that a stopped run has left out of the index. Nothing
+        is written, so this may run beside a merge.
+        """
+        wanted = checkpointed(rows.select(_event_id()).dropna().distinct())
+        slices = set(self.table.partitions(after_version=self._indexed_version))
+        if self._ids.table.exists:
+            slices |= slices_at(self.table, self._ids.known(wanted, "created_hour"), "created_hour")
+        events = self.table.read(slices).drop("hours")
+        found = possibly_in(events, wanted, "event_id").join(wanted, "event_id", "left_semi")
+        return found.select(events.columns)
+
+    @property
+    def _indexed_version(self) -> int:
+        return self._ids.table.progress.get("archive_version", 0)
+
     def _classified(self, rows: DataFrame, load_week: Column) -> DataFrame:
         """Per load and event: its ``first`` row, its number of ``copies``, and its ``fate``."""
         self._catch_up()
-        event_id = F.when(is_filled("id"), F.lower("id")).alias("event_id")
-        events = rows.groupBy(load_week.alias("load_week"), event_id).agg(
+        events = rows.groupBy(load_week.alias("load_week"), _event_id()).agg(
             F.count("*").alias("copies"), F.min_by(F.struct(*rows.columns), "row_id").alias("first")
         )
-        seen = self._ids.known(rows.select(event_id))
+        seen = self._ids.known(rows.select(_event_id()))
         first_week = F.min("load_week").over(Window.partitionBy("event_id"))
         fate = (
             F.when(F.col("event_id").isNull(), "without id")
@@ -73,15 +92,19 @@ class ActivityArchive:
 
     def _catch_up(self) -> None:
         """Index the events that a run committed just before it stopped."""
-        indexed = self._ids.table.progress.get("archive_version", 0)
-        if self.table.partitions(after_version=indexed):
-            self._index(self.table.read(after_version=indexed))
+        if self.table.partitions(after_version=self._indexed_version):
+            self._index(self.table.read(after_version=self._indexed_version))
 
     def _index(self, events: DataFrame) -> None:
-        self._ids.add(events.select("event_id"), archive_version=self.table.version)
+        hour = F.date_trunc("hour", "created_at").alias("created_hour")
+        self._ids.add(events.select("event_id", hour), archive_version=self.table.version)
         self._ids.tidy()
 
 
+def _event_id() -> Column:
+    return F.when(is_filled("id"), F.lower("id")).alias("event_id")
+
+
 def _account_for(events: DataFrame, rows_before: int) -> DataFrame:
     """What became of the rows of each load, given the archive's size before the first of them."""
     added_so_far = F.sum("added").over(Window.orderBy("load_week"))

@@ -1,5 +1,6 @@
 """Entry points for the audit events of the analytics service."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tenantlens.operators.calendars import calendar_over
 from tenantlens.operators.incremental import successive_loads
 from tenantlens.operators.joins import union_all
 from tenantlens.operators.ranking import most_common
-from tenantlens.plans.activity import access, connections, usage
+from tenantlens.plans.activity import access, conflicts, connections, usage
 from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.activity.events import (
     MODEL_COLUMNS,
@@ -28,7 +29,7 @@ from tenantlens.sources import schemas
 from tenantlens.sources.formats import read_csv
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
-from tenantlens.sources.tables import read_table
+from tenantlens.sources.tables import literal_table, read_table
 
 # The service keeps its audit events for this many days, so no extract can reach further back.
 MAX_DAYS_BACK = 30
@@ -60,14 +61,30 @@ def activity_archive_retention(
     If there is no archive yet, it is first built from the input.
     """
     out = OutputFolder(spark, out_dir)
-    archive = ActivityArchive(out)
-    if not archive.table.exists:
-        archive.merge(read_table(spark, data_dir, "activity_events"))
+    archive = _archive_in(out, data_dir)
     out.report("activity_archive_retention", archive.purge(as_of, retention_days)._asdict())
     kept = archive.table.read()
     return kept.select("row_id", "id", "creation_time", "created_at", "operation", "user_id")
 
 
+def activity_archive_lookup(spark: SparkSession, out_dir: str, ids: Sequence[str]) -> DataFrame:
+    """Fetch events from the archive in ``out_dir`` by id, reading only the hours that hold them."""
+    wanted = literal_table(spark, [(own,) for own in ids], "id string")
+    return ActivityArchive(OutputFolder(spark, out_dir)).find(wanted)
+
+
+def activity_archive_conflicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List the fields in which collected copies contradict the events archived in ``out_dir``.
+
+    If there is no archive yet, it is first built from the input.
+    """
+    archive = _archive_in(OutputFolder(spark, out_dir), data_dir)
+    rows = read_table(spark, data_dir, "activity_events")
+    return conflicts.contradictions(rows, archive.find(rows))
+
+
 def activity_events_export(
     spark: SparkSession,
     data_dir: str,
@@ -231,6 +248,13 @@ def role_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.accesses_by_role(read_events(spark, data_dir), members)
 
 
+def _archive_in(out: OutputFolder, data_dir: str) -> ActivityArchive:
+    archive = ActivityArchive(out)
+    if not archive.table.exists:
+        archive.merge(read_table(out.spark, data_dir, "activity_events"))
+    return archive
+
+
 def _connection_events(
     spark: SparkSession, data_dir: str, end_date: date, days_back: int
 ) -> DataFrame:

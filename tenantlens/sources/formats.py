@@ -37,6 +37,9 @@ CSV_READ_OPTIONS = {
 
 JSON_WRITE_OPTIONS = {"timestampFormat": _MICROSECOND_TIME, "ignoreNullFields": False}
 
+# Replacements are held by the driver and each is tried on every value, so they have to be few.
+MAX_REPLACEMENTS = 10_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -66,6 +69,11 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_replacements(spark: SparkSession, path: str) -> Replacements:
-    """Read a ``From,To`` CSV file of text replacements, in the order of its lines."""
-    lines = read_csv(spark, path, "`From` string, `To` string").collect()
+    """Read a ``From,To`` CSV file of text replacements, in the order of its lines.
+
+    A file of more than ``MAX_REPLACEMENTS`` lines is refused without being read to its end.
+    """
+    lines = read_csv(spark, path, "`From` string, `To` string").take(MAX_REPLACEMENTS + 1)
+    if len(lines) > MAX_REPLACEMENTS:
+        raise ValueError(f"{path} has more than {MAX_REPLACEMENTS} replacements.")
     return [(old, new or "") for old, new in lines if old]

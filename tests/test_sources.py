@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.incremental import append_new, purge_expired, successive_loads, upsert
 from tenantlens.session import new_work_folder, shared_folder
-from tenantlens.sources.formats import read_csv, read_json, read_replacements
+from tenantlens.sources.formats import MAX_REPLACEMENTS, read_csv, read_json, read_replacements
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.pages import latest_records_of, page_ledger, records_of, unwrap_pages
 from tenantlens.sources.schemas import LANDED_FILES
@@ -84,6 +84,14 @@ def test_replacements_keep_the_order_of_their_file(spark, tmp_path):
     assert read_replacements(spark, str(tmp_path / "map.csv")) == [("z", "y"), ("a,b", "")]
 
 
+def test_too_many_replacements_are_refused_rather_than_cut_short(spark, tmp_path):
+    for name, lines in (("full.csv", MAX_REPLACEMENTS), ("over.csv", MAX_REPLACEMENTS + 1)):
+        (tmp_path / name).write_text("From,To\n" + "a,b\n" * lines)
+    assert len(read_replacements(spark, str(tmp_path / "full.csv"))) == MAX_REPLACEMENTS
+    with pytest.raises(ValueError, match="more than"):
+        read_replacements(spark, str(tmp_path / "over.csv"))
+
+
 def test_readers_work_in_utc_whatever_the_session_says(spark, tables):
     data_dir = tables(api_calls=[call("2026-03-01 23:30")])
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
