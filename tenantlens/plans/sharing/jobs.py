@@ -246,6 +246,19 @@ def customer_model_request(
     return model.figures_of(selection.applied_to(related), by)
 
 
+def customer_model_as_user(
+    spark: SparkSession,
+    data_dir: str,
+    user_email: str,
+    selection: model.Selection = model.Selection(),
+    by: str | None = None,
+) -> DataFrame:
+    """Answer such a request from only what one user's roles let them see."""
+    tables, members = read_customer_tables(spark, data_dir), _members(spark, data_dir)
+    view = SecuredView.for_user(tables, members, user_email)
+    return model.figures_for_viewer(view, selection, by)
+
+
 def customer_model_table(
     spark: SparkSession, data_dir: str, table: str, selection: model.Selection = model.Selection()
 ) -> DataFrame:

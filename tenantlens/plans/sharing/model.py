@@ -15,11 +15,23 @@ from tenantlens.operators.relationships import (
     ONE_WAY,
     TWO_WAY,
     Figure,
+    Figures,
     RelatedTables,
     Relationship,
 )
 from tenantlens.plans.sharing.domains import Tables
-
+from tenantlens.plans.sharing.views import SecuredView
+
+# The table of the two domains that a viewer must be allowed to read, for each table of the model.
+_SOURCES = {
+    "customers": "bank_customers",
+    "accounts": "customer_holdings",
+    "bridge": "customer_consents",
+    "mappings": "customer_access",
+    "contracts": "insurance_contracts",
+    "claims": "insurance_claims",
+    "calendar": "insurance_contracts",
+}
 _DEPENDANTS = ("accounts", "bridge", "mappings", "contracts")
 
 RELATIONSHIPS = {
@@ -102,13 +114,35 @@ def customer_model(tables: Tables) -> RelatedTables:
     )
 
 
-def figures_of(model: RelatedTables, by: str | None = None) -> DataFrame:
+def figures_of(
+    model: RelatedTables, by: str | None = None, figures: Figures = FIGURES
+) -> DataFrame:
     """The rows of each table and the premium, in total or for each value of ``table.column``."""
     if by is None:
-        return _as_money(model.totals(FIGURES))
+        return _as_money(model.totals(figures))
     table, _, column = by.partition(".")
-    breakdown = model.breakdown(FIGURES, table, {column: folded(column)})
-    return _as_money(model.completed([breakdown], FIGURES))
+    breakdown = model.breakdown(figures, table, {column: folded(column)})
+    return _as_money(model.completed([breakdown], figures))
+
+
+def figures_for_viewer(view: SecuredView, selection: Selection, by: str | None = None) -> DataFrame:
+    """``figures_of`` a selection among the rows that a viewer may see, without hidden figures.
+
+    Row rules apply first and along their own keys, so no choice of relationships shows a further
+    row. A slicer or grouping on a hidden table or column is refused: the counts that it leaves
+    would give its values away.
+    """
+    for name in [*selection.slicers, *([by] if by else [])]:
+        table, _, column = name.partition(".")
+        view.require(_SOURCES.get(table, table), *([] if table == "calendar" else [column]))
+    shown = {
+        name: view.table(name) if view.may_read(name) else rows.limit(0)
+        for name, rows in view.tables.items()
+    }
+    figures = {name: own for name, own in FIGURES.items() if view.may_read(_SOURCES[own.table])}
+    if not view.may_read("insurance_contracts", "premium"):
+        figures.pop("total_premium", None)
+    return figures_of(selection.applied_to(customer_model(shown)), by, figures)
 
 
 def every_slicer(model: RelatedTables) -> DataFrame:
@@ -146,4 +180,6 @@ def _calendar(tables: Tables) -> DataFrame:
 
 
 def _as_money(figures: DataFrame) -> DataFrame:
+    if "total_premium" not in figures.columns:
+        return figures
     return figures.withColumn("total_premium", F.col("total_premium").cast("decimal(28,2)"))

@@ -50,10 +50,10 @@ class SecuredView:
 
     def require(self, name: str, *columns: str) -> None:
         """Refuse a table, or columns of it, that are unknown or that none of the roles may read."""
-        if name not in self.tables or not self._may_read(name):
+        if name not in self.tables or not self.may_read(name):
             raise AccessDenied(f"Access to {name} is denied.")
         offered = self.tables[name].columns
-        if refused := [c for c in columns if c not in offered or not self._may_read(name, c)]:
+        if refused := [c for c in columns if c not in offered or not self.may_read(name, c)]:
             raise AccessDenied(f"Access to {name}({', '.join(refused)}) is denied.")
 
     def table(self, name: str, *columns: str) -> DataFrame:
@@ -75,12 +75,12 @@ class SecuredView:
                 return F.col(column)
             return F.when(is_shown(column), F.col(column)).alias(column)
 
-        shown = columns or [c for c in self.tables[name].columns if self._may_read(name, c)]
+        shown = columns or [c for c in self.tables[name].columns if self.may_read(name, c)]
         rows = self.tables[name].withColumns(flags).where(is_shown())
         # Without the alias, Spark would let a later filter or sort reach the hidden columns.
         return rows.select(*map(masked, shown)).alias(name)
 
-    def _may_read(self, name: str, *columns: str) -> bool:
+    def may_read(self, name: str, *columns: str) -> bool:
         """A viewer without roles is refused nothing, since they get no rows."""
         return not self.roles or any(role.may_read(name, columns) for role in self.roles)
 
