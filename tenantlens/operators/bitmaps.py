@@ -1,7 +1,8 @@
 """Exact distinct counts that can be merged: sets of members, kept as bitmaps of their numbers.
 
-A set is rows of a ``bucket`` and the ``bitmap`` of its 32,768 numbers, so no row grows with the
-members. Numbers are dense, which keeps the buckets few and the bitmaps full.
+A set is rows of a ``bucket`` and the ``bitmap`` of its 64 numbers, a single long. Most sets hold
+few of all members, scattered over the buckets, so a bitmap has to be small: a set then costs at
+most one narrow row per member, however many others have been numbered.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,9 @@ from tenantlens.operators.ordered import with_running_total
 from tenantlens.operators.sieve import possibly_in
 from tenantlens.sources.stored import StoredTable
 
+_BITS = 64
+_WIDE_BITS = 32_768
+
 
 def member_sets(
     rows: DataFrame, by: Sequence[str], member: str, numbers: StoredTable
@@ -33,18 +37,31 @@ def member_sets(
     numbers.compact()
 
     numbered = lookup(pairs, possibly_in(numbers.read(), rows, member), member, "inner")
-    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
-    return numbered.groupBy(*by, F.bitmap_bucket_number("number").alias("bucket")).agg(bitmap)
+    bucket = F.expr(f"(number - 1) DIV {_BITS}").alias("bucket")
+    bitmap = F.expr(f"shiftleft(1L, int((number - 1) % {_BITS}))").alias("bitmap")
+    return merged_sets(numbered.select(*by, bucket, bitmap), by)
+
+
+def from_wide_bitmaps(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sets in the form above, from ones stored as the binary values of ``bitmap_construct_agg``."""
+    parts = _WIDE_BITS // _BITS
+    cut = sets.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    cut = cut.withColumn("_bytes", F.substring("bitmap", F.col("_part") * 8 + 1, F.lit(8)))
+    values = (F.conv(F.hex(F.substring("_bytes", n + 1, 1)), 16, 10).cast("long") for n in range(8))
+    bitmap = sum(F.shiftleft(value, 8 * n) for n, value in enumerate(values))
+    bucket = (F.col("bucket") - 1) * parts + F.col("_part")
+    filled = cut.where(F.col("_bytes") != F.lit(bytes(8)))
+    return filled.select(*by, bucket.alias("bucket"), bitmap.alias("bitmap"))
 
 
 def merged_sets(sets: DataFrame, by: Sequence[str]) -> DataFrame:
     """The union of all sets of each group."""
-    return sets.groupBy(*by, "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return sets.groupBy(*by, "bucket").agg(F.bit_or("bitmap").alias("bitmap"))
 
 
 def distinct_members(sets: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The exact size of that union, in the column ``name``."""
-    return merged_sets(sets, by).groupBy(*by).agg(F.sum(F.bitmap_count("bitmap")).alias(name))
+    return merged_sets(sets, by).groupBy(*by).agg(F.sum(F.bit_count("bitmap")).alias(name))
 
 
 def turnover(sets: DataFrame, by: Sequence[str], period: str, following: Column) -> DataFrame:
@@ -61,15 +78,15 @@ def turnover(sets: DataFrame, by: Sequence[str], period: str, following: Column)
     both = own.withColumn("is_own", F.lit(True)).unionByName(handed_on)
     is_own, bitmap = F.col("is_own"), F.col("bitmap")
     buckets = both.groupBy(*by, period, "bucket").agg(
-        F.bitmap_or_agg(F.when(is_own, bitmap)).alias("members"),
-        F.bitmap_count(F.bitmap_or_agg(F.when(~is_own, bitmap))).alias("before"),
-        F.bitmap_count(F.bitmap_or_agg(bitmap)).alias("either"),
+        F.bit_or(F.when(is_own, bitmap).otherwise(0)).alias("members"),
+        F.bit_count(F.bit_or(F.when(~is_own, bitmap).otherwise(0))).alias("before"),
+        F.bit_count(F.bit_or(bitmap)).alias("either"),
     )
     so_far = Window.partitionBy(*by, "bucket").orderBy(period)
-    buckets = buckets.withColumn("ever", F.bitmap_count(F.bitmap_or_agg("members").over(so_far)))
+    buckets = buckets.withColumn("ever", F.bit_count(F.bit_or("members").over(so_far)))
     buckets = buckets.withColumn("new", F.col("ever") - F.lag("ever", default=0).over(so_far))
 
-    active = F.sum(F.bitmap_count("members"))
+    active = F.sum(F.bit_count("members"))
     new, before, either = F.sum("new"), F.sum("before"), F.sum("either")
     return buckets.groupBy(*by, period).agg(
         active.alias("active"),

@@ -11,9 +11,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tenantlens.functions.times import month_start, week_start
-from tenantlens.operators.bitmaps import distinct_members, member_sets, merged_sets, turnover
+from tenantlens.operators.bitmaps import (
+    distinct_members,
+    from_wide_bitmaps,
+    member_sets,
+    merged_sets,
+    turnover,
+)
 from tenantlens.operators.incremental import append_new, partitions_in
 from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import summarize
@@ -40,7 +47,8 @@ class IncrementalGold:
     """The tables in an output folder.
 
     Each notes the version that it reflects of the one before, so the next load catches up after a
-    stop between any two writes.
+    stop between any two writes. Tallies that were stored with binary bitmaps are converted once,
+    when they are opened.
     """
 
     def __init__(self, out: OutputFolder):
@@ -49,6 +57,10 @@ class IncrementalGold:
         self.tallies = out.stored_table("application_day_tallies", by_day)
         self.gold = out.stored_table("gold_application_days", by_day)
         self._users = out.stored_table("user_numbers")
+        if self.tallies.exists and self.tallies.schema["bitmap"].dataType == BinaryType():
+            durations, users = _by_kind(self.tallies.read())
+            users = from_wide_bitmaps(users, _GRAIN)
+            self.tallies.convert(union_all([durations.drop("bitmap"), users]))
 
     def load(self, log: DataFrame) -> list[str]:
         """Take in a load of the raw log; return the gold days that were rewritten."""

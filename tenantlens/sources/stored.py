@@ -69,7 +69,7 @@ class StoredTable:
 
     @property
     def schema(self) -> StructType:
-        """The columns, as the first write gave them."""
+        """The columns, as the first write or the last conversion gave them."""
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return StructType.fromJson(self._head.schema)
@@ -118,6 +118,11 @@ class StoredTable:
         added = dict.fromkeys(self._write(rows), self.version + 1)
         self._commit(rows.schema.toNullable().jsonValue(), added, partitions, progress)
 
+    def convert(self, rows: DataFrame) -> None:
+        """Replace all rows by ones whose columns may differ, in one step."""
+        added = dict.fromkeys(self._write(rows), self.version + 1)
+        self._commit(rows.schema.toNullable().jsonValue(), added, None, {})
+
     def compact(self, max_writes: int = 50) -> None:
         """Rewrite the partitions that more than ``max_writes`` appends have left in small files.
 

@@ -34,5 +34,10 @@ def shuffled_bytes(log: str) -> int:
     return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', log)))
 
 
+def unpacked_bytes(log: str) -> int:
+    """The size of the exchanged rows as tasks hold them, which compression hides in a shuffle."""
+    return sum(map(int, re.findall(r'"data size","Update":"(\d+)"', log)))
+
+
 def records_read(log: str) -> int:
     return sum(map(int, re.findall(r'"Records Read":(\d+)', log)))

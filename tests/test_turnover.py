@@ -3,12 +3,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tenantlens.operators.bitmaps import member_sets, turnover
+from tenantlens.operators.bitmaps import from_wide_bitmaps, member_sets, turnover
 from tenantlens.plans.api import jobs
 from tenantlens.plans.api.incremental import IncrementalGold
+from tenantlens.sources.layout import Layout
+from tenantlens.sources.schemas import API_CALLS
 from tenantlens.sources.tables import read_table
 from tests.builders import call
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
+from tests.measuring import event_log, unpacked_bytes
 
 
 def test_turnover_equals_set_arithmetic_across_buckets_and_gaps(frame, out):
@@ -55,3 +58,41 @@ def test_a_late_call_turns_a_lapsed_user_into_a_retained_one_and_no_call_is_read
         (*march(16), 2, 1, 1, 0, 0, 3, 1.0),
     )
     assert jobs.api_user_turnover(spark, tables()).isEmpty()
+
+
+def test_small_sets_cost_a_few_narrow_rows_for_each_member(spark, out, tmp_path):
+    visits = spark.range(5000).selectExpr("id % 1000 AS team", "id % 7 AS period", "id AS member")
+    sets = member_sets(visits, ["team", "period"], "member", out.stored_table("numbers"))
+    changes = turnover(sets, ["team"], "period", F.col("period") + 1)
+    assert 0 < unpacked_bytes(event_log(spark, tmp_path / "log", changes.collect)) < 5000 * 1000
+    assert sum(row.new for row in changes.collect()) == 5000
+
+
+def wide_sets(numbered, *by):
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
+    return numbered.groupBy(*by, F.bitmap_bucket_number("number").alias("bucket")).agg(bitmap)
+
+
+def test_binary_bitmaps_convert_to_the_sets_of_the_same_members(spark, out):
+    numbers = out.stored_table("numbers")
+    visits = spark.range(70_000).selectExpr("if(id < 200, NULL, hash(id) % 3) AS team", "id")
+    sets = member_sets(visits, ["team"], "id", numbers)
+    wide = wide_sets(visits.join(numbers.read(), "id"), "team")
+    assert rows_of(from_wide_bitmaps(wide, ["team"])) == rows_of(sets)
+
+
+def test_tallies_stored_with_binary_bitmaps_take_further_loads(frame, out):
+    day, grain = date(2026, 3, 2), "call_date date, app_id string"
+    numbers = frame("user_id string, number bigint", [("ann", 1), ("bo", 2)])
+    counts = "duration_ms int, total_calls bigint, error_count bigint, late_calls bigint"
+    durations = frame(f"{grain}, {counts}", [(day, "app", 100, 2, 0, 0)])
+    users = wide_sets(frame(grain, [(day, "app")]).crossJoin(numbers), "call_date", "app_id")
+    out.stored_table("user_numbers").append(numbers)
+    tallies = out.stored_table("application_day_tallies", Layout(partition_by=["call_date"]))
+    tallies.append(durations.unionByName(users, allowMissingColumns=True))
+
+    late = [call("2026-03-02", user_id=user) for user in ("bo", "cy")]
+    tables = IncrementalGold(out)
+    tables.load(frame(API_CALLS, late))
+    assert_rows(tables.gold.read(), (day, "app", 4, 0, 0, 3, 100.0))
+    assert IncrementalGold(out).tallies.version == tables.tallies.version
