@@ -15,6 +15,7 @@ from tenantlens.sources.files import FileSystem
 from tenantlens.sources.schemas import API_CALLS
 from tests.builders import arrow_table, at, call
 from tests.comparison import assert_rows, exported_rows, rows_of
+from tests.measuring import event_log, unpacked_bytes
 
 
 def deliver(inbox: Path, name: str, *calls: dict) -> None:
@@ -174,3 +175,11 @@ def test_sets_made_at_different_times_merge_exactly_across_many_bitmaps(spark, o
     counts = distinct_members(sets[0].union(sets[1]), ["odd"], "members")
     assert_rows(counts, (-1, 10_001), (0, 35_000), (1, 25_000))
     assert_rows(numbers.read().selectExpr("max(number)", "count(DISTINCT number)"), (70_001,) * 2)
+
+
+def test_a_load_of_many_quiet_applications_holds_little_for_each(spark, frame, out, tmp_path):
+    calls = [call("2026-03-01", app_id=f"app{n}", user_id=f"user{n}") for n in range(2000)]
+    tables = IncrementalGold(out)
+    log = event_log(spark, tmp_path / "log", lambda: tables.load(frame(API_CALLS, calls)))
+    assert 0 < unpacked_bytes(log) < len(calls) * 3000
+    assert_rows(tables.gold.read().groupBy("distinct_users").count(), (1, len(calls)))
