@@ -27,7 +27,7 @@ def member_sets(
     New members are given the next free ``numbers`` first. A number never changes, so sets made at
     different times can be merged.
     """
-    pairs = rows.select(*by, member).dropna(subset=member).distinct()
+    pairs = rows.select(*by, member).dropna(subset=member)
     new = rows.select(member).dropna().distinct()
     if numbers.exists:
         new = new.join(possibly_in(numbers.read(), rows, member), member, "left_anti")

@@ -28,6 +28,7 @@ from tenantlens.operators.percentiles import exact_percentiles
 from tenantlens.operators.sieve import possibly_in
 from tenantlens.plans.api.calls import SILVER_COLUMNS, SILVER_LAYOUT, clean_calls
 from tenantlens.plans.api.measures import CALL_MEASURES
+from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.stored import StoredTable
@@ -101,15 +102,23 @@ class IncrementalGold:
         return stale
 
     def by_period(self) -> DataFrame:
-        """Exact figures per application and week, month and all time. No call is read."""
+        """Exact figures per application and week, month and all time. No call is read.
+
+        Each tally counts in three periods and is shuffled several times for the percentiles. The
+        application's id would be most of those bytes, so a number stands in for it meanwhile.
+        """
         starts = {"week": week_start("call_date"), "month": month_start("call_date"), "all": None}
         periods = (
             F.struct(F.lit(level).alias("level"), F.lit(start).cast("date").alias("period_start"))
             for level, start in starts.items()
         )
-        tallies = self.tallies.read().select("*", F.inline(F.array(*periods)))
+        tallies = self.tallies.read()
+        apps = tallies.select("app_id").distinct()
+        apps = checkpointed(apps.withColumn("app_number", F.monotonically_increasing_id()))
+        tallies = lookup(tallies, apps, "app_id", "inner").select("*", F.inline(F.array(*periods)))
         percentiles = {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95}
-        return _figures(tallies, ["app_id", "level", "period_start"], percentiles)
+        figures = _figures(tallies, ["app_number", "level", "period_start"], percentiles)
+        return apps.join(figures, "app_number").drop("app_number")
 
     def user_turnover(self) -> DataFrame:
         """The ``turnover`` of each application's users, by week up to the log's last one."""

@@ -183,3 +183,12 @@ def test_a_load_of_many_quiet_applications_holds_little_for_each(spark, frame, o
     log = event_log(spark, tmp_path / "log", lambda: tables.load(frame(API_CALLS, calls)))
     assert 0 < unpacked_bytes(log) < len(calls) * 3000
     assert_rows(tables.gold.read().groupBy("distinct_users").count(), (1, len(calls)))
+
+
+def test_periods_are_measured_without_an_application_id_in_every_shuffle(cramped, tables, tmp_path):
+    app = "a" * 1000
+    calls = [call("2026-03-01", app_id=app, duration_ms=n) for n in range(1001)]
+    periods = jobs.api_exact_rollup(cramped, tables(api_calls=calls), str(tmp_path / "out"))
+    log = event_log(cramped, tmp_path / "log", periods.collect)
+    assert 0 < unpacked_bytes(log) < 4 * len(app) * len(calls)
+    assert rows_of(periods.drop("level", "period_start")) == [(app, 1001, 0, 0, 1, 500, 950)] * 3
