@@ -236,6 +236,25 @@ def test_live_traffic_emits_closed_windows_once_and_counts_what_came_too_late(st
     assert (report["rows_read"], report["dropped_as_late"]) == (3, 2)
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_live_traffic_keeps_its_state_in_few_parts_however_many_shuffle_partitions(
+    spark, tmp_path, out, chosen
+):
+    usual = max(2 * spark.sparkContext.defaultParallelism, 16)
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    session.conf.set("spark.sql.shuffle.partitions", 3 * usual)
+    inbox.mkdir()
+    calls = [call("2026-03-01 10:50"), call("2026-03-01 12:30")] * 2
+    pq.write_table(arrow_table(schemas.API_CALLS, calls), inbox / "0.parquet")
+
+    pace = Pace(state_partitions=chosen) if chosen else Pace()
+    feed = jobs.stream_api_live_traffic(session, str(inbox), out.path, pace=pace)
+    assert_rows(feed.select("window_start", "calls"), (at("2026-03-01 10:00"), 1))
+    parts = tmp_path.glob("out/_checkpoints/api_live_traffic/state/0/[0-9]*")
+    assert len(list(parts)) == (chosen or usual)
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(3 * usual)
+
+
 def test_a_delivery_of_many_files_keeps_the_lowest_row_id(spark, tmp_path, out):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
