@@ -14,6 +14,7 @@ from tenantlens.plans.activity.archive import ActivityArchive
 from tenantlens.plans.api import jobs as api
 from tenantlens.plans.reportserver import jobs as reportserver
 from tenantlens.plans.sharing import jobs as sharing
+from tenantlens.plans.sharing import roles
 from tenantlens.plans.tenant import jobs as tenant
 from tenantlens.sources.outputs import OutputFolder
 from tenantlens.sources.tables import spread
@@ -99,6 +100,23 @@ def test_the_product_of_administrators_and_customers_is_never_shuffled(cramped,
     assert any("Union" in line for line in above) and not any("Exchange" in line for line in above)
 
 
+def test_more_administrators_make_more_tasks_and_not_longer_ones(cramped, tables, monkeypatch):
+    monkeypatch.setattr(roles, "ROWS_PER_SHARD", 5000)
+    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    data_dir = tables(
+        directory_objects=[user(f"admin{n}@x", "AdminFull") for n in range(50)],
+        bank_customers=[{"customer_id": str(n)} for n in range(4000)],
+    )
+    seen = sharing.view_as_user(cramped, data_dir)
+    per_task = [rows for _, rows in seen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 50 * 4000 and max(per_task) < 2 * 5000
+
+
+def test_the_roles_behind_a_row_are_worked_out_once_for_each_viewer(cramped, sample_dir):
+    plan = final_plan(sharing.view_as_user(cramped, sample_dir))
+    assert plan.count("array_intersect(open_to") == 1
+
+
 def test_a_load_shuffles_no_more_against_an_archive_ten_times_as_large(cramped, tmp_path):
     def events(start, end):
         columns = {"id": F.md5(F.bin("row_id")), "creation_time": F.lit("2026-03-01T10:00:00")}
