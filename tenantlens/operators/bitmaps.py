@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordered import with_running_total
 from tenantlens.operators.sieve import possibly_in
+from tenantlens.operators.tasks import matched_in_small_tasks
 from tenantlens.sources.stored import StoredTable
 
 _BITS = 64
@@ -36,7 +36,7 @@ def member_sets(
     numbers.append(new.withColumn("number", F.col("number") + taken))
     numbers.compact()
 
-    numbered = lookup(pairs, possibly_in(numbers.read(), rows, member), member, "inner")
+    numbered = matched_in_small_tasks(pairs, possibly_in(numbers.read(), rows, member), member)
     bucket = F.expr(f"(number - 1) DIV {_BITS}").alias("bucket")
     bitmap = F.expr(f"shiftleft(1L, int((number - 1) % {_BITS}))").alias("bitmap")
     return merged_sets(numbered.select(*by, bucket, bitmap), by)

@@ -26,7 +26,8 @@ from tenantlens.operators.joins import attach, lookup, union_all
 from tenantlens.operators.measures import summarize
 from tenantlens.operators.percentiles import exact_percentiles
 from tenantlens.operators.sieve import possibly_in
-from tenantlens.plans.api.calls import SILVER_COLUMNS, SILVER_LAYOUT, clean_calls
+from tenantlens.operators.tasks import in_small_tasks
+from tenantlens.plans.api.calls import SILVER_COLUMNS, SILVER_LAYOUT, each_once, normalized_calls
 from tenantlens.plans.api.measures import CALL_MEASURES
 from tenantlens.session import checkpointed
 from tenantlens.sources.layout import Layout
@@ -94,7 +95,9 @@ class IncrementalGold:
         stale = self.tallies.partitions(after_version=measured)
         if stale or not self.gold.exists:
             touched = self.tallies.read(after_version=measured).select(_GRAIN).distinct()
-            tallies = lookup(self.tallies.read(stale), touched, _GRAIN, "left_semi")
+            stored = self.tallies.read(stale)
+            tallies = lookup(stored, touched, _GRAIN, "left_semi")
+            tallies = in_small_tasks(tallies, _GRAIN, stored.count())
             figures = _figures(tallies, _GRAIN, {"p95_duration_ms": 0.95})
             if self.gold.exists:
                 figures = figures.union(self.gold.read(stale).join(touched, _GRAIN, "left_anti"))
@@ -144,7 +147,8 @@ def merge_calls(
     ids = log.select(F.col("request_id").alias("call_id"))
     days = partitions_in(log, F.to_date("time_generated")) if silver.exists else []
     likely_copies = partial(possibly_in, wanted=ids, key="call_id")
-    append_new(silver, clean_calls(log, *columns), ["call_id"], days, likely_copies, **progress)
+    calls = in_small_tasks(normalized_calls(log), ["call_id"], log.count())
+    append_new(silver, each_once(calls, *columns), ["call_id"], days, likely_copies, **progress)
 
 
 def _by_kind(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:

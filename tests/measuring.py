@@ -1,5 +1,6 @@
 """What Spark really did: final plans and event logs."""
 
+import json
 import re
 from pathlib import Path
 
@@ -41,3 +42,29 @@ def unpacked_bytes(log: str) -> int:
 
 def records_read(log: str) -> int:
     return sum(map(int, re.findall(r'"Records Read":(\d+)', log)))
+
+
+def most_rows_received(log: str) -> int:
+    """The most rows that one task read from shuffles."""
+    return max(map(int, re.findall(r'"Total Records Read":(\d+)', log)))
+
+
+def most_groups_held(log: str) -> int:
+    """The most groups that one hash aggregation of one task put out, having held them all."""
+    events = [json.loads(line) for line in log.splitlines()]
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes.extend(node["children"])
+    counters = {
+        metric["accumulatorId"]
+        for node in nodes
+        for metric in node["metrics"]
+        if (node["nodeName"], metric["name"]) == ("HashAggregate", "number of output rows")
+    }
+    return max(
+        int(counter["Update"])
+        for event in events
+        if event["Event"] == "SparkListenerTaskEnd"
+        for counter in event["Task Info"]["Accumulables"]
+        if counter["ID"] in counters
+    )
